@@ -1,0 +1,22 @@
+"""Conditions over several columns."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition holds, and so where there is none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def is_present(field: StructField) -> Column:
+    """True where the column is neither null nor NaN."""
+    column = F.col(field.name)
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        return column.isNotNull() & ~F.isnan(column)
+    return column.isNotNull()
