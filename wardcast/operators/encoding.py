@@ -130,12 +130,19 @@ class Encoder:
         """The class names in label order."""
         return self.vocabulary.values(self.layout.target)
 
+    @property
+    def width(self) -> int:
+        """The number of slots, not counting spare ones."""
+        categories = sum(len(self.vocabulary.values(name)) for name in self.layout.nominal)
+        return len(self.layout.leading) + categories + len(self.layout.trailing)
+
     def transform(self, rows: DataFrame, on_unseen: OnUnseen = "error") -> DataFrame:
-        """Add ``label`` and ``features``. An unseen class has a null label."""
+        """Add ``features`` and, if the rows have the target, ``label``. An unseen class has a null label."""
         blocks = [self.vocabulary.one_hot(name, on_unseen) for name in self.layout.nominal]
         features = assemble_features([F.array(*self.layout.leading), *blocks, F.array(*self.layout.trailing)])
-        label = self.vocabulary.index(self.layout.target).cast("double")
-        return rows.withColumns({"label": label, "features": features})
+        if self.layout.target in rows.columns:
+            rows = rows.withColumn("label", self.vocabulary.index(self.layout.target).cast("double"))
+        return rows.withColumn("features", features)
 
     def class_name(self, label: Column) -> Column:
         """Turn a label or a prediction back into its class name."""

@@ -1 +1,139 @@
-"""Batch jobs."""
+"""Batch jobs on admissions. Each takes a session and a data folder, and returns a DataFrame.
+
+Jobs that store tables also take ``output_dir``; without it they use a new folder under the cluster's
+``spark.checkpoint.dir``.
+"""
+
+from wardcast.plans.cleaning import (
+    admissions_clean,
+    admissions_column_profile,
+    cleaning_funnel,
+    conflicting_cases,
+    stay_class_extracts,
+)
+from wardcast.plans.encoding import (
+    admission_vectors,
+    category_vocabulary,
+    feature_slot_layout,
+    one_hot_new_cases,
+    stay_label_index,
+    stay_training_set,
+    unseen_categories,
+)
+from wardcast.plans.estimates import (
+    approx_bin_edges,
+    approx_deposit_quantiles,
+    approx_distinct_patients,
+    approx_heavy_patients,
+)
+from wardcast.plans.evaluation import (
+    accuracy_by_visit_count,
+    classification_report,
+    confusion_matrix,
+    metrics_by_hospital,
+    model_agreement,
+    model_leaderboard,
+    natural_mix_accuracy,
+    per_class_metrics,
+    weighted_metrics,
+)
+from wardcast.plans.examples import vector_slot_summary
+from wardcast.plans.features import (
+    admission_features,
+    new_case_features,
+    patient_features_by_split,
+    patient_profile,
+    recode_by_substitution,
+)
+from wardcast.plans.fitting import (
+    boosted_trees_fit,
+    boosting_first_trees,
+    boosting_loss_curve,
+    forest_slot_importance,
+    logistic_binary_fit,
+    logistic_converged_weights,
+    one_vs_rest_fit,
+    random_forest_fit,
+)
+from wardcast.plans.intake import score_new_admissions
+from wardcast.plans.loading import admissions_csv_load, csv_rejected_lines, csv_schema_inference
+from wardcast.plans.reports import hospital_stay_mix, hospital_use_by_stay_class, top_patients_by_hospital
+from wardcast.plans.sampling import (
+    balance_stay_classes,
+    balancing_fractions,
+    keyed_case_assignment,
+    sample_admissions,
+    split_train_test,
+)
+from wardcast.plans.scoring import score_with_boosted_model, score_with_forest_model, score_with_linear_models
+from wardcast.plans.study import stay_boosting_job, stay_forest_job, stay_logistic_job, stay_study_end_to_end
+from wardcast.plans.tuning import out_of_fold_predictions, tune_boosted_trees, tune_one_vs_rest, tune_random_forest
+from wardcast.plans.updates import admissions_upsert, outcome_label_backfill, patient_profile_refresh
+
+__all__ = [
+    "accuracy_by_visit_count",
+    "admission_features",
+    "admission_vectors",
+    "admissions_clean",
+    "admissions_column_profile",
+    "admissions_csv_load",
+    "admissions_upsert",
+    "approx_bin_edges",
+    "approx_deposit_quantiles",
+    "approx_distinct_patients",
+    "approx_heavy_patients",
+    "balance_stay_classes",
+    "balancing_fractions",
+    "boosted_trees_fit",
+    "boosting_first_trees",
+    "boosting_loss_curve",
+    "category_vocabulary",
+    "classification_report",
+    "cleaning_funnel",
+    "conflicting_cases",
+    "confusion_matrix",
+    "csv_rejected_lines",
+    "csv_schema_inference",
+    "feature_slot_layout",
+    "forest_slot_importance",
+    "hospital_stay_mix",
+    "hospital_use_by_stay_class",
+    "keyed_case_assignment",
+    "logistic_binary_fit",
+    "logistic_converged_weights",
+    "metrics_by_hospital",
+    "model_agreement",
+    "model_leaderboard",
+    "natural_mix_accuracy",
+    "new_case_features",
+    "one_hot_new_cases",
+    "one_vs_rest_fit",
+    "out_of_fold_predictions",
+    "outcome_label_backfill",
+    "patient_features_by_split",
+    "patient_profile",
+    "patient_profile_refresh",
+    "per_class_metrics",
+    "random_forest_fit",
+    "recode_by_substitution",
+    "sample_admissions",
+    "score_new_admissions",
+    "score_with_boosted_model",
+    "score_with_forest_model",
+    "score_with_linear_models",
+    "split_train_test",
+    "stay_boosting_job",
+    "stay_class_extracts",
+    "stay_forest_job",
+    "stay_label_index",
+    "stay_logistic_job",
+    "stay_study_end_to_end",
+    "stay_training_set",
+    "top_patients_by_hospital",
+    "tune_boosted_trees",
+    "tune_one_vs_rest",
+    "tune_random_forest",
+    "unseen_categories",
+    "vector_slot_summary",
+    "weighted_metrics",
+]

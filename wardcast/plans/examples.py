@@ -11,6 +11,8 @@ from wardcast.sources.folders import output_folder
 from wardcast.sources.stored_table import StoredTable
 from wardcast.sources.tables import read_table
 
+EXAMPLE_SHAPE = {"classes": len(STAY_CLASSES), "width": EXAMPLE_WIDTH}
+
 
 def has_usable_features() -> Column:
     return is_usable(F.col("features"), EXAMPLE_WIDTH)

@@ -40,24 +40,24 @@ def literal_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, target = _resolve(spark, path)
+    files, target = resolve(spark, path)
     return files.exists(target)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form of a path."""
-    files, target = _resolve(spark, path)
+    files, target = resolve(spark, path)
     return files.makeQualified(target).toUri().toString()
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    files, target = _resolve(spark, pattern)
+    files, target = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(target) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    files, target = _resolve(spark, path)
+    files, target = resolve(spark, path)
     stream = files.open(target)
     try:
         return stream.readAllBytes().decode()
@@ -67,7 +67,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    files, target = _resolve(spark, path)
+    files, target = resolve(spark, path)
     draft = target.suffix(".draft")
     stream = files.create(draft, False)
     try:
@@ -78,7 +78,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrappers."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
