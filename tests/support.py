@@ -1,11 +1,13 @@
 """Building small input tables, and comparing results."""
 
+import glob
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -78,7 +80,8 @@ def run_sql(sql: str, data_dir: Path | str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            files = glob.escape(str(path)) + ("/*.parquet" if path.is_dir() else "")
+            database.read_parquet(files).create_view(path.stem)
         for name, table in tables.items():
             database.register(name, table)
         return pa.table(database.sql(sql).arrow())
@@ -97,6 +100,26 @@ def assert_binomial(hits: int, trials: int, chance: float) -> None:
     assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)) + 2
 
 
+def usable_vector(features: list | None) -> bool:
+    return features is not None and len(features) == 100 and all(x is not None and math.isfinite(x) for x in features)
+
+
+def example_arrays(data_dir: str, split: str) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The features, labels and ids of a split's usable examples."""
+    rows = [
+        row
+        for row in table_rows(data_dir, "case_vectors")
+        if row["split"] == split and row["label"] in range(6) and usable_vector(row["features"])
+    ]
+    features = np.array([row["features"] for row in rows]).reshape(-1, 100)
+    return features, np.array([row["label"] for row in rows], int), [row["example_id"] for row in rows]
+
+
+def lead_over_commonest(truth: pd.Series, guess: pd.Series) -> float:
+    """How much better the guesses are than always naming the commonest class."""
+    return (truth == guess).mean() - truth.value_counts(normalize=True).max()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -79,6 +79,15 @@ ORDINAL_LEVELS = {
     "age": AGE_YEARS,
 }
 
+# The columns that a patient's figures are made from, and those figures.
+VISIT_COLUMNS = (
+    "patientid",
+    "admission_deposit",
+    "hospital_code",
+    "department",
+    "hospital_region_code",
+    "type_of_admission",
+)
 PATIENT_FEATURES = (
     "times_visited",
     "total_admission_deposit",

@@ -1,5 +1,7 @@
 """Turn words into numbers, and conditions into flags."""
 
+import json
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -8,10 +10,15 @@ from pyspark.sql import functions as F
 _PLAIN_DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
 
-def lookup(column: Column, mapping: Mapping) -> Column:
-    """The mapping's entry for the whole value, or null if it has none."""
-    pairs = [F.lit(item) for pair in mapping.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), column)
+def constant(value: object, data_type: str) -> Column:
+    """A literal list or map. ``lit`` would make one call to the JVM for each of its elements."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def lookup(column: Column, mapping: Mapping[str, str] | Mapping[str, float]) -> Column:
+    """The mapping's entry for the column's whole text, or null if it has none."""
+    entry_type = "string" if all(isinstance(entry, str) for entry in mapping.values()) else "double"
+    return F.try_element_at(constant(dict(mapping), f"map<string, {entry_type}>"), column.cast("string"))
 
 
 def level_number(column: Column, levels: Mapping[str, float]) -> Column:
@@ -22,13 +29,14 @@ def level_number(column: Column, levels: Mapping[str, float]) -> Column:
 def regex_replace(column: Column, rules: Iterable[tuple[str, str]]) -> Column:
     """Apply (pattern, replacement) rules anywhere in the text, each to the previous rule's result."""
     for pattern, replacement in rules:
-        column = F.regexp_replace(column, pattern, replacement)
+        is_plain_text = re.fullmatch(r"[\w -]+", pattern) and re.fullmatch(r"[\w .-]*", replacement)
+        column = (F.replace if is_plain_text else F.regexp_replace)(column, F.lit(pattern), F.lit(replacement))
     return column
 
 
 def cast_double(text: Column) -> Column:
     """Read a plain decimal, ignoring surrounding spaces. Other text gives null, also in ANSI mode."""
-    return F.regexp_substr(text, F.lit(_PLAIN_DECIMAL)).try_cast("double")
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
 
 
 def flag(condition: Column) -> Column:

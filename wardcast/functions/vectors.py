@@ -2,10 +2,16 @@
 
 import math
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardcast.functions.recoding import constant
+
+# Up to this width, all possible one-hot blocks are listed beforehand, so that none is built per row.
+_MAX_LISTED_WIDTH = 64
+
 
 def is_usable(vector: Column, width: int) -> Column:
     """True where the vector holds exactly ``width`` finite numbers; never null."""
@@ -25,8 +31,9 @@ def vector_fault(vector: Column, width: int) -> Column:
 
 def one_hot(index: Column, width: int) -> Column:
     """``width`` numbers with 1 at ``index`` and 0 elsewhere; null for a null index."""
-    zeros = F.array_repeat(F.lit(0.0), width)
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), width + 1 - index, width)
+    if width <= _MAX_LISTED_WIDTH:
+        return F.get(constant(np.eye(width).tolist(), "array<array<double>>"), index)
+    return F.slice(constant([0.0] * width + [1.0] + [0.0] * width, "array<double>"), width + 1 - index, width)
 
 
 def densify(vector: Column) -> Column:

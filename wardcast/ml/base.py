@@ -67,8 +67,9 @@ class Classifier(Model):
     output_column: ClassVar[str] = "probabilities"
     link: ClassVar[Callable[[np.ndarray], np.ndarray]] = staticmethod(np.asarray)
 
-    def __init__(self, width: int):
+    def __init__(self, classes: int, width: int):
         super().__init__()
+        self.classes = classes
         self.width = width
 
     @abstractmethod
@@ -81,8 +82,8 @@ class Classifier(Model):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table that ``load_model`` reads."""
-        rows = spark.createDataFrame(self.to_table())
-        StoredTable(spark, path).replace(rows.withColumns({"model": F.lit(self.kind), "width": F.lit(self.width)}))
+        about = {"model": F.lit(self.kind), "classes": F.lit(self.classes), "width": F.lit(self.width)}
+        StoredTable(spark, path).replace(spark.createDataFrame(self.to_table()).withColumns(about))
 
     def verdict(self, features: Column) -> Column:
         """A struct of ``output`` and ``prediction``, computed on Arrow batches."""

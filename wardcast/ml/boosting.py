@@ -8,7 +8,7 @@ reads the data as often as a single fit of its deepest model, and rows never lea
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from typing import Self
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +36,10 @@ class BoostedModel(Classifier):
     link = staticmethod(softmax)
 
     def __init__(self, trees: Trees, width: int, missing: float):
-        super().__init__(width)
+        super().__init__(trees.scores.shape[1], width)
         self.trees = trees
         self.missing = missing
 
-    @classmethod
-    def from_table(cls, table: pa.Table, classes: int, width: int, missing: float) -> Self:
-        return cls(stored.from_table(table, classes, width, needs_directions=True), width, missing)
-
     def to_table(self) -> pa.Table:
         table = stored.to_table(self.trees)
         return table.append_column("missing", pa.repeat(self.missing, table.num_rows))
@@ -231,23 +227,20 @@ def _check_settings(trials: Sequence[Trial]) -> None:
 
 
 def _losses_by_round(batches: Iterator[pa.RecordBatch], walker: Walker, width: int) -> Iterator[pa.RecordBatch]:
-    classes = walker.scores.shape[1]
-    rounds = len(walker.roots) // classes
     for batch in batches:
         groups = batch["group"].dictionary_encode(null_encoding="encode")
         for code, group in enumerate(groups.dictionary):
             rows = batch.filter(groups.indices.to_numpy() == code)
-            labels, losses = rows["label"].to_numpy(), np.zeros(rounds)
-            for at in walker.leaves(feature_matrix(rows["x"], width)):
-                n_rows = at.shape[1]
-                margins = walker.scores[at.reshape(rounds, classes, n_rows), np.arange(classes)[:, None]].cumsum(axis=0)
-                losses -= np.log(softmax(margins, axis=1)[:, labels[:n_rows], np.arange(n_rows)]).sum(axis=1)
-                labels = labels[n_rows:]
+            truth = rows["label"].to_numpy(), np.arange(rows.num_rows)
+            running = walker.running_scores(feature_matrix(rows["x"], width))
+            losses = [rows.num_rows * np.log(walker.classes)]
+            for margins in islice(running, walker.classes - 1, None, walker.classes):
+                losses.append(-np.log(softmax(margins, axis=0)[truth]).sum())
             yield pa.record_batch(
                 {
-                    "group": pa.repeat(group, rounds + 1),
-                    "round_no": np.arange(rounds + 1, dtype=np.int32),
-                    "n_rows": np.full(rounds + 1, rows.num_rows),
-                    "loss": np.append(rows.num_rows * np.log(classes), losses),
+                    "group": pa.repeat(group, len(losses)),
+                    "round_no": np.arange(len(losses), dtype=np.int32),
+                    "n_rows": np.full(len(losses), rows.num_rows),
+                    "loss": losses,
                 }
             )

@@ -35,16 +35,13 @@ class ForestModel(Classifier):
     kind = "forest"
 
     def __init__(self, trees: Trees, width: int):
-        super().__init__(width)
+        super().__init__(trees.scores.shape[1], width)
         self.trees = trees
 
     @classmethod
-    def from_table(cls, table: pa.Table, classes: int, width: int) -> Self:
-        trees = stored.from_table(table, classes, width, needs_directions=False)
-        counts = trees.scores[trees.slot == LEAF]
-        if (counts < 0).any() or not counts.any(axis=1).all():
-            raise ValueError("a tree is malformed: a leaf has no rows, or a negative number of them")
-        return cls(stored.with_subtree_totals(trees), width)
+    def from_mllib(cls, spark: SparkSession, forest: RandomForestClassificationModel, classes: int = 0) -> Self:
+        """Take over MLlib's trees, with all its classes or only the first ``classes``."""
+        return cls(_read_nodes(spark, forest, classes or forest.numClasses), forest.numFeatures)
 
     def to_table(self) -> pa.Table:
         return stored.to_table(self.trees)
@@ -56,9 +53,16 @@ class ForestModel(Classifier):
         return lambda features: walker.total_scores(features) / n_trees
 
     def cut(self, depth: int) -> Self:
-        """The forest with every node at this depth turned into a leaf."""
+        """The forest ended at this depth. As in MLlib, sibling leaves that favour one class are joined."""
         top = select_nodes(self.trees, self.trees.node < 2 ** (depth + 1))
-        return type(self)(top._replace(slot=np.where(top.node < 2**depth, top.slot, LEAF)), self.width)
+        is_leaf, kept = (top.slot == LEAF) | (top.node >= 2**depth), np.ones(len(top.node), bool)
+        favourite, left_child = top.scores.argmax(axis=1), stored.left_children(top)
+        for level in reversed(range(depth)):
+            parents = np.flatnonzero(~is_leaf & (top.node >> level == 1))
+            left, right = left_child[parents], left_child[parents] + 1
+            joined = is_leaf[left] & is_leaf[right] & (favourite[left] == favourite[right])
+            is_leaf[parents], kept[left], kept[right] = joined, ~joined, ~joined
+        return type(self)(select_nodes(top._replace(slot=np.where(is_leaf, LEAF, top.slot)), kept), self.width)
 
     def slot_importance(self) -> pa.Table:
         """Per slot: the nodes that split on it, and its mean share of a tree's decrease in Gini impurity."""
@@ -105,7 +109,7 @@ class RandomForest(Learner):
                 if shape.rows == shape.fold_rows.get(trial.held_out, 0):
                     return ForestModel(_undecided(shape.classes), shape.width)
                 forest = _estimator(trial.settings).fit(vectors.where(F.col("fold") != trial.held_out))
-                return ForestModel(_read_nodes(examples.sparkSession, forest, shape.classes), shape.width)
+                return ForestModel.from_mllib(examples.sparkSession, forest, shape.classes)
 
             with ThreadPoolExecutor(self.getOrDefault(self.parallelism)) as pool:
                 forests = dict(zip(deepest, pool.map(grow, deepest.values())))
@@ -152,4 +156,6 @@ def _read_nodes(spark: SparkSession, forest: RandomForestClassificationModel, cl
         level = np.concatenate([parents - ids[parents] + child[parents] for child in (left, right)])
         number[level] = np.concatenate([2 * number[parents], 2 * number[parents] + 1])
     counts = feature_matrix(nodes["impurityStats"].combine_chunks(), forest.numClasses)[:, :classes]
-    return in_node_order(Trees(tree, number, np.where(left >= 0, slot, LEAF), threshold, np.zeros(len(ids), bool), counts))
+    trees = Trees(tree, number, np.where(left >= 0, slot, LEAF), threshold, np.zeros(len(ids), bool), counts)
+    # From very few rows a bootstrap sample may come out empty. Its tree has no vote.
+    return in_node_order(select_nodes(trees, counts.any(axis=1))) if counts.any() else _undecided(classes)

@@ -7,13 +7,13 @@ unfinished fits at once, so the whole search takes about twenty passes.
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.param import TypeConverters
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from wardcast.ml.base import Classifier, Learner, Scorer, Shape, Trial, setting
 from wardcast.ml.blocks import Block, Blocks, cached_blocks
@@ -40,21 +40,11 @@ class LinearModel(Classifier):
     kind = "linear"
     output_column = "scores"
 
-    def __init__(self, intercepts: np.ndarray, weights: np.ndarray, objectives: Mapping[int, float] | None = None):
-        super().__init__(weights.shape[1])
-        self.intercepts = intercepts
-        self.weights = weights
+    def __init__(self, intercepts: ArrayLike, weights: ArrayLike, objectives: Mapping[int, float] | None = None):
+        self.intercepts = np.array(intercepts, float)
+        self.weights = np.array(weights, float)
         self.objectives = dict(objectives or {})
-
-    @classmethod
-    def from_row(cls, row: Row, classes: int, width: int) -> Self:
-        """Read a stored model, after checking its shape and its numbers."""
-        lengths = [len(numbers or ()) for numbers in (row.intercepts, *(row.weights or ()))]
-        if lengths == [classes] + [width] * classes:
-            intercepts, weights = np.array(row.intercepts, float), np.array(row.weights, float)
-            if np.isfinite(intercepts).all() and np.isfinite(weights).all():
-                return cls(intercepts, weights)
-        raise ValueError(f"model {row.model} is not {classes} finite intercepts and lists of {width} finite weights")
+        super().__init__(*self.weights.shape)
 
     def scorer(self) -> Scorer:
         intercepts, weights = self.intercepts, self.weights
@@ -163,7 +153,7 @@ class _BinaryFit:
 def _model_of(classes: Sequence[_BinaryFit]) -> LinearModel:
     coefficients = np.array([fit.coefficients() for fit in classes])
     objectives = {fit.label: fit.objective for fit in classes if fit.has_optimum}
-    return LinearModel(coefficients[:, -1].copy(), coefficients[:, :-1].copy(), objectives)
+    return LinearModel(coefficients[:, -1], coefficients[:, :-1], objectives)
 
 
 def _class_counts_and_sums(block: Block, held_out: list[int], classes: int) -> np.ndarray:

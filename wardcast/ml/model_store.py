@@ -1,44 +1,90 @@
-"""Read stored models. Every task gets a copy of a model, so its size is checked before it is fetched."""
+"""Read stored models. Every task gets a copy of a model, so it is checked and sized before it is fetched."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.ml.base import Classifier
 from wardcast.ml.boosting import BoostedModel
 from wardcast.ml.forest import ForestModel
 from wardcast.ml.logistic import LinearModel
+from wardcast.ml.trees import from_table, with_subtree_totals
 from wardcast.sources.stored_table import StoredTable
 
 # The most tree nodes or weights to fetch at once, which take a few hundred megabytes.
 MAX_MODEL_PARTS = 5_000_000
 
+_SPLITS = "filter(nodes, n -> n.scores IS NULL)"
+_LEAVES = "filter(nodes, n -> n.scores IS NOT NULL)"
+_CHILDREN = f"flatten(transform({_SPLITS}, n -> array(2L * n.node, 2L * n.node + 1)))"
 
-def fetch_linear_models(rows: DataFrame, classes: int, width: int) -> dict[str, LinearModel]:
-    """The checked models of a table with ``model``, ``intercepts`` and ``weights``, by name."""
-    _check_size(rows, F.size(F.flatten(F.array_compact("weights"))) + F.size("intercepts"))
-    return {row.model: LinearModel.from_row(row, classes, width) for row in rows.collect()}
 
+def read_linear_models(rows: DataFrame, classes: int, width: int) -> dict[str, LinearModel]:
+    """The models of a table with ``model``, ``intercepts`` and ``weights``, by name."""
+    demands = {
+        f"needs {classes} finite intercepts": _finite_list("intercepts", classes),
+        f"needs {classes} lists of {width} finite weights": (
+            f"size(weights) = {classes} AND forall(weights, list -> {_finite_list('list', width)})"
+        ),
+    }
+    models = _fetch(rows, "model", demands, parts=str(classes * (width + 1))).to_pylist()
+    return {row["model"]: LinearModel(row["intercepts"], row["weights"]) for row in models}
 
-def fetch_trees(rows: DataFrame) -> pa.Table:
-    """The ``tree_id`` and ``nodes`` of one model's trees."""
-    _check_size(rows, F.size("nodes"))
-    return rows.select("tree_id", "nodes").toArrow()
+
+def read_boosted_model(rows: DataFrame, classes: int, width: int, missing: float) -> BoostedModel:
+    """The boosted trees in a table with ``tree_id`` and ``nodes``."""
+    directed = {"needs a direction for missing values in each split": f"forall({_SPLITS}, n -> isnotnull(n.missing_left))"}
+    return BoostedModel(from_table(_fetch_trees(rows, classes, width, directed), classes), width, missing)
+
+
+def read_forest_model(rows: DataFrame, classes: int, width: int) -> ForestModel:
+    """The forest in a table with ``tree_id`` and ``nodes``."""
+    counted = {
+        "needs row counts in each leaf": f"forall({_LEAVES}, n -> array_min(n.scores) >= 0 AND array_max(n.scores) > 0)"
+    }
+    return ForestModel(with_subtree_totals(from_table(_fetch_trees(rows, classes, width, counted), classes)), width)
 
 
 def load_model(spark: SparkSession, path: str) -> Classifier:
     """Read a model of any kind that its ``save`` method stored."""
     rows = StoredTable(spark, path).read()
-    first = rows.first()
-    if first.model == LinearModel.kind:
-        return LinearModel.from_row(first, len(first.intercepts), first.width)
-    classes = max(len(node.scores or ()) for node in first.nodes)
-    if first.model == BoostedModel.kind:
-        return BoostedModel.from_table(fetch_trees(rows), classes, first.width, first.missing)
-    return ForestModel.from_table(fetch_trees(rows), classes, first.width)
-
-
-def _check_size(rows: DataFrame, parts: Column) -> None:
-    n_parts = rows.agg(F.sum(F.greatest(parts, F.lit(1)))).first()[0] or 0
-    if n_parts > MAX_MODEL_PARTS:
+    about = rows.drop("nodes", "weights").first()
+    if about.model == BoostedModel.kind:
+        return read_boosted_model(rows, about.classes, about.width, about.missing)
+    if about.model == ForestModel.kind:
+        return read_forest_model(rows, about.classes, about.width)
+    return read_linear_models(rows, about.classes, about.width)[about.model]
+
+
+def _fetch_trees(rows: DataFrame, classes: int, width: int, further_demands: dict[str, str]) -> pa.Table:
+    demands = {
+        "needs exactly a root and the two children of each split": (
+            f"array_min(nodes.node) = 1 AND array_sort(nodes.node) = array_sort(array(1L) || {_CHILDREN})"
+        ),
+        f"needs a slot below {width} and a threshold in each split": (
+            f"forall({_SPLITS}, n -> n.slot >= 0 AND n.slot < {width} AND n.threshold <= double('inf'))"
+        ),
+        f"needs {classes} finite scores in each leaf": f"forall({_LEAVES}, n -> {_finite_list('n.scores', classes)})",
+    }
+    trees = _fetch(rows.select("tree_id", "nodes"), "tree_id", demands | further_demands, parts="size(nodes)")
+    if trees.num_rows == 0:
+        raise ValueError("the model has no trees")
+    return trees
+
+
+def _fetch(rows: DataFrame, name: str, demands: dict[str, str], parts: str) -> pa.Table:
+    """Fetch the rows, unless one fails a demand, which is a SQL condition, or they have too many parts."""
+    faults = [
+        F.when(F.expr(f"({condition}) IS NOT TRUE"), F.format_string(f"{name} %s {demand}", name))
+        for demand, condition in demands.items()
+    ]
+    fault, n_parts = rows.agg(F.min(F.coalesce(*faults)), F.sum(F.expr(parts))).first()
+    if fault:
+        raise ValueError(f"malformed model: {fault}")
+    if (n_parts or 0) > MAX_MODEL_PARTS:
         raise ValueError(f"{n_parts} nodes or weights are too many to send to every task")
+    return rows.toArrow()
+
+
+def _finite_list(numbers: str, length: int) -> str:
+    return f"size({numbers}) = {length} AND forall({numbers}, x -> abs(x) < double('inf'))"

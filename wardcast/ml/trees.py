@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wardcast.ml.blocks import feature_matrix
+
 LEAF = -1
 
-# How many paths a task follows at a time, so that they stay in the processor's cache.
-_PATHS_PER_STEP = 32_768
+# A task follows this many rows times nodes at once, which bounds its memory whatever the model's size.
+_BITS_PER_STEP = 2**25
 
 
 class Trees(NamedTuple):
@@ -55,33 +57,74 @@ def depth_of(trees: Trees) -> int:
 
 
 class Walker:
-    """Sends vectors down all trees at once: left if below the threshold, and as told if ``missing``."""
+    """Sends vectors down all trees at once: left if below the threshold, and as told if ``missing``.
+
+    The vectors at a node are a set of bits, and a test that many nodes share is evaluated once.
+    """
 
     def __init__(self, trees: Trees, missing: float = np.nan):
-        inner = trees.slot != LEAF
-        self.missing = missing
-        self.scores = trees.scores
+        self.missing, self.n_nodes = missing, len(trees.node)
         self.roots = np.flatnonzero(trees.node == 1)
-        self.depth = depth_of(trees)
-        # A leaf leads to itself, as no value reaches a threshold of NaN.
-        self.left = np.where(inner, left_children(trees), np.arange(len(inner)))
-        self.threshold = np.where(inner, trees.threshold, np.nan)
-        self.column = np.where(inner, 2 * trees.slot + trees.missing_left, 0)
-
-    def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        """For one run of vectors after another, the position of the leaf reached, by tree and vector."""
-        for rows in np.array_split(features, 1 + len(features) * len(self.roots) // _PATHS_PER_STEP):
-            # Each value comes twice: once so that a missing one goes right, once so that it goes left.
-            values = np.where((rows == self.missing)[..., None], [np.inf, np.nan], rows[..., None]).ravel()
-            starts = np.arange(len(rows)) * 2 * rows.shape[1]
-            at = np.repeat(self.roots[:, None], len(rows), axis=1)
-            for _ in range(self.depth):
-                at = self.left.take(at) + (values.take(self.column.take(at) + starts) >= self.threshold.take(at))
-            yield at
+
+        inner = np.flatnonzero(trees.slot != LEAF)
+        thresholds, rank = np.unique(trees.threshold[inner], return_inverse=True)
+        keys = (trees.slot[inner].astype(np.int64) * len(thresholds) + rank) * 2 + trees.missing_left[inner]
+        _, first, test = np.unique(keys, return_index=True, return_inverse=True)
+        self.tests = [column[inner[first]] for column in (trees.slot, trees.threshold, trees.missing_left)]
+        steps, depth = np.stack([inner, left_children(trees)[inner], test]), np.frexp(trees.node[inner])[1]
+        self.levels = [steps[:, depth == level].astype(np.int32) for level in np.unique(depth)]
+
+        self.leaves = np.flatnonzero(trees.slot == LEAF)
+        self.first_leaves = np.searchsorted(self.leaves, self.roots)
+        self.classes = trees.scores.shape[1]
+        self.leaf_scores = [
+            {label: values.copy() for label, values in enumerate(scores.T) if values.any()}
+            for scores in np.split(trees.scores[self.leaves], self.first_leaves[1:])
+        ]
+
+    def running_scores(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """After each tree, the sum of the leaves reached so far, by class and vector."""
+        totals = np.zeros((self.classes, len(features)))
+        for reached, scores in zip(self._leaf_numbers(features), self.leaf_scores):
+            for label, values in scores.items():
+                totals[label] += values.take(reached)
+            yield totals
 
     def total_scores(self, features: np.ndarray) -> np.ndarray:
         """For each vector and class, the sum over the leaves reached."""
-        return np.concatenate([self.scores.take(at, axis=0).sum(axis=0) for at in self.leaves(features)])
+        *_, totals = self.running_scores(features)
+        return totals.T
+
+    def _leaf_numbers(self, features: np.ndarray) -> np.ndarray:
+        """By tree and vector, which of the tree's leaves is reached."""
+        sizes = np.diff(self.first_leaves, append=len(self.leaves))
+        number = np.arange(len(self.leaves)) - np.repeat(self.first_leaves, sizes)
+        reached = np.zeros((len(self.roots), len(features)), np.min_scalar_type(number.max()))
+        step = 64 * (1 + _BITS_PER_STEP // (64 * self.n_nodes))
+        for start in range(0, len(features), step):
+            members, part = self._leaf_members(features[start : start + step]), reached[:, start : start + step]
+            for bit in reversed(range(int(number.max()).bit_length())):
+                # A vector is in just one leaf of a tree, so a running XOR over the leaves gives their union.
+                chosen = np.flatnonzero(number >> bit & 1)
+                running = np.bitwise_xor.accumulate(np.vstack([np.zeros_like(members[0]), members[chosen]]))
+                bounds = running[np.searchsorted(chosen, [*self.first_leaves, len(number)])]
+                part += part + np.unpackbits((bounds[1:] ^ bounds[:-1]).view(np.uint8), axis=1, count=part.shape[1])
+        return reached
+
+    def _leaf_members(self, features: np.ndarray) -> np.ndarray:
+        slot, threshold, missing_left = self.tests
+        by_slot = np.pad(features.T, ((0, 0), (0, -len(features) % 64))).copy()
+        absent = np.packbits(by_slot == self.missing, axis=1)[slot]
+        above = np.packbits(by_slot[slot] >= threshold[:, None], axis=1)
+        goes_right = np.where(missing_left[:, None], above & ~absent, above | absent).view(np.uint64)
+
+        members = np.empty((self.n_nodes, goes_right.shape[1]), np.uint64)
+        members[self.roots] = np.iinfo(np.uint64).max
+        for nodes, left, test in self.levels:
+            arrived = members[nodes]
+            members[left + 1] = right = arrived & goes_right[test]
+            members[left] = arrived ^ right
+        return members[self.leaves]
 
 
 def to_table(trees: Trees) -> pa.Table:
@@ -100,44 +143,22 @@ def to_table(trees: Trees) -> pa.Table:
     return pa.table({"tree_id": trees.tree[roots].astype(np.int64), "nodes": pa.ListArray.from_arrays(bounds, nodes)})
 
 
-def from_table(table: pa.Table, classes: int, width: int, needs_directions: bool) -> Trees:
-    """Read stored trees, and fail unless there is one and every walk through each ends at a proper leaf."""
-    if table.num_rows == 0:
-        raise ValueError("the model has no trees")
-    table = table.sort_by("tree_id")
-    lists = table["nodes"].combine_chunks()
+def from_table(table: pa.Table, classes: int) -> Trees:
+    """Read well-formed stored trees, in the order of their ids."""
+    lists = table.sort_by("tree_id")["nodes"].combine_chunks()
     nodes = pa.RecordBatch.from_struct_array(pc.list_flatten(lists))
-    leaf = nodes["scores"].is_valid().to_numpy(zero_copy_only=False)
-    complete = pc.list_value_length(nodes["scores"]).fill_null(0).to_numpy() == classes
+    leaf = np.asarray(nodes["scores"].is_valid())
     scores = np.zeros((nodes.num_rows, classes))
-    scores[complete] = pc.list_flatten(nodes["scores"].filter(complete)).to_numpy(False).reshape(-1, classes)
+    scores[leaf] = feature_matrix(nodes["scores"].drop_null(), classes)
     trees = Trees(
-        tree=pc.list_parent_indices(lists).to_numpy(),
-        node=nodes["node"].fill_null(0).to_numpy().astype(np.int64),
-        slot=np.where(leaf, LEAF, nodes["slot"].fill_null(width).to_numpy()),
-        threshold=nodes["threshold"].to_numpy(zero_copy_only=False),
-        missing_left=nodes["missing_left"].fill_null(False).to_numpy(zero_copy_only=False),
+        tree=np.asarray(pc.list_parent_indices(lists)),
+        node=np.asarray(nodes["node"]).astype(np.int64),
+        slot=np.where(leaf, LEAF, nodes["slot"].fill_null(LEAF)),
+        threshold=np.asarray(nodes["threshold"]),
+        missing_left=np.asarray(nodes["missing_left"].fill_null(False)),
         scores=scores,
     )
-
-    def refuse(faulty_trees: np.ndarray, fault: str) -> None:
-        if len(faulty_trees):
-            raise ValueError(f"tree {table['tree_id'][faulty_trees[0]]} is malformed: {fault}")
-
-    undirected = nodes["missing_left"].is_null().to_numpy(zero_copy_only=False) & needs_directions
-    refuse(trees.tree[leaf & ~(complete & np.isfinite(scores).all(axis=1))], f"a leaf lacks {classes} finite scores")
-    refuse(trees.tree[~leaf & ((trees.slot < 0) | (trees.slot >= width))], "a split lacks a valid slot")
-    refuse(trees.tree[~leaf & (np.isnan(trees.threshold) | undirected)], "a split lacks its threshold or direction")
-
-    trees = in_node_order(trees)
-    keys, inner = _key(trees, trees.node), trees.slot != LEAF
-    has_children = np.isin(_key(trees, 2 * trees.node), keys) & np.isin(_key(trees, 2 * trees.node + 1), keys)
-    has_parent = (trees.node > 1) & np.isin(_key(trees, trees.node // 2), keys[inner])
-    refuse(np.setdiff1d(np.arange(table.num_rows), trees.tree[trees.node == 1]), "it has no root")
-    refuse(trees.tree[1:][keys[1:] == keys[:-1]], "a node is listed twice")
-    refuse(trees.tree[inner & ~has_children], "a split lacks a child")
-    refuse(trees.tree[(trees.node != 1) & ~has_parent], "a node can't be reached")
-    return trees
+    return in_node_order(trees)
 
 
 def _key(trees: Trees, node: np.ndarray) -> np.ndarray:

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.predicates import all_of, is_present
 from wardcast.functions.recoding import lookup, names_where
+from wardcast.functions.rows import fingerprint, is_present
 from wardcast.operators.joins import rows_with_keys
 
 
-def merge_classes(rows: DataFrame, column: str, merges: Mapping) -> DataFrame:
+def merge_classes(rows: DataFrame, column: str, merges: Mapping[str, str]) -> DataFrame:
     """Replace the listed whole values of a column. All others pass through."""
     return rows.withColumn(column, F.coalesce(lookup(F.col(column), merges), F.col(column)))
 
@@ -20,9 +20,15 @@ def drop_duplicates(rows: DataFrame, subset: Sequence[str] | None = None) -> Dat
     return rows.dropDuplicates(list(subset)) if subset else rows.distinct()
 
 
+def columns_of_distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of each distinct row. A fingerprint stands in for all others in the shuffle."""
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*columns, *(fingerprint(others) if others else ())).distinct().select(*columns)
+
+
 def is_complete(rows: DataFrame, subset: Sequence[str] | None = None) -> Column:
     """True where none of the columns is null or NaN."""
-    return all_of(is_present(rows.schema[name]) for name in subset or rows.columns)
+    return is_present(*[rows.schema[name] for name in subset or rows.columns])
 
 
 def drop_incomplete(rows: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -32,11 +38,10 @@ def drop_incomplete(rows: DataFrame, subset: Sequence[str] | None = None) -> Dat
 
 def count_survivors(rows: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: all rows, the distinct ones, and the distinct complete ones."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    marked = rows.select(by, is_complete(rows).alias("_complete"), *fingerprint(rows.columns))
+    distinct = marked.groupBy(*marked.columns).agg(F.count("*").alias("copies"))
     return distinct.groupBy(by).agg(
-        F.sum("copies").alias("n_raw"),
-        F.count("*").alias("n_distinct"),
-        F.count_if(is_complete(rows)).alias("n_clean"),
+        F.sum("copies").alias("n_raw"), F.count("*").alias("n_distinct"), F.count_if("_complete").alias("n_clean")
     )
 
 

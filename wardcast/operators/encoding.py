@@ -1,6 +1,5 @@
 """Number categories by frequency, and assemble one-hot blocks and numbers into feature vectors."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self, get_args
@@ -8,7 +7,8 @@ from typing import Literal, Self, get_args
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.recoding import names_where
+from wardcast.functions.recoding import constant, names_where
+from wardcast.functions.rows import quoted
 from wardcast.functions.vectors import one_hot
 
 # What a null or unseen category gives: an error, a null vector, or a spare slot at its block's end.
@@ -33,13 +33,20 @@ def rank_categories(counts: DataFrame) -> DataFrame:
 
 def index_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and rank the values of all the columns in one pass."""
-    counts = category_values(rows, columns).groupBy("column_name", "category")
-    return rank_categories(counts.agg(F.count("*").alias("n_rows")))
+    combinations = rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    counts = category_values(combinations, columns, keep=["n_rows"]).groupBy("column_name", "category")
+    return rank_categories(counts.agg(F.sum("n_rows").alias("n_rows")))
 
 
-def assemble_features(parts: Sequence[Column]) -> Column:
-    """Join arrays of numbers into one vector, which is null if one of them is."""
-    return F.concat(*parts).cast("array<double>")
+def assemble_features(leading: Sequence[str], blocks: Sequence[Column], trailing: Sequence[str]) -> Column:
+    """One vector of numeric columns, blocks and more numeric columns; null if one of the blocks is."""
+
+    def numbers(columns: Sequence[str]) -> Column:
+        # A lambda keeps this wide projection out of whole-stage code generation, which would turn it
+        # into a method too long for the JIT compiler, and so ten times slower.
+        return F.transform(F.array(*columns), lambda number: number.cast("double"))
+
+    return F.concat(numbers(leading), *blocks, numbers(trailing))
 
 
 @dataclass(frozen=True)
@@ -68,12 +75,12 @@ class Vocabulary:
 
     def index(self, column: str) -> Column:
         """The index of the column's value; null if the value is null or unseen."""
-        position = F.array_position(self._literal(column), F.col(column).cast("string"))
-        return F.nullif(position, F.lit(0)).cast("int") - 1
+        indices = {category: index for index, category in enumerate(self.values(column))}
+        return F.try_element_at(constant(indices, "map<string, int>"), F.col(column).cast("string"))
 
     def category(self, column: str, index: Column) -> Column:
         """The value that an index stands for."""
-        return F.get(self._literal(column), index.cast("int"))
+        return F.get(constant(self.values(column), "array<string>"), index.cast("int"))
 
     def one_hot(self, column: str, on_unseen: OnUnseen = "error") -> Column:
         """The column's block: one slot per category, none dropped."""
@@ -87,9 +94,6 @@ class Vocabulary:
             index = F.coalesce(index, F.raise_error(message))
         return one_hot(index, width)
 
-    def _literal(self, column: str) -> Column:
-        return F.from_json(F.lit(json.dumps(self.values(column))), "array<string>")
-
 
 @dataclass(frozen=True)
 class VectorLayout:
@@ -139,7 +143,7 @@ class Encoder:
     def transform(self, rows: DataFrame, on_unseen: OnUnseen = "error") -> DataFrame:
         """Add ``features`` and, if the rows have the target, ``label``. An unseen class has a null label."""
         blocks = [self.vocabulary.one_hot(name, on_unseen) for name in self.layout.nominal]
-        features = assemble_features([F.array(*self.layout.leading), *blocks, F.array(*self.layout.trailing)])
+        features = assemble_features(self.layout.leading, blocks, self.layout.trailing)
         if self.layout.target in rows.columns:
             rows = rows.withColumn("label", self.vocabulary.index(self.layout.target).cast("double"))
         return rows.withColumn("features", features)
@@ -158,35 +162,28 @@ def describe_slots(rows: DataFrame, layout: VectorLayout) -> DataFrame:
 
     One aggregation gives both the ranks and the counts, so no vector is built.
     """
-    no_category = F.lit(None).cast("string")
-
-    def entry(position: int, category: Column, nonzero: Column) -> Column:
-        return F.struct(
-            F.lit(position).alias("position"), category.alias("category"), nonzero.alias("nonzero")
-        )
-
+    numeric = [name for name in layout.inputs if name not in layout.nominal]
+    combinations = rows.groupBy(*layout.nominal).agg(
+        F.count("*").alias("_n_rows"), *[F.count_if(F.col(name) != 0).alias(name) for name in numeric]
+    )
     entries = [
-        entry(position, F.col(name).cast("string"), F.lit(True))
-        if name in layout.nominal
-        else entry(position, no_category, F.col(name) != 0)
+        f"{position}, string({quoted(name)}), _n_rows" if name in layout.nominal else f"{position}, NULL, {quoted(name)}"
         for position, name in enumerate(layout.inputs)
     ]
     # Numeric slots exist even when there are no rows.
-    numeric = [
-        entry(position, no_category, F.lit(False))
-        for position, name in enumerate(layout.inputs)
-        if name not in layout.nominal
-    ]
-    counts = (
-        rows.select(F.inline(F.array(*entries)))
-        .union(rows.sparkSession.range(1).select(F.inline(F.array(*numeric))))
-        .groupBy("position", "category")
-        .agg(F.count_if("nonzero").alias("n_nonzero"))
-    )
+    zeros = [f"{layout.inputs.index(name)}, NULL, 0" for name in numeric]
+
+    def stacked(source: DataFrame, triples: list[str]) -> DataFrame:
+        return source.selectExpr(f"stack({len(triples)}, {', '.join(triples)}) AS (position, category, n)")
+
+    terms = stacked(combinations, entries)
+    if zeros:
+        terms = terms.union(stacked(rows.sparkSession.range(1), zeros))
+    counts = terms.groupBy("position", "category").agg(F.sum("n").alias("n_nonzero"))
     slot_order = Window.orderBy("position", F.desc("n_nonzero"), "category")
     return counts.select(
         (F.row_number().over(slot_order) - 1).alias("slot"),
-        F.get(F.lit(list(layout.inputs)), "position").alias("feature_name"),
+        F.get(constant(layout.inputs, "array<string>"), "position").alias("feature_name"),
         "category",
         "n_nonzero",
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.predicates import all_of
+from wardcast.functions.rows import all_of
 
 ROWS_PER_SLICE = 100_000
 
@@ -14,19 +14,21 @@ ROWS_PER_SLICE = 100_000
 MAX_BUSY_KEYS = 10_000
 
 
-def join_back(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
+def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: str | None = None) -> DataFrame:
     """Add the columns of ``per_key``, which has at most one row per key, to every row.
 
     The result is that of a left join: rows with an unknown or null key stay, with nulls. The rows of
     a busy key are dealt into slices that go to different tasks, and its one partner row is copied to
     each slice. Null keys match nothing, so they are scattered without any copies.
+
+    If ``per_key`` already holds each key's number of rows, naming it as ``row_count`` saves a pass.
     """
     keys = list(keys)
-    busy = F.broadcast(_busy_keys(rows, keys, rows_per_slice))
-    n_slices = F.coalesce("_n_slices", F.lit(1))
     has_key = all_of(F.col(key).isNotNull() for key in keys)
+    per_key = per_key.where(has_key)
+    counts = per_key if row_count else rows.where(has_key).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    busy = F.broadcast(_busy_keys(counts, keys, row_count or "_n_rows"))
+    n_slices = F.coalesce("_n_slices", F.lit(1))
     # A row keeps its partition when a task is retried, and exact copies of a row still spread out.
     origin = F.spark_partition_id()
 
@@ -54,11 +56,11 @@ def _mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
 
 
-def _busy_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
+def _busy_keys(counts: DataFrame, keys: list[str], row_count: str) -> DataFrame:
+    # Ordering by all columns keeps any from being pruned, so Spark computes ``counts`` once for all uses.
     return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_n_slices"))
-        .where(F.col("_n_slices") > 1)
-        .orderBy(F.desc("_n_slices"), *keys)
+        counts.where(F.col(row_count) > ROWS_PER_SLICE)
+        .orderBy(F.desc(row_count), *keys, *counts.columns)
         .limit(MAX_BUSY_KEYS)
+        .select(*keys, F.ceil(F.col(row_count) / ROWS_PER_SLICE).cast("int").alias("_n_slices"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
-from wardcast.functions.predicates import all_of, is_present
+from wardcast.functions.rows import all_of, gap_count
 
 
 def profile_columns(rows: DataFrame, known_words: Mapping[str, Iterable[str]]) -> DataFrame:
@@ -15,9 +15,9 @@ def profile_columns(rows: DataFrame, known_words: Mapping[str, Iterable[str]]) -
     ``n_only_gap`` counts the rows that would be complete but for this column. ``n_unknown`` is null
     for a column without known words. One scan counts each value, and all else follows from the counts.
     """
-    n_gaps = sum((~is_present(field)).cast("int") for field in rows.schema)
+    one_gap = gap_count(*rows.schema) == 1
     counts = (
-        rows.select(F.posexplode(F.array(*map(_as_text, rows.schema))), (n_gaps == 1).alias("one_gap"))
+        rows.select(F.posexplode(F.array(*map(_as_text, rows.schema))), one_gap.alias("one_gap"))
         .groupBy("pos", "col")
         .agg(F.count("*").alias("n"), F.count_if("one_gap").alias("n_one_gap"))
     )

@@ -64,6 +64,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "latest.*")
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Before costly work per row, spread a scan that has fewer splits than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the length of a ``with`` block. Lost partitions are recomputed."""

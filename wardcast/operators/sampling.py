@@ -14,7 +14,7 @@ from wardcast.functions.draws import hashed_draw
 from wardcast.functions.recoding import lookup
 
 
-def is_kept(draw: Column, class_column: Column, fractions: Mapping[object, float]) -> Column:
+def is_kept(draw: Column, class_column: Column, fractions: Mapping[str, float]) -> Column:
     """True where the draw is below the fraction of the row's class; false for unlisted classes."""
     _check_fractions(*fractions.values())
     return draw < F.coalesce(lookup(class_column, fractions), F.lit(0.0))
@@ -44,7 +44,7 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int, key: Sequence[str]
 def balance_classes(
     rows: DataFrame,
     column: str,
-    fractions: Mapping[object, float],
+    fractions: Mapping[str, float],
     seed: int,
     key: Sequence[str] | None = None,
 ) -> DataFrame:

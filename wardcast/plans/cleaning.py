@@ -1,13 +1,15 @@
 """Clean the archive of admissions, and show what cleaning finds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.admissions import ADMISSION_COLUMNS, ORDINAL_LEVELS, STAY_BANDS, STAY_CLASSES, STAY_MERGES
 from wardcast.functions.recoding import level_number
 from wardcast.operators.cleaning import (
+    columns_of_distinct_rows,
     count_survivors,
-    drop_duplicates,
     drop_incomplete,
     find_conflicts,
     merge_classes,
@@ -30,13 +32,16 @@ def stay_label() -> Column:
     return level_number(F.col("stay"), labels | {band: labels[name] for band, name in STAY_MERGES.items()})
 
 
-def clean(admissions: DataFrame) -> DataFrame:
-    """The distinct, complete admissions, with merged stays. Cleaning them again changes nothing."""
-    return drop_duplicates(merge_stays(drop_incomplete(admissions.select(*ADMISSION_COLUMNS))))
+def clean(admissions: DataFrame, columns: Sequence[str] = ADMISSION_COLUMNS) -> DataFrame:
+    """The distinct, complete admissions, with merged stays. Cleaning them again changes nothing.
+
+    Asking for fewer ``columns`` gives the same rows, but shuffles much less.
+    """
+    return columns_of_distinct_rows(merge_stays(drop_incomplete(admissions.select(*ADMISSION_COLUMNS))), columns)
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_table(spark, data_dir, "admissions"))
+def read_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] = ADMISSION_COLUMNS) -> DataFrame:
+    return clean(read_table(spark, data_dir, "admissions"), columns)
 
 
 def in_stay_classes(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def approx_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate five percentiles of the deposits in each stay class, to within 0.1% of its rows."""
     deposits = approx_quantiles("admission_deposit", [pct / 100 for pct in DEPOSIT_PERCENTILES], 0.001)
     return (
-        read_clean(spark, data_dir)
+        read_clean(spark, data_dir, ["stay", "admission_deposit"])
         .groupBy("stay")
         .agg(F.count("*").alias("n_rows"), deposits.alias("deposits"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(DEPOSIT_PERCENTILES)), "deposits")).alias("pct", "deposit"))

@@ -111,7 +111,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def natural_mix_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate test accuracy, which is measured on balanced classes, for the archive's real mix of stays."""
-    mix = read_clean(spark, data_dir).groupBy(stay_label().alias("label")).agg(F.count("*").alias("weight"))
+    mix = read_clean(spark, data_dir, ["stay"]).groupBy(stay_label().alias("label")).agg(F.count("*").alias("weight"))
     return (
         _held_out(spark, data_dir)
         .groupBy("model", "label")

@@ -13,9 +13,9 @@ from wardcast.admissions import (
     PATIENT_FEATURES,
     SEED,
     SPLIT_WEIGHTS,
+    VISIT_COLUMNS,
 )
 from wardcast.functions.draws import portable_draw
-from wardcast.functions.predicates import all_of
 from wardcast.functions.recoding import (
     cast_double,
     equality_flag,
@@ -24,9 +24,9 @@ from wardcast.functions.recoding import (
     regex_replace,
     threshold_flag,
 )
+from wardcast.functions.rows import all_of
 from wardcast.operators.entities import (
     Figures,
-    History,
     entity_profile,
     summarise_history,
     with_entity_figures,
@@ -67,12 +67,12 @@ def engineer_features(admissions: DataFrame, within: Sequence[str] = ()) -> Data
     return _with_row_features(with_patient_features(admissions, within))
 
 
-def patient_history(clean: DataFrame) -> History:
+def patient_history(clean: DataFrame) -> DataFrame:
     """Summarise the clean archive for ``engineer_new_cases``."""
     return summarise_history(clean, "patientid", "case_id", patient_figures())
 
 
-def engineer_new_cases(messages: DataFrame, history: History) -> DataFrame:
+def engineer_new_cases(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Like ``engineer_features``, but each message counts only itself and its patient's archived cases.
 
     An archived version of the message's own case is left out, as the message supersedes it.
@@ -108,7 +108,7 @@ def admission_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each patient: visits, deposits, and different hospitals, departments, regions and types."""
-    return profile_patients(read_clean(spark, data_dir))
+    return profile_patients(read_clean(spark, data_dir, VISIT_COLUMNS))
 
 
 def patient_features_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,8 @@ def patient_features_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_case_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each intake message of the feed its features, using the patient's archived visits."""
     messages = intakes(read_table(spark, data_dir, "admission_feed")).distinct()
-    featured = engineer_new_cases(messages, patient_history(read_clean(spark, data_dir)))
+    history = patient_history(read_clean(spark, data_dir, ["case_id", *VISIT_COLUMNS]))
+    featured = engineer_new_cases(messages, history)
     return featured.select("message_id", "case_id", "patientid", *ENGINEERED_FEATURES)
 
 
@@ -136,12 +137,12 @@ def recode_by_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     features for the models therefore look up whole values instead.
     """
     sources = {"age": "age", "severity": "severity_of_illness", "admission": "type_of_admission"}
-    recoded = []
+    texts, columns = {}, []
     for prefix, source in sources.items():
         rules = [(word, str(number)) for word, number in ORDINAL_LEVELS[source].items()]
-        text = regex_replace(F.col(source), rules)
-        recoded += [text.alias(f"{prefix}_text"), cast_double(text).alias(f"{prefix}_value")]
-    return read_table(spark, data_dir, "admissions").select("case_id", *recoded)
+        texts[f"{prefix}_text"] = regex_replace(F.col(source), rules)
+        columns += [f"{prefix}_text", cast_double(F.col(f"{prefix}_text")).alias(f"{prefix}_value")]
+    return read_table(spark, data_dir, "admissions").withColumns(texts).select("case_id", *columns)
 
 
 def _with_department_changed(rows: DataFrame) -> DataFrame:

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.admissions import PATIENT_FEATURES
+from wardcast.admissions import PATIENT_FEATURES, VISIT_COLUMNS
 from wardcast.plans.cleaning import read_clean
 from wardcast.plans.features import profile_patients, same_city
 
+_CITIES = ("city_code_hospital", "city_code_patient")
+
 
 def hospital_use_by_stay_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the eight engineered features over the admissions of each stay class.
 
     Admissions are counted per patient and stay before the join, so a busy patient is only a few rows.
     """
-    rows = read_clean(spark, data_dir)
+    rows = read_clean(spark, data_dir, [*VISIT_COLUMNS, *_CITIES, "stay"])
     visits = rows.groupBy("patientid", "stay").agg(
         F.count("*").alias("n_rows"), F.sum(same_city()).alias("same_city_patient")
     )
@@ -32,7 +34,7 @@ def hospital_stay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mix of stays, local patients and mean deposits per hospital, per region and overall."""
     region, hospital = "hospital_region_code", "hospital_code"
     per_hospital = (
-        read_clean(spark, data_dir)
+        read_clean(spark, data_dir, [region, hospital, *_CITIES, "admission_deposit", "stay"])
         .groupBy(region, hospital, "stay")
         .agg(
             F.count("*").alias("rows"),
@@ -59,7 +61,7 @@ def top_patients_by_hospital(spark: SparkSession, data_dir: str, places: int = 1
     """
     by_visits = Window.partitionBy("hospital_code").orderBy(F.desc("visits_here"), "patientid")
     return (
-        read_clean(spark, data_dir)
+        read_clean(spark, data_dir, ["hospital_code", "patientid", "admission_deposit"])
         .groupBy("hospital_code", "patientid")
         .agg(F.count("*").alias("visits_here"), F.sum("admission_deposit").alias("deposit_here"))
         .withColumn("times_visited", F.sum("visits_here").over(Window.partitionBy("patientid")))

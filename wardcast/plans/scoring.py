@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from wardcast.admissions import MISSING_VALUE
 from wardcast.ml.base import Classifier
-from wardcast.ml.boosting import BoostedModel
-from wardcast.ml.forest import ForestModel
-from wardcast.ml.model_store import fetch_linear_models, fetch_trees
-from wardcast.operators.relational import filter_class
+from wardcast.ml.model_store import read_boosted_model, read_forest_model, read_linear_models
+from wardcast.operators.relational import filter_class, use_all_cores
 from wardcast.plans.examples import EXAMPLE_SHAPE
 from wardcast.sources.tables import read_table
 
 
 def score_with_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example each stored linear model's best class and that class's score, in one scan."""
-    models = fetch_linear_models(read_table(spark, data_dir, "linear_models"), **EXAMPLE_SHAPE)
+    models = read_linear_models(read_table(spark, data_dir, "linear_models"), **EXAMPLE_SHAPE)
     if not models:
         return spark.createDataFrame([], "example_id bigint, model string, prediction double, top_score double")
     verdicts = [
@@ -31,16 +29,16 @@ def score_with_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example its class probabilities under the stored boosted trees."""
-    trees = fetch_trees(filter_class(read_table(spark, data_dir, "model_trees"), "model", "boosted"))
-    return _score(spark, data_dir, BoostedModel.from_table(trees, **EXAMPLE_SHAPE, missing=MISSING_VALUE))
+    trees = filter_class(read_table(spark, data_dir, "model_trees"), "model", "boosted")
+    return _score(spark, data_dir, read_boosted_model(trees, **EXAMPLE_SHAPE, missing=MISSING_VALUE))
 
 
 def score_with_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example its class probabilities under the stored random forest."""
-    trees = fetch_trees(filter_class(read_table(spark, data_dir, "model_trees"), "model", "forest"))
-    return _score(spark, data_dir, ForestModel.from_table(trees, **EXAMPLE_SHAPE))
+    trees = filter_class(read_table(spark, data_dir, "model_trees"), "model", "forest")
+    return _score(spark, data_dir, read_forest_model(trees, **EXAMPLE_SHAPE))
 
 
 def _score(spark: SparkSession, data_dir: str, model: Classifier) -> DataFrame:
-    scored = model.transform(read_table(spark, data_dir, "case_vectors"))
+    scored = model.transform(use_all_cores(read_table(spark, data_dir, "case_vectors")))
     return scored.select("example_id", "probabilities", "prediction")

@@ -37,7 +37,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, after checking that it has all its columns with their types."""
-    rows = spark.read.parquet(table_path(data_dir, name))
+    rows = spark.read.parquet(literal_glob(table_path(data_dir, name)))
     return require_columns(rows, StructType.fromDDL(TABLE_SCHEMAS[name]))
 
 

@@ -7,7 +7,7 @@ The cases that a micro-batch touches are merged into the table ``cases``, and th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.admissions import MESSAGE_ORDER
+from wardcast.admissions import MESSAGE_ORDER, VISIT_COLUMNS
 from wardcast.operators.cleaning import drop_incomplete
 from wardcast.operators.joins import rows_with_keys
 from wardcast.operators.relational import latest_per_key, union_all
@@ -17,15 +17,6 @@ from wardcast.sources.stored_table import StoredTable
 from wardcast.sources.tables import stream_table
 from wardcast.streaming.runner import catch_up
 
-_VISIT_COLUMNS = (
-    "patientid",
-    "admission_deposit",
-    "hospital_code",
-    "department",
-    "hospital_region_code",
-    "type_of_admission",
-)
-
 
 def stream_patient_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``profiles`` equal to the patients' figures over the latest message of each case.
@@ -42,7 +33,7 @@ def stream_patient_profile(spark: SparkSession, data_dir: str, output_dir: str |
         affected = drop_incomplete(union_all(changed, former).select("patientid")).distinct()
         profiles.merge(profile_patients(rows_with_keys(cases.read(), affected)), removed=affected, tag=tag)
 
-    visits = _case_messages(spark, data_dir).select("case_id", *MESSAGE_ORDER, *_VISIT_COLUMNS)
+    visits = _case_messages(spark, data_dir).select("case_id", *MESSAGE_ORDER, *VISIT_COLUMNS)
     catch_up(latest_per_key(visits, ["case_id"], MESSAGE_ORDER), output, cases, then=refresh)
     return profiles.read()
 
