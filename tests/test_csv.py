@@ -47,7 +47,7 @@ def test_long_quoted_text_is_kept_whole_and_huge_numbers_are_rejected(spark, tmp
 
 
 def test_a_trusted_scan_keeps_the_headers_names_unless_given_a_schema(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(f"{HEADER}\n{csv_line(case_id=2**40)}\n")
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n{csv_line(case_id=2**40, patientid=2**41)}\n")
     inferred, declared = csv_scan(spark, str(tmp_path)), csv_scan(spark, str(tmp_path), ADMISSION_SCHEMA)
     assert inferred.columns == HEADER.split(",")
     assert_same_rows(inferred.toDF(*declared.columns), declared)

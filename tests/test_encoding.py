@@ -46,7 +46,8 @@ def test_what_an_unseen_or_null_category_gives(spark, train):
 
 def test_labels_turn_back_into_class_names(train):
     encoder = Encoder.fit(train, LAYOUT)
-    assert encoder.classes == ["short", "long"] and encoder.width == 5
+    assert encoder.classes == ["short", "long"]
+    assert encoder.shape() == {"classes": 2, "width": 5} and encoder.shape("keep")["width"] == 6
     assert encoder.transform(train).where(encoder.class_name(F.col("label")) == F.col("stay")).count() == 4
 
 

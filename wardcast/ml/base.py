@@ -140,7 +140,7 @@ class Learner(Estimator):
 
 def _measure(examples: DataFrame, width: int | None, classes: int | None) -> Shape:
     """Count the examples, and fail if one of them can't be learned from."""
-    if width is None or classes is None:
+    if not (width and classes):
         widest, highest = examples.agg(F.max(F.size("features")), F.max(F.col("label").try_cast("int"))).first()
         width, classes = width or widest or 1, classes or (highest or 0) + 1
     valid = is_usable(F.col("features"), width) & F.col("label").isin(*range(classes)) & (F.col("fold") >= 0)

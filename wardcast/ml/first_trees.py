@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardcast.ml.base import feature_array
 from wardcast.ml.blocks import feature_matrix
 from wardcast.ml.boosting import MIN_GAIN
-from wardcast.operators.relational import cached
+from wardcast.operators.relational import cached, use_all_cores
 from wardcast.operators.sketches import slot_quantiles
 
 _TIE = 1e-9
@@ -57,7 +57,8 @@ class FirstTrees:
 
     def grow(self, examples: DataFrame) -> DataFrame:
         """One row per node of each class's tree. Leaves have no slot, threshold, direction or gain."""
-        with cached(examples.select(F.col("label").cast("int"), feature_array(examples).alias("features"))) as rows:
+        needed = examples.select(F.col("label").cast("int"), feature_array(examples).alias("features"))
+        with cached(use_all_cores(needed)) as rows:
             class_rows = dict(rows.groupBy("label").count().collect())
             n_rows = sum(class_rows.values())
             bounds = self._range_bounds(rows, n_rows)

@@ -134,11 +134,10 @@ class Encoder:
         """The class names in label order."""
         return self.vocabulary.values(self.layout.target)
 
-    @property
-    def width(self) -> int:
-        """The number of slots, not counting spare ones."""
-        categories = sum(len(self.vocabulary.values(name)) for name in self.layout.nominal)
-        return len(self.layout.leading) + categories + len(self.layout.trailing)
+    def shape(self, on_unseen: OnUnseen = "error") -> dict[str, int]:
+        """The number of ``classes`` and the ``width`` of the vectors, as settings for a learner."""
+        blocks = sum(len(self.vocabulary.values(name)) + (on_unseen == "keep") for name in self.layout.nominal)
+        return {"classes": len(self.classes), "width": len(self.layout.leading) + blocks + len(self.layout.trailing)}
 
     def transform(self, rows: DataFrame, on_unseen: OnUnseen = "error") -> DataFrame:
         """Add ``features`` and, if the rows have the target, ``label``. An unseen class has a null label."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.rows import all_of
@@ -14,32 +14,24 @@ ROWS_PER_SLICE = 100_000
 MAX_BUSY_KEYS = 10_000
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: str | None = None) -> DataFrame:
+def join_back(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: str | None = None, measure: bool = False
+) -> DataFrame:
     """Add the columns of ``per_key``, which has at most one row per key, to every row.
 
-    The result is that of a left join: rows with an unknown or null key stay, with nulls. The rows of
-    a busy key are dealt into slices that go to different tasks, and its one partner row is copied to
-    each slice. Null keys match nothing, so they are scattered without any copies.
+    The result is that of a left join: rows with an unknown or null key stay, with nulls. ``per_key``
+    is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are
+    shuffled, with the rows of each busy key dealt into slices that go to different tasks.
 
     If ``per_key`` already holds each key's number of rows, naming it as ``row_count`` saves a pass.
+    Set ``measure`` if it is probably far smaller than its source, which Spark's estimate can't see.
     """
     keys = list(keys)
-    has_key = all_of(F.col(key).isNotNull() for key in keys)
-    per_key = per_key.where(has_key)
-    counts = per_key if row_count else rows.where(has_key).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    busy = F.broadcast(_busy_keys(counts, keys, row_count or "_n_rows"))
-    n_slices = F.coalesce("_n_slices", F.lit(1))
-    # A row keeps its partition when a task is retried, and exact copies of a row still spread out.
-    origin = F.spark_partition_id()
-
-    sliced = rows.join(busy, keys, "left").select(
-        *rows.columns, F.when(has_key, origin % n_slices).otherwise(origin).alias("_slice")
-    )
-    copied = per_key.join(busy, keys, "left").select(
-        *per_key.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_slice")
-    )
-    added = [name for name in per_key.columns if name not in keys]
-    return sliced.join(copied, [*keys, "_slice"], "left").select(*rows.columns, *added)
+    if _fits_broadcast(per_key, measure):
+        joined = rows.join(F.broadcast(per_key), keys, "left")
+    else:
+        joined = _join_in_slices(rows, per_key, keys, row_count)
+    return joined.select(*rows.columns, *[name for name in per_key.columns if name not in keys])
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -56,11 +48,42 @@ def _mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
 
 
+def _fits_broadcast(table: DataFrame, measure: bool) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return True
+    if not measure:
+        return False
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def _join_in_slices(rows: DataFrame, per_key: DataFrame, keys: list[str], row_count: str | None) -> DataFrame:
+    """Copy a busy key's one partner row to each of its slices. Null keys match nothing and need no copy."""
+    has_key = all_of(F.col(key).isNotNull() for key in keys)
+    per_key = per_key.where(has_key)
+    counts = per_key if row_count else rows.where(has_key).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    busy = F.broadcast(_busy_keys(counts, keys, row_count or "_n_rows"))
+    partners = per_key.withColumn("_n_slices", _slices_for(row_count)) if row_count else per_key.join(busy, keys, "left")
+    n_slices = F.coalesce("_n_slices", F.lit(1))
+    # A row keeps its partition when a task is retried, and exact copies of a row still spread out.
+    origin = F.spark_partition_id()
+
+    sliced = rows.join(busy, keys, "left").select(
+        *rows.columns, F.when(has_key, origin % n_slices).otherwise(origin).alias("_slice")
+    )
+    copied = partners.select(*per_key.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_slice"))
+    return sliced.join(copied, [*keys, "_slice"], "left")
+
+
 def _busy_keys(counts: DataFrame, keys: list[str], row_count: str) -> DataFrame:
     # Ordering by all columns keeps any from being pruned, so Spark computes ``counts`` once for all uses.
     return (
         counts.where(F.col(row_count) > ROWS_PER_SLICE)
         .orderBy(F.desc(row_count), *keys, *counts.columns)
         .limit(MAX_BUSY_KEYS)
-        .select(*keys, F.ceil(F.col(row_count) / ROWS_PER_SLICE).cast("int").alias("_n_slices"))
+        .select(*keys, _slices_for(row_count).alias("_n_slices"))
     )
+
+
+def _slices_for(row_count: str) -> Column:
+    return F.ceil(F.col(row_count) / ROWS_PER_SLICE).cast("int")

@@ -35,6 +35,7 @@ from wardcast.plans.evaluation import (
     model_leaderboard,
     natural_mix_accuracy,
     per_class_metrics,
+    stay_error_distance,
     weighted_metrics,
 )
 from wardcast.plans.examples import vector_slot_summary
@@ -63,11 +64,18 @@ from wardcast.plans.sampling import (
     balancing_fractions,
     keyed_case_assignment,
     sample_admissions,
+    split_patient_overlap,
     split_train_test,
 )
 from wardcast.plans.scoring import score_with_boosted_model, score_with_forest_model, score_with_linear_models
 from wardcast.plans.study import stay_boosting_job, stay_forest_job, stay_logistic_job, stay_study_end_to_end
-from wardcast.plans.tuning import out_of_fold_predictions, tune_boosted_trees, tune_one_vs_rest, tune_random_forest
+from wardcast.plans.tuning import (
+    best_params,
+    out_of_fold_predictions,
+    tune_boosted_trees,
+    tune_one_vs_rest,
+    tune_random_forest,
+)
 from wardcast.plans.updates import admissions_upsert, outcome_label_backfill, patient_profile_refresh
 
 __all__ = [
@@ -84,6 +92,7 @@ __all__ = [
     "approx_heavy_patients",
     "balance_stay_classes",
     "balancing_fractions",
+    "best_params",
     "boosted_trees_fit",
     "boosting_first_trees",
     "boosting_loss_curve",
@@ -121,9 +130,11 @@ __all__ = [
     "score_with_boosted_model",
     "score_with_forest_model",
     "score_with_linear_models",
+    "split_patient_overlap",
     "split_train_test",
     "stay_boosting_job",
     "stay_class_extracts",
+    "stay_error_distance",
     "stay_forest_job",
     "stay_label_index",
     "stay_logistic_job",

@@ -15,7 +15,7 @@ from wardcast.operators.cleaning import (
     merge_classes,
 )
 from wardcast.operators.profiling import profile_columns
-from wardcast.operators.relational import filter_class, project_columns
+from wardcast.operators.relational import filter_class, project_columns, use_all_cores
 from wardcast.sources.folders import output_folder
 from wardcast.sources.stored_table import StoredTable
 from wardcast.sources.tables import read_table
@@ -70,7 +70,8 @@ def conflicting_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admissions_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each raw column's gaps, its distinct values, and its words that can't be recoded."""
-    return profile_columns(read_table(spark, data_dir, "admissions"), {**ORDINAL_LEVELS, "stay": STAY_BANDS})
+    admissions = use_all_cores(read_table(spark, data_dir, "admissions"))
+    return profile_columns(admissions, {**ORDINAL_LEVELS, "stay": STAY_BANDS})
 
 
 def stay_class_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

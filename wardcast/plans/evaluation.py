@@ -127,6 +127,25 @@ def natural_mix_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stay_error_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how many classes each model's guesses are off, and whether they are too short or too long.
+
+    The classes are ordered, so a near miss costs a ward less than a far one. Accuracy can't tell them apart.
+    """
+    error = F.col("prediction") - F.col("label")
+    return (
+        prediction_pairs(read_table(spark, data_dir, "scored_cases"), MODEL_AND_SPLIT)
+        .groupBy(*MODEL_AND_SPLIT)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(error < 0).alias("n_too_short"),
+            F.count_if(error > 0).alias("n_too_long"),
+            F.avg((F.abs(error) <= 1).cast("int")).alias("within_one_class"),
+            F.avg(F.abs(error)).alias("mean_distance"),
+        )
+    )
+
+
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     test = filter_class(read_table(spark, data_dir, "scored_cases"), "split", "test")
     return drop_incomplete(test, ["label", "prediction"])

@@ -128,3 +128,13 @@ FROM ({PER_CLASS_METRICS})
 LEFT JOIN mix USING (label)
 WHERE split = 'test'
 GROUP BY model"""
+
+STAY_ERROR_DISTANCE = f"""
+SELECT model, split,
+       count(*) AS n_rows,
+       count(*) FILTER (prediction < label) AS n_too_short,
+       count(*) FILTER (prediction > label) AS n_too_long,
+       count(*) FILTER (prediction BETWEEN label - 1 AND label + 1) / count(*) AS within_one_class,
+       avg(abs(prediction - label)) AS mean_distance
+FROM ({USABLE_PREDICTIONS})
+GROUP BY model, split"""

@@ -24,3 +24,16 @@ SELECT case_id, stay,
        CASE WHEN kept THEN if({case_draw("split")} < 0.7, 'train', 'test') END AS split,
        CASE WHEN split = 'train' THEN CAST(floor(5 * {case_draw("fold")}) AS INT) END AS fold
 FROM ({ADMISSIONS_CLEAN})"""
+
+SPLIT_PATIENT_OVERLAP = f"""
+WITH visits AS (SELECT patientid, if({case_draw("split")} < 0.7, 'train', 'test') AS split FROM ({ADMISSIONS_CLEAN})),
+shared AS (SELECT patientid FROM visits GROUP BY patientid HAVING count(DISTINCT split) = 2)
+SELECT split,
+       count(*) AS n_rows,
+       count(DISTINCT visits.patientid) AS n_patients,
+       count(shared.patientid) AS n_shared_rows,
+       count(DISTINCT shared.patientid) AS n_shared_patients,
+       n_rows / n_patients AS visits_per_patient
+FROM visits
+LEFT JOIN shared ON shared.patientid = visits.patientid
+GROUP BY split"""
