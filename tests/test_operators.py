@@ -68,5 +68,6 @@ def test_union_matches_by_name_and_keeps_repeats(visits):
 
 
 def test_the_latest_row_ranks_null_lowest_and_keeps_its_own_nulls(spark):
-    rows = spark.createDataFrame([(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None)], "k int, at int, id int, v string")
+    versions = [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None)]
+    rows = spark.createDataFrame(versions, "k int, at int, id int, note string")
     assert latest_per_key(rows, ["k"], ["at", "id"]).collect() == [(1, 5, 2, None)]

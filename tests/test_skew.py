@@ -27,7 +27,8 @@ def cluster(spark, monkeypatch):
 @pytest.fixture
 def skewed(cluster):
     """A third of the rows are copies with one key, and another third have no key."""
-    return cluster.range(0, N_ROWS, 1, 64).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key", "1 AS paid")
+    ids = cluster.range(0, N_ROWS, numPartitions=64)
+    return ids.selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key", "1 AS paid")
 
 
 def largest_task_share(rows) -> float:

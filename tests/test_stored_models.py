@@ -74,7 +74,8 @@ def test_linear_models(spark, data_dir):
         for example in table_rows(data_dir, "case_vectors"):
             expected = (None, None)
             if usable_vector(example["features"]):
-                scores = [b + math.sumprod(w, example["features"]) for b, w in zip(model["intercepts"], model["weights"])]
+                classes = zip(model["intercepts"], model["weights"])
+                scores = [intercept + math.sumprod(weights, example["features"]) for intercept, weights in classes]
                 expected = (scores.index(max(scores)), max(scores))
             assert found.pop((example["example_id"], model["model"])) == pytest.approx(expected)
     assert not found
@@ -124,7 +125,12 @@ def test_no_trees_empty_leaves_and_oversized_models_are_refused(spark, monkeypat
 
 @pytest.mark.parametrize(
     ("intercepts", "weights"),
-    [([0.0], [[1.0], [1.0]]), ([0.0, math.nan], [[1.0], [1.0]]), ([0.0, 0.0], [[1.0], None]), ([0.0, 0.0], [[1.0], []])],
+    [
+        ([0.0], [[1.0], [1.0]]),
+        ([0.0, math.nan], [[1.0], [1.0]]),
+        ([0.0, 0.0], [[1.0], None]),
+        ([0.0, 0.0], [[1.0], []]),
+    ],
 )
 def test_a_malformed_linear_model_is_named(spark, intercepts, weights):
     rows = spark.createDataFrame([("bent", intercepts, weights)], TABLE_SCHEMAS["linear_models"])
@@ -132,7 +138,9 @@ def test_a_malformed_linear_model_is_named(spark, intercepts, weights):
         model_store.read_linear_models(rows, classes=2, width=1)
 
 
-@pytest.mark.parametrize("learner", [OneVsRestLogistic(), BoostedTrees(rounds=2, max_depth=3, missing=0.5), RandomForest()])
+@pytest.mark.parametrize(
+    "learner", [OneVsRestLogistic(), BoostedTrees(rounds=2, max_depth=3, missing=0.5), RandomForest()]
+)
 def test_a_reloaded_model_scores_alike(spark, tmp_path, learner):
     examples = as_examples(spark, *toy_problem())
     model = learner.fit(examples)

@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is cut up, ordered or interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -74,10 +75,10 @@ def test_a_late_intake_does_not_reopen_a_discharged_case(spark, tmp_path):
 
 
 def test_days_are_utc_in_any_session_time_zone(spark, awkward_dir):
-    elsewhere = spark.newSession()
-    elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert_same_rows(streaming.stream_daily_stay_mix(elsewhere, awkward_dir), run_sql(sql.DAILY_STAY_MIX, awkward_dir))
-    assert_same_rows(streaming.stream_weekly_accuracy(elsewhere, awkward_dir), run_sql(sql.WEEKLY_ACCURACY, awkward_dir))
+    pacific = spark.newSession()
+    pacific.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    assert_same_rows(streaming.stream_daily_stay_mix(pacific, awkward_dir), run_sql(sql.DAILY_STAY_MIX, awkward_dir))
+    assert_same_rows(streaming.stream_weekly_accuracy(pacific, awkward_dir), run_sql(sql.WEEKLY_ACCURACY, awkward_dir))
 
 
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, small_dir):
@@ -99,6 +100,7 @@ def test_csv_ingest_loads_each_file_once(spark, tmp_path):
     streaming.stream_csv_ingest(spark, str(landing), output)
     land("second 50%+.csv", HEADER, HEADER, csv_line(case_id=2))
     land("third.csv", "id,stay", "3,0-10")
+    os.utime(landing / "third.csv", (0, day(0).timestamp()))
     run_until_first_commit(streaming.stream_csv_ingest, spark, str(landing), output)
 
     assert sorted(map(tuple, streaming.stream_csv_ingest(spark, str(landing), output).collect())) == [

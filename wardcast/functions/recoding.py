@@ -39,6 +39,11 @@ def cast_double(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
 
 
+def nan_to_null(column: Column) -> Column:
+    """Null in place of NaN, so that aggregates skip it."""
+    return F.when(~F.isnan(column), column)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -1,10 +1,10 @@
-"""Conditions and digests over many columns.
+"""Expressions over many columns.
 
 Those over whole rows are written as SQL text, which reaches the JVM in one call instead of hundreds.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +17,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def totals(names: Iterable[str]) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and so where there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

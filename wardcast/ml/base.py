@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.vectors import is_usable
-from wardcast.ml.blocks import feature_matrix, matrix_rows, spread_evenly
+from wardcast.ml.blocks import feature_matrix, matrix_rows, partitions_for
 from wardcast.sources.stored_table import StoredTable
 
 # The held-out fold of a model that is fitted on all rows.
@@ -127,7 +127,8 @@ class Learner(Estimator):
             raise ValueError(f"{type(self).__name__} can't vary: {', '.join(sorted(unknown))}")
         rows = examples.select(feature_array(examples).alias("features"), "label", F.col("fold").cast("int"))
         shape = _measure(rows, own["width"], own["classes"])
-        rows = spread_evenly(rows.withColumn("label", F.col("label").cast("int")), shape.rows)
+        partitions = partitions_for(shape.rows, examples.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.withColumn("label", F.col("label").cast("int")).repartition(partitions)
         return self._fit_trials(rows, shape, [Trial(own | dict(trial.settings), trial.held_out) for trial in trials])
 
     def _fit(self, dataset: DataFrame) -> Classifier:

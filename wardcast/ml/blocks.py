@@ -45,11 +45,10 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def spread_evenly(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Deal the rows into equally large partitions, however skewed their source was."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    useful = min(cores, max(2, n_rows // MIN_PARTITION_ROWS))
-    return examples.repartition(max(useful, math.ceil(n_rows / MAX_PARTITION_ROWS)))
+def partitions_for(n_rows: int, cores: int) -> int:
+    """Into how many equally large partitions to deal training rows."""
+    useful = max(2, min(cores, n_rows // MIN_PARTITION_ROWS))
+    return max(useful, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 class Blocks:

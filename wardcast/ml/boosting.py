@@ -137,8 +137,9 @@ class _Round:
         best, left, right = _best_splits(running, binning, settings)
 
         self.splits[classes, nodes] = best
-        for children, (curvature, gradient) in ((nodes, left + right), (2 * nodes, left), (2 * nodes + 1, right)):
-            self.values[classes, children] = -settings["learning_rate"] * gradient / (curvature + settings["leaf_penalty"])
+        for numbers, (curvature, gradient) in ((nodes, left + right), (2 * nodes, left), (2 * nodes + 1, right)):
+            newton_step = -gradient / (curvature + settings["leaf_penalty"])
+            self.values[classes, numbers] = settings["learning_rate"] * newton_step
 
         self._level_width *= 2
         may_split_again = np.maximum(left[0], right[0]) >= 2 * settings["min_curvature"]

@@ -183,5 +183,6 @@ def _count_batches(
             tree, position, code = np.nonzero(counts[..., 0] + counts[..., 1])
             others, hits = counts[tree, position, code].T
             ranges = np.where(values == missing, _MISSING_RANGE, np.searchsorted(bounds.get(slot, []), values))
-            counted.append((tree, level + position, np.full(len(tree), slot), ranges[code], values[code], others + hits, hits))
+            place = tree, level + position, np.full(len(tree), slot), ranges[code]
+            counted.append((*place, values[code], others + hits, hits))
         yield pa.record_batch([np.concatenate(parts) for parts in zip(*counted)], [*_RANGE, "threshold", "n", "hits"])

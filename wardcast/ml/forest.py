@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardcast.ml import trees as stored
 from wardcast.ml.base import Classifier, Learner, Scorer, Shape, Trial, setting
-from wardcast.ml.blocks import feature_matrix
+from wardcast.ml.blocks import feature_matrix, partitions_for
 from wardcast.ml.trees import LEAF, Trees, Walker, in_node_order, select_nodes
 from wardcast.operators.relational import cached
 from wardcast.sources import folders
@@ -99,21 +99,27 @@ class RandomForest(Learner):
             return trial.held_out, *(trial.settings[name] for name in ("n_trees", "max_bins", "seed"))
 
         deepest = {family(trial): trial for trial in sorted(trials, key=lambda trial: trial.settings["max_depth"])}
+        spark, at_once = examples.sparkSession, min(len(deepest), self.getOrDefault(self.parallelism))
+        # Every partition keeps statistics for every node, so forests that share the cores take fewer each.
+        partitions = partitions_for(shape.rows, 2 * spark.sparkContext.defaultParallelism // at_once)
         # Naming the number of classes saves MLlib a pass, and keeps a class that a fold lacks.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, shape.classes)}}
         label = F.col("label").cast("double").alias("label", metadata=nominal)
+
         with cached(examples.select(array_to_vector("features").alias("features"), label, "fold")) as vectors:
 
-            @inheritable_thread_target(examples.sparkSession)
             def grow(trial: Trial) -> ForestModel:
                 if shape.rows == shape.fold_rows.get(trial.held_out, 0):
                     return ForestModel(_undecided(shape.classes), shape.width)
-                forest = _estimator(trial.settings).fit(vectors.where(F.col("fold") != trial.held_out))
-                return ForestModel.from_mllib(examples.sparkSession, forest, shape.classes)
-
-            with ThreadPoolExecutor(self.getOrDefault(self.parallelism)) as pool:
-                forests = dict(zip(deepest, pool.map(grow, deepest.values())))
-        return [forests[family(trial)].cut(trial.settings["max_depth"]) for trial in trials]
+                seen = vectors.where(F.col("fold") != trial.held_out).coalesce(partitions)
+                return ForestModel.from_mllib(spark, _estimator(trial.settings).fit(seen), shape.classes)
+
+            with ThreadPoolExecutor(at_once) as pool:
+                # Each wrapping makes its own copy of the job's properties, which threads must not share.
+                forests = {
+                    key: pool.submit(inheritable_thread_target(spark)(grow), trial) for key, trial in deepest.items()
+                }
+        return [forests[family(trial)].result().cut(trial.settings["max_depth"]) for trial in trials]
 
 
 def _estimator(settings: Mapping) -> RandomForestClassifier:

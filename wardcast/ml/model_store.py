@@ -33,7 +33,7 @@ def read_linear_models(rows: DataFrame, classes: int, width: int) -> dict[str, L
 
 def read_boosted_model(rows: DataFrame, classes: int, width: int, missing: float) -> BoostedModel:
     """The boosted trees in a table with ``tree_id`` and ``nodes``."""
-    directed = {"needs a direction for missing values in each split": f"forall({_SPLITS}, n -> isnotnull(n.missing_left))"}
+    directed = {"needs missing_left in each split": f"forall({_SPLITS}, n -> isnotnull(n.missing_left))"}
     return BoostedModel(from_table(_fetch_trees(rows, classes, width, directed), classes), width, missing)
 
 

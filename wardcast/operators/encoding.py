@@ -166,7 +166,7 @@ def describe_slots(rows: DataFrame, layout: VectorLayout) -> DataFrame:
         F.count("*").alias("_n_rows"), *[F.count_if(F.col(name) != 0).alias(name) for name in numeric]
     )
     entries = [
-        f"{position}, string({quoted(name)}), _n_rows" if name in layout.nominal else f"{position}, NULL, {quoted(name)}"
+        f"{position}, NULL, {quoted(name)}" if name in numeric else f"{position}, string({quoted(name)}), _n_rows"
         for position, name in enumerate(layout.inputs)
     ]
     # Numeric slots exist even when there are no rows.

@@ -4,17 +4,15 @@ Everything here is a partial aggregate or a sliced join. No entity's rows or val
 in one place, so an id that holds a large share of the table costs no more than its rows.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.recoding import nan_to_null
+from wardcast.functions.rows import named, totals
 from wardcast.operators.joins import join_back
-from wardcast.operators.relational import union_all
-
-# The kinds of entry in a history. From _FIRST_VALUE on, there is one kind for each distinct count.
-_TOTAL, _CASE, _FIRST_VALUE = range(3)
 
 
 @dataclass(frozen=True)
@@ -33,110 +31,20 @@ def entity_profile(rows: DataFrame, keys: Sequence[str], figures: Figures) -> Da
     distinct counts much like this, but differently at each use, and so would compute each use anew.
     """
     counted = [value.cast("string") for value in figures.distinct_counts.values()] or [F.lit("")]
-    terms = {figures.count: F.lit(1), **{name: _without_nan(value) for name, value in figures.sums.items()}}
-    kind = F.col("kind")
+    terms = {figures.count: F.lit(1), **{name: nan_to_null(value) for name, value in figures.sums.items()}}
+    kind, value = F.col("kind"), F.col("value")
+    # A row appears once per counted column, but only its first copy is counted and summed.
+    once = {name: F.sum(F.when(kind == 0, F.col(name))) for name in terms}
+    distinct = {name: F.count(F.when(kind == own, value)) for own, name in enumerate(figures.distinct_counts)}
     return (
-        rows.select(*keys, *_named(terms), F.posexplode(F.array(*counted)).alias("kind", "value"))
-        .groupBy(*keys, "kind", "value")
-        .agg(*[F.sum(F.when(kind == 0, F.col(name))).alias(name) for name in terms])
+        rows.select(*keys, *named(terms), F.posexplode(F.array(*counted)).alias("kind", "value"))
+        .groupBy(*keys, kind, value)
+        .agg(*named(once))
         .groupBy(*keys)
-        .agg(
-            *_totals(terms),
-            *[F.count(F.when(kind == own, F.col("value"))).alias(name) for own, name in enumerate(figures.distinct_counts)],
-        )
+        .agg(*totals(terms), *named(distinct))
     )
 
 
 def with_entity_figures(rows: DataFrame, keys: Sequence[str], figures: Figures) -> DataFrame:
     """Give each row the figures over all rows with its key. A null key gets null figures."""
     return join_back(rows, entity_profile(rows, keys, figures), keys, row_count=figures.count)
-
-
-def summarise_history(rows: DataFrame, entity: str, case: str, figures: Figures) -> DataFrame:
-    """Turn past rows, all of which have an entity and a case, into signed terms that new rows look up.
-
-    Each entity has an entry with its totals, an entry per case that takes this case out of them again,
-    and an entry per distinct value that keeps a new row from counting it a second time. ``sole_case``
-    marks a value that only one case has, and which so leaves with that case.
-    """
-    row_terms = {figures.count: F.lit(1)}
-    for name, value in figures.sums.items():
-        row_terms |= {name: _without_nan(value), f"{name}_terms": _without_nan(value).isNotNull().cast("int")}
-    subjects = (
-        rows.select(entity, case, *_named(row_terms), _subjects(case, figures))
-        .groupBy(entity, "kind", "value")
-        .agg(*_totals(row_terms), F.when(F.min(case) == F.max(case), F.min(case)).alias("owner"))
-    )
-
-    # A total or a case goes into its own entry. A value also goes into the total and into its sole case.
-    is_value = F.col("kind") >= _FIRST_VALUE
-    entries = F.array(
-        _entry(F.col("kind"), F.col("value")),
-        _entry(F.lit(_TOTAL), F.when(is_value, "")),
-        _entry(F.lit(_CASE), F.when(is_value, F.col("owner").cast("string"))),
-    )
-    sign = F.when(F.col("entry.kind") == _TOTAL, 1).otherwise(-1)
-    terms = {name: F.when(~is_value, sign * F.col(name)) for name in row_terms}
-    terms |= {name: F.when(F.col("kind") == kind, sign) for kind, name in _value_kinds(figures)}
-    return (
-        subjects.withColumn("entry", F.explode(entries))
-        .where(F.col("value").isNotNull() & F.col("entry.value").isNotNull())
-        .select(entity, "entry.*", "owner", *_named(terms))
-        .groupBy(entity, "kind", "value")
-        .agg(*_totals(terms), F.max(F.when(is_value, F.col("owner"))).alias("sole_case"))
-    )
-
-
-def with_history_figures(
-    rows: DataFrame, row_id: str, history: DataFrame, entity: str, case: str, figures: Figures
-) -> DataFrame:
-    """Give each new row the figures over itself and its entity's past rows of other cases.
-
-    A row adds up the few entries of ``summarise_history`` that concern it. It is never paired with
-    past rows, and new rows don't affect each other. ``row_id`` must be unique.
-    """
-    entry = [entity, "kind", "value"]
-    wanted = rows.select(row_id, entity, case, _subjects(case, figures)).where(F.col("value").isNotNull())
-    # For a small batch of rows Spark broadcasts the keys, and the history is scanned but not shuffled.
-    found = join_back(wanted, history.join(wanted.select(*entry).distinct(), entry, "left_semi"), entry)
-
-    applies = F.coalesce(F.col("sole_case") != F.col(case), F.lit(True))
-    past = {figures.count: F.coalesce(F.sum(figures.count), F.lit(0))}
-    results = {figures.count: F.col(figures.count) + 1}
-    for name, value in figures.sums.items():
-        past[name] = F.when(F.sum(f"{name}_terms") > 0, F.sum(name))
-        results[name] = F.coalesce(F.col(name) + _without_nan(value), name, _without_nan(value))
-    for kind, name in _value_kinds(figures):
-        past[name] = F.count_if(F.col("kind") == kind) + F.coalesce(F.sum(F.when(applies, F.col(name))), F.lit(0))
-        results[name] = F.col(name)
-
-    has_entity = F.col(entity).isNotNull()
-    return rows.join(found.groupBy(row_id).agg(*_named(past)), row_id).select(
-        *rows.columns, *[F.when(has_entity, value).alias(name) for name, value in results.items()]
-    )
-
-
-def _without_nan(value: Column) -> Column:
-    return F.nanvl(value, F.lit(None))
-
-
-def _value_kinds(figures: Figures) -> list[tuple[int, str]]:
-    return list(enumerate(figures.distinct_counts, _FIRST_VALUE))
-
-
-def _subjects(case: str, figures: Figures) -> Column:
-    """Generates the ``kind`` and ``value`` of each history entry that concerns a row."""
-    subjects = [F.lit(""), F.col(case), *figures.distinct_counts.values()]
-    return F.posexplode(F.array(*[subject.cast("string") for subject in subjects])).alias("kind", "value")
-
-
-def _entry(kind: Column, value: Column) -> Column:
-    return F.struct(kind.alias("kind"), value.alias("value"))
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def _totals(names: Iterable[str]) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

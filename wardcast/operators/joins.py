@@ -61,9 +61,12 @@ def _join_in_slices(rows: DataFrame, per_key: DataFrame, keys: list[str], row_co
     """Copy a busy key's one partner row to each of its slices. Null keys match nothing and need no copy."""
     has_key = all_of(F.col(key).isNotNull() for key in keys)
     per_key = per_key.where(has_key)
-    counts = per_key if row_count else rows.where(has_key).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    busy = F.broadcast(_busy_keys(counts, keys, row_count or "_n_rows"))
-    partners = per_key.withColumn("_n_slices", _slices_for(row_count)) if row_count else per_key.join(busy, keys, "left")
+    if row_count:
+        busy = _busy_keys(per_key, keys, row_count)
+        partners = per_key.withColumn("_n_slices", _slices_for(row_count))
+    else:
+        busy = _busy_keys(rows.where(has_key).groupBy(*keys).agg(F.count("*").alias("_n_rows")), keys, "_n_rows")
+        partners = per_key.join(busy, keys, "left")
     n_slices = F.coalesce("_n_slices", F.lit(1))
     # A row keeps its partition when a task is retried, and exact copies of a row still spread out.
     origin = F.spark_partition_id()
@@ -77,7 +80,7 @@ def _join_in_slices(rows: DataFrame, per_key: DataFrame, keys: list[str], row_co
 
 def _busy_keys(counts: DataFrame, keys: list[str], row_count: str) -> DataFrame:
     # Ordering by all columns keeps any from being pruned, so Spark computes ``counts`` once for all uses.
-    return (
+    return F.broadcast(
         counts.where(F.col(row_count) > ROWS_PER_SLICE)
         .orderBy(F.desc(row_count), *keys, *counts.columns)
         .limit(MAX_BUSY_KEYS)

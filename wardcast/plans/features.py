@@ -25,13 +25,8 @@ from wardcast.functions.recoding import (
     threshold_flag,
 )
 from wardcast.functions.rows import all_of
-from wardcast.operators.entities import (
-    Figures,
-    entity_profile,
-    summarise_history,
-    with_entity_figures,
-    with_history_figures,
-)
+from wardcast.operators.entities import Figures, entity_profile, with_entity_figures
+from wardcast.operators.history import History
 from wardcast.operators.sampling import split_of
 from wardcast.plans.cleaning import read_clean
 from wardcast.sources.tables import read_table
@@ -69,7 +64,7 @@ def engineer_features(admissions: DataFrame, within: Sequence[str] = ()) -> Data
 
 def patient_history(clean: DataFrame) -> DataFrame:
     """Summarise the clean archive for ``engineer_new_cases``."""
-    return summarise_history(clean, "patientid", "case_id", patient_figures())
+    return History("patientid", "case_id", patient_figures()).summarise(clean)
 
 
 def engineer_new_cases(messages: DataFrame, history: DataFrame) -> DataFrame:
@@ -77,7 +72,7 @@ def engineer_new_cases(messages: DataFrame, history: DataFrame) -> DataFrame:
 
     An archived version of the message's own case is left out, as the message supersedes it.
     """
-    counted = with_history_figures(messages, "message_id", history, "patientid", "case_id", patient_figures())
+    counted = History("patientid", "case_id", patient_figures()).attach(messages, "message_id", history)
     return _with_row_features(_with_department_changed(counted))
 
 

@@ -13,7 +13,7 @@ from wardcast.ml.forest import RandomForest
 from wardcast.ml.logistic import OneVsRestLogistic, logistic_regression
 from wardcast.plans.examples import EXAMPLE_SHAPE, read_examples, train_rows
 
-_WEIGHT_SCHEMA = pa.schema({"label": pa.float64(), "slot": pa.int32(), "weight": pa.float64(), "objective": pa.float64()})
+_WEIGHT_SCHEMA = pa.schema({"label": "float64", "slot": "int32", "weight": "float64", "objective": "float64"})
 
 
 def logistic_binary_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardcast.admissions import ADMISSION_SCHEMA
@@ -41,8 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(rows, StructType.fromDDL(TABLE_SCHEMAS[name]))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files that takes each one, however long ago it was written."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, which picks up every file that is added to it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A stream can read a single file only through a pattern.
-    return reader.parquet(literal_glob(f"{data_dir}/{name}") + ".{parquet}")
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(literal_glob(f"{data_dir}/{name}") + ".{parquet}")

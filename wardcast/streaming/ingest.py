@@ -6,9 +6,9 @@ from wardcast.admissions import ADMISSION_COLUMNS, ADMISSION_SCHEMA
 from wardcast.operators.cleaning import drop_incomplete
 from wardcast.plans.cleaning import merge_stays
 from wardcast.sources.csv_files import check_lines, file_ledger, loaded_rows, locate_lines, number_lines, rejected_lines
-from wardcast.sources.folders import output_folder
+from wardcast.sources.folders import literal_glob, output_folder
 from wardcast.sources.stored_table import StoredTable
-from wardcast.sources.tables import MAX_BYTES_PER_BATCH, stream_table
+from wardcast.sources.tables import file_stream, stream_table
 from wardcast.streaming.runner import catch_up, first_arrivals
 
 
@@ -26,7 +26,7 @@ def stream_csv_ingest(spark: SparkSession, landing_dir: str, output_dir: str | N
         for name, view in views.items():
             StoredTable(spark, f"{output}/{name}").append(view(lines.written(tag)), tag)
 
-    text = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(landing_dir, recursiveFileLookup=True)
+    text = file_stream(spark).text(literal_glob(landing_dir), recursiveFileLookup=True)
     catch_up(
         locate_lines(text, landing_dir),
         output,

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.functions.rows import totals
 from wardcast.operators.relational import union_all
 from wardcast.sources.stored_table import StoredTable
 
@@ -68,8 +69,7 @@ def add_to_counts(counts: StoredTable, changes: DataFrame, by: Sequence[str], ta
     """Add signed counts to a small stored table. A group goes when the first of its counts reaches 0."""
     names = [name for name in changes.columns if name not in by]
     terms = union_all(counts.read(), changes) if counts.exists() else changes
-    totals = terms.groupBy(*by).agg(*[F.sum(name).alias(name) for name in names])
-    counts.replace(totals.where(F.col(names[0]) != 0), tag)
+    counts.replace(terms.groupBy(*by).agg(*totals(names)).where(F.col(names[0]) != 0), tag)
 
 
 @contextmanager
