@@ -5,7 +5,8 @@ from collections import defaultdict
 from tests.support import HEADER, assert_same_rows, csv_line, table_rows
 from wardcast import plans
 from wardcast.admissions import ADMISSION_SCHEMA
-from wardcast.sources.csv_files import csv_scan, read_lines, rejected_lines
+from wardcast.sources.csv_files import csv_scan, rejected_lines
+from wardcast.sources.lines import HeadedFiles
 from wardcast.sources.stored_table import StoredTable
 
 
@@ -25,7 +26,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_long_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
-    numbered = read_lines(session, str(tmp_path)).where("line_no = bigint(line)").groupBy("file_name").count()
+    lines, headers = HeadedFiles.from_folder(session, str(tmp_path))
+    assert [row.header for row in headers.collect()] == ["1"] * 3
+    numbered = lines.where("line_no = bigint(line)").groupBy("file_name").count()
     assert dict(numbered.collect()) == {"long.csv": 5000, "march/long.csv": 5000, "pédiatrie.csv": 5000}
 
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -81,10 +83,28 @@ def test_days_are_utc_in_any_session_time_zone(spark, awkward_dir):
     assert_same_rows(streaming.stream_weekly_accuracy(pacific, awkward_dir), run_sql(sql.WEEKLY_ACCURACY, awkward_dir))
 
 
-def test_a_stream_leaves_the_session_settings_as_they_were(spark, small_dir):
+def test_state_is_on_disk_and_the_session_settings_stay_as_they_were(spark, small_dir, tmp_path):
     before = spark.conf.getAll
-    streaming.stream_clean_admissions(spark, small_dir)
+    streaming.stream_clean_admissions(spark, small_dir, str(tmp_path))
     assert spark.conf.getAll == before
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "data", "admission_feed", [message(1)])
+    staged = Path(add_rows(tmp_path / "staged", "admission_feed", [message(2), message(3, case_id=2)]))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_clean_admissions, spark, data_dir, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            next(staged.glob("*/*")).rename(f"{data_dir}/admission_feed.parquet/later.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(row.case_id for row in running.result().collect()) == [1, 2]
 
 
 def test_csv_ingest_loads_each_file_once(spark, tmp_path):
@@ -112,6 +132,15 @@ def test_csv_ingest_loads_each_file_once(spark, tmp_path):
     assert_same_rows(StoredTable(spark, f"{output}/quarantine").read(), plans.csv_rejected_lines(spark, str(landing)))
 
 
+def test_csv_ingest_reads_a_long_file_in_blocks(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join([HEADER, *[csv_line(case_id=number) for number in range(2, 500)]]))
+    session, output = spark.newSession(), folders.output_folder(spark, "long_file")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    assert streaming.stream_csv_ingest(session, str(tmp_path), output).collect() == [("long.csv", True, 1, 498, 0)]
+    assert len(StoredTable(spark, f"{output}/lines").read().inputFiles()) > 8
+    assert StoredTable(spark, f"{output}/admissions").read().where("case_id = line_no").count() == 498
+
+
 def test_streamed_predictions_equal_batch_ones_and_keep_their_model(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "output")
     feed, admissions = table_rows(awkward_dir, "admission_feed"), table_rows(awkward_dir, "admissions")

@@ -17,10 +17,12 @@ def build_parser() -> argparse.ArgumentParser:
             description = inspect.getdoc(job)
             summary = description.splitlines()[0].replace("%", "%%")
             command = commands.add_parser(name, help=summary, description=description)
-            command.set_defaults(job=job, output=None)
+            command.set_defaults(job=job)
             command.add_argument("source", help="folder with the input tables or CSV files")
             if "output_dir" in inspect.signature(job).parameters:
-                command.add_argument("--output", help="folder for the job's tables; give it again to resume")
+                command.add_argument("--output", dest="output_dir", help="folder for the job's tables")
+            if package is streaming:
+                command.add_argument("--interval", help="keep running, with a micro-batch this often: '5 minutes'")
             command.add_argument("--save", help="write the result as Parquet to this new folder")
             command.add_argument("--rows", type=int, default=20, help="rows to print if the result is not saved")
     return parser
@@ -28,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    options = {"output_dir": arguments.output} if arguments.output else {}
+    options = {name: value for name, value in vars(arguments).items() if name in ("output_dir", "interval")}
     result = arguments.job(get_session(f"wardcast {arguments.job.__name__}"), arguments.source, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

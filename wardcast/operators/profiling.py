@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
+from wardcast.functions.recoding import flag
 from wardcast.functions.rows import all_of, gap_count
 
 
@@ -61,7 +62,8 @@ def summarise_slots(rows: DataFrame, vector: str, missing: float, by: Sequence[s
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("sd_value"),
+            # Rounding must not give equal values a spread.
+            (F.stddev_samp("value") * flag(F.min("value") < F.max("value"))).alias("sd_value"),
         )
     )
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs give the same results without these. The second halves the calls that building a plan makes.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def get_session(name: str = "wardcast") -> SparkSession:
     """Return the running session, or start one. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()

@@ -1,7 +1,8 @@
 """Streaming jobs on admissions.
 
 Each call processes whatever has arrived since the last call with the same ``output_dir``, and returns
-the job's stored table. Results don't depend on the order of arrival, on batch boundaries or on restarts.
+the job's stored table. Given an ``interval``, such as "5 minutes", it keeps running instead. Results
+don't depend on the order of arrival, on batch boundaries or on restarts.
 """
 
 from wardcast.streaming.cases import stream_open_cases, stream_patient_profile

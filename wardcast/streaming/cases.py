@@ -12,20 +12,20 @@ from wardcast.operators.cleaning import drop_incomplete
 from wardcast.operators.joins import rows_with_keys
 from wardcast.operators.relational import latest_per_key, union_all
 from wardcast.plans.features import profile_patients
-from wardcast.sources.folders import output_folder
-from wardcast.sources.stored_table import StoredTable
 from wardcast.sources.tables import stream_table
-from wardcast.streaming.runner import catch_up
+from wardcast.streaming.runner import StreamJob
 
 
-def stream_patient_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_patient_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``profiles`` equal to the patients' figures over the latest message of each case.
 
     A micro-batch recomputes only the patients to whom its cases belong now or belonged before.
     """
-    output = output_folder(spark, "stream_patient_profile", output_dir)
-    cases = StoredTable(spark, f"{output}/cases", keys=["case_id"])
-    profiles = StoredTable(spark, f"{output}/profiles", keys=["patientid"])
+    job = StreamJob(spark, "stream_patient_profile", output_dir, interval)
+    cases = job.table("cases", keys=["case_id"])
+    profiles = job.table("profiles", keys=["patientid"])
 
     def refresh(tag: str) -> None:
         changed = cases.written(tag)
@@ -34,20 +34,22 @@ def stream_patient_profile(spark: SparkSession, data_dir: str, output_dir: str |
         profiles.merge(profile_patients(rows_with_keys(cases.read(), affected)), removed=affected, tag=tag)
 
     visits = _case_messages(spark, data_dir).select("case_id", *MESSAGE_ORDER, *VISIT_COLUMNS)
-    catch_up(latest_per_key(visits, ["case_id"], MESSAGE_ORDER), output, cases, then=refresh)
+    job.run(latest_per_key(visits, ["case_id"], MESSAGE_ORDER), cases, then=refresh)
     return profiles.read()
 
 
-def stream_open_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_open_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``open_counts`` of the patients still in hospital, per hospital and ward type.
 
     The table ``open_cases`` loses a case when it is discharged. It stays as small as the hospitals'
     beds, so it is simply counted again after each micro-batch.
     """
-    output = output_folder(spark, "stream_open_cases", output_dir)
-    changes = StoredTable(spark, f"{output}/case_changes")
-    open_cases = StoredTable(spark, f"{output}/open_cases", keys=["case_id"])
-    counts = StoredTable(spark, f"{output}/open_counts")
+    job = StreamJob(spark, "stream_open_cases", output_dir, interval)
+    changes = job.table("case_changes")
+    open_cases = job.table("open_cases", keys=["case_id"])
+    counts = job.table("open_counts")
 
     def recount(tag: str) -> None:
         changed = changes.written(tag)
@@ -75,7 +77,7 @@ def stream_open_cases(spark: SparkSession, data_dir: str, output_dir: str | None
         )
         .select("case_id", "status.*", "first_recorded_at")
     )
-    catch_up(cases, output, changes, then=recount)
+    job.run(cases, changes, then=recount)
     return counts.read()
 
 

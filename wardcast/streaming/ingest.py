@@ -5,42 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.admissions import ADMISSION_COLUMNS, ADMISSION_SCHEMA
 from wardcast.operators.cleaning import drop_incomplete
 from wardcast.plans.cleaning import merge_stays
-from wardcast.sources.csv_files import check_lines, file_ledger, loaded_rows, locate_lines, number_lines, rejected_lines
-from wardcast.sources.folders import literal_glob, output_folder
-from wardcast.sources.stored_table import StoredTable
+from wardcast.sources.csv_files import check_lines, file_ledger, loaded_rows, rejected_lines
+from wardcast.sources.folders import literal_glob
+from wardcast.sources.lines import HeadedFiles, locate_lines
 from wardcast.sources.tables import file_stream, stream_table
-from wardcast.streaming.runner import catch_up, first_arrivals
+from wardcast.streaming.runner import StreamJob, first_arrivals
 
 
-def stream_csv_ingest(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load each CSV export that has landed in a folder exactly once, and return the ledger of all files.
 
     Accepted rows go to the table ``admissions`` and rejected lines to ``quarantine``. Files must be
     moved into the folder whole.
     """
-    output = output_folder(spark, "stream_csv_ingest", output_dir)
-    lines = StoredTable(spark, f"{output}/lines")
+    job = StreamJob(spark, "stream_csv_ingest", output_dir, interval)
+    lines = job.table("lines")
     views = {"admissions": loaded_rows, "quarantine": rejected_lines, "ledger": file_ledger}
 
     def distribute(tag: str) -> None:
         for name, view in views.items():
-            StoredTable(spark, f"{output}/{name}").append(view(lines.written(tag)), tag)
+            job.table(name).append(view(lines.written(tag)), tag)
 
     text = file_stream(spark).text(literal_glob(landing_dir), recursiveFileLookup=True)
-    catch_up(
+    job.run(
         locate_lines(text, landing_dir),
-        output,
         lines,
-        prepare=lambda batch: check_lines(number_lines(batch), ADMISSION_SCHEMA),
+        prepare=lambda batch: check_lines(HeadedFiles.from_blocks(batch), ADMISSION_SCHEMA),
         then=distribute,
     )
-    return StoredTable(spark, f"{output}/ledger").read()
+    return job.table("ledger").read()
 
 
-def stream_clean_admissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_admissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append the feed's finished cases to the table ``clean``: stays merged, no gaps and no repeats."""
-    output = output_folder(spark, "stream_clean_admissions", output_dir)
+    job = StreamJob(spark, "stream_clean_admissions", output_dir, interval)
     finished = drop_incomplete(stream_table(spark, data_dir, "admission_feed").select(*ADMISSION_COLUMNS))
-    clean = StoredTable(spark, f"{output}/clean")
-    catch_up(first_arrivals(merge_stays(finished)), output, clean)
+    clean = job.table("clean")
+    job.run(first_arrivals(merge_stays(finished)), clean)
     return clean.read()

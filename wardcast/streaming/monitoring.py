@@ -10,21 +10,21 @@ from wardcast.operators.metrics import is_right, prediction_pairs
 from wardcast.operators.relational import filter_class, union_all
 from wardcast.plans.cleaning import merge_stays, stay_label
 from wardcast.plans.updates import discharges
-from wardcast.sources.folders import output_folder
-from wardcast.sources.stored_table import StoredTable
 from wardcast.sources.tables import stream_table
-from wardcast.streaming.runner import add_to_counts, catch_up, first_arrivals
+from wardcast.streaming.runner import StreamJob, add_to_counts, first_arrivals
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def stream_daily_stay_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_stay_mix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``daily_mix`` of reported stays per recorded day, region and class.
 
     A replayed message counts once. ``n_late`` counts those that took more than 24 hours to arrive.
     """
-    output = output_folder(spark, "stream_daily_stay_mix", output_dir)
-    reports, mix = StoredTable(spark, f"{output}/reports"), StoredTable(spark, f"{output}/daily_mix")
+    job = StreamJob(spark, "stream_daily_stay_mix", output_dir, interval)
+    reports, mix = job.table("reports"), job.table("daily_mix")
     by = ["recorded_day", "hospital_region_code", "stay"]
 
     def count(tag: str) -> None:
@@ -35,13 +35,15 @@ def stream_daily_stay_mix(spark: SparkSession, data_dir: str, output_dir: str |
     reported = merge_stays(feed).withColumns(
         {"recorded_day": _utc_date(F.col("recorded_at")), "n_late": flag(delay > _MICROSECONDS_PER_DAY)}
     )
-    catch_up(first_arrivals(reported.select("message_id", *by, "n_late")), output, reports, then=count)
+    job.run(first_arrivals(reported.select("message_id", *by, "n_late")), reports, then=count)
     return mix.read()
 
 
-def stream_weekly_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``weekly_accuracy`` per model and split, for the seven days from each UTC midnight."""
-    output = output_folder(spark, "stream_weekly_accuracy", output_dir)
+    job = StreamJob(spark, "stream_weekly_accuracy", output_dir, interval)
     weeks = (
         prediction_pairs(stream_table(spark, data_dir, "scored_cases"), ["model", "split", "scored_at"])
         .groupBy("model", "split", F.window("scored_at", "7 days", "1 day"))
@@ -49,21 +51,23 @@ def stream_weekly_accuracy(spark: SparkSession, data_dir: str, output_dir: str |
         .select("model", "split", _utc_date(F.col("window.start")).alias("first_day"), "n_rows", "n_right")
         .withColumn("accuracy", F.col("n_right") / F.col("n_rows"))
     )
-    table = StoredTable(spark, f"{output}/weekly_accuracy", keys=["model", "split", "first_day"])
-    catch_up(weeks, output, table)
+    table = job.table("weekly_accuracy", keys=["model", "split", "first_day"])
+    job.run(weeks, table)
     return table.read()
 
 
-def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_confusion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``confusion``: each model's first live guess per case against the case's last stay.
 
     A join of two streams could neither wait without limit nor take back a pair when a stay is
     corrected. So both streams are reduced to ``facts`` per case, and a micro-batch replaces the pairs
     that its cases had by those that they have now.
     """
-    output = output_folder(spark, "stream_live_confusion", output_dir)
-    facts = StoredTable(spark, f"{output}/facts", keys=["case_id", "is_guess", "model"])
-    confusion = StoredTable(spark, f"{output}/confusion")
+    job = StreamJob(spark, "stream_live_confusion", output_dir, interval)
+    facts = job.table("facts", keys=["case_id", "is_guess", "model"])
+    confusion = job.table("confusion")
 
     def recount(tag: str) -> None:
         touched = facts.written(tag).select("case_id")
@@ -88,7 +92,7 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
         .groupBy(*facts.keys)
         .agg(F.min("guess")["prediction"].alias("prediction"), F.max("outcome")["label"].alias("label"))
     )
-    catch_up(reduced, output, facts, then=recount)
+    job.run(reduced, facts, then=recount)
     return confusion.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.rows import totals
 from wardcast.operators.relational import union_all
+from wardcast.sources.folders import output_folder
 from wardcast.sources.stored_table import StoredTable
 
 # No message is ever too late, so state is never evicted. It must live on disk and be saved as changes.
@@ -19,36 +20,53 @@ _STATE_SETTINGS = {
 }
 
 
-def catch_up(
-    stream: DataFrame,
-    output_dir: str,
-    table: StoredTable,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    then: Callable[[str], None] = lambda tag: None,
-) -> None:
-    """Process everything that has arrived since the last run with this output folder, and stop.
+class StreamJob:
+    """A stream's output folder, which holds its tables and its progress, and how long it runs.
 
-    Each micro-batch goes through ``prepare`` and is merged into ``table``, or appended if that has no
-    keys. ``then`` gets the tag of that write and updates whatever depends on it, under the same tag.
-    A batch that is repeated after a stop has the same tag again, so no table takes it twice.
+    Without an ``interval`` it processes what has arrived since its last run, and stops. With one, such
+    as "5 minutes", it starts a micro-batch that often until its query is stopped.
     """
 
-    def store(batch: DataFrame, tag: str) -> None:
-        if table.has(tag):
-            # Spark saves a batch's state only when its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-        elif table.keys:
-            table.merge(prepare(batch), tag=tag)
-        else:
-            table.append(prepare(batch), tag)
-        then(tag)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
-        writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/progress").awaitTermination()
-    if not table.has("batch0"):
-        # Nothing has arrived yet, but readers should find empty tables.
-        store(stream.sparkSession.createDataFrame([], stream.schema), "start")
+    def __init__(self, spark: SparkSession, name: str, output_dir: str | None, interval: str | None):
+        self.spark = spark
+        self.folder = output_folder(spark, name, output_dir)
+        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", keys)
+
+    def run(
+        self,
+        stream: DataFrame,
+        into: StoredTable,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        then: Callable[[str], None] = lambda tag: None,
+    ) -> None:
+        """Pass each micro-batch through ``prepare`` and merge it into a table, or append it without keys.
+
+        ``then`` gets the tag of that write and updates whatever depends on it, under the same tag.
+        A batch that is repeated after a stop has the same tag again, so no table takes it twice.
+        """
+
+        def store(batch: DataFrame, tag: str) -> None:
+            if into.has(tag):
+                # Spark saves a batch's state only when its rows are consumed.
+                batch.write.format("noop").mode("append").save()
+            elif into.keys:
+                into.merge(prepare(batch), tag=tag)
+            else:
+                into.append(prepare(batch), tag)
+            then(tag)
+
+        writer = stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
+        with _default_settings(self.spark, _STATE_SETTINGS):
+            query = writer.trigger(**self._trigger).start(
+                outputMode="update", checkpointLocation=f"{self.folder}/progress"
+            )
+        query.awaitTermination()
+        if not into.has("batch0"):
+            # Nothing has arrived yet, but readers should find empty tables.
+            store(self.spark.createDataFrame([], stream.schema), "start")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
