@@ -27,7 +27,7 @@ def join_back(
     Set ``measure`` if it is probably far smaller than its source, which Spark's estimate can't see.
     """
     keys = list(keys)
-    if _fits_broadcast(per_key, measure):
+    if fits_broadcast(per_key, measure):
         joined = rows.join(F.broadcast(per_key), keys, "left")
     else:
         joined = _join_in_slices(rows, per_key, keys, row_count)
@@ -44,11 +44,8 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _mark_listed(rows, keys).where(F.col("_listed").isNull()).drop("_listed")
 
 
-def _mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
-
-
-def _fits_broadcast(table: DataFrame, measure: bool) -> bool:
+def fits_broadcast(table: DataFrame, measure: bool = False) -> bool:
+    """Whether Spark's estimate of the table, or with ``measure`` its true size, is within the threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
         return True
@@ -57,6 +54,10 @@ def _fits_broadcast(table: DataFrame, measure: bool) -> bool:
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
+def _mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
+
+
 def _join_in_slices(rows: DataFrame, per_key: DataFrame, keys: list[str], row_count: str | None) -> DataFrame:
     """Copy a busy key's one partner row to each of its slices. Null keys match nothing and need no copy."""
     has_key = all_of(F.col(key).isNotNull() for key in keys)

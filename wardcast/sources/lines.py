@@ -3,10 +3,10 @@
 from typing import NamedTuple, Self
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.joins import join_back
+from wardcast.operators.joins import fits_broadcast, join_back
 from wardcast.operators.relational import use_all_cores
 from wardcast.sources import folders
 
@@ -15,7 +15,7 @@ class HeadedFiles(NamedTuple):
     lines: DataFrame
     """``file_name``, ``line_no`` from 1, and ``line``."""
     headers: DataFrame
-    """``file_name`` and ``header``, for each file that has a line 1."""
+    """``file_name`` and ``header``, for each file that has a line 1, and ``n_lines`` if it is known."""
 
     @classmethod
     def from_table(cls, lines: DataFrame) -> Self:
@@ -40,19 +40,28 @@ class HeadedFiles(NamedTuple):
         """
         folders.enable_checkpoints(located.sparkSession)
         lines = located.withColumn("position", F.monotonically_increasing_id())
-        up_to_block = Window.partitionBy("file_name").orderBy("block")
+        whole_file = Window.partitionBy("file_name")
         blocks = (
             lines.groupBy("file_name", "block")
             .agg(F.count("*").alias("n"), F.max("position").alias("last"), F.min_by("line", "position").alias("header"))
-            .withColumn("shift", F.sum("n").over(up_to_block) - F.col("last"))
+            .withColumn("shift", F.sum("n").over(whole_file.orderBy("block")) - F.col("last"))
+            .withColumn("n_lines", F.sum("n").over(whole_file))
             .checkpoint()
         )
-        shifted = join_back(lines, blocks.select("file_name", "block", "shift"), ["file_name", "block"], measure=True)
+        shifts = blocks.select("file_name", "block", "shift")
+        if fits_broadcast(shifts, measure=True):
+            shifts = F.broadcast(shifts)
+        line_no = (F.col("position") + F.col("shift")).alias("line_no")
         return cls(
-            shifted.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"),
-            blocks.where(F.col("block") == 0).select("file_name", "header"),
+            lines.join(shifts, ["file_name", "block"]).select("file_name", line_no, "line"),
+            blocks.where(F.col("block") == 0).select("file_name", "header", "n_lines"),
         )
 
+    def with_headers(self, **derived: Column) -> DataFrame:
+        """The lines with their file's ``header``, and with columns that are derived from it once per file."""
+        row_count = "n_lines" if "n_lines" in self.headers.columns else None
+        return join_back(self.lines, self.headers.withColumns(derived), ["file_name"], row_count, measure=True)
+
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """Tag a batch or streaming text scan with each line's file, relative to the folder, and block."""
