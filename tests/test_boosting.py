@@ -85,8 +85,8 @@ def test_trees_depend_neither_on_other_trials_nor_on_partitions(spark, gappy_pro
 
     monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 30)
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 11)
-    trials = [Trial({"max_depth": 1, "rounds": 3, "learning_rate": 0.5}), Trial({"max_depth": 3}, held_out=2)]
-    together = BoostedTrees(rounds=2).fit_trials(examples, trials)[1]
+    others = [Trial({"rounds": 3, "learning_rate": 0.5}), Trial({"max_bins": 2})]
+    together = BoostedTrees(rounds=2, max_depth=1).fit_trials(examples, [*others, Trial({"max_depth": 3}, 2)])[2]
     assert together.to_table() == alone.to_table()
 
 

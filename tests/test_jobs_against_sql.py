@@ -1,50 +1,22 @@
-"""Every job with a fixed result returns what its SQL statement returns in DuckDB."""
+"""Every batch job with a fixed result returns what its SQL statement returns in DuckDB."""
+
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from wardcast.plans import (
-    cleaning,
-    cleaning_sql,
-    encoding,
-    encoding_sql,
-    evaluation,
-    evaluation_sql,
-    examples,
-    examples_sql,
-    features,
-    features_sql,
-    loading,
-    loading_sql,
-    reports,
-    reports_sql,
-    sampling,
-    sampling_sql,
-    updates,
-    updates_sql,
-)
+from wardcast import plans
+
 
-MODULES = [
-    (cleaning, cleaning_sql),
-    (encoding, encoding_sql),
-    (evaluation, evaluation_sql),
-    (examples, examples_sql),
-    (features, features_sql),
-    (loading, loading_sql),
-    (reports, reports_sql),
-    (sampling, sampling_sql),
-    (updates, updates_sql),
-]
-JOBS = [
-    pytest.param(job, getattr(statements, name.upper()), id=name)
-    for jobs, statements in MODULES
-    for name, job in vars(jobs).items()
-    if name[0] != "_" and "spark" in getattr(job, "__annotations__", ()) and hasattr(statements, name.upper())
-]
+def statement_of(name: str) -> str | None:
+    """The job's SQL, which has the job's name and lies in a module beside the job's."""
+    module = f"{getattr(plans, name).__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_job_matches_its_sql(spark, request, job, sql, tables):
+@pytest.mark.parametrize("name", [name for name in plans.__all__ if statement_of(name)])
+def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir))
+    assert_same_rows(getattr(plans, name)(spark, data_dir), run_sql(statement_of(name), data_dir))

@@ -9,13 +9,12 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 
 from wardcast.sources import folders
 
@@ -29,10 +28,19 @@ _MERGE_FAN_IN = 16
 _CHECKPOINT_INTERVAL = 10
 
 
-class Block(NamedTuple):
-    features: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
+class Block:
+    """Some examples. A slot that holds only 0 and 1, as most do, is kept as one bit per row."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, folds: np.ndarray):
+        self.labels, self.folds = labels, folds
+        self._is_number = ((features != 0) & (features != 1)).any(axis=0)
+        self._numbers = features[:, self._is_number]
+        self._ones = np.packbits(features == 1, axis=1)
+
+    def features(self) -> np.ndarray:
+        matrix = np.unpackbits(self._ones, axis=1, count=len(self._is_number)).astype(float)
+        matrix[:, self._is_number] = self._numbers
+        return matrix
 
 
 def feature_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -56,8 +64,8 @@ class Blocks:
 
     def __init__(self, examples: DataFrame, width: int, prepare: Callable[[Block], object]):
         self._spark = examples.sparkSession
-        packed = examples.mapInArrow(partial(_pack, width=width), "features binary, labels binary, folds binary")
-        self._current = _cache(packed.rdd.map(lambda row: prepare(_unpack(row))))
+        pickled = examples.mapInArrow(partial(_pickled_blocks, width=width, prepare=prepare), "block binary")
+        self._current = _cache(pickled.rdd.map(lambda row: cloudpickle.loads(row.block)))
         self._outdated: list[RDD] = []
         self._checkpoints: list[str] = []
         self._n_updates = 0
@@ -116,17 +124,12 @@ def _cache(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _pickled_blocks(batches: Iterator[pa.RecordBatch], width: int, prepare: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, MAX_BLOCK_ROWS):
             rows = batch.slice(start, MAX_BLOCK_ROWS)
             block = Block(feature_matrix(rows["features"], width), rows["label"].to_numpy(), rows["fold"].to_numpy())
-            yield pa.record_batch({name: [values.tobytes()] for name, values in block._asdict().items()})
-
-
-def _unpack(row: Row) -> Block:
-    labels, folds = np.frombuffer(row.labels, np.int32), np.frombuffer(row.folds, np.int32)
-    return Block(np.frombuffer(row.features).reshape(len(labels), -1), labels, folds)
+            yield pa.record_batch({"block": [cloudpickle.dumps(prepare(block))]})
 
 
 def _add(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:

@@ -6,6 +6,7 @@ gradients of all rows into histograms, for every class of every trial at once. S
 reads the data as often as a single fit of its deepest model, and rows never leave their executors.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
@@ -64,7 +65,7 @@ class BoostedModel(Classifier):
 class BoostedTrees(Learner):
     """Each boosting round adds one regression tree per class, starting from equal probabilities.
 
-    All trials share one binning. It is taken from the features of all folds, but from no label.
+    Trials share their binning. It is taken from the features of all folds, but from no label.
     """
 
     rounds = setting("rounds", "number of trees per class", TypeConverters.toInt)
@@ -86,22 +87,32 @@ class BoostedTrees(Learner):
     }
 
     def _fit_trials(self, examples: DataFrame, shape: Shape, trials: Sequence[Trial]) -> list[BoostedModel]:
-        _check_settings(trials)
-        binning = _find_binning(examples, shape.width, trials[0].settings)
-        grown: list[list[_Round]] = [[] for _ in trials]
-        prepare = partial(bin_block, binning=binning, trials=len(trials), classes=shape.classes)
-        with cached_blocks(examples, shape.width, prepare) as blocks:
-            for round_no in range(max(trial.settings["rounds"] for trial in trials)):
-                rounds = [
-                    _Round(number, trial, shape.classes)
-                    for number, trial in enumerate(trials)
-                    if round_no < trial.settings["rounds"]
-                ]
-                _grow(rounds, blocks, binning)
-                blocks.update(partial(add_trees, trees=[each.as_update() for each in rounds]))
-                for each in rounds:
-                    grown[each.number].append(each)
-        return [BoostedModel(_as_trees(rounds, binning), shape.width, binning.missing) for rounds in grown]
+        alike = defaultdict(dict)
+        for number, trial in enumerate(trials):
+            _check_settings(trial.settings)
+            alike[trial.settings["max_bins"], trial.settings["missing"]][number] = trial
+        models = {}
+        for (max_bins, missing), group in alike.items():
+            binning = _find_binning(examples, shape.width, max_bins, missing)
+            models.update(zip(group, _boost(examples, shape, list(group.values()), binning)))
+        return [models[number] for number in range(len(trials))]
+
+
+def _boost(examples: DataFrame, shape: Shape, trials: Sequence[Trial], binning: Binning) -> list[BoostedModel]:
+    grown: list[list[_Round]] = [[] for _ in trials]
+    prepare = partial(bin_block, binning=binning, trials=len(trials), classes=shape.classes)
+    with cached_blocks(examples, shape.width, prepare) as blocks:
+        for round_no in range(max(trial.settings["rounds"] for trial in trials)):
+            rounds = [
+                _Round(number, trial, shape.classes)
+                for number, trial in enumerate(trials)
+                if round_no < trial.settings["rounds"]
+            ]
+            _grow(rounds, blocks, binning)
+            blocks.update(partial(add_trees, trees=[each.as_update() for each in rounds]))
+            for each in rounds:
+                grown[each.number].append(each)
+    return [BoostedModel(_as_trees(rounds, binning), shape.width, binning.missing) for rounds in grown]
 
 
 class _Round:
@@ -130,6 +141,7 @@ class _Round:
     def split(self, histograms: np.ndarray, binning: Binning) -> None:
         """Take the requested histograms, split the level's nodes and decide what to measure next."""
         settings, classes, nodes = self._trial.settings, self._classes, self._nodes
+        # Curvatures and gradients by node, summed up to each cell, so that any range of cells is one subtraction.
         running = np.cumsum(histograms.transpose(2, 0, 1), axis=2, dtype=float) / GRADIENT_SCALE
         if self._parents is not None:
             running = np.concatenate([running, self._parents - running], axis=1)
@@ -144,6 +156,7 @@ class _Round:
         self._level_width *= 2
         may_split_again = np.maximum(left[0], right[0]) >= 2 * settings["min_curvature"]
         parents = np.flatnonzero((best > 0) & may_split_again & (self._level_width < self.splits.shape[1]))
+        # Tasks return their histograms by class and node.
         parents = parents[np.lexsort((nodes[parents], classes[parents]))]
         self._classes, self._parents = classes[parents], running[:, parents]
         self._nodes = (2 * nodes + (right[0] < left[0]))[parents]
@@ -179,15 +192,16 @@ def _best_splits(
         return np.square(sums[1]) / (sums[0] + settings["leaf_penalty"])
 
     gain = (score(left) + score(right) - score(total)) * (np.minimum(left[0], right[0]) >= settings["min_curvature"])
+    # Split 0 leaves the node a leaf, and wins unless another gains more than this.
     gain[:, 0] = MIN_GAIN
     best, nodes = gain.argmax(axis=1), np.arange(len(gain))
     return best, left[:, nodes, best], right[:, nodes, best]
 
 
-def _find_binning(examples: DataFrame, width: int, settings: Mapping) -> Binning:
+def _find_binning(examples: DataFrame, width: int, max_bins: int, missing: float) -> Binning:
     """Cut each slot at its quantiles. The maximum is an edge too, so a rare flag can still be split off."""
-    shares = np.linspace(0, 1, settings["max_bins"] + 1).tolist()
-    summaries = slot_quantiles(examples, "features", settings["missing"], shares, 0.25 / settings["max_bins"])
+    shares = np.linspace(0, 1, max_bins + 1).tolist()
+    summaries = slot_quantiles(examples, "features", missing, shares, rank_error=0.25 / max_bins)
     by_slot = {row.slot: row for row in summaries.collect()}
 
     edges, starts, splits = [], [1], [(0, np.nan, True, 1, 1)]
@@ -201,7 +215,7 @@ def _find_binning(examples: DataFrame, width: int, settings: Mapping) -> Binning
             splits += [(slot, cut, False, first + number, end) for number, cut in enumerate([*cuts, np.inf])]
         edges.append(cuts)
         starts.append(end)
-    return Binning(settings["missing"], edges, np.array(starts), *map(np.array, zip(*splits)))
+    return Binning(missing, edges, np.array(starts), *map(np.array, zip(*splits)))
 
 
 def _as_trees(rounds: Sequence[_Round], binning: Binning) -> Trees:
@@ -217,14 +231,11 @@ def _as_trees(rounds: Sequence[_Round], binning: Binning) -> Trees:
     return Trees(tree, node, slot, binning.threshold[split], binning.missing_left[split], scores)
 
 
-def _check_settings(trials: Sequence[Trial]) -> None:
-    if len({(trial.settings["max_bins"], trial.settings["missing"]) for trial in trials}) > 1:
-        raise ValueError("trials that are fitted together must agree in max_bins and missing")
-    for settings, _ in trials:
-        if not 1 <= settings["max_depth"] <= MAX_DEPTH:
-            raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
-        if min(settings["rounds"], settings["max_bins"], settings["leaf_penalty"]) <= 0:
-            raise ValueError("rounds, max_bins and leaf_penalty must be positive")
+def _check_settings(settings: Mapping) -> None:
+    if not 1 <= settings["max_depth"] <= MAX_DEPTH:
+        raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
+    if min(settings["rounds"], settings["max_bins"], settings["leaf_penalty"]) <= 0:
+        raise ValueError("rounds, max_bins and leaf_penalty must be positive")
 
 
 def _losses_by_round(batches: Iterator[pa.RecordBatch], walker: Walker, width: int) -> Iterator[pa.RecordBatch]:

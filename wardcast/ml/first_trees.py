@@ -15,17 +15,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardcast.functions.rows import totals
 from wardcast.ml.base import feature_array
 from wardcast.ml.blocks import feature_matrix
 from wardcast.ml.boosting import MIN_GAIN
-from wardcast.operators.relational import cached, use_all_cores
+from wardcast.operators.relational import use_all_cores
 from wardcast.operators.sketches import slot_quantiles
 
 _TIE = 1e-9
 _MISSING_RANGE = -1
 _NODE = ("tree", "node")
 _RANGE = (*_NODE, "slot", "range")
+# Without nulls to filter out, both uses of the counts have one plan, which Spark then computes once.
+_COUNT_SCHEMA = pa.schema(
+    pa.field(name, pa.float64() if name == "threshold" else pa.int64(), nullable=False)
+    for name in (*_RANGE, "threshold", "n", "hits")
+)
 _NODE_SCHEMA = pa.schema(
     {
         "label": pa.float64(),
@@ -57,24 +64,22 @@ class FirstTrees:
 
     def grow(self, examples: DataFrame) -> DataFrame:
         """One row per node of each class's tree. Leaves have no slot, threshold, direction or gain."""
-        needed = examples.select(F.col("label").cast("int"), feature_array(examples).alias("features"))
-        with cached(use_all_cores(needed)) as rows:
-            class_rows = dict(rows.groupBy("label").count().collect())
-            n_rows = sum(class_rows.values())
-            bounds = self._range_bounds(rows, n_rows)
-            nodes = {(tree, 1): self._node(n_rows, class_rows.get(tree, 0)) for tree in range(self.classes)}
-            splits: Splits = {}
-            for depth in range(self.max_depth):
-                with cached(self._count_values(rows, splits, depth, bounds)) as counts:
-                    best = self._best_splits(self._candidates(counts)).collect()
-                for split in best:
-                    key, parent = (split.tree, split.node), nodes[split.tree, split.node]
-                    splits[key] = split.slot, split.threshold, split.missing_left
-                    parent |= {name: split[name] for name in ("slot", "threshold", "missing_left", "gain")}
-                    nodes[split.tree, 2 * split.node] = self._node(split.left_n, split.left_hits)
-                    nodes[split.tree, 2 * split.node + 1] = self._node(
-                        parent["n_rows"] - split.left_n, parent["n_label"] - split.left_hits
-                    )
+        rows = use_all_cores(examples.select(F.col("label").cast("int"), feature_array(examples).alias("features")))
+        class_rows = dict(examples.groupBy("label").count().collect())
+        n_rows = sum(class_rows.values())
+        bounds = self._range_bounds(rows, n_rows)
+        nodes = {(tree, 1): self._node(n_rows, class_rows.get(tree, 0)) for tree in range(self.classes)}
+        splits: Splits = {}
+        for depth in range(self.max_depth):
+            candidates = self._candidates(self._count_values(rows, splits, depth, bounds))
+            for split in self._best_splits(candidates).collect():
+                parent = nodes[split.tree, split.node]
+                parent |= {name: split[name] for name in ("slot", "threshold", "missing_left", "gain")}
+                splits[split.tree, split.node] = split.slot, split.threshold, split.missing_left
+                nodes[split.tree, 2 * split.node] = self._node(split.left_n, split.left_hits)
+                nodes[split.tree, 2 * split.node + 1] = self._node(
+                    split.node_n - split.left_n, split.node_hits - split.left_hits
+                )
         listed = [{"label": float(tree), "node": node, **values} for (tree, node), values in sorted(nodes.items())]
         return examples.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _NODE_SCHEMA))
 
@@ -103,10 +108,10 @@ class FirstTrees:
             _count_batches, splits=splits, depth=depth, classes=self.classes, missing=self.missing, bounds=bounds
         )
         return (
-            rows.mapInArrow(count, "tree long, node long, slot long, range long, threshold double, n long, hits long")
+            rows.mapInArrow(count, from_arrow_schema(_COUNT_SCHEMA))
             .repartition(*_RANGE)
             .groupBy(*_RANGE, "threshold")
-            .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+            .agg(*totals(["n", "hits"]))
         )
 
     def _candidates(self, counts: DataFrame) -> DataFrame:
@@ -128,12 +133,11 @@ class FirstTrees:
             joining = F.when(F.col("missing_left"), F.col(f"missing_{name}")).otherwise(0)
             left[f"left_{name}"] = F.col(f"earlier_{name}") + F.col(f"below_{name}") + joining
 
-        ranges = counts.groupBy(*_RANGE).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        ranges = counts.groupBy(*_RANGE).agg(*totals(["n", "hits"]))
         return (
-            counts.where(~is_missing)
-            .withColumns(within)
+            counts.withColumns(within)
             .join(ranges.select(*_RANGE, *around), list(_RANGE))
-            .withColumn("missing_left", F.explode(F.lit([True, False])))
+            .withColumn("missing_left", F.explode(F.when(~is_missing, F.lit([True, False]))))
             .withColumns(left)
         )
 
@@ -185,4 +189,4 @@ def _count_batches(
             ranges = np.where(values == missing, _MISSING_RANGE, np.searchsorted(bounds.get(slot, []), values))
             place = tree, level + position, np.full(len(tree), slot), ranges[code]
             counted.append((*place, values[code], others + hits, hits))
-        yield pa.record_batch([np.concatenate(parts) for parts in zip(*counted)], [*_RANGE, "threshold", "n", "hits"])
+        yield pa.record_batch([np.concatenate(parts) for parts in zip(*counted)], schema=_COUNT_SCHEMA)

@@ -157,6 +157,7 @@ def _read_nodes(spark: SparkSession, forest: RandomForestClassificationModel, cl
         files.delete(saved, True)
 
     tree, ids, left, right, slot, threshold = (column.to_numpy() for column in nodes.columns[:6])
+    # MLlib counts a tree's nodes from 0 and links them by these ids. They are renumbered level by level.
     number, level = np.ones(len(ids), np.int64), np.flatnonzero(ids == 0)
     while len(parents := level[left[level] >= 0]):
         level = np.concatenate([parents - ids[parents] + child[parents] for child in (left, right)])

@@ -22,8 +22,8 @@ from wardcast.ml.quasi_newton import minimise
 MAX_ITER = 10
 TOLERANCE = 1e-6
 
-# How many scores a task computes at a time, so that they stay in the processor's cache.
-_SCORES_PER_STEP = 65_536
+# How many features and scores a task handles at a time, so that they stay in the processor's cache.
+_NUMBERS_PER_STEP = 65_536
 
 
 def logistic_regression(train: DataFrame, **params: object) -> LogisticRegressionModel:
@@ -158,13 +158,12 @@ def _model_of(classes: Sequence[_BinaryFit]) -> LinearModel:
 
 def _class_counts_and_sums(block: Block, held_out: list[int], classes: int) -> np.ndarray:
     seen = block.folds != np.array(held_out)[:, None]
-    return seen.astype(float) @ np.hstack([block.labels[:, None] == np.arange(classes), block.features])
+    return seen.astype(float) @ np.hstack([block.labels[:, None] == np.arange(classes), block.features()])
 
 
 def _squared_deviations(block: Block, held_out: list[int], means: np.ndarray) -> np.ndarray:
-    return np.array(
-        [np.square(block.features[block.folds != fold] - mean).sum(axis=0) for fold, mean in zip(held_out, means)]
-    )
+    features = block.features()
+    return np.array([np.square(features[block.folds != fold] - mean).sum(0) for fold, mean in zip(held_out, means)])
 
 
 def _gradients_and_losses(
@@ -172,12 +171,13 @@ def _gradients_and_losses(
 ) -> np.ndarray:
     """For each fit, the sums over the block's rows outside its fold: the gradient, then the loss."""
     sums = np.zeros((len(coefficients), coefficients.shape[1] + 1))
+    all_features = block.features()
     for fold in np.unique(block.folds):
         fits, rows = np.flatnonzero(held_out != fold), np.flatnonzero(block.folds == fold)
         weights = coefficients[fits]
         gradient, loss = np.zeros_like(weights), np.zeros(len(fits))
-        for step in np.array_split(rows, 1 + len(rows) * len(fits) // _SCORES_PER_STEP):
-            features = np.column_stack([block.features[step], np.ones(len(step))])
+        for step in np.array_split(rows, 1 + len(rows) * sum(weights.shape) // _NUMBERS_PER_STEP):
+            features = np.column_stack([all_features[step], np.ones(len(step))])
             sign = np.where(labels[fits, None] == block.labels[step], -1.0, 1.0)
             wrong_odds = sign * (weights @ features.T)
             row_loss = np.maximum(wrong_odds, 0) + np.log1p(np.exp(-np.abs(wrong_odds)))

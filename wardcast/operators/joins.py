@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.rows import all_of
+from wardcast.operators.relational import estimated_bytes
 
 ROWS_PER_SLICE = 100_000
 
@@ -47,7 +48,7 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def fits_broadcast(table: DataFrame, measure: bool = False) -> bool:
     """Whether Spark's estimate of the table, or with ``measure`` its true size, is within the threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if estimated_bytes(table) <= limit:
         return True
     if not measure:
         return False

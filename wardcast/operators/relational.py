@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SMALL_SCAN_BYTES_PER_CORE = 8 * 2**20
+
 
 def require_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in its order, or fail and name each absent or mistyped one."""
@@ -64,10 +66,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "latest.*")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, by which it also chooses joins. Nothing is read for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Before costly work per row, spread a scan that has fewer splits than there are cores."""
+    """Before costly work per row, spread a scan whose files are too small to give each core a part."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALL_SCAN_BYTES_PER_CORE else scan
 
 
 @contextmanager
