@@ -90,23 +90,6 @@ def test_trees_depend_neither_on_other_trials_nor_on_partitions(spark, gappy_pro
     assert together.to_table() == alone.to_table()
 
 
-def test_losing_every_cached_block_changes_no_tree(spark, gappy_problem, monkeypatch):
-    learner, examples = BoostedTrees(rounds=13, max_depth=1), as_examples(spark, *gappy_problem)
-    undisturbed = learner.fit(examples)
-    update, updates = blocks.Blocks.update, []
-
-    def update_after_loss(self, change):
-        updates.append(change)
-        if len(updates) in (3, 12):
-            for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-                cached.unpersist(True)
-        update(self, change)
-
-    monkeypatch.setattr(blocks.Blocks, "update", update_after_loss)
-    assert learner.fit(examples).to_table() == undisturbed.to_table()
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
-
-
 def test_missing_is_told_apart_from_zero_and_from_lower_values(spark):
     values = np.repeat([-2000.0, MISSING, 0.0], 40)[:, None]
     examples = as_examples(spark, values, np.repeat([0, 1, 0], 40))

@@ -13,17 +13,6 @@ from wardcast.plans import features_sql, loading_sql, updates_sql
 N_ROWS = 30_000
 
 
-@pytest.fixture
-def cluster(spark, monkeypatch):
-    """A session that plans as if every table were too large to broadcast, and any repeated key busy."""
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", 16)
-    return session
-
-
 @pytest.fixture
 def skewed(cluster):
     """A third of the rows are copies with one key, and another third have no key."""

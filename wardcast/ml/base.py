@@ -44,10 +44,12 @@ class Shape(NamedTuple):
 
 
 def setting(name: str, meaning: str, converter: Callable) -> Param:
+    """Declare a parameter of a learner."""
     return Param(Params._dummy(), name, meaning, converter)
 
 
 def feature_array(examples: DataFrame) -> Column:
+    """The ``features`` as ``array<double>``, also if they are an MLlib vector."""
     is_vector = isinstance(examples.schema["features"].dataType, VectorUDT)
     return vector_to_array("features") if is_vector else F.col("features").cast("array<double>")
 
@@ -85,20 +87,20 @@ class Classifier(Model):
         about = {"model": F.lit(self.kind), "classes": F.lit(self.classes), "width": F.lit(self.width)}
         StoredTable(spark, path).replace(spark.createDataFrame(self.to_table()).withColumns(about))
 
-    def verdict(self, features: Column) -> Column:
+    def classify(self, features: Column) -> Column:
         """A struct of ``output`` and ``prediction``, computed on Arrow batches."""
         width, scorer, link = self.width, self.scorer(), self.link
 
         @F.arrow_udf("output array<double>, prediction double")
-        def classify(vectors: pa.Array) -> pa.Array:
-            return _judge(vectors, width, scorer, link)
+        def score(vectors: pa.Array) -> pa.Array:
+            return _classify_batch(vectors, width, scorer, link)
 
-        return classify(features)
+        return score(features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        judged = dataset.withColumn("_verdict", self.verdict(feature_array(dataset)))
-        added = {self.output_column: F.col("_verdict.output"), "prediction": F.col("_verdict.prediction")}
-        return judged.withColumns(added).drop("_verdict")
+        scored = dataset.withColumn("_scored", self.classify(feature_array(dataset)))
+        added = {self.output_column: F.col("_scored.output"), "prediction": F.col("_scored.prediction")}
+        return scored.withColumns(added).drop("_scored")
 
 
 class Learner(Estimator):
@@ -118,6 +120,7 @@ class Learner(Estimator):
         self._set(**settings)
 
     def settings(self) -> dict[str, object]:
+        """The value of every parameter, by name."""
         return {param.name: value for param, value in self.extractParamMap().items()}
 
     def fit_trials(self, examples: DataFrame, trials: Sequence[Trial]) -> list[Classifier]:
@@ -151,7 +154,7 @@ def _measure(examples: DataFrame, width: int | None, classes: int | None) -> Sha
     return Shape(fold_rows, width, classes)
 
 
-def _judge(vectors: pa.Array, width: int, scorer: Scorer, link: Callable) -> pa.Array:
+def _classify_batch(vectors: pa.Array, width: int, scorer: Scorer, link: Callable) -> pa.Array:
     usable = pc.list_value_length(vectors).fill_null(-1).to_numpy() == width
     matrix = feature_matrix(vectors.filter(usable), width)
     finite = np.isfinite(matrix).all(axis=1)
@@ -159,5 +162,6 @@ def _judge(vectors: pa.Array, width: int, scorer: Scorer, link: Callable) -> pa.
     scores = scorer(matrix[finite])
 
     columns = [matrix_rows(link(scores)), scores.argmax(axis=1).astype(float)]
-    verdicts = pa.StructArray.from_arrays(columns, names=["output", "prediction"])
-    return verdicts.take(pa.array(np.cumsum(usable) - 1, mask=~usable))
+    results = pa.StructArray.from_arrays(columns, names=["output", "prediction"])
+    # Each result goes back to its row, with nulls in between for the unusable ones.
+    return results.take(pa.array(np.cumsum(usable) - 1, mask=~usable))

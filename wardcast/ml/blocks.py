@@ -88,6 +88,7 @@ class Blocks:
             self._current.checkpoint()
 
     def close(self) -> None:
+        """Give up the cached blocks and their checkpoint."""
         for blocks in (*self._outdated, self._current):
             blocks.unpersist()
         self._remove_checkpoints()

@@ -31,6 +31,7 @@ class Trees(NamedTuple):
 
 
 def select_nodes(trees: Trees, chosen: np.ndarray) -> Trees:
+    """The nodes picked by a mask or a list of positions."""
     return Trees(*(column[chosen] for column in trees))
 
 
@@ -66,6 +67,7 @@ class Walker:
         self.missing, self.n_nodes = missing, len(trees.node)
         self.roots = np.flatnonzero(trees.node == 1)
 
+        # The distinct tests, and for each level its inner nodes with their left child and their test.
         inner = np.flatnonzero(trees.slot != LEAF)
         thresholds, rank = np.unique(trees.threshold[inner], return_inverse=True)
         keys = (trees.slot[inner].astype(np.int64) * len(thresholds) + rank) * 2 + trees.missing_left[inner]
@@ -74,6 +76,7 @@ class Walker:
         steps, depth = np.stack([inner, left_children(trees)[inner], test]), np.frexp(trees.node[inner])[1]
         self.levels = [steps[:, depth == level].astype(np.int32) for level in np.unique(depth)]
 
+        # A boosted tree scores one class only, so the classes that a tree leaves at 0 are skipped.
         self.leaves = np.flatnonzero(trees.slot == LEAF)
         self.first_leaves = np.searchsorted(self.leaves, self.roots)
         self.classes = trees.scores.shape[1]
@@ -112,6 +115,7 @@ class Walker:
         return reached
 
     def _leaf_members(self, features: np.ndarray) -> np.ndarray:
+        """For each leaf, one bit per vector that reaches it."""
         slot, threshold, missing_left = self.tests
         by_slot = np.pad(features.T, ((0, 0), (0, -len(features) % 64))).copy()
         absent = np.packbits(by_slot == self.missing, axis=1)[slot]
@@ -128,6 +132,7 @@ class Walker:
 
 
 def to_table(trees: Trees) -> pa.Table:
+    """The stored form of the trees."""
     leaf = trees.slot == LEAF
     score_ends = np.cumsum(np.append(0, leaf), dtype=np.int32) * trees.scores.shape[1]
     fields = {

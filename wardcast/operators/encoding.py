@@ -57,6 +57,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """Rank the values that the rows hold in the columns."""
         return cls.from_table(index_categories(rows, columns))
 
     @classmethod
@@ -127,6 +128,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame, layout: VectorLayout) -> Self:
+        """Rank the categories and classes of the train rows."""
         return cls(layout, Vocabulary.fit(train, layout.indexed))
 
     @property

@@ -56,7 +56,7 @@ def fits_broadcast(table: DataFrame, measure: bool = False) -> bool:
 
 
 def _mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
+    return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns, measure=keys.is_cached)
 
 
 def _join_in_slices(rows: DataFrame, per_key: DataFrame, keys: list[str], row_count: str | None) -> DataFrame:

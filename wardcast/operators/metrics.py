@@ -18,6 +18,7 @@ SUMMARY_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighte
 
 
 def is_right() -> Column:
+    """True where the prediction equals the label."""
     return F.col("prediction") == F.col("label")
 
 
@@ -81,16 +82,16 @@ def metrics_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rater_agreement(verdicts: DataFrame, rater: str, subject: str) -> DataFrame:
+def rater_agreement(guesses: DataFrame, rater: str, subject: str) -> DataFrame:
     """Compare every two raters on the subjects that both have rated, each of them once.
 
-    Subjects on which all raters gave the same verdicts are counted together first. Only these
+    Subjects on which all raters made the same guesses are counted together first. Only these
     patterns, whose number does not grow with the subjects, are taken apart into pairs of raters.
     """
-    verdict = F.struct(F.col(rater).alias("rater"), "prediction", is_right().alias("right"))
+    guess = F.struct(F.col(rater).alias("rater"), "prediction", is_right().alias("right"))
     patterns = (
-        verdicts.groupBy(subject)
-        .agg(F.sort_array(F.collect_list(verdict)).alias("pattern"))
+        guesses.groupBy(subject)
+        .agg(F.sort_array(F.collect_list(guess)).alias("pattern"))
         .groupBy("pattern")
         .agg(F.count("*").alias("n"))
     )

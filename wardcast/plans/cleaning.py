@@ -41,6 +41,7 @@ def clean(admissions: DataFrame, columns: Sequence[str] = ADMISSION_COLUMNS) ->
 
 
 def read_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] = ADMISSION_COLUMNS) -> DataFrame:
+    """The archive in a data folder, cleaned."""
     return clean(read_table(spark, data_dir, "admissions"), columns)
 
 

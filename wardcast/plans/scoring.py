@@ -16,14 +16,14 @@ def score_with_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     models = read_linear_models(read_table(spark, data_dir, "linear_models"), **EXAMPLE_SHAPE)
     if not models:
         return spark.createDataFrame([], "example_id bigint, model string, prediction double, top_score double")
-    verdicts = [
-        F.struct(F.lit(name).alias("model"), model.verdict(F.col("features")).alias("verdict"))
+    per_model = [
+        F.struct(F.lit(name).alias("model"), model.classify(F.col("features")).alias("scored"))
         for name, model in models.items()
     ]
     return (
         read_table(spark, data_dir, "case_vectors")
-        .select("example_id", F.inline(F.array(*verdicts)))
-        .select("example_id", "model", "verdict.prediction", F.array_max("verdict.output").alias("top_score"))
+        .select("example_id", F.inline(F.array(*per_model)))
+        .select("example_id", "model", "scored.prediction", F.array_max("scored.output").alias("top_score"))
     )
 
 

@@ -53,7 +53,9 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     files, target = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(target) or ())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(target))
+    # Joined in the JVM, any number of paths crosses over in one call.
+    return sorted(spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0").split("\0")) if paths else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

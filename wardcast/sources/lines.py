@@ -12,6 +12,8 @@ from wardcast.sources import folders
 
 
 class HeadedFiles(NamedTuple):
+    """Any number of files, as two tables."""
+
     lines: DataFrame
     """``file_name``, ``line_no`` from 1, and ``line``."""
     headers: DataFrame

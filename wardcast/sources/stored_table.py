@@ -49,6 +49,7 @@ class StoredTable:
         return bool(self._commits())
 
     def has(self, tag: str) -> bool:
+        """Whether a write with this tag has been completed."""
         return any(commit.tag == tag for commit in self._commits())
 
     def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:

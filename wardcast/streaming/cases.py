@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.admissions import MESSAGE_ORDER, VISIT_COLUMNS
 from wardcast.operators.cleaning import drop_incomplete
 from wardcast.operators.joins import rows_with_keys
-from wardcast.operators.relational import latest_per_key, union_all
+from wardcast.operators.relational import cached, latest_per_key, union_all
 from wardcast.plans.features import profile_patients
 from wardcast.sources.tables import stream_table
 from wardcast.streaming.runner import StreamJob
@@ -30,8 +30,8 @@ def stream_patient_profile(
     def refresh(tag: str) -> None:
         changed = cases.written(tag)
         former = cases.read(before=tag).join(changed, "case_id", "left_semi")
-        affected = drop_incomplete(union_all(changed, former).select("patientid")).distinct()
-        profiles.merge(profile_patients(rows_with_keys(cases.read(), affected)), removed=affected, tag=tag)
+        with cached(drop_incomplete(union_all(changed, former).select("patientid")).distinct()) as affected:
+            profiles.merge(profile_patients(rows_with_keys(cases.read(), affected)), removed=affected, tag=tag)
 
     visits = _case_messages(spark, data_dir).select("case_id", *MESSAGE_ORDER, *VISIT_COLUMNS)
     job.run(latest_per_key(visits, ["case_id"], MESSAGE_ORDER), cases, then=refresh)
