@@ -44,6 +44,12 @@ def test_what_an_unseen_or_null_category_gives(spark, train):
         encoder.transform(new).collect()
 
 
+def test_any_text_can_be_a_category(spark):
+    texts = ["", "\0", 'a"\\', "x" * 100_000, "x" * 100_000 + "y", "\uff21", "\U0001f3e5"]
+    rows = spark.createDataFrame([(text,) for text in texts], "ward string")
+    assert [row[0] for row in rows.select(Vocabulary.fit(rows, ["ward"]).index("ward")).collect()] == list(range(7))
+
+
 def test_labels_turn_back_into_class_names(train):
     encoder = Encoder.fit(train, LAYOUT)
     assert encoder.classes == ["short", "long"]

@@ -12,7 +12,7 @@ _PLAIN_DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
 def constant(value: object, data_type: str) -> Column:
     """A literal list or map. ``lit`` would make one call to the JVM for each of its elements."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def lookup(column: Column, mapping: Mapping[str, str] | Mapping[str, float]) -> Column:

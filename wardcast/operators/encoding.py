@@ -43,7 +43,7 @@ def assemble_features(leading: Sequence[str], blocks: Sequence[Column], trailing
 
     def numbers(columns: Sequence[str]) -> Column:
         # A lambda keeps this wide projection out of whole-stage code generation, which would turn it
-        # into a method too long for the JIT compiler, and so ten times slower.
+        # into a method too long for the JIT compiler.
         return F.transform(F.array(*columns), lambda number: number.cast("double"))
 
     return F.concat(numbers(leading), *blocks, numbers(trailing))
@@ -76,8 +76,9 @@ class Vocabulary:
 
     def index(self, column: str) -> Column:
         """The index of the column's value; null if the value is null or unseen."""
-        indices = {category: index for index, category in enumerate(self.values(column))}
-        return F.try_element_at(constant(indices, "map<string, int>"), F.col(column).cast("string"))
+        known = self.values(column)
+        indices = F.map_from_arrays(constant(known, "array<string>"), constant(list(range(len(known))), "array<int>"))
+        return F.try_element_at(indices, F.col(column).cast("string"))
 
     def category(self, column: str, index: Column) -> Column:
         """The value that an index stands for."""

@@ -56,6 +56,7 @@ def fits_broadcast(table: DataFrame, measure: bool = False) -> bool:
 
 
 def _mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    # Measuring cached keys costs next to nothing, and may save shuffling the rows.
     return join_back(rows, keys.withColumn("_listed", F.lit(True)), keys.columns, measure=keys.is_cached)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# The jobs give the same results without these. The second halves the calls that building a plan makes.
+# The jobs give the same results without these. The second saves calls to the JVM while plans are built.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

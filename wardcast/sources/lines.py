@@ -22,7 +22,7 @@ class HeadedFiles(NamedTuple):
     @classmethod
     def from_table(cls, lines: DataFrame) -> Self:
         """From a table whose lines are already numbered."""
-        headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+        headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line").alias("header"))
         return cls(use_all_cores(lines), headers)
 
     @classmethod
