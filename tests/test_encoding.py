@@ -5,7 +5,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from wardcast.operators import encoding
 from wardcast.operators.encoding import Encoder, VectorLayout, Vocabulary
 
@@ -50,6 +50,11 @@ def test_any_text_can_be_a_category(spark):
     assert [row[0] for row in rows.select(Vocabulary.fit(rows, ["ward"]).index("ward")).collect()] == list(range(7))
 
 
+def test_the_vocabulary_is_folded_into_the_plan_and_not_parsed_per_row(train):
+    plan = physical_plan(Encoder.fit(train, LAYOUT).transform(train))
+    assert "from_json" not in plan and "map_from_arrays" not in plan
+
+
 def test_labels_turn_back_into_class_names(train):
     encoder = Encoder.fit(train, LAYOUT)
     assert encoder.classes == ["short", "long"]
