@@ -1,0 +1,56 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A written table cuts the lineage, outlives any executor, and tells Spark its true size, so that it is
+broadcast only if it really is small.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardcast.sources import folders
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def keep(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows that a returned DataFrame will read. They stay in the shared folder."""
+    return _write(rows, folders.output_folder(rows.sparkSession, name))
+
+
+class Scratch:
+    """A new folder for one operator's tables, which is removed at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = folders.output_folder(spark, name)
+        self._n_tables = 0
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        files, own_folder = folders.resolve(self._spark, self._folder)
+        files.delete(own_folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._n_tables += 1
+        return _write(rows, f"{self._folder}/{self._n_tables}")
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folders.literal_glob(path))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a finished write's shuffle files again, so they need not wait for garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
