@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from wardcast.functions.rows import all_of
 from wardcast.operators.relational import estimated_bytes
@@ -71,16 +72,23 @@ def _join_in_slices(rows: DataFrame, per_key: DataFrame, keys: list[str], row_co
         busy = _busy_keys(rows.where(has_key).groupBy(*keys).agg(F.count("*").alias("_n_rows")), keys, "_n_rows")
         partners = per_key.join(busy, keys, "left")
     n_slices = F.coalesce("_n_slices", F.lit(1))
-    # A row keeps its partition when a task is retried, and exact copies of a row still spread out.
-    origin = F.spark_partition_id()
+    scatter = _scatter(rows)
+    own_slice = F.when(~has_key, scatter).when(n_slices > 1, F.pmod(scatter, n_slices)).otherwise(0)
 
-    sliced = rows.join(busy, keys, "left").select(
-        *rows.columns, F.when(has_key, origin % n_slices).otherwise(origin).alias("_slice")
-    )
+    sliced = rows.join(busy, keys, "left").select(*rows.columns, own_slice.alias("_slice"))
     copied = partners.select(*per_key.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_slice"))
     return sliced.join(copied, [*keys, "_slice"], "left")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that a row keeps when its task is retried.
+
+    Its plain values spread a key that lies together in the input, and its partition spreads exact copies.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    return F.hash(F.spark_partition_id(), *plain)
+
+
 def _busy_keys(counts: DataFrame, keys: list[str], row_count: str) -> DataFrame:
     # Ordering by all columns keeps any from being pruned, so Spark computes ``counts`` once for all uses.
     return F.broadcast(
