@@ -21,9 +21,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every stretch of ``width`` values, built by doubling. Shorter input gives none."""
-    covered = 1
+def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A hash of every ``width`` positions, by doubling, from values that each stand for ``covered`` of them."""
     while covered < width:
         step = min(covered, width - covered)
         values = mix(values[:-step] * GOLDEN + values[step:])
@@ -102,6 +101,18 @@ def lists_by_owner(values: pa.Array, owners: np.ndarray, n_owners: int) -> pa.Li
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=n_owners)).astype(np.int32), values)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, weight: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` into ones of whole groups, of about ``limit`` in ``weight``."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        bounds = np.flatnonzero(starts_run(rows[key].to_numpy()))
+        unfinished = [rows[bounds[-1] :]]
+        for part in bounded_slices(piece_sums(rows[weight].to_numpy()[: bounds[-1]], np.diff(bounds)), limit):
+            yield rows[bounds[part.start] : bounds[part.stop]]
+    yield from unfinished
+
+
 class HashIndex:
     """The build side of a join on 64-bit hashes, for probes that nearly always miss."""
 

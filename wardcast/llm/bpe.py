@@ -22,6 +22,8 @@ from wardcast.llm.pretokenising import WordSplitter
 from wardcast.llm.tables import read_documents, tokenizer_file
 from wardcast.llm.texts import binary_array, distinct_values, flat_bytes, map_texts
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
 # Every active rank costs a few array operations however many positions it has, so blocks are large.
 INDEX_BLOCK_BYTES = 8 << 20
 
@@ -211,7 +213,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of the ids and decoded text."""
-    path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    path = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     return encode(read_documents(spark, data_dir), path, with_decoded=True).select(
         "doc_id",
         "n_tokens",

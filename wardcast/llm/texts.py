@@ -60,6 +60,11 @@ def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
 
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there as one number. Beyond the end they are zero."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
 class Words:
     """The words of a block of texts, numbered through the block. ``counts`` has each text's number of words."""
 
@@ -95,8 +100,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which reads it eight bytes at a time."""
-        padded = np.append(self._data, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(self._data), "<u8", padded, strides=(1,))
+        eights = eight_bytes_from(self._data)
         hashes = mix(eights[self.starts] & _LOW_BYTES.take(self.lengths, mode="clip"))
         long = np.flatnonzero(self.lengths > 8)
         n_more = (self.lengths[long] - 1) // 8
