@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from wardcast.sources import folders, stored_table
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.stored_table import StoredTable
 
 
@@ -91,3 +92,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.shared_folder(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
+    pattern = f"{folders.shared_folder(spark)}/*/passing-*"
+    with Scratch(spark, "passing") as scratch:
+        assert scratch.store(spark.range(5).repartition(2)).count() == 5
+        assert folders.find(spark, pattern)
+    assert not folders.find(spark, pattern)

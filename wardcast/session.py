@@ -1,15 +1,59 @@
-"""A Spark session for running jobs from the command line."""
+"""The Spark session: starting one, changing its settings for a while, and giving its executors this library."""
 
+import io
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-# The jobs give the same results without these. The second saves calls to the JVM while plans are built.
+from wardcast.sources import folders
+
+# The jobs give the same results without these. The second saves calls to the JVM while plans are built,
+# and the third a delay in every task that runs Python.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def get_session(name: str = "wardcast") -> SparkSession:
     """Return the running session, or start one. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package without it being installed on the executors. It is sent once."""
+    if spark.sparkContext in _SUPPLIED:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
+        for module in package.rglob("*.py"):
+            members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{folders.output_folder(spark, 'library')}.zip"
+    folders.publish_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(folders.qualified_uri(spark, path))
+    _SUPPLIED.add(spark.sparkContext)
