@@ -21,6 +21,7 @@ from wardcast.llm.arrays import offsets_of, piece_sums, starts_run, struct_array
 from wardcast.llm.pretokenising import WordSplitter
 from wardcast.llm.tables import read_documents, tokenizer_file
 from wardcast.llm.texts import binary_array, distinct_values, flat_bytes, map_texts
+from wardcast.session import ship_library
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -202,6 +203,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     As in the ``tokenizers`` library, a file without a decoder gives the tokens' names between spaces.
     """
+    ship_library(rows.sparkSession)
     codec = rows.sparkSession.sparkContext.broadcast(Codec(tokenizer_path))
 
     @F.arrow_udf("string")

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import GOLDEN, HashIndex, lists_by_owner, merge_intervals, struct_array, window_hashes
-from wardcast.llm.scratch import Scratch, keep
 from wardcast.llm.tables import read_corpus_table, read_documents
 from wardcast.llm.texts import Words, map_texts, whole_text
 from wardcast.operators.joins import join_back
 from wardcast.operators.relational import union_all
+from wardcast.sources.scratch import Scratch, keep
 
 OVERLAPS_TYPE = "array<struct<item_id bigint, start int, end int, n_words int>>"
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.draws import hashed_draw
 from wardcast.llm.arrays import piece_sums, ranges, struct_array
-from wardcast.llm.scratch import Scratch
 from wardcast.llm.segmentation import MAX_WORD_BYTES, Vocabulary
 from wardcast.llm.tables import held_out, read_documents, tokenizer_file
 from wardcast.llm.texts import Words, binary_array, distinct_values, map_texts, text_blocks, whole_text
+from wardcast.session import ship_library
+from wardcast.sources.scratch import Scratch
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
@@ -67,6 +68,7 @@ class LanguageIdentifier:
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         rates = F.lit([documents_per_language / size for size in sizes.values()])
         sample = labelled.where(hashed_draw(["text"], "language sample", 0) < rates[language])
+        ship_library(docs.sparkSession)
         with Scratch(docs.sparkSession, "language-words") as scratch:
             words = scratch.store(
                 sample.select(language.alias("language"), whole_text("text").alias("text"))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from wardcast.functions.draws import hashed_draw
 from wardcast.llm import shingle_sets
 from wardcast.llm.components import connected_components
-from wardcast.llm.scratch import Scratch, keep
 from wardcast.llm.shingle_sets import Similarity, Sketcher
 from wardcast.llm.tables import read_documents
 from wardcast.llm.texts import map_texts, whole_text
 from wardcast.operators.joins import join_back
+from wardcast.sources.scratch import Scratch, keep
 
 # A member weighs its bytes and a fixed amount more, so a block has at most 4,096 members.
 BLOCK_WEIGHT = 4 << 20

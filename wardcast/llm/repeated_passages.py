@@ -34,11 +34,12 @@ from wardcast.llm.arrays import (
     window_minima,
 )
 from wardcast.llm.expressions import let
-from wardcast.llm.scratch import Scratch, keep
 from wardcast.llm.suffix_array import permuted_common_prefixes, suffix_array
 from wardcast.llm.tables import read_documents
 from wardcast.llm.texts import eight_bytes_from, flat_bytes, text_blocks
 from wardcast.operators.joins import join_back
+from wardcast.session import ship_library
+from wardcast.sources.scratch import Scratch, keep
 
 SHARD_BYTES = 1 << 20
 SPANS_TYPE = "array<struct<start int, end int>>"
@@ -73,6 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = SHA
     data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     texts = rows.select(*_TEXT_KEY, F.lit(1).cast("long").alias("copies"), data.alias("data"))
     short = math.ceil(0.16 * min_bytes)
+    ship_library(docs.sparkSession)
     with Scratch(docs.sparkSession, "repeated-passages") as scratch:
         search = _Search(min_bytes, shard_bytes, scratch)
         found = keep(search.repeated_spans(texts, sorted({short, max(short, min_bytes - short), min_bytes})), "repeats")

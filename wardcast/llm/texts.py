@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import GOLDEN, bounded_slices, mix, offsets_of, owners_of, piece_sums, ranges, window_hashes
+from wardcast.session import ship_library
 
 # A task's working memory is a few dozen times its current block, or its longest text if that is longer.
 BLOCK_BYTES = 1 << 19
@@ -29,7 +30,9 @@ def map_texts(
 
     The function is broadcast with the model that it is bound to, whose size its caller must bound.
     """
-    shared = SparkSession.active().sparkContext.broadcast(function)
+    spark = SparkSession.active()
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result_type)
     def per_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

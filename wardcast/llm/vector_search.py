@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import bounded_slices, starts_run
 from wardcast.llm.tables import read_corpus_table
+from wardcast.session import ship_library
 
 # A task holds one shard of the index and one block of queries, of about this many components each.
 SHARD_COMPONENTS = 1 << 20
@@ -116,6 +117,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
+    ship_library(vectors.sparkSession)
     vectors, n_shards = _dealt(vectors, "shard", shard_components)
     queries, n_blocks = _dealt(queries, "block", query_block_components)
     shards = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
