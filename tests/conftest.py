@@ -40,12 +40,12 @@ def cluster(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +58,9 @@ def awkward_dir(tmp_path_factory, small_dir) -> str:
 def empty_dir(tmp_path_factory, small_dir) -> str:
     """The stored models, and all other tables without a row."""
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), small_dir, empty=True)
+
+
+def _sample_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

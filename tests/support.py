@@ -124,6 +124,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_total(rows: DataFrame, step: str, metric: str) -> int:
+    """Run the rows' plan, and add up a metric over its steps whose name starts with ``step``."""
+
+    def total(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if name.startswith(step) else 0
+        return own + sum(total(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [
         (field.name, ["list", field.type.value_type] if pa.types.is_list(field.type) else field.type)

@@ -3,6 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import metric_total
+from wardcast.operators import joins
 from wardcast.sources import folders, stored_table
 from wardcast.sources.scratch import Scratch
 from wardcast.sources.stored_table import StoredTable
@@ -100,3 +102,27 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
         assert scratch.store(spark.range(5).repartition(2)).count() == 5
         assert folders.find(spark, pattern)
     assert not folders.find(spark, pattern)
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, path, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_MERGES", 2)
+    table = StoredTable(spark, path, keys=["key"])
+    snapshot = table.replace(spark.range(50_000).selectExpr("int(id) AS key", "'old' AS value")).inputFiles()
+    for number in range(4):
+        table.merge(rows((number % 2, str(number))), removed=rows((2 + number, "")), tag=f"batch{number}")
+    reader, keys = StoredTable(spark, path, keys=["key"]), rows(*[(key, "") for key in (*range(7), 30_000)])
+    assert set(snapshot) < set(reader.read().inputFiles()) and reader.tags() == [
+        f"batch{number}" for number in range(4)
+    ]
+    assert content(reader.look_up(keys)) == [(0, "2"), (1, "3"), (30_000, "old"), (6, "old")]
+    assert content(reader.look_up(keys, "batch3")) == [(0, "2"), (1, "1"), (30_000, "old"), (5, "old"), (6, "old")]
+    assert metric_total(reader.look_up(keys), "Scan parquet", "numOutputRows") < 3 * stored_table.ROWS_PER_PAGE
+
+
+@pytest.mark.parametrize("max_keys", [5, 1000])
+def test_scattered_keys_are_all_found_however_many_they_are(spark, path, monkeypatch, max_keys):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_KEYS", max_keys)
+    table = StoredTable(spark, path, keys=["id"])
+    table.replace(spark.range(-100, 100_000))
+    assert table.look_up(spark.range(400).selectExpr("nullif(id * id - 50, -1) AS id")).count() == 316
+    assert table.look_up(spark.range(0)).isEmpty()

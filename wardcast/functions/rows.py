@@ -3,6 +3,7 @@
 Those over whole rows are written as SQL text, which reaches the JVM in one call instead of hundreds.
 """
 
+import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -37,6 +38,11 @@ def is_present(*fields: StructField) -> Column:
     return F.expr(" AND ".join(map(_present, fields)))
 
 
+def is_finite(*columns: str) -> Column:
+    """True where none of the numbers is null, NaN or infinite; never null."""
+    return F.coalesce(all_of(F.abs(F.col(name).cast("double")) < math.inf for name in columns), F.lit(False))
+
+
 def gap_count(*fields: StructField) -> Column:
     """How many of the columns are null or NaN."""
     return F.expr(" + ".join(f"int(NOT {_present(field)})" for field in fields))

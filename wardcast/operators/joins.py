@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ ROWS_PER_SLICE = 100_000
 # piece, and holds less than 1 / MAX_BUSY_KEYS of the rows.
 MAX_BUSY_KEYS = 10_000
 
+# Up to this many keys are fetched to narrow a scan, as at most this many ranges.
+MAX_LOOKUP_KEYS = 100_000
+_MAX_KEY_RANGES = 128
+
 
 def join_back(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: str | None = None, measure: bool = False
@@ -46,6 +51,22 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _mark_listed(rows, keys).where(F.col("_listed").isNull()).drop("_listed")
 
 
+def near_keys(keys: DataFrame) -> Column:
+    """A filter that a file scan can use, and that passes at least the integers in the one column of ``keys``.
+
+    It is a few ranges, split at the widest gaps between the keys, or their whole span if they are very many.
+    """
+    (name,) = keys.columns
+    fetched = keys.dropna().limit(MAX_LOOKUP_KEYS + 1).toArrow()[0]
+    if len(fetched) > MAX_LOOKUP_KEYS:
+        return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+    listed = sorted(fetched.unique().to_pylist())
+    widest = sorted(range(1, len(listed)), key=lambda place: listed[place - 1] - listed[place])[: _MAX_KEY_RANGES - 1]
+    cuts = sorted({0, len(listed), *(place for place in widest if listed[place] - listed[place - 1] > 1)})
+    ranges = [f"{name} >= {listed[first]} AND {name} <= {listed[stop - 1]}" for first, stop in pairwise(cuts)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def fits_broadcast(table: DataFrame, measure: bool = False) -> bool:
     """Whether Spark's estimate of the table, or with ``measure`` its true size, is within the threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

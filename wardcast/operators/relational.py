@@ -1,5 +1,6 @@
 """Choosing, checking and combining rows and columns."""
 
+import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardcast.functions.rows import fingerprint
+
 _SMALL_SCAN_BYTES_PER_CORE = 8 * 2**20
 
 
@@ -66,6 +69,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "latest.*")
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A name for the rows, repeats included, that does not depend on their order or on how they are stored."""
+    hashes = rows.select(*fingerprint(sorted(rows.columns)))
+    sums = hashes.agg(F.count("*"), *[F.sum(F.col(name).cast("decimal(38, 0)")) for name in hashes.columns]).first()
+    return hashlib.sha256(" ".join(map(str, sums)).encode()).hexdigest()[:24]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, by which it also chooses joins. Nothing is read for it."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,17 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(target) or ())
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name relative to the folder, and the size, of every file in and below it."""
+    files, root = resolve(spark, folder)
+    for status in files.listStatus(root):
+        path = status.getPath()
+        if status.isDirectory():
+            yield from ((f"{path.getName()}/{name}", size) for name, size in list_files(spark, path.toString()))
+        else:
+            yield path.getName(), status.getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, target = resolve(spark, path)
     stream = files.open(target)
@@ -72,7 +84,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     files, target = resolve(spark, path)
-    draft = target.suffix(".draft")
+    draft = target.suffix(f".{uuid.uuid4().hex[:8]}.draft")
     stream = files.create(draft, False)
     try:
         stream.write(content)

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered subfolder, and counts once a marker file follows its data. Nothing
 is overwritten or deleted, so readers always see a whole table and a failed write can be repeated.
-A table takes one writer at a time.
+A table takes one writer at a time. Tables with keys are written in key order and in small pages, so
+that Parquet's own statistics find a few keys without a scan.
 """
 
 import json
@@ -11,25 +12,36 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardcast.operators.joins import join_back
-from wardcast.operators.relational import union_all
+from wardcast.functions.rows import quoted
+from wardcast.operators.joins import join_back, near_keys
+from wardcast.operators.relational import estimated_bytes, union_all
 from wardcast.sources import folders
 
 _MARKER = "_COMMITTED"
 
-# Reading has to resolve all merges since the last snapshot, so a new one is written after this many.
+# Reading has to resolve all merges since the last snapshot, so the latest are folded into one after this many.
 MAX_PENDING_MERGES = 16
 
+ROWS_PER_PAGE = 1024
+
 
 class _Commit(NamedTuple):
     path: str
     number: int
     kind: str
     tag: str
+    """What the writer called it, or for a ``fold`` the number of the first commit that it replaces."""
+
+    @property
+    def is_change(self) -> bool:
+        return self.kind in ("merge", "fold")
+
+    def is_tagged(self, tag: str | None) -> bool:
+        return self.kind != "fold" and self.tag == tag
 
 
 class StoredTable:
@@ -44,13 +56,18 @@ class StoredTable:
         self.path = path
         self.keys = list(keys)
         self.repeated_keys = repeated_keys
+        self._own_log: list[_Commit] | None = None
 
     def exists(self) -> bool:
         return bool(self._commits())
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been completed."""
-        return any(commit.tag == tag for commit in self._commits())
+        return any(commit.is_tagged(tag) for commit in self._commits())
+
+    def tags(self) -> list[str]:
+        """The tags of all completed writes, oldest first."""
+        return [commit.tag for commit in self._commits() if commit.tag and commit.kind != "fold"]
 
     def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -67,17 +84,18 @@ class StoredTable:
             raise ValueError("a table with keys is changed by merging")
         self._commit(rows, "append", tag)
 
-    def merge(self, rows: DataFrame, removed: DataFrame | None = None, tag: str = "") -> None:
+    def merge(self, rows: DataFrame, removed: DataFrame | Column | None = None, tag: str = "") -> None:
         """Let the rows take the place of all stored rows with their keys. Only the change is written.
 
-        The stored rows of the keys in ``removed`` go too, whether or not new rows follow them.
+        The stored rows of the keys in ``removed`` go too, whether or not new rows follow them. It may
+        also be a condition, which marks those of the rows that only name a key to remove.
         """
         if not self.keys:
             raise ValueError("merging needs a table with keys")
-        if sum(commit.kind == "merge" for commit in _in_force(self._commits())) >= MAX_PENDING_MERGES:
-            self.replace(self.read())
-        change = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
+        if sum(commit.is_change for commit in _in_force(self._commits())) >= MAX_PENDING_MERGES:
+            self._fold()
+        change = rows.withColumn("_removed", removed if isinstance(removed, Column) else F.lit(False))
+        if isinstance(removed, DataFrame):
             markers = removed.select(*self.keys, F.lit(True).alias("_removed"))
             change = union_all(change, markers, fill_missing=True)
         self._commit(change, "merge", tag)
@@ -87,11 +105,11 @@ class StoredTable:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        visible = _in_force(list(takewhile(lambda commit: commit.tag != before, commits)))
+        visible = _in_force(list(takewhile(lambda commit: not commit.is_tagged(before), commits)))
         if not visible:
             return self._scan(commits[:1]).drop("_removed").limit(0)
 
-        merges = [commit for commit in visible if commit.kind == "merge"]
+        merges = [commit for commit in visible if commit.is_change]
         settled = [
             self._scan(same_kind)
             for kind in ("snapshot", "append")
@@ -99,21 +117,52 @@ class StoredTable:
         ]
         return self._apply_merges(settled, merges) if merges else union_all(*settled)
 
+    def look_up(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows whose first key column, an integer, has a value that ``keys`` holds under the same name."""
+        wanted = keys.select(self.keys[0])
+        return self.read(before).where(near_keys(wanted)).join(wanted, self.keys[0], "left_semi")
+
     def written(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought."""
-        rows = self._scan([commit for commit in self._commits() if commit.tag == tag])
+        rows = self._scan([commit for commit in self._commits() if commit.is_tagged(tag)])
         return rows.where(~F.col("_removed")).drop("_removed") if "_removed" in rows.columns else rows
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that the current table no longer needs, for housekeeping."""
         commits = self._commits()
-        return [commit.path for commit in commits[: len(commits) - len(_in_force(commits))]]
+        needed = set(_in_force(commits))
+        return [commit.path for commit in commits if commit not in needed]
+
+    def _fold(self) -> None:
+        """Rewrite the latest writes as one, reaching back only over those no larger than all after them.
+
+        So a row is rewritten about as often as the table doubles, and a small change never rewrites a large table.
+        """
+        visible = _in_force(self._commits())
+        sizes = [estimated_bytes(self._scan([commit])) for commit in visible]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        if first and all(commit.is_change for commit in visible[first:]):
+            changes = self._numbered(visible[first:])
+            self._commit(self._in_ranges(self._latest(changes, changes)), "fold", str(visible[first].number))
+        else:
+            self._commit(self._in_ranges(self.read()), "snapshot", "")
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each file its own range of keys, unless that could put a busy key's rows into one task."""
+        return rows if self.repeated_keys else rows.repartitionByRange(*self.keys)
+
+    def _numbered(self, merges: list[_Commit]) -> DataFrame:
+        folder_number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]*/[^/]*$", 1).cast("int")
+        return self._scan(merges).withColumn("_commit", folder_number)
 
     def _apply_merges(self, settled: list[DataFrame], merges: list[_Commit]) -> DataFrame:
+        changes = self._numbered(merges)
+        rows = union_all(*settled, changes.where(~F.col("_removed")).drop("_removed"), fill_missing=True)
+        return self._latest(rows, changes) if len(settled) + len(merges) > 1 else rows.drop("_commit")
+
+    def _latest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Keep, for each key, only the rows of the last write that names it."""
-        changes = union_all(*[self._scan([merge]).withColumn("_commit", F.lit(merge.number)) for merge in merges])
         last_change = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_last"))
-        rows = union_all(*settled, changes.where(~F.col("_removed")).drop("_removed"), fill_missing=True)
         if self.repeated_keys:
             dated = join_back(rows, last_change, self.keys)
         else:
@@ -122,14 +171,23 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()) -> None:
         commits = self._commits()
-        if tag and any(commit.tag == tag for commit in commits):
+        if tag and any(commit.is_tagged(tag) for commit in commits):
             return
         number = commits[-1].number + 1 if commits else 0
         path = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}" + (f"-{tag}" if tag else "")
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        if self.keys:
+            writer = rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        else:
+            writer = rows.write
+        writer.parquet(path, partitionBy=list(partition_by))
+        self._own_log = None
         folders.publish_text(self.spark, f"{path}/{_MARKER}", rows.schema.json())
+        self._own_log = [*commits, _Commit(path, number, kind, tag)]
 
     def _commits(self) -> list[_Commit]:
+        """The completed writes. The table's one writer remembers them, and only others list the folder."""
+        if self._own_log is not None:
+            return self._own_log
         commits = []
         for marker in folders.find(self.spark, f"{folders.literal_glob(self.path)}/*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
@@ -141,10 +199,15 @@ class StoredTable:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(json.loads(folders.read_text(self.spark, f"{commits[-1].path}/{_MARKER}")))
         paths = [folders.literal_glob(commit.path) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
 
 
 def _in_force(commits: list[_Commit]) -> list[_Commit]:
-    """The last snapshot and all that follows it."""
-    snapshots = [position for position, commit in enumerate(commits) if commit.kind == "snapshot"]
-    return commits[max(snapshots, default=0) :]
+    """The last snapshot and all that follows it, less what has been folded."""
+    visible = []
+    for commit in commits:
+        if commit.kind in ("snapshot", "fold"):
+            first_replaced = int(commit.tag) if commit.kind == "fold" else 0
+            visible = [earlier for earlier in visible if earlier.number < first_replaced]
+        visible.append(commit)
+    return visible
