@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.support import example_arrays, lead_over_commonest
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
-from wardcast.ml import blocks
+from wardcast.ml import binning, blocks
 from wardcast.ml.base import Trial
 from wardcast.ml.boosting import BoostedTrees
 from wardcast.ml.first_trees import FirstTrees
@@ -90,6 +90,33 @@ def test_trees_depend_neither_on_other_trials_nor_on_partitions(spark, gappy_pro
     assert together.to_table() == alone.to_table()
 
 
+def test_a_held_out_folds_features_do_not_shape_its_model(spark, monkeypatch):
+    monkeypatch.setattr(binning, "SAMPLE_ROWS", 150)
+    features, labels = toy_problem()
+    features += np.random.default_rng(0).normal(0, 0.3, features.shape)
+    learner, examples = BoostedTrees(rounds=2, max_depth=3), as_examples(spark, features, labels)
+    alone = learner.fit(examples.where("fold != 1"))
+
+    features[1::3] = np.where(features[1::3] > 1, MISSING, 50 * features[1::3])
+    without, including = learner.fit_trials(as_examples(spark, features, labels), [Trial({}, 1), Trial({}, 0)])
+    assert without.to_table() == alone.to_table() != including.to_table()
+
+
+def test_a_round_caches_its_margins_anew_but_not_the_binned_rows(spark, monkeypatch):
+    total, cached = blocks.Blocks.total, []
+
+    def noting_total(self, *arguments):
+        result = total(self, *arguments)
+        cached.append({rdd.id(): rdd.memSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()})
+        return result
+
+    monkeypatch.setattr(blocks.Blocks, "total", noting_total)
+    features = np.random.default_rng(0).random((600, 60))
+    BoostedTrees(rounds=6, max_depth=1).fit(as_examples(spark, features, toy_problem()[1]))
+    lasting = cached[3].keys() & cached[-1].keys()
+    assert sum(cached[-1][rdd] for rdd in lasting) > 0.85 * sum(cached[-1].values())
+
+
 def test_missing_is_told_apart_from_zero_and_from_lower_values(spark):
     values = np.repeat([-2000.0, MISSING, 0.0], 40)[:, None]
     examples = as_examples(spark, values, np.repeat([0, 1, 0], 40))

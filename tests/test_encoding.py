@@ -70,7 +70,6 @@ def test_a_layout_may_lack_numbers_but_not_contain_the_target(train):
         VectorLayout(("stay",), (), (), target="stay")
 
 
-def test_an_id_taken_for_a_category_is_refused(train, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
+def test_an_id_taken_for_a_category_is_refused(train):
     with pytest.raises(ValueError, match="too many"):
-        Vocabulary.fit(train, ["visits"])
+        Vocabulary.fit(train, ["visits"], max_categories=3)

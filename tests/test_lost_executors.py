@@ -51,11 +51,11 @@ def test_losses_before_and_after_a_checkpoint_change_no_model(spark, learner, mo
     undisturbed = learner.fit(examples)
     total, passes = Blocks.total, []
 
-    def total_after_loss(self, measure, empty):
+    def total_after_loss(self, measure, *arguments):
         passes.append(measure)
         if len(passes) in (3, 12, 22):
             lose_an_executor(spark)
-        return total(self, measure, empty)
+        return total(self, measure, *arguments)
 
     monkeypatch.setattr(Blocks, "total", total_after_loss)
     assert learner.fit(examples).to_table() == undisturbed.to_table()

@@ -110,17 +110,16 @@ def test_a_malformed_tree_is_named(spark, nodes):
         model_store.read_boosted_model(rows, classes=2, width=5, missing=-999.0)
 
 
-def test_no_trees_empty_leaves_and_oversized_models_are_refused(spark, monkeypatch):
-    def read(*rows):
-        return model_store.read_forest_model(spark.createDataFrame(list(rows), TREE_SCHEMA), classes=2, width=1)
+def test_no_trees_empty_leaves_and_oversized_models_are_refused(spark):
+    def read(*rows, **limits):
+        return model_store.read_forest_model(spark.createDataFrame(list(rows), TREE_SCHEMA), 2, 1, **limits)
 
     with pytest.raises(ValueError, match="no trees"):
         read()
     with pytest.raises(ValueError, match="row counts"):
         read((1, [SPLIT, LEFT, (*RIGHT[:4], [0.0, 0.0])]))
-    monkeypatch.setattr(model_store, "MAX_MODEL_PARTS", 2)
     with pytest.raises(ValueError, match="too many"):
-        read((1, [SPLIT, LEFT, RIGHT]))
+        read((1, [SPLIT, LEFT, RIGHT]), max_parts=2)
 
 
 @pytest.mark.parametrize(
@@ -144,5 +143,5 @@ def test_a_malformed_linear_model_is_named(spark, intercepts, weights):
 def test_a_reloaded_model_scores_alike(spark, tmp_path, learner):
     examples = as_examples(spark, *toy_problem())
     model = learner.fit(examples)
-    model.save(spark, str(tmp_path))
+    model.store(spark, str(tmp_path))
     assert_same_rows(model_store.load_model(spark, str(tmp_path)).transform(examples), model.transform(examples))

@@ -8,12 +8,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    HasRawPredictionCol,
+)
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.functions.rows import quoted
 from wardcast.functions.vectors import is_usable
 from wardcast.ml.blocks import feature_matrix, matrix_rows, partitions_for
 from wardcast.sources.stored_table import StoredTable
@@ -48,10 +66,10 @@ def setting(name: str, meaning: str, converter: Callable) -> Param:
     return Param(Params._dummy(), name, meaning, converter)
 
 
-def feature_array(examples: DataFrame) -> Column:
-    """The ``features`` as ``array<double>``, also if they are an MLlib vector."""
-    is_vector = isinstance(examples.schema["features"].dataType, VectorUDT)
-    return vector_to_array("features") if is_vector else F.col("features").cast("array<double>")
+def feature_array(examples: DataFrame, column: str = "features") -> Column:
+    """A column of vectors as ``array<double>``, also if they are MLlib vectors."""
+    is_vector = isinstance(examples.schema[column].dataType, VectorUDT)
+    return vector_to_array(F.col(quoted(column))) if is_vector else F.col(quoted(column)).cast("array<double>")
 
 
 def softmax(margins: np.ndarray, axis: int = -1) -> np.ndarray:
@@ -59,10 +77,16 @@ def softmax(margins: np.ndarray, axis: int = -1) -> np.ndarray:
     return odds / odds.sum(axis, keepdims=True)
 
 
-class Classifier(Model):
-    """A fitted model. ``transform`` adds one number per class and ``prediction``, the first highest.
+class HasColumns(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPredictionCol, HasProbabilityCol):
+    """MLlib's parameters for the names of the input and output columns."""
 
-    Both are null for a vector that does not hold exactly ``width`` finite numbers.
+
+class Classifier(Model, HasColumns, MLReadable, MLWritable):
+    """A fitted model, which can be saved alone or as a stage of a ``PipelineModel``.
+
+    ``transform`` adds MLlib's ``rawPrediction``, ``prediction`` (the first highest) and, for trees,
+    ``probability``. The model's ``output_column`` holds its last step as a plain array. All are null
+    for a vector that does not hold exactly ``width`` finite numbers.
     """
 
     kind: ClassVar[str]
@@ -82,28 +106,67 @@ class Classifier(Model):
     def to_table(self) -> pa.Table:
         """The model as rows."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def raw_factor(self) -> float:
+        """What the scorer's results are multiplied by to give raw scores."""
+        return 1.0
+
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+    def store(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table that ``load_model`` reads."""
         about = {"model": F.lit(self.kind), "classes": F.lit(self.classes), "width": F.lit(self.width)}
         StoredTable(spark, path).replace(spark.createDataFrame(self.to_table()).withColumns(about))
 
     def classify(self, features: Column) -> Column:
-        """A struct of ``output`` and ``prediction``, computed on Arrow batches."""
-        width, scorer, link = self.width, self.scorer(), self.link
+        """A struct of ``raw``, ``output`` and ``prediction``, computed on Arrow batches."""
+        width, scorer, link, raw_factor = self.width, self.scorer(), self.link, self.raw_factor()
 
-        @F.arrow_udf("output array<double>, prediction double")
+        @F.arrow_udf("raw array<double>, output array<double>, prediction double")
         def score(vectors: pa.Array) -> pa.Array:
-            return _classify_batch(vectors, width, scorer, link)
+            return _classify_batch(vectors, width, scorer, link, raw_factor)
 
         return score(features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("_scored", self.classify(feature_array(dataset)))
-        added = {self.output_column: F.col("_scored.output"), "prediction": F.col("_scored.prediction")}
+        scored = dataset.withColumn("_scored", self.classify(feature_array(dataset, self.getFeaturesCol())))
+        raw, output = F.col("_scored.raw"), F.col("_scored.output")
+        added = {
+            self.output_column: output,
+            self.getPredictionCol(): F.col("_scored.prediction"),
+            self.getRawPredictionCol(): F.when(raw.isNotNull(), array_to_vector(raw)),
+        }
+        if self.output_column == "probabilities":
+            added[self.getProbabilityCol()] = F.when(output.isNotNull(), array_to_vector(output))
         return scored.withColumns(added).drop("_scored")
 
 
-class Learner(Estimator):
+class _ModelWriter(MLWriter):
+    def __init__(self, model: Classifier):
+        super().__init__()
+        self._model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession)
+        self._model.store(self.sparkSession, f"{path}/data")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> Classifier:
+        # The store knows every kind of model, and each of them is built on this module.
+        from wardcast.ml.model_store import load_model
+
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = load_model(self.sparkSession, f"{path}/data")._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
+
+
+class Learner(Estimator, HasColumns, DefaultParamsReadable, DefaultParamsWritable):
     """An estimator that can fit many models at once, sharing the work that they have in common."""
 
     classes = setting("classes", "number of classes; by default the highest label plus one", TypeConverters.toInt)
@@ -120,19 +183,28 @@ class Learner(Estimator):
         self._set(**settings)
 
     def settings(self) -> dict[str, object]:
-        """The value of every parameter, by name."""
-        return {param.name: value for param, value in self.extractParamMap().items()}
+        """The value of every parameter that shapes the model, by name."""
+        return {name: self.getOrDefault(name) for name in ("classes", "width", *self.defaults)}
+
+    def standard_examples(self, examples: DataFrame) -> DataFrame:
+        """The ``features``, ``label`` and ``fold`` of examples that use the learner's names for the first two."""
+        return examples.select(
+            feature_array(examples, self.getFeaturesCol()).alias("features"),
+            F.col(quoted(self.getLabelCol())).alias("label"),
+            F.col("fold").cast("int"),
+        )
 
     def fit_trials(self, examples: DataFrame, trials: Sequence[Trial]) -> list[Classifier]:
         """Fit one model per trial on examples with a ``fold``. A trial's settings override the learner's."""
         own = self.settings()
         if unknown := {name for trial in trials for name in trial.settings} - self.defaults.keys():
             raise ValueError(f"{type(self).__name__} can't vary: {', '.join(sorted(unknown))}")
-        rows = examples.select(feature_array(examples).alias("features"), "label", F.col("fold").cast("int"))
+        rows = self.standard_examples(examples)
         shape = _measure(rows, own["width"], own["classes"])
         partitions = partitions_for(shape.rows, examples.sparkSession.sparkContext.defaultParallelism)
         rows = rows.withColumn("label", F.col("label").cast("int")).repartition(partitions)
-        return self._fit_trials(rows, shape, [Trial(own | dict(trial.settings), trial.held_out) for trial in trials])
+        spelled_out = [Trial(own | dict(trial.settings), trial.held_out) for trial in trials]
+        return [self._copyValues(model) for model in self._fit_trials(rows, shape, spelled_out)]
 
     def _fit(self, dataset: DataFrame) -> Classifier:
         return self.fit_trials(dataset.withColumn("fold", F.lit(0)), [Trial({})])[0]
@@ -154,14 +226,14 @@ def _measure(examples: DataFrame, width: int | None, classes: int | None) -> Sha
     return Shape(fold_rows, width, classes)
 
 
-def _classify_batch(vectors: pa.Array, width: int, scorer: Scorer, link: Callable) -> pa.Array:
+def _classify_batch(vectors: pa.Array, width: int, scorer: Scorer, link: Callable, raw_factor: float) -> pa.Array:
     usable = pc.list_value_length(vectors).fill_null(-1).to_numpy() == width
     matrix = feature_matrix(vectors.filter(usable), width)
     finite = np.isfinite(matrix).all(axis=1)
     usable[usable.copy()] = finite
     scores = scorer(matrix[finite])
 
-    columns = [matrix_rows(link(scores)), scores.argmax(axis=1).astype(float)]
-    results = pa.StructArray.from_arrays(columns, names=["output", "prediction"])
+    columns = [matrix_rows(raw_factor * scores), matrix_rows(link(scores)), scores.argmax(axis=1).astype(float)]
+    results = pa.StructArray.from_arrays(columns, names=["raw", "output", "prediction"])
     # Each result goes back to its row, with nulls in between for the unusable ones.
     return results.take(pa.array(np.cumsum(usable) - 1, mask=~usable))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
 from wardcast.sources import folders
@@ -59,48 +60,75 @@ def partitions_for(n_rows: int, cores: int) -> int:
     return max(useful, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
+def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add two partial sums. Integers are widened, so that no number of blocks can overflow them."""
+    return np.add(left, right, dtype=np.result_type(left, np.int64))
+
+
 class Blocks:
-    """Cached blocks that can be summed over and updated. Lost ones are recomputed from a checkpoint."""
+    """Blocks that are cached once and summed over many times.
 
-    def __init__(self, examples: DataFrame, width: int, prepare: Callable[[Block], object]):
+    A learner may keep a state beside each block, and a summary of it for the passes to read. Only
+    these are cached anew when they change, and only the state is checkpointed. Whatever is lost is
+    recomputed.
+    """
+
+    def __init__(self, examples: DataFrame, width: int):
         self._spark = examples.sparkSession
-        pickled = examples.mapInArrow(partial(_pickled_blocks, width=width, prepare=prepare), "block binary")
-        self._current = _cache(pickled.rdd.map(lambda row: cloudpickle.loads(row.block)))
+        pickled = examples.mapInArrow(partial(_pickled_blocks, width=width), "block binary")
+        self._blocks = _cache(pickled.rdd.map(lambda row: cloudpickle.loads(row.block)))
+        self._states: RDD | None = None
+        self._read = self._blocks
+        self._changing: list[RDD] = []
         self._outdated: list[RDD] = []
         self._checkpoints: list[str] = []
-        self._n_updates = 0
-
-    def total(self, measure: Callable[[object], np.ndarray], empty: np.ndarray) -> np.ndarray:
-        """Add up a measure of each block: within tasks first, then along a tree of executors."""
-        sums = self._current.mapPartitions(lambda blocks: [reduce(_add, map(measure, blocks), None)])
-        depth = max(1, math.ceil(math.log(max(1, self._current.getNumPartitions()), _MERGE_FAN_IN)))
-        result = sums.treeAggregate(None, _add, _add, depth)
-        self._release_outdated()
+        self._n_partitions, self._n_updates = self._blocks.getNumPartitions(), 0
+
+    def total(self, measure: Callable, empty: object, combine: Callable = _add) -> object:
+        """Combine a measure of each block: within tasks first, then along a tree of executors.
+
+        Once there are states, the measure gets a pair of a block and the summary of its state.
+        """
+        merge = partial(_merge, combine)
+        sums = self._read.mapPartitions(lambda blocks: [reduce(merge, map(measure, blocks), None)])
+        depth = max(1, math.ceil(math.log(max(1, self._n_partitions), _MERGE_FAN_IN)))
+        result = reduce(merge, sums.collect(), None) if depth == 1 else sums.treeAggregate(None, merge, merge, depth)
+        while self._outdated:
+            self._outdated.pop().unpersist()
         return empty if result is None else result
 
-    def update(self, change: Callable[[object], object]) -> None:
-        """Replace each block by a changed one, as part of the next pass."""
-        self._outdated.append(self._current)
-        self._current = _cache(self._current.map(change))
+    def convert(self, change: Callable[[Block], object]) -> None:
+        """Replace each block by another form of it, as part of the next pass."""
+        self._outdated.append(self._blocks)
+        self._read = self._blocks = _cache(self._blocks.map(change))
+
+    def update(self, advance: Callable[[object, object], object], summarise: Callable[[object], object]) -> None:
+        """Give each block the state ``advance(block, state)``, as part of the next pass. The first state is None."""
+        if self._states is None:
+            states = self._blocks.map(lambda block: advance(block, None))
+        else:
+            self._note_checkpoint()
+            states = self._blocks.zip(self._states).map(lambda pair: advance(*pair))
+        self._states = _cache(states)
         self._n_updates += 1
         if self._n_updates % _CHECKPOINT_INTERVAL == 0:
             folders.enable_checkpoints(self._spark)
-            self._current.checkpoint()
+            self._states.checkpoint()
+        summaries = _cache(self._states.map(summarise))
+        self._outdated += self._changing
+        self._changing, self._read = [self._states, summaries], self._blocks.zip(summaries)
 
     def close(self) -> None:
-        """Give up the cached blocks and their checkpoint."""
-        for blocks in (*self._outdated, self._current):
-            blocks.unpersist()
+        """Give up all that is cached, and the checkpoint."""
+        self._note_checkpoint()
+        for cached in (*self._outdated, *self._changing, self._blocks):
+            cached.unpersist()
         self._remove_checkpoints()
 
-    def _release_outdated(self) -> None:
-        if not self._outdated:
-            return
-        while self._outdated:
-            self._outdated.pop().unpersist()
-        if self._current.isCheckpointed():
+    def _note_checkpoint(self) -> None:
+        if self._states is not None and self._states.isCheckpointed():
             self._remove_checkpoints()
-            self._checkpoints.append(self._current.getCheckpointFile())
+            self._checkpoints.append(self._states.getCheckpointFile())
 
     def _remove_checkpoints(self) -> None:
         """Remove the checkpoints that this object wrote, and nothing else."""
@@ -110,11 +138,9 @@ class Blocks:
 
 
 @contextmanager
-def cached_blocks(
-    examples: DataFrame, width: int, prepare: Callable[[Block], object] = lambda block: block
-) -> Iterator[Blocks]:
-    """Hold ``features``, ``label`` and ``fold`` as prepared blocks for the length of a ``with`` block."""
-    blocks = Blocks(examples, width, prepare)
+def cached_blocks(examples: DataFrame, width: int) -> Iterator[Blocks]:
+    """Hold ``features``, ``label`` and ``fold`` as blocks for the length of a ``with`` block."""
+    blocks = Blocks(examples, width)
     try:
         yield blocks
     finally:
@@ -122,19 +148,19 @@ def cached_blocks(
 
 
 def _cache(blocks: RDD) -> RDD:
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Cache one element at a time. Pairing two RDDs would otherwise serialise both anew in every pass."""
+    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _pickled_blocks(batches: Iterator[pa.RecordBatch], width: int, prepare: Callable) -> Iterator[pa.RecordBatch]:
+def _pickled_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, MAX_BLOCK_ROWS):
             rows = batch.slice(start, MAX_BLOCK_ROWS)
             block = Block(feature_matrix(rows["features"], width), rows["label"].to_numpy(), rows["fold"].to_numpy())
-            yield pa.record_batch({"block": [cloudpickle.dumps(prepare(block))]})
+            yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
 
-def _add(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
-    """Add two partial sums. Integers are widened, so that no number of blocks can overflow them."""
+def _merge(combine: Callable, left: object, right: object) -> object:
     if left is None or right is None:
         return right if left is None else left
-    return np.add(left, right, dtype=np.result_type(left, np.int64))
+    return combine(left, right)

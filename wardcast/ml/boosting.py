@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 
 from wardcast.ml import trees as stored
 from wardcast.ml.base import Classifier, Learner, Scorer, Shape, Trial, feature_array, setting, softmax
+from wardcast.ml.binning import Binning, find_binning, merge_by_fold, spread_by_fold
 from wardcast.ml.blocks import Blocks, cached_blocks, feature_matrix
-from wardcast.ml.histograms import GRADIENT_SCALE, Binning, Request, add_trees, bin_block, sum_gradients
+from wardcast.ml.histograms import (
+    GRADIENT_SCALE,
+    Request,
+    add_trees,
+    bin_block,
+    class_chances,
+    sum_gradients,
+    zero_margins,
+)
 from wardcast.ml.trees import LEAF, Trees, Walker
-from wardcast.operators.sketches import slot_quantiles
 
 MIN_GAIN = 1e-6
 
-# Each level doubles the size of the histograms.
-MAX_DEPTH = 12
-
 
 class BoostedModel(Classifier):
     """Trees whose leaves add up to one margin per class. Its ``probabilities`` are their softmax."""
@@ -65,7 +70,7 @@ class BoostedModel(Classifier):
 class BoostedTrees(Learner):
     """Each boosting round adds one regression tree per class, starting from equal probabilities.
 
-    Trials share their binning. It is taken from the features of all folds, but from no label.
+    A trial's value ranges come from its own rows, so a held-out fold can't shape the model that it tests.
     """
 
     rounds = setting("rounds", "number of trees per class", TypeConverters.toInt)
@@ -75,6 +80,7 @@ class BoostedTrees(Learner):
     min_curvature = setting("min_curvature", "least sum of p(1 - p) over a leaf's rows", TypeConverters.toFloat)
     max_bins = setting("max_bins", "number of equally filled value ranges per slot", TypeConverters.toInt)
     missing = setting("missing", "the number that marks a missing value", TypeConverters.toFloat)
+    depth_limit = setting("depth_limit", "highest max_depth; each level doubles the histograms", TypeConverters.toInt)
 
     defaults = {
         "rounds": 100,
@@ -84,6 +90,7 @@ class BoostedTrees(Learner):
         "min_curvature": 1.0,
         "max_bins": 32,
         "missing": -999.0,
+        "depth_limit": 12,
     }
 
     def _fit_trials(self, examples: DataFrame, shape: Shape, trials: Sequence[Trial]) -> list[BoostedModel]:
@@ -92,27 +99,41 @@ class BoostedTrees(Learner):
             _check_settings(trial.settings)
             alike[trial.settings["max_bins"], trial.settings["missing"]][number] = trial
         models = {}
+        # A block that is lost and rebuilt must hold the same rows in the same order, to fit its margins.
+        ordered = examples.sortWithinPartitions(F.xxhash64("features"), "label", "fold", "features")
         for (max_bins, missing), group in alike.items():
-            binning = _find_binning(examples, shape.width, max_bins, missing)
-            models.update(zip(group, _boost(examples, shape, list(group.values()), binning)))
+            with cached_blocks(ordered, shape.width) as blocks:
+                binnings = _bin(blocks, {trial.held_out for trial in group.values()}, shape.width, max_bins, missing)
+                models.update(zip(group, _boost(blocks, shape, list(group.values()), binnings)))
         return [models[number] for number in range(len(trials))]
 
 
-def _boost(examples: DataFrame, shape: Shape, trials: Sequence[Trial], binning: Binning) -> list[BoostedModel]:
+def _bin(blocks: Blocks, held_out: set[int], width: int, max_bins: int, missing: float) -> dict[int, Binning]:
+    """Find a binning for each held-out fold in one pass, and convert the blocks to them."""
+    spreads = blocks.total(partial(spread_by_fold, missing=missing), {}, merge_by_fold)
+    binnings = {
+        unseen: find_binning((spread for fold, spread in spreads.items() if fold != unseen), width, max_bins, missing)
+        for unseen in held_out
+    }
+    blocks.convert(partial(bin_block, binnings=binnings))
+    return binnings
+
+
+def _boost(blocks: Blocks, shape: Shape, trials: Sequence[Trial], binnings: dict[int, Binning]) -> list[BoostedModel]:
     grown: list[list[_Round]] = [[] for _ in trials]
-    prepare = partial(bin_block, binning=binning, trials=len(trials), classes=shape.classes)
-    with cached_blocks(examples, shape.width, prepare) as blocks:
-        for round_no in range(max(trial.settings["rounds"] for trial in trials)):
-            rounds = [
-                _Round(number, trial, shape.classes)
-                for number, trial in enumerate(trials)
-                if round_no < trial.settings["rounds"]
-            ]
-            _grow(rounds, blocks, binning)
-            blocks.update(partial(add_trees, trees=[each.as_update() for each in rounds]))
-            for each in rounds:
-                grown[each.number].append(each)
-    return [BoostedModel(_as_trees(rounds, binning), shape.width, binning.missing) for rounds in grown]
+    advance = partial(zero_margins, held_out=[trial.held_out for trial in trials], classes=shape.classes)
+    for round_no in range(max(trial.settings["rounds"] for trial in trials)):
+        blocks.update(advance, class_chances)
+        rounds = [
+            _Round(number, trial, shape.classes, binnings[trial.held_out])
+            for number, trial in enumerate(trials)
+            if round_no < trial.settings["rounds"]
+        ]
+        _grow(rounds, blocks)
+        advance = partial(add_trees, trees=[each.as_update() for each in rounds])
+        for each in rounds:
+            grown[each.number].append(each)
+    return [BoostedModel(_as_trees(rounds), shape.width, rounds[0].binning.missing) for rounds in grown]
 
 
 class _Round:
@@ -121,8 +142,8 @@ class _Round:
     Of two siblings, only the lighter one is measured. The other's histogram is the parent's minus it.
     """
 
-    def __init__(self, number: int, trial: Trial, classes: int):
-        self.number, self._trial = number, trial
+    def __init__(self, number: int, trial: Trial, classes: int, binning: Binning):
+        self.number, self._trial, self.binning = number, trial, binning
         self.splits = np.zeros((classes, 2 ** trial.settings["max_depth"]), np.int32)
         self.values = np.zeros((classes, 2 * self.splits.shape[1]), np.float32)
         self._level_width = 1
@@ -138,7 +159,7 @@ class _Round:
         wanted[self._classes, self._nodes - self._level_width] = True
         return Request(self.number, self._trial.held_out, self.splits[:, : self._level_width], wanted)
 
-    def split(self, histograms: np.ndarray, binning: Binning) -> None:
+    def split(self, histograms: np.ndarray) -> None:
         """Take the requested histograms, split the level's nodes and decide what to measure next."""
         settings, classes, nodes = self._trial.settings, self._classes, self._nodes
         # Curvatures and gradients by node, summed up to each cell, so that any range of cells is one subtraction.
@@ -146,7 +167,7 @@ class _Round:
         if self._parents is not None:
             running = np.concatenate([running, self._parents - running], axis=1)
             classes, nodes = np.tile(classes, 2), np.concatenate([nodes, nodes ^ 1])
-        best, left, right = _best_splits(running, binning, settings)
+        best, left, right = _best_splits(running, self.binning, settings)
 
         self.splits[classes, nodes] = best
         for numbers, (curvature, gradient) in ((nodes, left + right), (2 * nodes, left), (2 * nodes + 1, right)):
@@ -161,23 +182,23 @@ class _Round:
         self._classes, self._parents = classes[parents], running[:, parents]
         self._nodes = (2 * nodes + (right[0] < left[0]))[parents]
 
-    def as_update(self) -> tuple[int, np.ndarray, np.ndarray]:
+    def as_update(self) -> tuple[int, int, np.ndarray, np.ndarray]:
         """The finished trees for ``add_trees``. Rows go left below a leaf, so its value follows them."""
         values = self.values[:, 1:2]
         while (width := values.shape[1]) < self._level_width:
             is_split = np.repeat(self.splits[:, width : 2 * width] > 0, 2, axis=1)
             values = np.where(is_split, self.values[:, 2 * width : 4 * width], np.repeat(values, 2, axis=1))
-        return self.number, self.splits[:, : self._level_width], values
+        return self.number, self._trial.held_out, self.splits[:, : self._level_width], values
 
 
-def _grow(rounds: Sequence[_Round], blocks: Blocks, binning: Binning) -> None:
-    n_cells = int(binning.slot_starts[-1]) + 1
+def _grow(rounds: Sequence[_Round], blocks: Blocks) -> None:
+    n_cells = max(int(each.binning.slot_starts[-1]) for each in rounds) + 1
     while growing := [each for each in rounds if each.n_wanted]:
         ends = np.cumsum([each.n_wanted for each in growing])
         measure = partial(sum_gradients, requests=[each.request() for each in growing], n_cells=n_cells)
         histograms = blocks.total(measure, np.zeros((ends[-1], n_cells, 2), np.int32))
         for each, own in zip(growing, np.split(histograms, ends[:-1])):
-            each.split(own, binning)
+            each.split(own)
 
 
 def _best_splits(
@@ -198,28 +219,8 @@ def _best_splits(
     return best, left[:, nodes, best], right[:, nodes, best]
 
 
-def _find_binning(examples: DataFrame, width: int, max_bins: int, missing: float) -> Binning:
-    """Cut each slot at its quantiles. The maximum is an edge too, so a rare flag can still be split off."""
-    shares = np.linspace(0, 1, max_bins + 1).tolist()
-    summaries = slot_quantiles(examples, "features", missing, shares, rank_error=0.25 / max_bins)
-    by_slot = {row.slot: row for row in summaries.collect()}
-
-    edges, starts, splits = [], [1], [(0, np.nan, True, 1, 1)]
-    for slot in range(width):
-        summary = by_slot.get(slot)
-        cuts = np.unique(summary.quantiles if summary and summary.quantiles else [])[1:]
-        first, end = starts[-1], starts[-1] + len(cuts)
-        splits += [(slot, cut, True, first + number, end) for number, cut in enumerate(cuts)]
-        if summary and summary.n_missing:
-            end += 1
-            splits += [(slot, cut, False, first + number, end) for number, cut in enumerate([*cuts, np.inf])]
-        edges.append(cuts)
-        starts.append(end)
-    return Binning(missing, edges, np.array(starts), *map(np.array, zip(*splits)))
-
-
-def _as_trees(rounds: Sequence[_Round], binning: Binning) -> Trees:
-    classes = len(rounds[0].splits)
+def _as_trees(rounds: Sequence[_Round]) -> Trees:
+    classes, binning = len(rounds[0].splits), rounds[0].binning
     values = np.concatenate([each.values for each in rounds])
     splits = np.concatenate([np.hstack([each.splits, np.zeros_like(each.splits)]) for each in rounds])
     numbers = np.arange(splits.shape[1])
@@ -232,8 +233,8 @@ def _as_trees(rounds: Sequence[_Round], binning: Binning) -> Trees:
 
 
 def _check_settings(settings: Mapping) -> None:
-    if not 1 <= settings["max_depth"] <= MAX_DEPTH:
-        raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
+    if not 1 <= settings["max_depth"] <= settings["depth_limit"]:
+        raise ValueError(f"max_depth must lie between 1 and the depth_limit of {settings['depth_limit']}")
     if min(settings["rounds"], settings["max_bins"], settings["leaf_penalty"]) <= 0:
         raise ValueError("rounds, max_bins and leaf_penalty must be positive")
 

@@ -24,6 +24,9 @@ from wardcast.ml.boosting import MIN_GAIN
 from wardcast.operators.relational import use_all_cores
 from wardcast.operators.sketches import slot_quantiles
 
+# Every task gets the bounds of all ranges. Beyond this many, the ranges grow instead.
+_MAX_BOUNDS = 2_000_000
+
 _TIE = 1e-9
 _MISSING_RANGE = -1
 _NODE = ("tree", "node")
@@ -94,8 +97,8 @@ class FirstTrees:
         return {"n_rows": n, "n_label": hits, "node_value": value}
 
     def _range_bounds(self, rows: DataFrame, n_rows: int) -> dict[int, np.ndarray]:
-        """Per slot, values that divide the rows into ranges of about ``rows_per_range``."""
-        n_ranges = math.ceil(n_rows / self.rows_per_range)
+        """Per slot, values that divide the rows into ranges of about ``rows_per_range``, or into longer ones."""
+        n_ranges = min(math.ceil(n_rows / self.rows_per_range), _MAX_BOUNDS // self.width)
         if n_ranges <= 1:
             return {}
         shares = [number / n_ranges for number in range(1, n_ranges)]

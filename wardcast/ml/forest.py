@@ -52,6 +52,10 @@ class ForestModel(Classifier):
         walker = Walker(self.trees._replace(threshold=np.nextafter(self.trees.threshold, np.inf), scores=shares))
         return lambda features: walker.total_scores(features) / n_trees
 
+    def raw_factor(self) -> float:
+        """Raw scores sum the leaves' shares over the trees."""
+        return float(np.count_nonzero(self.trees.node == 1))
+
     def cut(self, depth: int) -> Self:
         """The forest ended at this depth. As in MLlib, sibling leaves that favour one class are joined."""
         top = select_nodes(self.trees, self.trees.node < 2 ** (depth + 1))
@@ -90,8 +94,9 @@ class RandomForest(Learner):
     max_bins = setting("max_bins", "most value ranges per slot", TypeConverters.toInt)
     seed = setting("seed", "seed of the bootstrap and of the slots tried", TypeConverters.toInt)
     parallelism = setting("parallelism", "number of forests that grow at the same time", TypeConverters.toInt)
+    max_nodes = setting("max_nodes", "most nodes of a forest, which every scoring task gets", TypeConverters.toInt)
 
-    defaults = {"n_trees": 20, "max_depth": 5, "max_bins": 32, "seed": 42, "parallelism": 8}
+    defaults = {"n_trees": 20, "max_depth": 5, "max_bins": 32, "seed": 42, "parallelism": 8, "max_nodes": 5_000_000}
     shares_passes = False
 
     def _fit_trials(self, examples: DataFrame, shape: Shape, trials: Sequence[Trial]) -> list[ForestModel]:
@@ -112,7 +117,10 @@ class RandomForest(Learner):
                 if shape.rows == shape.fold_rows.get(trial.held_out, 0):
                     return ForestModel(_undecided(shape.classes), shape.width)
                 seen = vectors.where(F.col("fold") != trial.held_out).coalesce(partitions)
-                return ForestModel.from_mllib(spark, _estimator(trial.settings).fit(seen), shape.classes)
+                forest = _estimator(trial.settings).fit(seen)
+                if forest.totalNumNodes > trial.settings["max_nodes"]:
+                    raise ValueError(f"a forest of {forest.totalNumNodes} nodes exceeds max_nodes")
+                return ForestModel.from_mllib(spark, forest, shape.classes)
 
             with ThreadPoolExecutor(at_once) as pool:
                 # Each wrapping makes its own copy of the job's properties, which threads must not share.

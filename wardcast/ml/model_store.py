@@ -11,7 +11,7 @@ from wardcast.ml.logistic import LinearModel
 from wardcast.ml.trees import from_table, with_subtree_totals
 from wardcast.sources.stored_table import StoredTable
 
-# The most tree nodes or weights to fetch at once, which take a few hundred megabytes.
+# The default for ``max_parts``, the most tree nodes or weights to fetch. They take a few hundred megabytes.
 MAX_MODEL_PARTS = 5_000_000
 
 _SPLITS = "filter(nodes, n -> n.scores IS NULL)"
@@ -19,7 +19,9 @@ _LEAVES = "filter(nodes, n -> n.scores IS NOT NULL)"
 _CHILDREN = f"flatten(transform({_SPLITS}, n -> array(2L * n.node, 2L * n.node + 1)))"
 
 
-def read_linear_models(rows: DataFrame, classes: int, width: int) -> dict[str, LinearModel]:
+def read_linear_models(
+    rows: DataFrame, classes: int, width: int, max_parts: int = MAX_MODEL_PARTS
+) -> dict[str, LinearModel]:
     """The models of a table with ``model``, ``intercepts`` and ``weights``, by name."""
     demands = {
         f"needs {classes} finite intercepts": _finite_list("intercepts", classes),
@@ -27,36 +29,39 @@ def read_linear_models(rows: DataFrame, classes: int, width: int) -> dict[str, L
             f"size(weights) = {classes} AND forall(weights, list -> {_finite_list('list', width)})"
         ),
     }
-    models = _fetch(rows, "model", demands, parts=str(classes * (width + 1))).to_pylist()
+    models = _fetch(rows, "model", demands, str(classes * (width + 1)), max_parts).to_pylist()
     return {row["model"]: LinearModel(row["intercepts"], row["weights"]) for row in models}
 
 
-def read_boosted_model(rows: DataFrame, classes: int, width: int, missing: float) -> BoostedModel:
+def read_boosted_model(
+    rows: DataFrame, classes: int, width: int, missing: float, max_parts: int = MAX_MODEL_PARTS
+) -> BoostedModel:
     """The boosted trees in a table with ``tree_id`` and ``nodes``."""
     directed = {"needs missing_left in each split": f"forall({_SPLITS}, n -> isnotnull(n.missing_left))"}
-    return BoostedModel(from_table(_fetch_trees(rows, classes, width, directed), classes), width, missing)
+    return BoostedModel(from_table(_fetch_trees(rows, classes, width, directed, max_parts), classes), width, missing)
 
 
-def read_forest_model(rows: DataFrame, classes: int, width: int) -> ForestModel:
+def read_forest_model(rows: DataFrame, classes: int, width: int, max_parts: int = MAX_MODEL_PARTS) -> ForestModel:
     """The forest in a table with ``tree_id`` and ``nodes``."""
     counted = {
         "needs row counts in each leaf": f"forall({_LEAVES}, n -> array_min(n.scores) >= 0 AND array_max(n.scores) > 0)"
     }
-    return ForestModel(with_subtree_totals(from_table(_fetch_trees(rows, classes, width, counted), classes)), width)
+    trees = from_table(_fetch_trees(rows, classes, width, counted, max_parts), classes)
+    return ForestModel(with_subtree_totals(trees), width)
 
 
-def load_model(spark: SparkSession, path: str) -> Classifier:
-    """Read a model of any kind that its ``save`` method stored."""
+def load_model(spark: SparkSession, path: str, max_parts: int = MAX_MODEL_PARTS) -> Classifier:
+    """Read a model of any kind that its ``store`` method wrote."""
     rows = StoredTable(spark, path).read()
     about = rows.drop("nodes", "weights").first()
     if about.model == BoostedModel.kind:
-        return read_boosted_model(rows, about.classes, about.width, about.missing)
+        return read_boosted_model(rows, about.classes, about.width, about.missing, max_parts)
     if about.model == ForestModel.kind:
-        return read_forest_model(rows, about.classes, about.width)
-    return read_linear_models(rows, about.classes, about.width)[about.model]
+        return read_forest_model(rows, about.classes, about.width, max_parts)
+    return read_linear_models(rows, about.classes, about.width, max_parts)[about.model]
 
 
-def _fetch_trees(rows: DataFrame, classes: int, width: int, further_demands: dict[str, str]) -> pa.Table:
+def _fetch_trees(rows: DataFrame, classes: int, width: int, own_demands: dict[str, str], max_parts: int) -> pa.Table:
     demands = {
         "needs exactly a root and the two children of each split": (
             f"array_min(nodes.node) = 1 AND array_sort(nodes.node) = array_sort(array(1L) || {_CHILDREN})"
@@ -66,13 +71,13 @@ def _fetch_trees(rows: DataFrame, classes: int, width: int, further_demands: dic
         ),
         f"needs {classes} finite scores in each leaf": f"forall({_LEAVES}, n -> {_finite_list('n.scores', classes)})",
     }
-    trees = _fetch(rows.select("tree_id", "nodes"), "tree_id", demands | further_demands, parts="size(nodes)")
+    trees = _fetch(rows.select("tree_id", "nodes"), "tree_id", demands | own_demands, "size(nodes)", max_parts)
     if trees.num_rows == 0:
         raise ValueError("the model has no trees")
     return trees
 
 
-def _fetch(rows: DataFrame, name: str, demands: dict[str, str], parts: str) -> pa.Table:
+def _fetch(rows: DataFrame, name: str, demands: dict[str, str], parts: str, max_parts: int) -> pa.Table:
     """Fetch the rows, unless one fails a demand, which is a SQL condition, or they have too many parts."""
     faults = [
         F.when(F.expr(f"({condition}) IS NOT TRUE"), F.format_string(f"{name} %s {demand}", name))
@@ -81,7 +86,7 @@ def _fetch(rows: DataFrame, name: str, demands: dict[str, str], parts: str) -> p
     fault, n_parts = rows.agg(F.min(F.coalesce(*faults)), F.sum(F.expr(parts))).first()
     if fault:
         raise ValueError(f"malformed model: {fault}")
-    if (n_parts or 0) > MAX_MODEL_PARTS:
+    if (n_parts or 0) > max_parts:
         raise ValueError(f"{n_parts} nodes or weights are too many to send to every task")
     return rows.toArrow()
 

@@ -56,16 +56,16 @@ class Vocabulary:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """Rank the values that the rows hold in the columns."""
-        return cls.from_table(index_categories(rows, columns))
+    def fit(cls, rows: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> Self:
+        """Rank the values that the rows hold in the columns. More than ``max_categories`` are refused."""
+        return cls.from_table(index_categories(rows, columns), max_categories)
 
     @classmethod
-    def from_table(cls, indexed: DataFrame) -> Self:
+    def from_table(cls, indexed: DataFrame, max_categories: int = MAX_CATEGORIES) -> Self:
         """Read what ``index_categories`` returned, or a stored copy of it."""
-        entries = indexed.select("column_name", "category_index", "category").take(MAX_CATEGORIES + 1)
-        if len(entries) > MAX_CATEGORIES:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories are too many for one-hot vectors")
+        entries = indexed.select("column_name", "category_index", "category").take(max_categories + 1)
+        if len(entries) > max_categories:
+            raise ValueError(f"more than {max_categories} categories are too many for one-hot vectors")
         categories: dict[str, list[str]] = {}
         for column, _, category in sorted(entries):
             categories.setdefault(column, []).append(category)
@@ -114,6 +114,10 @@ class VectorLayout:
     def inputs(self) -> tuple[str, ...]:
         return (*self.leading, *self.nominal, *self.trailing)
 
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        return (*self.leading, *self.trailing)
+
     @property
     def indexed(self) -> tuple[str, ...]:
         """The columns that need a vocabulary."""
@@ -128,9 +132,9 @@ class Encoder:
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, train: DataFrame, layout: VectorLayout) -> Self:
+    def fit(cls, train: DataFrame, layout: VectorLayout, max_categories: int = MAX_CATEGORIES) -> Self:
         """Rank the categories and classes of the train rows."""
-        return cls(layout, Vocabulary.fit(train, layout.indexed))
+        return cls(layout, Vocabulary.fit(train, layout.indexed, max_categories))
 
     @property
     def classes(self) -> list[str]:
@@ -146,9 +150,10 @@ class Encoder:
         """Add ``features`` and, if the rows have the target, ``label``. An unseen class has a null label."""
         blocks = [self.vocabulary.one_hot(name, on_unseen) for name in self.layout.nominal]
         features = assemble_features(self.layout.leading, blocks, self.layout.trailing)
-        if self.layout.target in rows.columns:
-            rows = rows.withColumn("label", self.vocabulary.index(self.layout.target).cast("double"))
-        return rows.withColumn("features", features)
+        if self.layout.target not in rows.columns:
+            return rows.withColumn("features", features)
+        label = self.vocabulary.index(self.layout.target).cast("double")
+        return rows.withColumns({"label": label, "features": features})
 
     def class_name(self, label: Column) -> Column:
         """Turn a label or a prediction back into its class name."""
@@ -164,7 +169,7 @@ def describe_slots(rows: DataFrame, layout: VectorLayout) -> DataFrame:
 
     One aggregation gives both the ranks and the counts, so no vector is built.
     """
-    numeric = [name for name in layout.inputs if name not in layout.nominal]
+    numeric = layout.numeric
     combinations = rows.groupBy(*layout.nominal).agg(
         F.count("*").alias("_n_rows"), *[F.count_if(F.col(name) != 0).alias(name) for name in numeric]
     )

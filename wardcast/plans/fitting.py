@@ -94,4 +94,5 @@ def boosting_first_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(examples: DataFrame, learner: Learner) -> DataFrame:
-    return learner.fit(train_rows(examples)).transform(examples).drop("features")
+    model = learner.fit(train_rows(examples))
+    return model.transform(examples).select("example_id", "split", "label", model.output_column, "prediction")
