@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardcast.admissions import STAY_CLASSES
 from wardcast.operators.cleaning import drop_incomplete
 from wardcast.operators.metrics import (
     class_metrics,
@@ -131,13 +132,16 @@ def stay_error_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how many classes each model's guesses are off, and whether they are too short or too long.
 
     The classes are ordered, so a near miss costs a ward less than a far one. Accuracy can't tell them apart.
+    A row whose guess or label is no stay class has no distance, and counts only in ``n_rows`` and ``n_no_class``.
     """
-    error = F.col("prediction") - F.col("label")
+    label, prediction, classes = F.col("label"), F.col("prediction"), list(range(len(STAY_CLASSES)))
+    error = F.when(label.isin(classes) & prediction.isin(classes), prediction - label)
     return (
         prediction_pairs(read_table(spark, data_dir, "scored_cases"), MODEL_AND_SPLIT)
         .groupBy(*MODEL_AND_SPLIT)
         .agg(
             F.count("*").alias("n_rows"),
+            F.count_if(error.isNull()).alias("n_no_class"),
             F.count_if(error < 0).alias("n_too_short"),
             F.count_if(error > 0).alias("n_too_long"),
             F.avg((F.abs(error) <= 1).cast("int")).alias("within_one_class"),

@@ -132,9 +132,10 @@ GROUP BY model"""
 STAY_ERROR_DISTANCE = f"""
 SELECT model, split,
        count(*) AS n_rows,
-       count(*) FILTER (prediction < label) AS n_too_short,
-       count(*) FILTER (prediction > label) AS n_too_long,
-       count(*) FILTER (prediction BETWEEN label - 1 AND label + 1) / count(*) AS within_one_class,
-       avg(abs(prediction - label)) AS mean_distance
-FROM ({USABLE_PREDICTIONS})
+       count(*) FILTER (NOT ranked) AS n_no_class,
+       count(*) FILTER (ranked AND prediction < label) AS n_too_short,
+       count(*) FILTER (ranked AND prediction > label) AS n_too_long,
+       avg((prediction BETWEEN label - 1 AND label + 1)::INT) FILTER (ranked) AS within_one_class,
+       avg(abs(prediction - label)) FILTER (ranked) AS mean_distance
+FROM (SELECT *, label IN (0, 1, 2, 3, 4, 5) AND prediction IN (0, 1, 2, 3, 4, 5) AS ranked FROM ({USABLE_PREDICTIONS}))
 GROUP BY model, split"""
