@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import run_sql, table_rows, usable_vector
+from tests.support import add_rows, admission, metric_total, run_sql, table_rows, usable_vector
 from wardcast import plans
 from wardcast.operators.sketches import heavy_hitters
+from wardcast.plans import estimates
 from wardcast.plans.cleaning_sql import ADMISSIONS_CLEAN
 
 
@@ -35,6 +36,14 @@ def test_distinct_patients(spark, data_dir):
     assert not patients
 
 
+def test_distinct_patients_are_sketched_without_sorting(spark, tmp_path, monkeypatch):
+    data_dir = add_rows(tmp_path, "admissions", [admission(hospital_code=number % 300) for number in range(900)])
+    monkeypatch.setattr(
+        estimates, "keep", lambda rows, _: metric_total(rows, "ObjectHashAggregate", "numTasksFallBacked")
+    )
+    assert plans.approx_distinct_patients(spark, data_dir) == 0
+
+
 def test_deposit_quantiles(spark, data_dir):
     clean = run_sql(ADMISSIONS_CLEAN, data_dir).to_pandas()
     found = plans.approx_deposit_quantiles(spark, data_dir).toPandas().sort_values("pct")

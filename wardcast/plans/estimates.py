@@ -7,6 +7,8 @@ from wardcast.admissions import MISSING_VALUE
 from wardcast.operators.sketches import approx_quantiles, heavy_hitters, slot_quantiles
 from wardcast.plans.cleaning import read_clean
 from wardcast.plans.examples import has_usable_features, train_rows
+from wardcast.session import settings
+from wardcast.sources.scratch import keep
 from wardcast.sources.tables import read_table
 
 DEPOSIT_PERCENTILES = (1, 25, 50, 75, 99)
@@ -14,15 +16,20 @@ DEPOSIT_PERCENTILES = (1, 25, 50, 75, 99)
 # 2^14 registers give a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# Beyond 128 groups Spark would sort a task's rows instead of keeping a sketch for each. These take 40 MB at most.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
+
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different patients each department of each hospital has treated."""
     patients = F.hll_sketch_estimate(F.hll_sketch_agg("patientid", _SKETCH_BITS))
-    return (
+    estimates = (
         read_table(spark, data_dir, "admissions")
         .groupBy("hospital_code", "department")
         .agg(F.count("*").alias("n_rows"), patients.alias("approx_patients"))
     )
+    with settings(spark, SKETCHES_IN_MEMORY):
+        return keep(estimates, "distinct_patients")
 
 
 def approx_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
