@@ -21,3 +21,9 @@ def test_a_result_is_printed_or_saved(spark, small_dir, tmp_path, capsys):
 def test_only_jobs_that_store_tables_take_an_output_folder():
     with pytest.raises(SystemExit):
         main(["stay_label_index", "data", "--output", "tables"])
+
+
+def test_a_learner_and_column_names_can_be_chosen():
+    chosen = build_parser().parse_args(["own_csv_study", "data", "--family", "forest", "--rename", "a=b,c d=e"])
+    assert (chosen.family.name, chosen.rename) == ("forest", {"a": "b", "c d": "e"})
+    assert len(build_parser().parse_args(["best_params", "data", "--families", "boosted", "forest"]).families) == 2

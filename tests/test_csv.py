@@ -1,10 +1,14 @@
 """All exports written here, and their broken lines, are made up for the tests."""
 
+import math
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from tests.support import HEADER, assert_same_rows, csv_line, table_rows
 from wardcast import plans
 from wardcast.admissions import ADMISSION_SCHEMA
+from wardcast.sources import folders
 from wardcast.sources.csv_files import csv_scan, rejected_lines
 from wardcast.sources.lines import HeadedFiles
 from wardcast.sources.stored_table import StoredTable
@@ -54,3 +58,48 @@ def test_a_trusted_scan_keeps_the_headers_names_unless_given_a_schema(spark, tmp
     inferred, declared = csv_scan(spark, str(tmp_path)), csv_scan(spark, str(tmp_path), ADMISSION_SCHEMA)
     assert inferred.columns == HEADER.split(",")
     assert_same_rows(inferred.toDF(*declared.columns), declared)
+
+
+def test_loading_a_folder_leaves_no_copy_of_its_text_behind(spark, tmp_path):
+    def shared_files() -> set[Path]:
+        return {path for path in Path(urlsplit(folders.shared_folder(spark)).path).rglob("*") if path.is_file()}
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "export.csv").write_text(f"{HEADER}\n{csv_line()}\n")
+    before = shared_files()
+    assert plans.admissions_csv_load(spark, f"{tmp_path}/in", f"{tmp_path}/output").count() == 1
+    assert shared_files() == before
+
+
+def test_line_numbers_hold_when_spark_would_cut_the_files_anew(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 5001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    lines, _ = HeadedFiles.from_folder(session, str(tmp_path))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+    assert lines.where("line_no = bigint(line)").count() == 5000
+
+
+def test_types_are_inferred_across_files_with_any_columns(spark, tmp_path):
+    files = {
+        "a.csv": ["File Name,ÉT.É,big,note", "1,2,3,4", "1,2", "", "File Name,ÉT.É,big,note"],
+        "b.csv": ["note,Big,ét.é,unused", '" n/a, really",4294967296,NaN,'],
+        "c.csv": ["note,NOTE"],
+        "d.csv": ["note,", "x,y"],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
+    found = plans.csv_inferred_load(spark, f"{tmp_path}/in", f"{tmp_path}/output").replace(math.nan, -1.0)
+    assert sorted(found.collect()) == [
+        ("a.csv", 2, "big", "bigint", 3, None, None),
+        ("a.csv", 2, "file_name", "int", 1, None, None),
+        ("a.csv", 2, "note", "string", None, None, "4"),
+        ("a.csv", 2, "ét.é", "double", None, 2, None),
+        ("b.csv", 2, "big", "bigint", 2**32, None, None),
+        ("b.csv", 2, "note", "string", None, None, " n/a, really"),
+        ("b.csv", 2, "ét.é", "double", None, -1, None),
+    ]
+    lines, whole = (StoredTable(spark, f"{tmp_path}/output/rejected_{what}").read() for what in ("lines", "files"))
+    assert sorted(lines.collect()) == [("a.csv", 3, "1,2", "field_count"), ("d.csv", 2, "x,y", "empty_name")]
+    assert sorted(whole.collect()) == [("c.csv", "repeated_name"), ("d.csv", "empty_name")]

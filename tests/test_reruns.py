@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import add_rows, admission, assert_same_rows, message, run_sql
+from tests.support import add_rows, admission, assert_same_rows, day, message, run_sql
 from wardcast import plans
 from wardcast.admissions import STAY_CLASSES
 from wardcast.plans import cleaning_sql
@@ -40,10 +40,56 @@ def test_a_refresh_rewrites_only_the_affected_patients(spark, tmp_path):
         (2, 2, 1),
         (4, 1, 1),
     ]
-    (change,) = tmp_path.glob("output/profiles/*-merge")
+    (change,) = tmp_path.glob("output/profiles/*-merge*")
     assert {row.patientid for row in spark.read.parquet(str(change)).collect()} == {1, 2, 3}
 
 
+def test_profiles_follow_daily_deliveries(spark, tmp_path):
+    def deliver(name: str, *messages: dict) -> list[tuple]:
+        data_dir = add_rows(tmp_path / name, "admissions", [admission(), admission(case_id=9, patientid=200)])
+        add_rows(data_dir, "admission_feed", list(messages))
+        profiles = plans.patient_profile_refresh(spark, data_dir, str(tmp_path / "output"))
+        return sorted(profiles.select("patientid", "times_visited", "previous_times_visited").collect())
+
+    assert deliver("monday", message(1, case_id=2), message(2, case_id=7, patientid=300)) == [
+        (100, 2, 1),
+        (200, 1, 1),
+        (300, 1, None),
+    ]
+    assert deliver("tuesday", message(3, 1, case_id=3)) == [(100, 3, 2), (200, 1, 1), (300, 1, 1)]
+    moved, outdated = message(4, 2, case_id=7, patientid=200), message(0, 0, case_id=3, patientid=300)
+    assert deliver("wednesday", moved, outdated) == [(100, 3, 3), (200, 2, 1)]
+
+
+def test_labels_follow_new_predictions_and_corrections(spark, tmp_path):
+    def deliver(name: str, cases: list[int], *messages: dict) -> list[tuple]:
+        guesses = [
+            {"case_id": case, "model": "m", "split": "live", "prediction": 0.0, "scored_at": day(0)} for case in cases
+        ]
+        data_dir = add_rows(add_rows(tmp_path / name, "scored_cases", guesses), "admission_feed", list(messages))
+        log = plans.outcome_label_backfill(spark, data_dir, str(tmp_path / "output"))
+        return sorted(log.select("case_id", "label", "backfilled").collect())
+
+    assert deliver("monday", [1], message(1, stay="11-20"), message(2, case_id=2, stay="51-60")) == [(1, 1, True)]
+    assert deliver("tuesday", [1, 2, 2, 3]) == [(1, 1, True), (2, 4, True), (2, 4, True), (3, None, False)]
+    corrections = message(3, 1, stay="21-30"), message(4, 1, case_id=2, stay="unknown")
+    assert deliver("wednesday", [4], *corrections) == [(1, 2, True), *[(case, None, False) for case in (2, 2, 3, 4)]]
+
+
+def test_new_admissions_are_scored_by_a_model_of_the_current_archive(spark, tmp_path):
+    def deliver(name: str, stay: str) -> str:
+        data_dir = add_rows(tmp_path / name, "admissions", [admission(case_id=case, stay=stay) for case in range(9)])
+        add_rows(data_dir, "admission_feed", [message(1, case_id=50, stay=None)])
+        return plans.score_new_admissions(spark, data_dir, str(tmp_path / "output")).first().predicted_stay
+
+    assert [deliver("monday", "0-10"), deliver("tuesday", "31-40"), deliver("wednesday", "31-40")] == [
+        "0-10",
+        "31-40",
+        "31-40",
+    ]
+    assert len(list(tmp_path.glob("output/predictors/*"))) == 2
+
+
 def test_the_clean_table_replaces_an_earlier_one_and_is_clean(spark, small_dir, awkward_dir, tmp_path):
     plans.admissions_clean(spark, small_dir, str(tmp_path))
     stored = plans.admissions_clean(spark, awkward_dir, str(tmp_path))

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import add_rows, admission, assert_same_rows, message, physical_plan, run_sql
 from wardcast import plans
 from wardcast.operators import joins
 from wardcast.operators.entities import Figures, entity_profile, with_entity_figures
 from wardcast.operators.joins import join_back, rows_with_keys, rows_without_keys
 from wardcast.plans import features_sql, loading_sql, updates_sql
+from wardcast.plans.features import history_for
+from wardcast.sources.tables import read_table
 
 N_ROWS = 30_000
 
@@ -32,6 +34,20 @@ def test_join_back_is_a_left_join_without_a_large_task(skewed):
     assert largest_task_share(sliced) < 1 / 8
 
 
+def test_a_busy_key_that_lies_in_one_partition_is_spread_too(cluster):
+    rows = cluster.range(0, N_ROWS, numPartitions=3).selectExpr("id", f"greatest(id, {N_ROWS // 3}) AS key")
+    assert largest_task_share(join_back(rows, rows.groupBy("key").count(), ["key"], "count")) < 1 / 8
+
+
+def test_new_cases_summarise_only_their_own_patients_and_cases(spark, tmp_path):
+    data_dir = add_rows(
+        tmp_path, "admissions", [admission(case_id=number, patientid=number % 4) for number in range(200)]
+    )
+    add_rows(data_dir, "admission_feed", [message(1, case_id=5, patientid=1, stay=None)])
+    entries = history_for(read_table(spark, data_dir, "admission_feed"), read_table(spark, data_dir, "admissions"))
+    assert sorted(row.value for row in entries.collect()) == ["", "5", "7", "RN", "Urgent", "cardiology"]
+
+
 def test_busy_keys_beyond_the_broadcast_list_are_still_joined(cluster, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BUSY_KEYS", 2)
     rows = cluster.range(0, 200, 1, 4).selectExpr("id", "id % 5 AS key")

@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is cut up, ordered or interrupted."""
 
+import math
 import os
 import random
 import time
@@ -9,10 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, add_rows, assert_same_rows, csv_line, day, message, run_sql, table_rows
+from tests.support import HEADER, add_rows, assert_same_rows, csv_line, day, message, metric_total, run_sql, table_rows
 from wardcast import plans, streaming
-from wardcast.sources import folders
+from wardcast.sources import folders, stored_table
 from wardcast.sources.stored_table import StoredTable
+from wardcast.sources.tables import BATCH_BYTES_SETTING
 from wardcast.streaming import final_results_sql as sql
 
 STREAMS = [
@@ -132,6 +134,78 @@ def test_csv_ingest_loads_each_file_once(spark, tmp_path):
     assert_same_rows(StoredTable(spark, f"{output}/quarantine").read(), plans.csv_rejected_lines(spark, str(landing)))
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_csv_ingest_of_a_table_of_lines_stores_what_the_batch_load_gives(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_same_rows(streaming.stream_csv_ingest(spark, data_dir, str(tmp_path)), run_sql(sql.FILE_LEDGER, data_dir))
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/admissions").read(), plans.admissions_csv_load(spark, data_dir))
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/quarantine").read(), plans.csv_rejected_lines(spark, data_dir))
+
+
+def test_csv_ingest_keeps_the_name_and_line_numbers_of_a_very_long_export(spark, tmp_path):
+    rest = csv_line().partition(",")[2]
+    lines = [HEADER, *[f"{number},{rest}" for number in range(2, 100_010)]]
+    rows = [{"file_name": "long.csv", "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+    ledger = streaming.stream_csv_ingest(spark, add_rows(tmp_path, "admission_lines", rows), f"{tmp_path}/output")
+    assert ledger.collect() == [("long.csv", True, 1, 100_008, 0)]
+    stored = StoredTable(spark, f"{tmp_path}/output/admissions").read()
+    assert stored.where("case_id = line_no AND file_name = 'long.csv'").count() == 100_008
+
+
+def test_the_ledger_lists_hidden_and_empty_files_once(spark, tmp_path):
+    (tmp_path / "in" / "_old").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", ".c.csv", "_old/d.csv"):
+        (tmp_path / "in" / name).write_text(f"{HEADER}\n{csv_line()}\n")
+    (tmp_path / "in" / "empty.csv").touch()
+    for _ in range(2):
+        ledger = streaming.stream_csv_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/output")
+    unread = {".c.csv": "hidden", "_b.csv": "hidden", "_old/d.csv": "hidden", "empty.csv": "empty"}
+    assert sorted(ledger.collect()) == sorted([("a.csv", True, 1, 1, 0), *[(name, False, 0, 0, 0) for name in unread]])
+    assert dict(StoredTable(spark, f"{tmp_path}/output/unread_files").read().collect()) == unread
+
+
+def test_correcting_a_huge_deposit_leaves_the_small_ones_exact(spark, tmp_path):
+    def total_after(*messages: dict) -> float | None:
+        data_dir = add_rows(tmp_path, "admission_feed", list(messages))
+        return streaming.stream_patient_profile(spark, data_dir, f"{tmp_path}/output").first().total_admission_deposit
+
+    paid = [0.1, 1e-9, 1e10, 1e300, math.inf]
+    assert total_after(*[message(case, case_id=case, admission_deposit=paid[case]) for case in range(5)]) == math.inf
+    assert total_after(
+        *[message(9 + case, 1, case_id=case, admission_deposit=None) for case in (2, 3, 4)]
+    ) == 0.1 + 1e-9
+
+
+@pytest.mark.slow
+def test_a_small_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    """Large batches of new cases alternate with small ones that correct a case of the placeholder patient."""
+    monkeypatch.setattr(stored_table, "ROWS_PER_PAGE", 100)
+    monkeypatch.setattr(stored_table, "MAX_PENDING_MERGES", 4)
+    for batch in range(22):
+        cases = [0] if batch % 2 else range(1000 * batch, 1000 * batch + 2000)
+        add_rows(
+            tmp_path,
+            "admission_feed",
+            [message(case, batch, case_id=case, patientid=case * (case % 3)) for case in cases],
+        )
+        os.utime(tmp_path / f"admission_feed.parquet/part-{batch}.parquet", (0, day(batch).timestamp()))
+    look_up, rows_read = StoredTable.look_up, []
+
+    def measured_look_up(table, keys, before=None):
+        found = look_up(table, keys, before)
+        if keys.count() <= 2:
+            rows_read.append(metric_total(found, "Scan parquet", "numOutputRows"))
+        return found
+
+    monkeypatch.setattr(StoredTable, "look_up", measured_look_up)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    profiles = streaming.stream_patient_profile(session, str(tmp_path))
+    assert_same_rows(profiles, run_sql(sql.FEED_PATIENT_PROFILE, tmp_path))
+    assert len(rows_read) == 22 and max(rows_read) < 1000
+
+
 def test_csv_ingest_reads_a_long_file_in_blocks(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join([HEADER, *[csv_line(case_id=number) for number in range(2, 500)]]))
     session, output = spark.newSession(), folders.output_folder(spark, "long_file")

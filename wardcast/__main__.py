@@ -5,9 +5,31 @@ import inspect
 from collections.abc import Sequence
 
 from wardcast import plans, streaming
+from wardcast.plans.learners import FAMILIES, Family
 from wardcast.session import get_session
 
 
+def _family(name: str) -> Family:
+    by_name = {family.name: family for family in FAMILIES}
+    if name not in by_name:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(by_name)}")
+    return by_name[name]
+
+
+def _renames(pairs: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs.split(","))
+
+
+# The option for each parameter that a job may have.
+_OPTIONS = {
+    "output_dir": ("--output", {"help": "folder for the job's tables"}),
+    "interval": ("--interval", {"help": "keep running, with a micro-batch this often: '5 minutes'"}),
+    "family": ("--family", {"type": _family, "help": "the learner: logistic, boosted or forest"}),
+    "families": ("--families", {"type": _family, "nargs": "+", "help": "some of logistic, boosted and forest"}),
+    "rename": ("--rename", {"type": _renames, "help": "your column names and the study's: paid=admission_deposit,..."}),
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardcast", description="Length-of-stay jobs on hospital admissions.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -19,10 +41,10 @@ def build_parser() -> argparse.ArgumentParser:
             command = commands.add_parser(name, help=summary, description=description)
             command.set_defaults(job=job)
             command.add_argument("source", help="folder with the input tables or CSV files")
-            if "output_dir" in inspect.signature(job).parameters:
-                command.add_argument("--output", dest="output_dir", help="folder for the job's tables")
-            if package is streaming:
-                command.add_argument("--interval", help="keep running, with a micro-batch this often: '5 minutes'")
+            for parameter in inspect.signature(job).parameters:
+                if parameter in _OPTIONS:
+                    flag, details = _OPTIONS[parameter]
+                    command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
             command.add_argument("--save", help="write the result as Parquet to this new folder")
             command.add_argument("--rows", type=int, default=20, help="rows to print if the result is not saved")
     return parser
@@ -30,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    options = {name: value for name, value in vars(arguments).items() if name in ("output_dir", "interval")}
+    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     result = arguments.job(get_session(f"wardcast {arguments.job.__name__}"), arguments.source, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

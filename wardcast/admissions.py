@@ -110,15 +110,8 @@ NOMINAL_COLUMNS = (
     "hospital_code",
     "city_code_patient",
 )
-MEASURED_COLUMNS = (
-    "extra_num_1",
-    "extra_num_2",
-    "extra_num_3",
-    "type_of_admission",
-    "severity_of_illness",
-    "age",
-    "admission_deposit",
-)
+EXTRA_MEASURES = ("extra_num_1", "extra_num_2", "extra_num_3")
+MEASURED_COLUMNS = (*EXTRA_MEASURES, "type_of_admission", "severity_of_illness", "age", "admission_deposit")
 
 # Ready-encoded examples have this many slots, and mark a missing value with this number.
 EXAMPLE_WIDTH = 100

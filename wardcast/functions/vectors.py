@@ -29,13 +29,6 @@ def vector_fault(vector: Column, width: int) -> Column:
     )
 
 
-def bounded(vector: Column, limit: float = 1e30) -> Column:
-    """The vector with numbers beyond the limit moved to it and NaN as 0, so that a learner can take it."""
-    within = (F.array_max(vector) <= limit) & (F.array_min(vector) >= -limit)
-    clipped = F.transform(vector, lambda x: F.greatest(F.least(F.nanvl(x, F.lit(0.0)), F.lit(limit)), F.lit(-limit)))
-    return F.when(within, vector).otherwise(clipped)
-
-
 def one_hot(index: Column, width: int) -> Column:
     """``width`` numbers with 1 at ``index`` and 0 elsewhere; null for a null index."""
     if width <= _MAX_LISTED_WIDTH:

@@ -49,7 +49,14 @@ def balance_classes(
     key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep each row with the chance given for its class. Unlisted classes vanish."""
-    return rows.where(is_kept(_draw(rows, key, "sample", seed), F.col(column), fractions))
+    return rows.where(survives_balancing(rows, column, fractions, seed, key))
+
+
+def survives_balancing(
+    rows: DataFrame, column: str, fractions: Mapping[str, float], seed: int, key: Sequence[str] | None = None
+) -> Column:
+    """True for the rows that ``balance_classes`` keeps."""
+    return is_kept(_draw(rows, key, "sample", seed), F.col(column), fractions)
 
 
 def split_rows(

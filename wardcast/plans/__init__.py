@@ -38,7 +38,7 @@ from wardcast.plans.evaluation import (
     stay_error_distance,
     weighted_metrics,
 )
-from wardcast.plans.examples import vector_slot_summary
+from wardcast.plans.examples import slot_correlations, vector_slot_summary
 from wardcast.plans.features import (
     admission_features,
     new_case_features,
@@ -57,7 +57,9 @@ from wardcast.plans.fitting import (
     random_forest_fit,
 )
 from wardcast.plans.intake import score_new_admissions
-from wardcast.plans.loading import admissions_csv_load, csv_rejected_lines, csv_schema_inference
+from wardcast.plans.loading import admissions_csv_load, csv_inferred_load, csv_rejected_lines, csv_schema_inference
+from wardcast.plans.own_data import chosen_target_models, own_csv_study
+from wardcast.plans.promotion import retrain_and_promote
 from wardcast.plans.reports import hospital_stay_mix, hospital_use_by_stay_class, top_patients_by_hospital
 from wardcast.plans.sampling import (
     balance_stay_classes,
@@ -67,7 +69,12 @@ from wardcast.plans.sampling import (
     split_patient_overlap,
     split_train_test,
 )
-from wardcast.plans.scoring import score_with_boosted_model, score_with_forest_model, score_with_linear_models
+from wardcast.plans.scoring import (
+    probability_metrics,
+    score_with_boosted_model,
+    score_with_forest_model,
+    score_with_linear_models,
+)
 from wardcast.plans.study import stay_boosting_job, stay_forest_job, stay_logistic_job, stay_study_end_to_end
 from wardcast.plans.tuning import (
     best_params,
@@ -97,10 +104,12 @@ __all__ = [
     "boosting_first_trees",
     "boosting_loss_curve",
     "category_vocabulary",
+    "chosen_target_models",
     "classification_report",
     "cleaning_funnel",
     "conflicting_cases",
     "confusion_matrix",
+    "csv_inferred_load",
     "csv_rejected_lines",
     "csv_schema_inference",
     "feature_slot_layout",
@@ -119,17 +128,21 @@ __all__ = [
     "one_vs_rest_fit",
     "out_of_fold_predictions",
     "outcome_label_backfill",
+    "own_csv_study",
     "patient_features_by_split",
     "patient_profile",
     "patient_profile_refresh",
     "per_class_metrics",
+    "probability_metrics",
     "random_forest_fit",
     "recode_by_substitution",
+    "retrain_and_promote",
     "sample_admissions",
     "score_new_admissions",
     "score_with_boosted_model",
     "score_with_forest_model",
     "score_with_linear_models",
+    "slot_correlations",
     "split_patient_overlap",
     "split_train_test",
     "stay_boosting_job",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast.admissions import EXAMPLE_WIDTH, MISSING_VALUE, STAY_CLASSES
 from wardcast.functions.vectors import is_usable, vector_fault
+from wardcast.ml.correlation import pairwise_correlations
 from wardcast.operators.profiling import summarise_slots
 from wardcast.operators.relational import filter_class
 from wardcast.sources.folders import output_folder
@@ -18,12 +19,17 @@ def has_usable_features() -> Column:
     return is_usable(F.col("features"), EXAMPLE_WIDTH)
 
 
-def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train and test examples that have a usable vector and the label of a stay class."""
-    examples = filter_class(read_table(spark, data_dir, "case_vectors"), "split", "train", "test")
+def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples of any split that have a usable vector and the label of a stay class."""
+    examples = read_table(spark, data_dir, "case_vectors")
     return filter_class(examples, "label", *map(float, range(len(STAY_CLASSES)))).where(has_usable_features())
 
 
+def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable, labelled examples of the train and test splits."""
+    return filter_class(read_labelled(spark, data_dir), "split", "train", "test")
+
+
 def train_rows(examples: DataFrame) -> DataFrame:
     return filter_class(examples, "split", "train")
 
@@ -40,3 +46,12 @@ def vector_slot_summary(spark: SparkSession, data_dir: str, output_dir: str | No
     output = output_folder(spark, "vector_slot_summary", output_dir)
     StoredTable(spark, f"{output}/unusable").replace(unusable)
     return summarise_slots(examples.where(has_usable_features()), "features", MISSING_VALUE, by=["split"])
+
+
+def slot_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every slot of the train examples with every other, to find redundant and telling features.
+
+    The label counts as one more slot, after the features. Each pair uses the rows that have both values.
+    """
+    train = train_rows(read_labelled(spark, data_dir)).select(F.array_append("features", F.col("label")).alias("slots"))
+    return pairwise_correlations(train, "slots", EXAMPLE_WIDTH + 1, MISSING_VALUE)

@@ -28,7 +28,7 @@ from wardcast.functions.rows import all_of
 from wardcast.operators.entities import Figures, entity_profile, with_entity_figures
 from wardcast.operators.history import History
 from wardcast.operators.sampling import split_of
-from wardcast.plans.cleaning import read_clean
+from wardcast.plans.cleaning import clean, read_clean
 from wardcast.sources.tables import read_table
 
 
@@ -49,12 +49,12 @@ def patient_figures() -> Figures:
 
 def profile_patients(admissions: DataFrame) -> DataFrame:
     """One row per patient, with the seven patient features."""
-    return _with_department_changed(entity_profile(admissions, ["patientid"], patient_figures()))
+    return with_department_changed(entity_profile(admissions, ["patientid"], patient_figures()))
 
 
 def with_patient_features(admissions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the patient features, counted over the patient's rows that agree in the ``within`` columns."""
-    return _with_department_changed(with_entity_figures(admissions, ["patientid", *within], patient_figures()))
+    return with_department_changed(with_entity_figures(admissions, ["patientid", *within], patient_figures()))
 
 
 def engineer_features(admissions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -62,9 +62,9 @@ def engineer_features(admissions: DataFrame, within: Sequence[str] = ()) -> Data
     return _with_row_features(with_patient_features(admissions, within))
 
 
-def patient_history(clean: DataFrame) -> DataFrame:
-    """Summarise the clean archive for ``engineer_new_cases``."""
-    return History("patientid", "case_id", patient_figures()).summarise(clean)
+def patient_history() -> History:
+    """How the clean archive is summarised for ``engineer_new_cases``."""
+    return History("patientid", "case_id", patient_figures())
 
 
 def engineer_new_cases(messages: DataFrame, history: DataFrame) -> DataFrame:
@@ -72,8 +72,14 @@ def engineer_new_cases(messages: DataFrame, history: DataFrame) -> DataFrame:
 
     An archived version of the message's own case is left out, as the message supersedes it.
     """
-    counted = History("patientid", "case_id", patient_figures()).attach(messages, "message_id", history)
-    return _with_row_features(_with_department_changed(counted))
+    counted = patient_history().attach(messages, "message_id", history)
+    return _with_row_features(with_department_changed(counted))
+
+
+def history_for(messages: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Only that part of the raw archive's history which the messages can look up."""
+    visits = admissions.join(messages.select("patientid").distinct(), "patientid", "left_semi")
+    return patient_history().summarise(clean(visits, ["case_id", *VISIT_COLUMNS]), only_cases=messages)
 
 
 def intakes(feed: DataFrame) -> DataFrame:
@@ -119,9 +125,8 @@ def patient_features_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_case_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each intake message of the feed its features, using the patient's archived visits."""
-    messages = intakes(read_table(spark, data_dir, "admission_feed")).distinct()
-    history = patient_history(read_clean(spark, data_dir, ["case_id", *VISIT_COLUMNS]))
-    featured = engineer_new_cases(messages, history)
+    messages = intakes(read_table(spark, data_dir, "admission_feed"))
+    featured = engineer_new_cases(messages.distinct(), history_for(messages, read_table(spark, data_dir, "admissions")))
     return featured.select("message_id", "case_id", "patientid", *ENGINEERED_FEATURES)
 
 
@@ -140,7 +145,8 @@ def recode_by_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "admissions").withColumns(texts).select("case_id", *columns)
 
 
-def _with_department_changed(rows: DataFrame) -> DataFrame:
+def with_department_changed(rows: DataFrame) -> DataFrame:
+    """Add the one patient feature that follows from the others."""
     departments = F.col("num_of_departments")
     changed = F.when(departments.isNotNull(), threshold_flag(departments, 1))
     return _put_last(rows.withColumn("department_changed", changed), PATIENT_FEATURES)

@@ -70,3 +70,24 @@ SELECT file_name,
             ELSE 'string' END AS inferred_type
 FROM cells
 GROUP BY file_name, field_no"""
+
+CSV_INFERRED_LOAD = f"""
+WITH cells AS (
+    SELECT file_name, line_no, unnest(names) AS column_name, unnest(fields) AS text
+    FROM ({_SPLIT_LINES})
+    WHERE NOT skipped AND len(fields) = len(names) AND list_unique(names) = len(names) AND NOT list_contains(names, '')
+), typed AS (
+    SELECT *,
+           CASE WHEN bool_and({_fits("text", "int")}) OVER same_name THEN 'int'
+                WHEN bool_and({_fits("text", "bigint")}) OVER same_name THEN 'bigint'
+                WHEN bool_and({_fits("text", "double")}) OVER same_name THEN 'double'
+                ELSE 'string' END AS inferred_type
+    FROM cells
+    WHERE text <> ''
+    WINDOW same_name AS (PARTITION BY column_name)
+)
+SELECT file_name, line_no, column_name, inferred_type,
+       CASE WHEN inferred_type LIKE '%int' THEN text::BIGINT END AS whole_value,
+       CASE WHEN inferred_type = 'double' THEN text::DOUBLE END AS double_value,
+       CASE WHEN inferred_type = 'string' THEN text END AS text_value
+FROM typed"""

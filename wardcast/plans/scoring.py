@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wardcast.admissions import MISSING_VALUE
 from wardcast.ml.base import Classifier
 from wardcast.ml.model_store import read_boosted_model, read_forest_model, read_linear_models
+from wardcast.operators.ranking import ranking_metrics
 from wardcast.operators.relational import filter_class, use_all_cores
-from wardcast.plans.examples import EXAMPLE_SHAPE
+from wardcast.plans.examples import EXAMPLE_SHAPE, read_labelled
 from wardcast.sources.tables import read_table
 
 
@@ -29,14 +30,38 @@ def score_with_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example its class probabilities under the stored boosted trees."""
-    trees = filter_class(read_table(spark, data_dir, "model_trees"), "model", "boosted")
-    return _score(spark, data_dir, read_boosted_model(trees, **EXAMPLE_SHAPE, missing=MISSING_VALUE))
+    return _score(spark, data_dir, _boosted_model(spark, data_dir))
 
 
 def score_with_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example its class probabilities under the stored random forest."""
+    return _score(spark, data_dir, _forest_model(spark, data_dir))
+
+
+def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the stored tree models by log loss, ROC area and average precision, for every class and split."""
+    models = {"boosted": _boosted_model(spark, data_dir), "forest": _forest_model(spark, data_dir)}
+    per_model = [
+        F.struct(F.lit(name).alias("model"), model.classify(F.col("features"))["output"].alias("probabilities"))
+        for name, model in models.items()
+    ]
+    per_class = (
+        use_all_cores(read_labelled(spark, data_dir))
+        .select("split", F.col("label").alias("truth"), F.inline_outer(F.array(*per_model)))
+        .select("model", "split", "truth", F.posexplode_outer("probabilities").alias("label", "chance"))
+        .withColumn("label", F.col("label").cast("double"))
+    )
+    return ranking_metrics(per_class, ["model", "split", "label"], F.col("chance"), F.col("label") == F.col("truth"))
+
+
+def _boosted_model(spark: SparkSession, data_dir: str) -> Classifier:
+    trees = filter_class(read_table(spark, data_dir, "model_trees"), "model", "boosted")
+    return read_boosted_model(trees, **EXAMPLE_SHAPE, missing=MISSING_VALUE)
+
+
+def _forest_model(spark: SparkSession, data_dir: str) -> Classifier:
     trees = filter_class(read_table(spark, data_dir, "model_trees"), "model", "forest")
-    return _score(spark, data_dir, read_forest_model(trees, **EXAMPLE_SHAPE))
+    return read_forest_model(trees, **EXAMPLE_SHAPE)
 
 
 def _score(spark: SparkSession, data_dir: str, model: Classifier) -> DataFrame:

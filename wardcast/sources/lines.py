@@ -1,14 +1,18 @@
 """Text files as numbered lines, together with each file's first line."""
 
+import re
 from typing import NamedTuple, Self
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.joins import fits_broadcast, join_back
+from wardcast.operators.joins import join_back
 from wardcast.operators.relational import use_all_cores
 from wardcast.sources import folders
+from wardcast.sources.scratch import Scratch
+
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 class HeadedFiles(NamedTuple):
@@ -26,33 +30,33 @@ class HeadedFiles(NamedTuple):
         return cls(use_all_cores(lines), headers)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+    def from_folder(cls, spark: SparkSession, folder: str, scratch: Scratch | None = None) -> Self:
         """From all files in and below a folder. Spark skips names that start with _ or a dot."""
-        folders.enable_checkpoints(spark)
-        text = spark.read.text(folders.literal_glob(folder), recursiveFileLookup=True)
-        # Two scans may cut the files into different blocks if executors come or go between them.
-        return cls.from_blocks(locate_lines(text, folder).checkpoint())
+        # Spark cuts files by the number of cores, which may change between two scans. A scan follows
+        # the settings of the session that made it, so a private one pins that number.
+        pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        pinned.conf.set(_MIN_PARTITIONS, spark.conf.get(_MIN_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+        located = locate_lines(pinned.read.text(folders.literal_glob(folder), recursiveFileLookup=True), folder)
+        return cls.from_blocks(spark.createDataFrame([], located.schema).limit(0).union(located), scratch)
 
     @classmethod
-    def from_blocks(cls, located: DataFrame) -> Self:
-        """From ``locate_lines`` with fixed partitions, as those of a micro-batch or a checkpoint are.
+    def from_blocks(cls, located: DataFrame, scratch: Scratch | None = None) -> Self:
+        """From ``locate_lines`` with fixed partitions, as those of a micro-batch are.
 
         No file is brought into one task. Lines are numbered within the blocks in which they are read,
-        and then shifted by the number of lines in their file's earlier blocks.
+        and then shifted by the number of lines in their file's earlier blocks. Only those numbers are
+        written, to ``scratch`` if it is given, and else to the shared folder for good.
         """
-        folders.enable_checkpoints(located.sparkSession)
+        scratch = scratch or Scratch(located.sparkSession, "line_counts")
         lines = located.withColumn("position", F.monotonically_increasing_id())
         whole_file = Window.partitionBy("file_name")
-        blocks = (
+        blocks = scratch.store(
             lines.groupBy("file_name", "block")
             .agg(F.count("*").alias("n"), F.max("position").alias("last"), F.min_by("line", "position").alias("header"))
             .withColumn("shift", F.sum("n").over(whole_file.orderBy("block")) - F.col("last"))
             .withColumn("n_lines", F.sum("n").over(whole_file))
-            .checkpoint()
         )
         shifts = blocks.select("file_name", "block", "shift")
-        if fits_broadcast(shifts, measure=True):
-            shifts = F.broadcast(shifts)
         line_no = (F.col("position") + F.col("shift")).alias("line_no")
         return cls(
             lines.join(shifts, ["file_name", "block"]).select("file_name", line_no, "line"),
@@ -65,6 +69,15 @@ class HeadedFiles(NamedTuple):
         return join_back(self.lines, self.headers.withColumns(derived), ["file_name"], row_count, measure=True)
 
 
+def unread_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The files of which Spark reads no line, and why: their name is ``hidden`` from it, or they are ``empty``."""
+    reasons = {
+        name: "hidden" if re.search(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$", name) else None if size else "empty"
+        for name, size in folders.list_files(spark, folder)
+    }
+    return {name: reason for name, reason in reasons.items() if reason}
+
+
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """Tag a batch or streaming text scan with each line's file, relative to the folder, and block."""
     root = urlsplit(folders.qualified_uri(text.sparkSession, folder)).path.rstrip("/")

@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
 }
 
 # A backlog is worked off in micro-batches of at most this size, so that a restart loses little work.
+BATCH_BYTES_SETTING = "spark.wardcast.maxBytesPerBatch"
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
@@ -42,12 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(rows, StructType.fromDDL(TABLE_SCHEMAS[name]))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, all_at_once: bool = False) -> DataStreamReader:
     """A reader for arriving files that takes each one, however long ago it was written."""
-    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(MAX_BYTES_PER_BATCH))
+    return reader if all_at_once else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream, which picks up every file that is added to it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, all_at_once: bool = False) -> DataFrame:
+    """Read an input table as a stream of the files that are added to it. ``all_at_once`` never cuts a backlog."""
     # A stream can read a single file only through a pattern.
-    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(literal_glob(f"{data_dir}/{name}") + ".{parquet}")
+    pattern = literal_glob(f"{data_dir}/{name}") + ".{parquet}"
+    return file_stream(spark, all_at_once).schema(TABLE_SCHEMAS[name]).parquet(pattern)

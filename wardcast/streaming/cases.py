@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardcast.admissions import MESSAGE_ORDER, VISIT_COLUMNS
 from wardcast.operators.cleaning import drop_incomplete
-from wardcast.operators.joins import rows_with_keys
 from wardcast.operators.relational import cached, latest_per_key, union_all
-from wardcast.plans.features import profile_patients
+from wardcast.operators.tallies import apply_changes
+from wardcast.plans.features import patient_figures, with_department_changed
 from wardcast.sources.tables import stream_table
 from wardcast.streaming.runner import StreamJob
 
@@ -21,21 +21,25 @@ def stream_patient_profile(
 ) -> DataFrame:
     """Keep the table ``profiles`` equal to the patients' figures over the latest message of each case.
 
-    A micro-batch recomputes only the patients to whom its cases belong now or belonged before.
+    A micro-batch takes its cases' former versions out of their patients' tallies and puts the new ones in.
+    It reads no other case, so a placeholder patient costs no more than any other.
     """
     job = StreamJob(spark, "stream_patient_profile", output_dir, interval)
     cases = job.table("cases", keys=["case_id"])
     profiles = job.table("profiles", keys=["patientid"])
 
     def refresh(tag: str) -> None:
-        changed = cases.written(tag)
-        former = cases.read(before=tag).join(changed, "case_id", "left_semi")
-        with cached(drop_incomplete(union_all(changed, former).select("patientid")).distinct()) as affected:
-            profiles.merge(profile_patients(rows_with_keys(cases.read(), affected)), removed=affected, tag=tag)
+        changes = cases.written(tag).withColumn("sign", F.lit(1))
+        if profiles.exists():
+            changes = union_all(changes, cases.look_up(changes, before=tag).withColumn("sign", F.lit(-1)))
+        with cached(drop_incomplete(changes, ["patientid"])) as changes:
+            stored = profiles.look_up(changes) if profiles.exists() else None
+            updated = with_department_changed(apply_changes(changes, stored, "patientid", patient_figures()))
+            profiles.merge(updated, removed=F.col("times_visited") == 0, tag=tag)
 
     visits = _case_messages(spark, data_dir).select("case_id", *MESSAGE_ORDER, *VISIT_COLUMNS)
     job.run(latest_per_key(visits, ["case_id"], MESSAGE_ORDER), cases, then=refresh)
-    return profiles.read()
+    return profiles.read().drop("tallies")
 
 
 def stream_open_cases(
@@ -53,7 +57,7 @@ def stream_open_cases(
 
     def recount(tag: str) -> None:
         changed = changes.written(tag)
-        open_cases.merge(changed.where("is_open"), removed=changed.where(~F.col("is_open")), tag=tag)
+        open_cases.merge(changed, removed=~F.col("is_open"), tag=tag)
         wards = open_cases.read().groupBy("hospital_code", "ward_type")
         totals = wards.agg(
             F.count("*").alias("n_open"),

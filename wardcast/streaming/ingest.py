@@ -1,43 +1,66 @@
 """Grow tables of admissions from CSV exports and from the feed."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.admissions import ADMISSION_COLUMNS, ADMISSION_SCHEMA
 from wardcast.operators.cleaning import drop_incomplete
 from wardcast.plans.cleaning import merge_stays
+from wardcast.plans.loading import has_line_table
 from wardcast.sources.csv_files import check_lines, file_ledger, loaded_rows, rejected_lines
 from wardcast.sources.folders import literal_glob
-from wardcast.sources.lines import HeadedFiles, locate_lines
+from wardcast.sources.lines import HeadedFiles, locate_lines, unread_files
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import file_stream, stream_table
 from wardcast.streaming.runner import StreamJob, first_arrivals
 
 
 def stream_csv_ingest(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load each CSV export that has landed in a folder exactly once, and return the ledger of all files.
+    """Load each CSV export that has landed exactly once, and return the ledger of all files.
 
-    Accepted rows go to the table ``admissions`` and rejected lines to ``quarantine``. Files must be
-    moved into the folder whole.
+    Exports land whole: as files in a folder, or as a delivery to the table ``admission_lines`` of a data
+    folder. Accepted rows go to the table ``admissions`` and rejected lines to ``quarantine``. A file of
+    which no line is read is in the ledger with zeros, and in ``unread_files`` with the reason.
     """
     job = StreamJob(spark, "stream_csv_ingest", output_dir, interval)
-    lines = job.table("lines")
+    lines, is_table = job.table("lines"), has_line_table(spark, source_dir)
     views = {"admissions": loaded_rows, "quarantine": rejected_lines, "ledger": file_ledger}
 
+    def check(batch: DataFrame, scratch: Scratch) -> DataFrame:
+        files = HeadedFiles.from_table(batch) if is_table else HeadedFiles.from_blocks(batch, scratch)
+        return check_lines(files, ADMISSION_SCHEMA)
+
     def distribute(tag: str) -> None:
         for name, view in views.items():
             job.table(name).append(view(lines.written(tag)), tag)
+        if interval and not is_table:
+            _note_unread_files(job, source_dir)
 
-    text = file_stream(spark).text(literal_glob(landing_dir), recursiveFileLookup=True)
-    job.run(
-        locate_lines(text, landing_dir),
-        lines,
-        prepare=lambda batch: check_lines(HeadedFiles.from_blocks(batch), ADMISSION_SCHEMA),
-        then=distribute,
-    )
+    if is_table:
+        job.run(stream_table(spark, source_dir, "admission_lines", all_at_once=True), lines, check, distribute)
+    else:
+        text = file_stream(spark).text(literal_glob(source_dir), recursiveFileLookup=True)
+        job.run(locate_lines(text, source_dir), lines, check, distribute)
+        _note_unread_files(job, source_dir)
     return job.table("ledger").read()
 
 
+def _note_unread_files(job: StreamJob, landing_dir: str) -> None:
+    """Spark passes over hidden and empty files without a word, so they are taken from the folder's listing."""
+    reasons, noted, ledger = unread_files(job.spark, landing_dir), job.table("unread_files"), job.table("ledger")
+    if reasons:
+        listed = job.spark.createDataFrame(pa.table({"file_name": list(reasons), "reason": list(reasons.values())}))
+        news = listed.join(noted.read(), "file_name", "left_anti") if noted.exists() else listed
+        if not news.isEmpty():
+            noted.append(news, f"unread{len(noted.tags())}")
+    for tag in noted.tags():
+        no_lines = noted.written(tag).withColumns({"header_ok": F.lit(False), "outcome": F.lit("unread")})
+        ledger.append(file_ledger(no_lines), tag)
+
+
 def stream_clean_admissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -63,18 +63,17 @@ def stream_live_confusion(
 
     A join of two streams could neither wait without limit nor take back a pair when a stay is
     corrected. So both streams are reduced to ``facts`` per case, and a micro-batch replaces the pairs
-    that its cases had by those that they have now.
+    that its cases had by those that they have now. It reads no other case.
     """
     job = StreamJob(spark, "stream_live_confusion", output_dir, interval)
     facts = job.table("facts", keys=["case_id", "is_guess", "model"])
     confusion = job.table("confusion")
 
     def recount(tag: str) -> None:
-        touched = facts.written(tag).select("case_id")
-        changes = [
-            _matched(version.join(touched, "case_id", "left_semi")).withColumn("n_cases", F.lit(sign))
-            for version, sign in ((facts.read(before=tag), -1), (facts.read(), 1))
-        ]
+        touched = facts.written(tag)
+        changes = [_matched(facts.look_up(touched) if confusion.exists() else touched, sign=1)]
+        if confusion.exists():
+            changes.append(_matched(facts.look_up(touched, before=tag), sign=-1))
         add_to_counts(confusion, union_all(*changes), ["model", "label", "prediction"], tag)
 
     live = filter_class(stream_table(spark, data_dir, "scored_cases"), "split", "live")
@@ -96,10 +95,10 @@ def stream_live_confusion(
     return confusion.read()
 
 
-def _matched(facts: DataFrame) -> DataFrame:
+def _matched(facts: DataFrame, sign: int) -> DataFrame:
     guesses = facts.where("is_guess").select("case_id", "model", "prediction")
     labels = drop_incomplete(facts.select("case_id", "label"))
-    return guesses.join(labels, "case_id").select("model", "label", "prediction")
+    return guesses.join(labels, "case_id").select("model", "label", "prediction", F.lit(sign).alias("n_cases"))
 
 
 def _utc_date(time: Column) -> Column:

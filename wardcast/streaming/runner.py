@@ -1,14 +1,15 @@
 """Run a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.rows import totals
 from wardcast.operators.relational import union_all
+from wardcast.session import settings
 from wardcast.sources.folders import output_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.stored_table import StoredTable
 
 # No message is ever too late, so state is never evicted. It must live on disk and be saved as changes.
@@ -31,15 +32,16 @@ class StreamJob:
         self.spark = spark
         self.folder = output_folder(spark, name, output_dir)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", keys)
+        return self._tables.setdefault(name, StoredTable(self.spark, f"{self.folder}/{name}", keys))
 
     def run(
         self,
         stream: DataFrame,
         into: StoredTable,
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        prepare: Callable[[DataFrame, Scratch], DataFrame] = lambda batch, scratch: batch,
         then: Callable[[str], None] = lambda tag: None,
     ) -> None:
         """Pass each micro-batch through ``prepare`` and merge it into a table, or append it without keys.
@@ -52,14 +54,15 @@ class StreamJob:
             if into.has(tag):
                 # Spark saves a batch's state only when its rows are consumed.
                 batch.write.format("noop").mode("append").save()
-            elif into.keys:
-                into.merge(prepare(batch), tag=tag)
             else:
-                into.append(prepare(batch), tag)
+                with Scratch(self.spark, "micro_batch") as scratch:
+                    write = into.merge if into.keys else into.append
+                    write(prepare(batch, scratch), tag=tag)
             then(tag)
 
         writer = stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        with settings(self.spark, unset):
             query = writer.trigger(**self._trigger).start(
                 outputMode="update", checkpointLocation=f"{self.folder}/progress"
             )
@@ -88,16 +91,3 @@ def add_to_counts(counts: StoredTable, changes: DataFrame, by: Sequence[str], ta
     names = [name for name in changes.columns if name not in by]
     terms = union_all(counts.read(), changes) if counts.exists() else changes
     counts.replace(terms.groupBy(*by).agg(*totals(names)).where(F.col(names[0]) != 0), tag)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a ``with`` block, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
