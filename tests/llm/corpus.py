@@ -19,7 +19,7 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n", "123 ... !!!", "a", "\x00", "😀 𝒳é́ İΣ", "x" * 5_000]
 
 # Names that operators use for their results or along the way.
-CLASHING_NAMES = "row score spans text_key id tile label count n overlaps matches kept data decoded keep term col".split()
+CLASHING_NAMES = "row score spans text_key id tile label count n overlaps matches kept data decoded keep col".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:

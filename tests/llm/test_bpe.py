@@ -17,7 +17,9 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def assert_like_the_library(name: str, texts: list[str]):
     library = Tokenizer.from_file(tokenizer_file(name))
     results = Codec(tokenizer_file(name)).round_trip(pa.array(texts)).to_pylist()
-    for text, found, expected in zip(texts, results, library.encode_batch(texts, add_special_tokens=False), strict=True):
+    for text, found, expected in zip(
+        texts, results, library.encode_batch(texts, add_special_tokens=False), strict=True
+    ):
         assert np.frombuffer(found["token_ids"], "<u4").tolist() == expected.ids, ascii(text[:200])
         assert found["decoded"] == library.decode(expected.ids, skip_special_tokens=False)
 
@@ -47,7 +49,9 @@ def test_odd_rows_come_back_exactly_from_a_lossless_vocabulary(spark):
     docs = with_clashing_columns(documents(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None]))
     path = tokenizer_file(FILES[1])
     rows = decode(encode(docs, path), path).collect()
-    assert [(row.decoded, row.n_tokens * 4) for row in rows] == [(text or "", len(row.token_ids)) for text, row in zip(texts, rows)]
+    assert [(row.decoded, row.n_tokens * 4) for row in rows] == [
+        (text or "", len(row.token_ids)) for text, row in zip(texts, rows)
+    ]
     assert len(rows) == len(texts)
     assert encode(documents(spark, []), path).collect() == []
 

@@ -58,7 +58,9 @@ def test_grades_and_tails_are_ordered_on_new_texts():
     assert (tails[3] >= 0.5).tolist() == [False, False, True, True] * 10
 
 
-@pytest.mark.parametrize("module, model, sample", [(toxicity, ToxicityModel, rude_sample), (quality, QualityModel, graded_sample)])
+@pytest.mark.parametrize(
+    "module, model, sample", [(toxicity, ToxicityModel, rude_sample), (quality, QualityModel, graded_sample)]
+)
 def test_gradients_equal_finite_differences(monkeypatch, module, model, sample):
     def check(objective, start, max_steps):
         point, direction = np.random.default_rng(0).normal(0, 0.05, (2, len(start)))
@@ -72,28 +74,40 @@ def test_gradients_equal_finite_differences(monkeypatch, module, model, sample):
 
 def test_the_sample_is_bounded_balanced_and_weighted_back(spark):
     texts = [prose(seed, 10) for seed in range(200)] + [prose(0, 10)] * 50 + ["x" * 9_000]
-    labels = table(spark, [(number, int(0 < number <= 20)) for number in range(251)] + [(None, 1), (7, None)], "doc_id long, label int")
+    labels = table(
+        spark,
+        [(number, int(0 < number <= 20)) for number in range(251)] + [(None, 1), (7, None)],
+        "doc_id long, label int",
+    )
     sample = labelled_sample(documents(spark, texts), labels, max_examples=30, max_bytes=5_000)
     assert len(set(sample.texts.to_pylist())) == 30 and 8 <= sample.labels.sum() <= 20
     assert sample.weights @ sample.labels == pytest.approx(20 / 201)
     assert 0 < len("".join(labelled_sample(documents(spark, texts), labels, 30, 500).texts.to_pylist())) <= 500
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0)], [(0, 0), (1, 1)], [(0, 0), (4, 1), (4, 1), (7, 0), (3, None), (None, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 0)], [(0, 0), (1, 1)], [(0, 0), (4, 1), (4, 1), (7, 0), (3, None), (None, 1)]]
+)
 def test_odd_rows_and_scant_labels_give_defined_scores(spark, labels):
-    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "a", prose(1, 100_000)], [*range(len(ODD_TEXTS)), 4, None]))
+    docs = with_clashing_columns(
+        documents(spark, [*ODD_TEXTS, "a", prose(1, 100_000)], [*range(len(ODD_TEXTS)), 4, None])
+    )
     toxic = ToxicityModel.fit(docs, table(spark, labels, "doc_id long, toxic int"))
     graded = QualityModel.fit(docs, table(spark, labels, "doc_id long, grade int"))
     rows = graded.transform(toxic.transform(docs), min_grade=1).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
     for row in rows:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-        assert 0 <= row.tail_probability <= 1 and row.keep == (row.tail_probability >= 0.5) and 0 <= row.expected_grade <= 1
+        assert 0 <= row.tail_probability <= 1 and row.keep == (
+            row.tail_probability >= 0.5
+        ) and 0 <= row.expected_grade <= 1
     assert [row.tail_probability for row in rows[:3]] == [0, 0, 0]
     assert graded.transform(toxic.transform(documents(spark, [])), 1).collect() == []
 
 
-@pytest.mark.parametrize("job, guess, label", [(toxicity_scores, "predicted", "toxic"), (quality_grades, "keep", "quality")])
+@pytest.mark.parametrize(
+    "job, guess, label", [(toxicity_scores, "predicted", "toxic"), (quality_grades, "keep", "quality")]
+)
 def test_the_jobs_are_accurate_on_held_out_labels(spark, medium_dir, job, guess, label):
     found = by_id(job(spark, medium_dir))
     held_out = [row for row in table_rows(medium_dir, "labels") if found[row["doc_id"]]["held_out"]]

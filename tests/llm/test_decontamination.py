@@ -21,7 +21,9 @@ def covered_words(text: list[str], item: list[str], rule: OverlapRule) -> set[in
     return {
         place
         for start in range(len(text) - width + 1 if width >= rule.min_item_words else 0)
-        if any(sum(map(str.__ne__, text[start:], item[at : at + width])) <= allowed for at in range(len(item) - width + 1))
+        if any(
+            sum(map(str.__ne__, text[start:], item[at : at + width])) <= allowed for at in range(len(item) - width + 1)
+        )
         for place in range(start, start + width)
     }
 
@@ -39,7 +41,9 @@ def test_every_placing_of_two_substitutions_is_caught_and_none_of_three(n_replac
 @pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(9, 1, 7), OverlapRule(8, 0, 8)])
 def test_overlaps_match_brute_force(rule):
     chance = random.Random(0)
-    items, texts = ([chance.choices("ab", k=chance.randrange(size)) for _ in range(n)] for size, n in ((22, 12), (50, 40)))
+    items, texts = (
+        [chance.choices("ab", k=chance.randrange(size)) for _ in range(n)] for size, n in ((22, 12), (50, 40))
+    )
     for text, found in zip(texts, overlaps(list(map(" ".join, items)), list(map(" ".join, texts)), rule), strict=True):
         for number, item in enumerate(items):
             spans = [range(one["start"] // 2, one["end"] // 2 + 1) for one in found if one["item_id"] == number]
@@ -56,7 +60,10 @@ def test_odd_rows_give_the_same_in_one_part_or_many(spark, max_index_bytes):
     rows = find_overlaps(docs, benchmark, max_index_bytes=max_index_bytes).collect()
     assert sorted(row.doc_id for row in rows if row.contaminated) == [1, 2, 3, 3]
     both = next(row for row in rows if row.doc_id == 1)
-    assert [(one.item_id, both.text[one.start : one.end], one.n_words) for one in both.overlaps] == [(None, second, 9), (1, shouted, 20)]
+    assert [(one.item_id, both.text[one.start : one.end], one.n_words) for one in both.overlaps] == [
+        (None, second, 9),
+        (1, shouted, 20),
+    ]
     kept = drop_contaminated(docs, benchmark, max_index_bytes=max_index_bytes).collect()
     assert [row.overlaps for row in kept] == ["mine"] * len(ODD_TEXTS)
 

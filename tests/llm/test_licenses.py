@@ -21,7 +21,9 @@ def test_the_bands_give_every_template_the_promised_probability():
 
 
 def test_each_notice_is_told_from_its_relatives_wherever_it_stands():
-    texts = [f"{prose(shift, shift)} {wording}. {prose(1, shift % 3)}" for shift, (_, wording) in enumerate(common_notices())]
+    texts = [
+        f"{prose(shift, shift)} {wording}. {prose(1, shift % 3)}" for shift, (_, wording) in enumerate(common_notices())
+    ]
     found = TemplateIndex(common_notices(), 0.8, 0.999).matches(pa.array(texts)).to_pylist()
     assert [[match["license"] for match in matches] for matches in found] == [[name] for name, _ in common_notices()]
 
@@ -29,10 +31,15 @@ def test_each_notice_is_told_from_its_relatives_wherever_it_stands():
 @pytest.mark.parametrize("n_words", [3, 6, 9, 12, 20, 35, 66])
 def test_edited_templates_match_brute_force(n_words):
     chance, template = random.Random(n_words), " ".join(f"term{number}" for number in range(n_words))
-    texts = [f"{prose(seed, chance.randrange(70))} {edited(template, seed, seed % 4)} {prose(-seed, 9)}" for seed in range(120)]
+    texts = [
+        f"{prose(seed, chance.randrange(70))} {edited(template, seed, seed % 4)} {prose(-seed, 9)}"
+        for seed in range(120)
+    ]
     found = TemplateIndex([("own", template)], 0.8, 0.99999).matches(pa.array(texts)).to_pylist()
     shares = [best_containment(text, template) for text in texts]
-    assert [[match["containment"] for match in matches] for matches in found] == [[share] * (share >= 0.8) for share in shares]
+    assert [[match["containment"] for match in matches] for matches in found] == [
+        [share] * (share >= 0.8) for share in shares
+    ]
 
 
 def test_a_long_template_is_matched_by_passages_and_a_short_one_refused():

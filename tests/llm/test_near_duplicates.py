@@ -46,7 +46,19 @@ def texts() -> list:
     group = [edited(original, seed, 1 + seed % 4) for seed in range(70)]
     framed = [f"{prose(3, 60)} {prose(seed, seed % 12)}" for seed in range(100, 130)]
     long = prose(4, 30_000)
-    all_texts = [*group, *chain, *framed, *ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO", "É a", "é a", long, edited(long, 1, 50)]
+    all_texts = [
+        *group,
+        *chain,
+        *framed,
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "One two",
+        "one\tTWO",
+        "É a",
+        "é a",
+        long,
+        edited(long, 1, 50),
+    ]
     random.Random(0).shuffle(all_texts)
     return all_texts
 
@@ -71,7 +83,9 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     docs = with_clashing_columns(documents(spark, [ten, eight, six, six, ten, None, None], [5, 2, 7, 7, None, 8, 9]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.id) for row in kept.collect()) == [(number, "mine") for number in (0, 2, 7, 8, 9)]
+    assert sorted((row.doc_id or 0, row.id) for row in kept.collect()) == [
+        (number, "mine") for number in (0, 2, 7, 8, 9)
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

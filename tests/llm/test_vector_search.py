@@ -34,18 +34,24 @@ def test_many_shards_and_query_blocks_match_brute_force(spark):
     vectors[::3] = vectors[0]
     rows = table(spark, list(enumerate(vectors.tolist())), SCHEMA)
     found = top_k(rows, rows.where("vec_id % 20 = 0"), 7, True, shard_components=100, query_block_components=12)
-    expected = [(own, rank, *pair) for own in range(0, 150, 20) for rank, pair in enumerate(brute_force(vectors, own, 7), 1)]
+    expected = [
+        (own, rank, *pair) for own in range(0, 150, 20) for rank, pair in enumerate(brute_force(vectors, own, 7), 1)
+    ]
     assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [3e38, 1.0], [1e12, 1.0]]
     usable = [(0, [1.0, -0.3]), (1, [1.0]), (1, [1.0]), (2, []), (3, [0.0, 1.0, 9.0])]
-    floats = table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], "vec_id long, embedding array<float>")
+    floats = table(
+        spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], "vec_id long, embedding array<float>"
+    )
     rows = with_clashing_columns(floats).withColumn("vector", quantise("embedding", 2))
     found = top_k(rows, rows.where("vec_id = 0 OR vec_id >= 10"), 5, exclude_own=True)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 4), (0, 2, 2, 0), (0, 3, 3, -2)]
-    assert top_k(table(spark, [], SCHEMA), rows, 5).collect() == top_k(rows, table(spark, [], SCHEMA), 5).collect() == []
+    assert top_k(table(spark, [], SCHEMA), rows, 5).collect() == top_k(
+        rows, table(spark, [], SCHEMA), 5
+    ).collect() == []
 
 
 def test_the_job_matches_its_sql(spark, small_dir):

@@ -154,7 +154,9 @@ class Codec:
         tokens = pa.ListArray.from_arrays(bounds, self._spellings.take(ids[known]))
         if not self._decodes_bytes:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        return pa.array(
+            [text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string()
+        )
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         packed = self.encode(texts)

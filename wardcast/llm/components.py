@@ -24,7 +24,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """True once every id that has a parent has no other link."""
     ends = links.select(F.posexplode(F.array("parent", "id")).alias("is_child", "end"))
-    return ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n")).where("is_child = 1 AND n > 1").isEmpty()
+    return ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n")).where(
+        "is_child = 1 AND n > 1"
+    ).isEmpty()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -34,7 +36,9 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each id and all its parents on the least of them."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("id")).otherwise(F.col("parent"))
-    return join_back(links, _least_parents(links), ["id"], "n").select(moved.alias("id"), F.col("least").alias("parent"))
+    return join_back(links, _least_parents(links), ["id"], "n").select(
+        moved.alias("id"), F.col("least").alias("parent")
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from wardcast.sources.scratch import Scratch, keep
 OVERLAPS_TYPE = "array<struct<item_id bigint, start int, end int, n_words int>>"
 
 # An index takes about twenty times its text. Larger benchmarks are indexed in parts of this size.
-MAX_INDEX_TEXT_BYTES = 8 << 20
+MAX_INDEX_BYTES = 8 << 20
 
 _BYTES_PER_ITEM = 8
 _HITS_AT_ONCE = 1 << 15
@@ -80,7 +80,9 @@ class SeedIndex:
         for index, seeds in zip(self._seeds, self._rule.seeds(words.hashes)):
             for in_text, in_item in index.join(seeds, _HITS_AT_ONCE):
                 item, first, stop = self._verify(words, in_text, in_item)
-                starts, ends = merge_intervals(np.append(starts, item * lane + first), np.append(ends, item * lane + stop))
+                starts, ends = merge_intervals(
+                    np.append(starts, item * lane + first), np.append(ends, item * lane + stop)
+                )
         order = np.argsort(starts % lane, kind="stable")
         (item, first), stop = np.divmod(starts[order], lane), ends[order] % lane
         start, end = words.code_point_spans(first, stop)
@@ -110,7 +112,7 @@ class SeedIndex:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_index_bytes: int = MAX_INDEX_TEXT_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """Add or replace ``overlaps`` and ``contaminated`` in every row, by its ``text`` alone.
 
@@ -127,7 +129,7 @@ def find_overlaps(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_index_bytes: int = MAX_INDEX_TEXT_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """The unchanged rows in which ``find_overlaps`` finds nothing."""
     return _rows_and_overlaps(docs, benchmark, rule, max_index_bytes).where(F.size("overlaps") == 0).select("row.*")

@@ -1,5 +1,6 @@
 """Built-in expressions over positions in a text, which stay fast however long the text is."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -22,7 +23,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             partial, lambda own, place: F.when(place < distance, own).otherwise(combine(own, partial[place - distance]))
         )
 
-    return let(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(all_))) - 1), all_, reach_back))
+    def scan(all_values: Column) -> Column:
+        n_digits = F.length(F.bin(F.size(all_values)))
+        return F.aggregate(F.sequence(F.lit(0), n_digits - 1), all_values, reach_back)
+
+    return let(values, scan)
 
 
 def matches_of(text: Column, pattern: str) -> Column:
@@ -32,12 +37,13 @@ def matches_of(text: Column, pattern: str) -> Column:
 def locate(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as ``start``, ``end`` (code points, exclusive) and ``value``."""
 
+    def placed(value: Column, end: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+
     def with_places(found: Column) -> Column:
         before = F.slice(F.split(text, pattern), 1, F.size(found))
-        ends = running(F.zip_with(before, found, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
-        return F.zip_with(
-            found, ends, lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
-        )
+        steps = F.zip_with(before, found, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(found, running(steps, operator.add), placed)
 
     return let(matches_of(text, pattern), with_places)
 
@@ -56,6 +62,5 @@ def gaps_around(text: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
     ends = F.concat(spans["start"], F.array(F.length(text)))
     # Finding a code point means counting from the start of a string, so the text is first cut into pages.
-    return let(
-        matches_of(text, f"(?s).{{1,{_PAGE}}}+"), lambda pages: F.zip_with(starts, ends, lambda start, end: gap(pages, start, end))
-    )
+    paged = matches_of(text, f"(?s).{{1,{_PAGE}}}+")
+    return let(paged, lambda pages: F.zip_with(starts, ends, lambda start, end: gap(pages, start, end)))

@@ -94,7 +94,9 @@ class LanguageIdentifier:
         guess = self.predict()
         return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.65, wanted: Sequence[str] | None = None) -> DataFrame:
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.65, wanted: Sequence[str] | None = None
+    ) -> DataFrame:
         """The unchanged rows that are, with ``min_score`` or more, in a ``wanted`` language (default: any).
 
         With no language learned there is nothing to hold against a text, so all with a letter stay.

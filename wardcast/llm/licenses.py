@@ -87,7 +87,9 @@ class TemplateIndex:
             self.bands[passage.windows] = max(n_bands, self.bands.get(passage.windows, 0))
         seeds = np.arange(1, max(self.bands.values()) * ROWS_PER_BAND + 1, dtype=np.uint64)
         self._multipliers = (mix(seeds * GOLDEN) | 1).astype(np.uint32).reshape(-1, ROWS_PER_BAND)
-        signatures = [(self._multipliers[..., None] * _short(passage.shingles)).min(axis=2) for passage in self.passages]
+        signatures = [
+            (self._multipliers[..., None] * _short(passage.shingles)).min(axis=2) for passage in self.passages
+        ]
         self._keys = _band_keys(np.array(signatures).transpose(2, 1, 0))
         self._members = {
             windows: np.flatnonzero([passage.windows == windows for passage in self.passages]) for windows in self.bands

@@ -49,7 +49,9 @@ def duplicate_classes(
         join = _Join(docs, similarity, block_weight, order_sample, scratch)
         classes = join.sets.select("digest", "id", "n_copies").join(join.components(), "id", "left")
         own = F.col("doc_id")
-        rows = join_back(join.sketches.select("doc_id", "digest", "n_shingles"), classes, ["digest"], "n_copies").select(
+        rows = join_back(
+            join.sketches.select("doc_id", "digest", "n_shingles"), classes, ["digest"], "n_copies"
+        ).select(
             "doc_id",
             "n_shingles",
             F.when(own.isNotNull(), F.coalesce("parent", "id", own)).alias("component_id"),
@@ -121,7 +123,9 @@ class _Join:
             return components
 
         labelled = members.where("n_blocks > 1").join(components, "id", "left")
-        labelled = self._scratch.store(labelled.select(*self.members.columns, F.coalesce("parent", "id").alias("label")))
+        labelled = self._scratch.store(
+            labelled.select(*self.members.columns, F.coalesce("parent", "id").alias("label"))
+        )
         more = self._scratch.store(self._connect(self._tiles_around_cores(labelled)))
         return components if more.isEmpty() else connected_components(components.union(more), self._scratch)
 
@@ -146,7 +150,9 @@ class _Join:
 
     def _cluster_sizes(self, members: DataFrame) -> DataFrame:
         n_members = F.count("*")
-        return members.groupBy("cluster").agg(n_members.alias("n"), self._n_blocks(n_members, F.sum("weight")).alias("n_blocks"))
+        return members.groupBy("cluster").agg(
+            n_members.alias("n"), self._n_blocks(n_members, F.sum("weight")).alias("n_blocks")
+        )
 
     def _n_blocks(self, n_members: Column, weight: Column) -> Column:
         return F.least(n_members, F.ceil(weight / self._block_weight))
@@ -155,7 +161,9 @@ class _Join:
         """Pair all blocks of a cluster, except two of its core: the largest component, which needs no more links."""
         parts = members.groupBy("cluster", "label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
         clusters = parts.groupBy("cluster").agg(
-            F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max(F.struct("weight", "n", "label")).alias("core")
+            F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max(
+                F.struct("weight", "n", "label")
+            ).alias("core")
         )
         core = F.col("core")
         plans = clusters.select(

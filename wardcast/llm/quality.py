@@ -29,7 +29,9 @@ _N_FEATURES = (1 << WORD_BITS) + (1 << _SHAPE_BITS) + len(REPEAT_WIDTHS) + 1
 # In a word's shape, all small letters, all capitals, all digits and all other scripts look alike.
 _LOOKS = np.array(
     [
-        128 if byte > 127 else ord("a" if letter.islower() else "A" if letter.isupper() else "0" if letter.isdigit() else letter)
+        128 if byte > 127 else ord(
+            "a" if letter.islower() else "A" if letter.isupper() else "0" if letter.isdigit() else letter
+        )
         for byte, letter in enumerate(map(chr, range(256)))
     ],
     np.uint32,
@@ -44,7 +46,9 @@ def text_features(texts: pa.Array) -> SparseRows:
     shape_columns = (1 << WORD_BITS) + (shapes * np.uint32(0x9E3779B1) >> 32 - _SHAPE_BITS)
     entries = [(words.owners, (words.hashes >> 64 - WORD_BITS).view(np.int64)), (words.owners, shape_columns)]
     own_column = (1 << WORD_BITS) + (1 << _SHAPE_BITS)
-    for column, rows in enumerate([*(_repeats(words, width) for width in REPEAT_WIDTHS), np.arange(len(texts))], own_column):
+    for column, rows in enumerate(
+        [*(_repeats(words, width) for width in REPEAT_WIDTHS), np.arange(len(texts))], own_column
+    ):
         entries.append((rows, np.full(len(rows), column)))
     rows, columns = map(np.concatenate, zip(*entries))
     return SparseRows.counting(rows, columns, len(texts)).divided(np.maximum(words.counts, 1))
@@ -113,7 +117,11 @@ class QualityModel:
         """
         graded = map_texts("text", partial(self.grade_block, min_grade=min_grade), "expected double, tail double")
         return docs.withColumns(
-            {"expected_grade": graded["expected"], "tail_probability": graded["tail"], "keep": graded["tail"] >= min_probability}
+            {
+                "expected_grade": graded["expected"],
+                "tail_probability": graded["tail"],
+                "keep": graded["tail"] >= min_probability,
+            }
         )
 
     def grade_block(self, texts: pa.Array, min_grade: int) -> pa.Array:

@@ -46,7 +46,9 @@ SPANS_TYPE = "array<struct<start int, end int>>"
 
 _TEXT_KEY = ["text_id", "text_check"]
 _SEGMENT_KEY = ["anchor", "digest"]
-_PLACES_SCHEMA = "text_id long, text_check long, copies long, anchor long, digest long, start int, length int, recurs int"
+_PLACES_SCHEMA = (
+    "text_id long, text_check long, copies long, anchor long, digest long, start int, length int, recurs int"
+)
 
 # Hashing passes over a block some thirty times, which is fastest while it fits the processor's cache.
 _HASH_BLOCK_BYTES = 1 << 16
@@ -160,7 +162,9 @@ def _segments_of(texts: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa
     outlasting = np.flatnonzero((hashes[: len(anchors)] == anchors)[:-1] & ~changes[1:])
     recurs = outlasting.searchsorted(starts) < outlasting.searchsorted(starts + lengths - min_bytes)
     raw = data.tobytes()
-    digests = [xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+    digests = [
+        xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), (starts + lengths).tolist())
+    ]
     return pa.record_batch(
         {name: texts[name].to_numpy()[owners] for name in (*_TEXT_KEY, "copies")}
         | {
@@ -183,9 +187,13 @@ def _cut_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
     cut = let(
         F.col("data"),
-        lambda data: F.transform("wanted", lambda one: one.withField("data", F.substring(data, one["start"] + 1, one["length"]))),
+        lambda data: F.transform(
+            "wanted", lambda one: one.withField("data", F.substring(data, one["start"] + 1, one["length"]))
+        ),
     )
-    return texts.drop("copies").join(wanted, _TEXT_KEY).dropDuplicates(_TEXT_KEY).select(F.inline_outer(cut)).drop("start")
+    return texts.drop("copies").join(wanted, _TEXT_KEY).dropDuplicates(_TEXT_KEY).select(
+        F.inline_outer(cut)
+    ).drop("start")
 
 
 def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
@@ -201,7 +209,9 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     repeated = windows[has_twin[windows] | np.repeat(shard["copies"].to_numpy() > 1, n_windows)]
     starts, ends = merge_intervals(repeated, repeated + min_bytes)
     owners = origins.searchsorted(starts, "right") - 1
-    spans = struct_array(start=(starts - origins[owners]).astype(np.int32), end=(ends - origins[owners]).astype(np.int32))
+    spans = struct_array(
+        start=(starts - origins[owners]).astype(np.int32), end=(ends - origins[owners]).astype(np.int32)
+    )
     listed = shard.select([*_SEGMENT_KEY, "copies"]).append_column("spans", lists_by_owner(spans, owners, len(shard)))
     return listed.take(np.unique(owners))
 
@@ -217,13 +227,17 @@ def _outside(data: Column, spans: Column) -> Column:
     """The bytes that no span covers. Joining them as strings leaves cut characters as they are."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(data)))
-    pieces = let(data, lambda all_: F.zip_with(starts, ends, lambda start, end: F.substring(all_, start + 1, end - start)))
+    pieces = let(
+        data, lambda all_: F.zip_with(starts, ends, lambda start, end: F.substring(all_, start + 1, end - start))
+    )
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated passages of 200 bytes or more, and say for every document how much of it is left."""
-    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed_bytes = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
     return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

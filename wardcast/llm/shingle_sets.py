@@ -159,7 +159,9 @@ def _by_member(tree: CountTree, is_wanted: PairTest) -> Iterator[tuple[int, np.n
                 yield left[first], partners
 
 
-def _verified(rows: pa.RecordBatch, similarity: Similarity, is_open: PairTest) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _verified(
+    rows: pa.RecordBatch, similarity: Similarity, is_open: PairTest
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Members with the partners of their tile, on another ``side``, that are truly similar, and how similar."""
     tokens, sizes = similarity.sets(rows["text"])
     sides, threshold, offsets = rows["side"].to_numpy(), similarity.fraction, offsets_of(sizes)

@@ -130,7 +130,9 @@ class Words:
         """Where the words ``first .. stop - 1`` start and end in their text, counted in code points."""
         trailing_bytes = np.flatnonzero((self._data & 0xC0) == 0x80)
         last = stop - 1
-        places = np.stack([self._offsets[self.owners[first]], self.starts[first], self.starts[last] + self.lengths[last]])
+        places = np.stack(
+            [self._offsets[self.owners[first]], self.starts[first], self.starts[last] + self.lengths[last]]
+        )
         origin, start, end = (places - trailing_bytes.searchsorted(places)).astype(np.int32)
         return start - origin, end - origin
 

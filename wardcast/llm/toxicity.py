@@ -56,7 +56,9 @@ class _Bags:
         per_word = piece_sums(columns >= 0, self._per_word, np.int64)
         lengths = per_word[self._places]
         entries = ranges((np.cumsum(per_word) - per_word)[self._places], lengths)
-        return SparseRows.counting(np.repeat(self._words.owners, lengths), columns[columns >= 0][entries], len(self.sizes))
+        return SparseRows.counting(
+            np.repeat(self._words.owners, lengths), columns[columns >= 0][entries], len(self.sizes)
+        )
 
     def _by_text(self, by_word: np.ndarray) -> np.ndarray:
         return piece_sums(by_word.take(self._places), self._words.counts)

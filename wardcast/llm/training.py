@@ -82,7 +82,9 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, self.values * np.repeat(vector, self.lengths), n_columns)
 
 
-def descend(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int) -> np.ndarray:
+def descend(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int
+) -> np.ndarray:
     """The point at which L-BFGS leaves a function that returns its value and gradient."""
     descent = minimise(start, np.zeros(len(start)), max_steps, tolerance=1e-7)
     point = next(descent)

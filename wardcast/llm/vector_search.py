@@ -31,9 +31,9 @@ _ROUNDING = 1e-9
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS v
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -97,7 +97,9 @@ class ImpactIndex:
 
 def quantise(vector: Column | str, scale: int) -> Column:
     """Each component times ``scale``, rounded down. One that is not finite, or is far too large, becomes null."""
-    return F.transform(vector, lambda x: F.when(F.abs(x.cast("double") * scale) < 2**62, F.floor(x.cast("double") * scale)))
+    return F.transform(
+        vector, lambda x: F.when(F.abs(x.cast("double") * scale) < 2**62, F.floor(x.cast("double") * scale))
+    )
 
 
 def top_k(
@@ -125,7 +127,9 @@ def top_k(
     best_by_shard = (
         shards.groupBy("shard", "block")
         .cogroup(blocks.groupBy("shard", "block"))
-        .applyInArrow(lambda shard, block: _search(shard, block, k, exclude_own), "query_id long, vec_id long, score long")
+        .applyInArrow(
+            lambda shard, block: _search(shard, block, k, exclude_own), "query_id long, vec_id long, score long"
+        )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best_by_shard.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -162,5 +166,7 @@ def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest inner product in 8-bit fixed point."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding", 256).alias("vector"))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantise("embedding", 256).alias("vector")
+    )
     return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, exclude_own=True)
