@@ -37,7 +37,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens``, packed ``token_ids`` and ``decoded`` text. A null text has no tokens."""
+    """Give each row's ``doc_id``, ``n_tokens``, packed ``token_ids`` and ``decoded`` text. Null has no tokens."""
     encoded = bpe.encode(docs, tokenizer_file(bpe.TOKENIZER_FILE), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", "decoded")
 
