@@ -2,12 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from wardcast import plans, streaming
 from wardcast.plans.learners import FAMILIES, Family
 from wardcast.session import get_session
 
+ABOUT = "Length-of-stay jobs on hospital admissions."
+JOBS = [getattr(package, name) for package in (plans, streaming) for name in package.__all__]
+
 
 def _family(name: str) -> Family:
     by_name = {family.name: family for family in FAMILIES}
@@ -30,28 +33,26 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardcast", description="Length-of-stay jobs on hospital admissions.")
+def build_parser(jobs: Sequence[Callable] = JOBS, about: str = ABOUT) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardcast", description=about)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for package in (plans, streaming):
-        for name in package.__all__:
-            job = getattr(package, name)
-            description = inspect.getdoc(job)
-            summary = description.splitlines()[0].replace("%", "%%")
-            command = commands.add_parser(name, help=summary, description=description)
-            command.set_defaults(job=job)
-            command.add_argument("source", help="folder with the input tables or CSV files")
-            for parameter in inspect.signature(job).parameters:
-                if parameter in _OPTIONS:
-                    flag, details = _OPTIONS[parameter]
-                    command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
-            command.add_argument("--save", help="write the result as Parquet to this new folder")
-            command.add_argument("--rows", type=int, default=20, help="rows to print if the result is not saved")
+    for job in jobs:
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=description)
+        command.set_defaults(job=job)
+        command.add_argument("source", help="folder with the input tables or CSV files")
+        for parameter in inspect.signature(job).parameters:
+            if parameter in _OPTIONS:
+                flag, details = _OPTIONS[parameter]
+                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
+        command.add_argument("--save", help="write the result as Parquet to this new folder")
+        command.add_argument("--rows", type=int, default=20, help="rows to print if the result is not saved")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS, about: str = ABOUT) -> None:
+    arguments = build_parser(jobs, about).parse_args(argv)
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     result = arguments.job(get_session(f"wardcast {arguments.job.__name__}"), arguments.source, **options)
     if arguments.save:
