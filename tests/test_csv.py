@@ -9,7 +9,7 @@ from tests.support import HEADER, assert_same_rows, csv_line, table_rows
 from wardcast import plans
 from wardcast.admissions import ADMISSION_SCHEMA
 from wardcast.sources import folders
-from wardcast.sources.csv_files import csv_scan, rejected_lines
+from wardcast.sources.csv_files import check_lines, csv_scan, rejected_lines
 from wardcast.sources.lines import HeadedFiles
 from wardcast.sources.stored_table import StoredTable
 
@@ -103,3 +103,12 @@ def test_types_are_inferred_across_files_with_any_columns(spark, tmp_path):
     lines, whole = (StoredTable(spark, f"{tmp_path}/output/rejected_{what}").read() for what in ("lines", "files"))
     assert sorted(lines.collect()) == [("a.csv", 3, "1,2", "field_count"), ("d.csv", 2, "x,y", "empty_name")]
     assert sorted(whole.collect()) == [("c.csv", "repeated_name"), ("d.csv", "empty_name")]
+
+
+def test_other_column_names_are_accepted_only_when_mapped(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER.replace('extra_num_1', 'Free Rooms')}\n{csv_line()}\n")
+    files = HeadedFiles.from_folder(spark, str(tmp_path))
+    strict, mapped = check_lines(files, ADMISSION_SCHEMA), check_lines(
+        files, ADMISSION_SCHEMA, {"Free Rooms": "extra_num_1"}
+    )
+    assert [lines.where("line_no = 2").first().outcome for lines in (strict, mapped)] == ["rejected", "loaded"]

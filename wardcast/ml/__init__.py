@@ -2,10 +2,3 @@
 
 Examples have ``features``, an ``array<double>`` or an MLlib vector, and a whole ``label`` from 0.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the few functions they run, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

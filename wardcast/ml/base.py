@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.rows import quoted
 from wardcast.functions.vectors import is_usable
 from wardcast.ml.blocks import feature_matrix, matrix_rows, partitions_for
+from wardcast.session import ship_library
 from wardcast.sources.stored_table import StoredTable
 
 # The held-out fold of a model that is fitted on all rows.
@@ -124,6 +125,7 @@ class Classifier(Model, HasColumns, MLReadable, MLWritable):
 
     def classify(self, features: Column) -> Column:
         """A struct of ``raw``, ``output`` and ``prediction``, computed on Arrow batches."""
+        ship_library(SparkSession.active())
         width, scorer, link, raw_factor = self.width, self.scorer(), self.link, self.raw_factor()
 
         @F.arrow_udf("raw array<double>, output array<double>, prediction double")

@@ -5,10 +5,11 @@ on the models alone. This is the library's only use of RDDs: boosting makes hund
 DataFrames each of them would be planned anew.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
+from wardcast.session import ship_library
 from wardcast.sources import folders
 
 MAX_BLOCK_ROWS = 16_384
@@ -75,7 +77,8 @@ class Blocks:
 
     def __init__(self, examples: DataFrame, width: int):
         self._spark = examples.sparkSession
-        pickled = examples.mapInArrow(partial(_pickled_blocks, width=width), "block binary")
+        ship_library(self._spark)
+        pickled = examples.mapInArrow(partial(_pickled_blocks, width=width, size=MAX_BLOCK_ROWS), "block binary")
         self._blocks = _cache(pickled.rdd.map(lambda row: cloudpickle.loads(row.block)))
         self._states: RDD | None = None
         self._read = self._blocks
@@ -90,7 +93,7 @@ class Blocks:
         Once there are states, the measure gets a pair of a block and the summary of its state.
         """
         merge = partial(_merge, combine)
-        sums = self._read.mapPartitions(lambda blocks: [reduce(merge, map(measure, blocks), None)])
+        sums = self._read.mapPartitions(partial(_measure_partition, measure, merge))
         depth = max(1, math.ceil(math.log(max(1, self._n_partitions), _MERGE_FAN_IN)))
         result = reduce(merge, sums.collect(), None) if depth == 1 else sums.treeAggregate(None, merge, merge, depth)
         while self._outdated:
@@ -152,14 +155,26 @@ def _cache(blocks: RDD) -> RDD:
     return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _pickled_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _pickled_blocks(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, MAX_BLOCK_ROWS):
-            rows = batch.slice(start, MAX_BLOCK_ROWS)
+        for start in range(0, batch.num_rows, size):
+            rows = batch.slice(start, size)
             block = Block(feature_matrix(rows["features"], width), rows["label"].to_numpy(), rows["fold"].to_numpy())
             yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
 
+def _measure_partition(measure: Callable, merge: Callable, blocks: Iterator) -> list:
+    _exempt_modules_from_collection()
+    return [reduce(merge, map(measure, blocks), None)]
+
+
+@cache
+def _exempt_modules_from_collection() -> None:
+    """A Python worker collects garbage after every task, and walking its imported modules outlasts a short pass."""
+    gc.collect()
+    gc.freeze()
+
+
 def _merge(combine: Callable, left: object, right: object) -> object:
     if left is None or right is None:
         return right if left is None else left

@@ -31,6 +31,7 @@ from wardcast.ml.histograms import (
     zero_margins,
 )
 from wardcast.ml.trees import LEAF, Trees, Walker
+from wardcast.session import ship_library
 
 MIN_GAIN = 1e-6
 
@@ -58,6 +59,7 @@ class BoostedModel(Classifier):
 
         One pass gives the whole curve. The trees must come as fitted, one per class and round.
         """
+        ship_library(examples.sparkSession)
         measure = partial(_losses_by_round, walker=Walker(self.trees, self.missing), width=self.width)
         return (
             examples.select(F.col(by).alias("group"), F.col("label").cast("int"), feature_array(examples).alias("x"))

@@ -8,10 +8,17 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.recoding import constant, lookup
+from wardcast.functions.recoding import constant
 from wardcast.functions.rows import quoted
 from wardcast.operators.relational import union_all
-from wardcast.sources.csv_files import INFERRED_TYPES, is_skipped, narrowest_type, split_fields, with_fields
+from wardcast.sources.csv_files import (
+    INFERRED_TYPES,
+    column_names,
+    is_skipped,
+    narrowest_type,
+    split_fields,
+    with_fields,
+)
 from wardcast.sources.lines import HeadedFiles
 from wardcast.sources.stored_table import StoredTable
 
@@ -46,7 +53,7 @@ def load_inferred(
     More than ``max_columns`` names mean that data was taken for headers, and are refused.
     """
     spark = files.lines.sparkSession
-    names = F.transform(split_fields(F.col("header")), lambda field: _column_name(field, rename or {}))
+    names = column_names(split_fields(F.col("header")), rename)
     headers = files.headers.withColumn("names", names).withColumn("fault", _header_fault(required))
     fault = F.when(F.col("header").isNull(), "no_header").otherwise(F.col("fault"))
     headed = files._replace(headers=headers).with_headers()
@@ -86,12 +93,6 @@ def cells(loaded: DataFrame) -> DataFrame:
     return listed.where(" OR ".join(f"{column} IS NOT NULL" for column in _VALUE_TYPES))
 
 
-def _column_name(header_field: Column, rename: Mapping[str, str]) -> Column:
-    name = F.replace(F.lower(header_field), F.lit(" "), F.lit("_"))
-    plain = {old.lower().replace(" ", "_"): new.lower().replace(" ", "_") for old, new in rename.items()}
-    return F.coalesce(lookup(name, plain), name)
-
-
 def _header_fault(required: Collection[str]) -> Column:
     names = F.col("names")
     return (
