@@ -146,7 +146,8 @@ class ToxicityModel:
 def _telling_subwords(sample: Sample, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose presence differs most between the classes, each with a scale of at most 1.
 
-    The measure is the log ratio of the shares of texts that hold a subword, less what chance explains.
+    The measure is the log ratio of the shares of texts that hold a subword. It is discounted where the
+    difference is less surprising than the largest that chance alone would give among so many subwords.
     """
     every_bucket = np.arange(1 << BUCKET_BITS, dtype=np.int32)
     holders = np.zeros((2, len(every_bucket)), np.int32)
@@ -157,9 +158,9 @@ def _telling_subwords(sample: Sample, limit: int) -> tuple[np.ndarray, np.ndarra
     seen = np.flatnonzero(holders.any(axis=0))
     holders, class_sizes = holders[:, seen], np.bincount(sample.labels)[:, None]
     expected = holders.sum(axis=0) * class_sizes / class_sizes.sum()
-    surprise = 2 * (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
+    surprise = (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
     rates = holders / class_sizes + 1 / class_sizes.sum()
-    evidence = np.abs(np.log(rates[1] / rates[0])) * sigmoid(surprise / 2 - np.log(max(1, len(seen))))
+    evidence = np.abs(np.log(rates[1] / rates[0])) * np.minimum(surprise / np.log(len(seen) + 2), 1) ** 2
     best = np.argsort(-evidence, kind="stable")[:limit]
     return seen[best], evidence[best] / evidence.max(initial=np.finfo(float).tiny)
 
