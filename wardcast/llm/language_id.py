@@ -52,8 +52,8 @@ class LanguageIdentifier:
         """Learn from ``text`` and ``lang`` by expectation maximisation, each step a job over word counts.
 
         A language with more than ``documents_per_language`` is learned from a hashed sample of about
-        that many. Rows without a text or language are ignored. More than ``max_languages``, which bounds
-        the model, are refused.
+        that many. Copies count once, and rows without a text or language are ignored. More than
+        ``max_languages``, which bounds the model, are refused.
         """
         labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
         sizes = dict(sorted(labelled.groupBy("lang").count().limit(max_languages + 1).collect()))
@@ -67,7 +67,7 @@ class LanguageIdentifier:
 
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         rates = F.lit([documents_per_language / size for size in sizes.values()])
-        sample = labelled.where(hashed_draw(["text"], "language sample", 0) < rates[language])
+        sample = labelled.where(hashed_draw(["text"], "language sample", 0) < rates[language]).distinct()
         ship_library(docs.sparkSession)
         with Scratch(docs.sparkSession, "language-words") as scratch:
             words = scratch.store(

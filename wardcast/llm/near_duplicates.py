@@ -48,10 +48,9 @@ def duplicate_classes(
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         join = _Join(docs, similarity, block_weight, order_sample, scratch)
         classes = join.sets.select("digest", "id", "n_copies").join(join.components(), "id", "left")
-        own = F.col("doc_id")
-        rows = join_back(
-            join.sketches.select("doc_id", "digest", "n_shingles"), classes, ["digest"], "n_copies"
-        ).select(
+        own, digest = F.col("doc_id"), F.when(F.col("n_shingles") > 0, F.col("digest"))
+        keyed = join.sketches.select("doc_id", "n_shingles", digest.alias("digest"))
+        rows = join_back(keyed, classes, ["digest"], "n_copies").select(
             "doc_id",
             "n_shingles",
             F.when(own.isNotNull(), F.coalesce("parent", "id", own)).alias("component_id"),
