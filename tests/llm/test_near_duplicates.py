@@ -9,7 +9,13 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table,
 from tests.support import table_rows
 from wardcast.llm.components import connected_components
 from wardcast.llm.count_tree import CountTree, count_vectors, is_similar
-from wardcast.llm.near_duplicates import drop_near_duplicates, duplicate_classes, jaccard_components, similar_pairs
+from wardcast.llm.near_duplicates import (
+    _Join,
+    drop_near_duplicates,
+    duplicate_classes,
+    jaccard_components,
+    similar_pairs,
+)
 from wardcast.llm.shingle_sets import Similarity
 from wardcast.sources.scratch import Scratch
 
@@ -88,6 +94,12 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     ]
 
 
+def test_a_passage_that_the_sample_missed_brings_no_texts_together(spark):
+    docs = documents(spark, [f"{prose(0, 40)} {prose(seed, 60)}" for seed in range(1, 200)])
+    with Scratch(spark, "test") as scratch:
+        assert _Join(docs, Similarity(), block_weight=40_000, order_sample=0, scratch=scratch).members.isEmpty()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

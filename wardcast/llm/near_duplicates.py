@@ -2,7 +2,8 @@
 
 1. Texts with the same set become one, represented by their least id.
 2. Sets are dealt to cells so that any two similar ones meet: they share a token of their prefixes,
-   and all sets with that token go to the cell of the least of them.
+   and all sets with that token go to the cell of the least of them. Sets whose prefix turns out to hold
+   a frequent token get a second one, of their truly rarest tokens.
 3. An R-tree over each cell's count vectors rules out nearly all pairs. Only points travel for this.
 4. The texts of the surviving pairs are brought together and compared exactly.
 
@@ -28,6 +29,9 @@ from wardcast.sources.scratch import Scratch, keep
 BLOCK_WEIGHT = 4 << 20
 _MEMBER_WEIGHT = 1024
 
+# A token is frequent if its sets alone would fill this share of a block.
+_FREQUENT_SHARE = 1 / 16
+
 # The order of tokens is fitted on about this many documents. It decides the cost, never the result.
 ORDER_SAMPLE_DOCUMENTS = 10_000
 MAX_COMMON_TOKENS = 500_000
@@ -101,8 +105,8 @@ class _Join:
                 *[F.first(name).alias(name) for name in ("point", "prefix")],
             )
         )
-        texts = docs.select(F.col("doc_id").alias("id"), whole_text("text").alias("text"))
-        members = scratch.store(self._clusters()).join(texts, "id").dropDuplicates(["id", "cluster"])
+        self._texts = docs.select(F.col("doc_id").alias("id"), whole_text("text").alias("text"))
+        members = scratch.store(self._clusters()).join(self._texts, "id").dropDuplicates(["id", "cluster"])
         self.members = scratch.store(members.withColumn("weight", F.octet_length("text").cast("long") + _MEMBER_WEIGHT))
 
     def components(self) -> DataFrame:
@@ -134,12 +138,37 @@ class _Join:
         list_pairs = partial(shingle_sets.list_pairs, similarity=self._similarity)
         return _by_tile(tiles, "label", "side", "text").mapInArrow(list_pairs, shingle_sets.PAIR_SCHEMA).distinct()
 
+    def _cells(self) -> DataFrame:
+        """Each ``tile`` and the ``id`` of its sets. Two that share only frequent tokens meet by second prefixes."""
+        is_frequent = F.col("n") * _MEMBER_WEIGHT > _FREQUENT_SHARE * self._block_weight
+        shared = self._shared_postings(self.sets)
+        cells = self._scratch.store(shared.select(F.when(~is_frequent, F.col("tile")).alias("tile"), "id").distinct())
+        unplaced = cells.where("tile IS NULL").select("id")
+        if unplaced.isEmpty():
+            return cells
+        further = self._shared_postings(self._rarest_prefixes(self._scratch.store(unplaced))).select("tile", "id")
+        return self._scratch.store(cells.dropna().union(further).distinct())
+
+    def _shared_postings(self, prefixes: DataFrame) -> DataFrame:
+        """Each ``id`` once per token that ``n`` > 1 prefixes hold, with the least of their ids as ``tile``."""
+        postings = prefixes.select("id", F.explode("prefix").alias("token"))
+        shared = postings.groupBy("token").agg(F.min("id").alias("tile"), F.count("*").alias("n")).where("n > 1")
+        return join_back(postings, self._scratch.store(shared), ["token"], "n").where("n > 1")
+
+    def _rarest_prefixes(self, ids: DataFrame) -> DataFrame:
+        """The prefixes of some sets in the order of their tokens' exact frequencies among them."""
+        texts = self._texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
+        tokens = self._scratch.store(texts.select("id", _tokens(self._similarity)))
+        frequencies = self._scratch.store(tokens.groupBy("token").count().where("count > 1"))
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+        threshold = self._similarity.fraction
+        n_spare = F.expr(f"count(*) * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}")
+        prefix = F.slice(rarest_first, 1, n_spare.cast("int") + 1).alias("prefix")
+        return self._scratch.store(join_back(tokens, frequencies, ["token"], "count").groupBy("id").agg(prefix))
+
     def _clusters(self) -> DataFrame:
         """Screen each cell by its points. One too large for a task is passed on whole, to be screened in blocks."""
-        postings = self.sets.select("id", F.explode("prefix").alias("token"))
-        shared = postings.groupBy("token").agg(F.min("id").alias("tile"), F.count("*").alias("n")).where("n > 1")
-        cells = join_back(postings, self._scratch.store(shared), ["token"], "n").where("n > 1")
-        cells = self._scratch.store(cells.select("tile", "id").distinct())
+        cells = self._cells()
         crowded = cells.groupBy("tile").count().where(F.col("count") * _MEMBER_WEIGHT > self._block_weight)
         cells = join_back(cells, self._scratch.store(crowded), ["tile"], "count")
         points = cells.where("count IS NULL").join(self.sets, "id").withColumn("weight", F.lit(_MEMBER_WEIGHT))
@@ -187,12 +216,15 @@ class _Join:
 def _common_tokens(docs: DataFrame, similarity: Similarity, sample_documents: int) -> np.ndarray:
     """The shingles that recur in a sample, the commonest last."""
     sample = docs.where(hashed_draw(["doc_id"], "token order", 0) * docs.count() < sample_documents)
-    tokens = sample.select(F.explode_outer(map_texts("text", similarity.token_lists, "array<long>")).alias("token"))
-    recurring = tokens.groupBy("token").agg(F.count("token").alias("n")).where("n > 1")
+    recurring = sample.select(_tokens(similarity)).groupBy("token").agg(F.count("token").alias("n")).where("n > 1")
     commonest = recurring.orderBy(F.desc("n"), "token").limit(MAX_COMMON_TOKENS).select("token").toArrow()
     return commonest["token"].to_numpy()[::-1].view(np.uint64)
 
 
+def _tokens(similarity: Similarity) -> Column:
+    return F.explode_outer(map_texts("text", similarity.token_lists, "array<long>")).alias("token")
+
+
 def _block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), n_blocks)
 
