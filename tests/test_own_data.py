@@ -27,9 +27,8 @@ def test_a_pipeline_with_own_column_names_is_saved_and_evaluated_by_mllib(spark,
     slots = [f"features[{slot}] AS x{slot}" for slot in range(5)]
     rows = as_examples(spark, *toy_problem()).selectExpr("id", *slots, "double(label > 0) AS y")
     assembler = VectorAssembler(inputCols=rows.columns[1:-1], outputCol="x")
-    Pipeline(
-        stages=[assembler, kind(featuresCol="x", labelCol="y", predictionCol="guess", **settings)]
-    ).save(f"{tmp_path}/plan")
+    learner = kind(featuresCol="x", labelCol="y", predictionCol="guess", **settings)
+    Pipeline(stages=[assembler, learner]).save(f"{tmp_path}/plan")
     fitted = Pipeline.load(f"{tmp_path}/plan").fit(rows)
     fitted.save(f"{tmp_path}/fitted")
     scored = PipelineModel.load(f"{tmp_path}/fitted").transform(rows)
@@ -66,9 +65,8 @@ def test_all_three_models_tell_extreme_illness_apart(spark, medium_dir):
 
 
 def test_own_files_may_have_other_names_types_and_measures(spark, tmp_path):
-    header = HEADER.replace(
-        "Admission_Deposit", "Paid In"
-    ).replace("extra_num_1", "Split").replace("extra_num_2", "a.b")
+    own_names = {"Admission_Deposit": "Paid In", "extra_num_1": "Split", "extra_num_2": "a.b"}
+    header = ",".join(own_names.get(name, name) for name in HEADER.split(","))
     stays = ["0-10", "61-70"]
     lines = [
         csv_line(
@@ -85,9 +83,8 @@ def test_own_files_may_have_other_names_types_and_measures(spark, tmp_path):
     (tmp_path / "in" / "own.csv").write_text("\n".join([header, *lines, lines[0], csv_line(admission_deposit="free")]))
     (tmp_path / "in" / "other.csv").write_text("case_id,weight\n1,70\n")
     family = replace(FOREST, grid={"max_depth": (3,)})
-    rows = plans.own_csv_study(
-        spark, f"{tmp_path}/in", f"{tmp_path}/out", {"Paid In": "admission_deposit"}, family
-    ).collect()
+    rename = {"Paid In": "admission_deposit"}
+    rows = plans.own_csv_study(spark, f"{tmp_path}/in", f"{tmp_path}/out", rename, family).collect()
 
     assert sorted((row.case_id, row.admission_deposit, row.measures) for row in rows) == sorted(
         (f"C{n}", 500, [1, n % 2]) for n in range(120)

@@ -171,9 +171,8 @@ def test_correcting_a_huge_deposit_leaves_the_small_ones_exact(spark, tmp_path):
 
     paid = [0.1, 1e-9, 1e10, 1e300, math.inf]
     assert total_after(*[message(case, case_id=case, admission_deposit=paid[case]) for case in range(5)]) == math.inf
-    assert total_after(
-        *[message(9 + case, 1, case_id=case, admission_deposit=None) for case in (2, 3, 4)]
-    ) == 0.1 + 1e-9
+    corrections = [message(9 + case, 1, case_id=case, admission_deposit=None) for case in (2, 3, 4)]
+    assert total_after(*corrections) == 0.1 + 1e-9
 
 
 @pytest.mark.slow

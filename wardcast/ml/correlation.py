@@ -33,9 +33,8 @@ class _Moments(NamedTuple):
             both = present & present[:, slot, None]
             moments.n[slot], moments.mean[slot], own = _centre(np.broadcast_to(values[:, slot, None], both.shape), both)
             moments.n[:, slot], moments.mean[:, slot], partners = _centre(values, both)
-            moments.squares[slot], moments.squares[:, slot] = np.square(own).sum(axis=0), np.square(
-                partners
-            ).sum(axis=0)
+            moments.squares[slot] = np.square(own).sum(axis=0)
+            moments.squares[:, slot] = np.square(partners).sum(axis=0)
             moments.products[slot] = moments.products[:, slot] = (own * partners).sum(axis=0)
         return moments
 

@@ -60,9 +60,8 @@ def load_inferred(
     lines = with_fields(headed.where(~is_skipped())).withColumn(
         "reason", F.coalesce(fault, F.when(F.size("fields") != F.size("names"), "field_count"))
     )
-    types = dict.fromkeys(required, "string") | _infer_types(
-        headers, lines, max_columns
-    ) | dict.fromkeys(doubles, "double")
+    inferred = _infer_types(headers, lines, max_columns)
+    types = dict.fromkeys(required, "string") | inferred | dict.fromkeys(doubles, "double")
 
     text = {name: F.nullif(F.col("by_name")[name], F.lit("")) for name in sorted(types)}
     misfits = [F.when(narrowest_type(text[name]) == INFERRED_TYPES.index("string"), "bad_number") for name in doubles]
@@ -108,9 +107,8 @@ def _infer_types(headers: DataFrame, lines: DataFrame, max_columns: int) -> dict
     found = fields.where(F.col("fields") != "").select(
         F.col("names").alias("name"), narrowest_type(F.col("fields")).alias("rank")
     )
-    ranks = union_all(
-        found, declared, fill_missing=True
-    ).groupBy("name").agg(F.max("rank")).limit(max_columns + 1).collect()
+    widest = union_all(found, declared, fill_missing=True).groupBy("name").agg(F.max("rank"))
+    ranks = widest.limit(max_columns + 1).collect()
     if len(ranks) > max_columns:
         raise ValueError(f"the headers name more than {max_columns} columns")
     return {name: "string" if rank is None else INFERRED_TYPES[rank] for name, rank in ranks}
