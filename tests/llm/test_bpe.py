@@ -17,9 +17,8 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def assert_like_the_library(name: str, texts: list[str]):
     library = Tokenizer.from_file(tokenizer_file(name))
     results = Codec(tokenizer_file(name)).round_trip(pa.array(texts)).to_pylist()
-    for text, found, expected in zip(
-        texts, results, library.encode_batch(texts, add_special_tokens=False), strict=True
-    ):
+    encodings = library.encode_batch(texts, add_special_tokens=False)
+    for text, found, expected in zip(texts, results, encodings, strict=True):
         assert np.frombuffer(found["token_ids"], "<u4").tolist() == expected.ids, ascii(text[:200])
         assert found["decoded"] == library.decode(expected.ids, skip_special_tokens=False)
 

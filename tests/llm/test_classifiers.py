@@ -98,9 +98,8 @@ def test_odd_rows_and_scant_labels_give_defined_scores(spark, labels):
     assert len(rows) == len(ODD_TEXTS) + 2
     for row in rows:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-        assert 0 <= row.tail_probability <= 1 and row.keep == (
-            row.tail_probability >= 0.5
-        ) and 0 <= row.expected_grade <= 1
+        assert 0 <= row.tail_probability <= 1 and row.keep == (row.tail_probability >= 0.5)
+        assert 0 <= row.expected_grade <= 1
     assert [row.tail_probability for row in rows[:3]] == [0, 0, 0]
     assert graded.transform(toxic.transform(documents(spark, [])), 1).collect() == []
 

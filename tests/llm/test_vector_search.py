@@ -49,9 +49,8 @@ def test_odd_rows(spark):
     rows = with_clashing_columns(floats).withColumn("vector", quantise("embedding", 2))
     found = top_k(rows, rows.where("vec_id = 0 OR vec_id >= 10"), 5, exclude_own=True)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 4), (0, 2, 2, 0), (0, 3, 3, -2)]
-    assert top_k(table(spark, [], SCHEMA), rows, 5).collect() == top_k(
-        rows, table(spark, [], SCHEMA), 5
-    ).collect() == []
+    nothing = table(spark, [], SCHEMA)
+    assert top_k(nothing, rows, 5).collect() == top_k(rows, nothing, 5).collect() == []
 
 
 def test_the_job_matches_its_sql(spark, small_dir):

@@ -24,9 +24,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """True once every id that has a parent has no other link."""
     ends = links.select(F.posexplode(F.array("parent", "id")).alias("is_child", "end"))
-    return ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n")).where(
-        "is_child = 1 AND n > 1"
-    ).isEmpty()
+    degrees = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    return degrees.where("is_child = 1 AND n > 1").isEmpty()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ P(grade >= g) = sigmoid(weights . features - threshold of g). All grades share t
 probabilities never cross, and a rare grade learns from the others.
 """
 
+import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import offsets_of, starts_run
+from wardcast.llm.arrays import mix, offsets_of, starts_run
 from wardcast.llm.tables import held_out, read_corpus_table, read_documents
 from wardcast.llm.texts import Words, map_texts, text_blocks
 from wardcast.llm.training import Sample, SparseRows, descend, labelled_sample, sigmoid
@@ -27,15 +28,9 @@ _SHAPE_BITS = 12
 _N_FEATURES = (1 << WORD_BITS) + (1 << _SHAPE_BITS) + len(REPEAT_WIDTHS) + 1
 
 # In a word's shape, all small letters, all capitals, all digits and all other scripts look alike.
-_LOOKS = np.array(
-    [
-        128 if byte > 127 else ord(
-            "a" if letter.islower() else "A" if letter.isupper() else "0" if letter.isdigit() else letter
-        )
-        for byte, letter in enumerate(map(chr, range(256)))
-    ],
-    np.uint32,
-)
+_LOOKS = np.minimum(np.arange(256, dtype=np.uint32), 128)
+for _alike in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
+    _LOOKS[list(_alike.encode())] = ord(_alike[0])
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -43,12 +38,10 @@ def text_features(texts: pa.Array) -> SparseRows:
     words = Words.between_spaces(texts)
     looks, ends = _LOOKS.take(words.letters()), offsets_of(words.lengths)
     shapes = looks[ends[:-1]] << 16 | looks[ends[1:] - 1] << 8 | np.log2(words.lengths).astype(np.uint32)
-    shape_columns = (1 << WORD_BITS) + (shapes * np.uint32(0x9E3779B1) >> 32 - _SHAPE_BITS)
+    shape_columns = (1 << WORD_BITS) + (mix(shapes.astype(np.uint64)) >> 64 - _SHAPE_BITS).view(np.int64)
     entries = [(words.owners, (words.hashes >> 64 - WORD_BITS).view(np.int64)), (words.owners, shape_columns)]
-    own_column = (1 << WORD_BITS) + (1 << _SHAPE_BITS)
-    for column, rows in enumerate(
-        [*(_repeats(words, width) for width in REPEAT_WIDTHS), np.arange(len(texts))], own_column
-    ):
+    counted_apart = [*(_repeats(words, width) for width in REPEAT_WIDTHS), np.arange(len(texts))]
+    for column, rows in enumerate(counted_apart, _N_FEATURES - len(counted_apart)):
         entries.append((rows, np.full(len(rows), column)))
     rows, columns = map(np.concatenate, zip(*entries))
     return SparseRows.counting(rows, columns, len(texts)).divided(np.maximum(words.counts, 1))
