@@ -20,7 +20,7 @@ from wardcast.functions.draws import hashed_draw
 from wardcast.llm import shingle_sets
 from wardcast.llm.components import connected_components
 from wardcast.llm.shingle_sets import Similarity, Sketcher
-from wardcast.llm.tables import read_documents
+from wardcast.llm.tables import read_documents, to_meet_texts
 from wardcast.llm.texts import map_texts, whole_text
 from wardcast.operators.joins import join_back
 from wardcast.sources.scratch import Scratch, keep
@@ -81,7 +81,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one unchanged row of each class of ``duplicate_classes``, that with the least id, and all without an id."""
     classes = duplicate_classes(docs, similarity)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(classes.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti")
+    dropped = keep(classes.where("component_id != doc_id").select("doc_id"), "dropped-duplicates")
+    kept = rows.join(to_meet_texts(dropped), "doc_id", "left_anti")
     if not classes.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
         kept = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(rows.where("doc_id IS NULL"))
     return kept.select("row.*")
@@ -106,7 +107,8 @@ class _Join:
             )
         )
         self._texts = docs.select(F.col("doc_id").alias("id"), whole_text("text").alias("text"))
-        members = scratch.store(self._clusters()).join(self._texts, "id").dropDuplicates(["id", "cluster"])
+        clusters = to_meet_texts(scratch.store(self._clusters()))
+        members = clusters.join(self._texts, "id").dropDuplicates(["id", "cluster"])
         self.members = scratch.store(members.withColumn("weight", F.octet_length("text").cast("long") + _MEMBER_WEIGHT))
 
     def components(self) -> DataFrame:
@@ -157,7 +159,7 @@ class _Join:
 
     def _rarest_prefixes(self, ids: DataFrame) -> DataFrame:
         """The prefixes of some sets in the order of their tokens' exact frequencies among them."""
-        texts = self._texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
+        texts = self._texts.join(to_meet_texts(ids), "id", "left_semi").dropDuplicates(["id"])
         tokens = self._scratch.store(texts.select("id", _tokens(self._similarity)))
         frequencies = self._scratch.store(tokens.groupBy("token").count().where("count > 1"))
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardcast.operators.relational import require_columns, use_all_cores
+from wardcast.operators.relational import estimated_bytes, require_columns, use_all_cores
 from wardcast.sources.folders import literal_glob
 from wardcast.sources.tables import table_path
 
@@ -19,6 +19,10 @@ CORPUS_SCHEMAS = {
 
 FOLDS = 5
 
+# A text is hundreds of times the size of its id, so a broadcast pays off beyond Spark's usual threshold.
+MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 16 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table with all its columns, after checking that it has its id."""
@@ -37,6 +41,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return use_all_cores(scan) if has_few_files else scan
 
 
+def to_meet_texts(stored: DataFrame) -> DataFrame:
+    """A written table for a join with whole texts: broadcast if it is measured to be small, and else shuffled."""
+    is_allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_small = is_allowed and estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
+
+
 def held_out() -> Column:
     """True for the fifth of the documents that no model learns from. Other systems can repeat the rule."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
