@@ -11,7 +11,7 @@ from wardcast.llm.arrays import offsets_of, piece_sums, ranges
 
 # Suffix 0 has no suffix before it, so 0 also serves for a slot that a scan is to pass over.
 _UNFILLED = -1
-_MIN_STEP, _MAX_STEP = 128, 1 << 14
+_MIN_STEP, _MAX_STEP = 48, 1 << 14
 _SYMBOLS_AT_ONCE = 1 << 22
 
 
@@ -84,24 +84,37 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
 
 def _scan(order: np.ndarray, free_slots: np.ndarray, bucket_before: np.ndarray) -> None:
     """Go through the slots, and put the suffix before each one into the next free slot of its bucket."""
-    numbers = np.arange(_MAX_STEP)
+    numbers, plain_views = np.arange(_MAX_STEP), list(map(memoryview, (order, free_slots, bucket_before)))
     done, reach = 0, _MIN_STEP
     while done < len(order):
         suffixes = order[done : done + reach]
         gap = suffixes.argmin()
         if suffixes[gap] == _UNFILLED:
             suffixes = suffixes[:gap]
-        done += len(suffixes)
         reach = min(_MAX_STEP, _MIN_STEP + reach // 2 + 2 * len(suffixes))
+        if len(suffixes) < _MIN_STEP:
+            _scan_singly(*plain_views, done)
+            done += _MIN_STEP
+            continue
 
+        done += len(suffixes)
         entries = bucket_before.take(suffixes) * np.int64(_MAX_STEP)
         entries += numbers[: len(suffixes)]
         entries = entries.compress(entries >= 0)
         entries.sort()
         buckets = entries // _MAX_STEP
-        np.add.at(free_slots, buckets, 1)
-        slots = free_slots.take(buckets) - buckets.searchsorted(buckets, "right") + numbers[: len(entries)]
-        order[slots] = suffixes.take(entries & _MAX_STEP - 1) - 1
+        slots = free_slots[buckets] - buckets.searchsorted(buckets) + numbers[: len(entries)]
+        # Of a bucket's several assignments, the last one stays.
+        free_slots[buckets] = slots + 1
+        order[slots] = suffixes[entries & _MAX_STEP - 1] - 1
+
+
+def _scan_singly(order: memoryview, free_slots: memoryview, bucket_before: memoryview, start: int) -> None:
+    """Scan a few slots one by one, which is faster where each is filled by the one before, as in periodic text."""
+    for suffix in order[start : start + _MIN_STEP]:
+        if (bucket := bucket_before[suffix]) >= 0:
+            order[free_slots[bucket]] = suffix - 1
+            free_slots[bucket] += 1
 
 
 def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
