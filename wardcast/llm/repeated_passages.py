@@ -30,6 +30,7 @@ from wardcast.llm.arrays import (
     ranges,
     starts_run,
     struct_array,
+    whole_groups,
     window_hashes,
     window_minima,
 )
@@ -49,6 +50,7 @@ _SEGMENT_KEY = ["anchor", "digest"]
 _PLACES_SCHEMA = (
     "text_id long, text_check long, copies long, anchor long, digest long, start int, length int, recurs int"
 )
+_FOUND_SCHEMA = f"anchor long, digest long, copies long, spans {SPANS_TYPE}"
 
 # Hashing passes over a block some thirty times, which is fastest while it fits the processor's cache.
 _HASH_BLOCK_BYTES = 1 << 16
@@ -114,24 +116,27 @@ class _Search:
 
     def _search_segments(self, segments: DataFrame, longer_anchors: Sequence[int]) -> DataFrame:
         """The ``spans`` and ``copies`` of each segment that has a repeated window."""
+        if not longer_anchors:
+            return self._search_shards(segments)
         loads = segments.groupBy("anchor").agg(F.sum("length").alias("load"), F.count("*").alias("n"))
-        crowded = self.scratch.store(loads.where(F.col("load") > self.shard_bytes)) if longer_anchors else None
-        n_shards = 1 + (segments.agg(F.sum("length")).first()[0] or 0) // self.shard_bytes
-        if crowded is None or crowded.isEmpty():
-            return self._search_shards(segments, n_shards)
+        crowded = self.scratch.store(loads.where(F.col("load") > self.shard_bytes))
+        if crowded.isEmpty():
+            return self._search_shards(segments)
         marked = join_back(segments, crowded, ["anchor"], "n")
         texts = self.scratch.store(
             marked.where("n IS NOT NULL").select(*_SEGMENT_KEY, "copies", "data").toDF(*_TEXT_KEY, "copies", "data")
         )
         deeper = self.repeated_spans(texts, longer_anchors).join(texts, _TEXT_KEY).select(*_TEXT_KEY, "copies", "spans")
-        return self._search_shards(marked.where("n IS NULL"), n_shards).union(deeper)
+        return self._search_shards(marked.where("n IS NULL")).union(deeper)
 
-    def _search_shards(self, segments: DataFrame, n_shards: int) -> DataFrame:
-        min_bytes = self.min_bytes
-        shards = segments.select(F.pmod("anchor", F.lit(n_shards)).alias("shard"), *_SEGMENT_KEY, "copies", "data")
-        return shards.groupBy("shard").applyInArrow(
-            lambda shard: _search_shard(shard, min_bytes), f"anchor long, digest long, copies long, spans {SPANS_TYPE}"
-        )
+    def _search_shards(self, segments: DataFrame) -> DataFrame:
+        min_bytes, shard_bytes = self.min_bytes, self.shard_bytes
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_search_shard(shard, min_bytes) for shard in whole_groups(batches, "anchor", "length", shard_bytes))
+
+        by_anchor = segments.select(*_SEGMENT_KEY, "copies", "length", "data").repartition("anchor")
+        return by_anchor.sortWithinPartitions("anchor").mapInArrow(search, _FOUND_SCHEMA)
 
 
 def _locate_segments(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -196,9 +201,9 @@ def _cut_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     ).drop("start")
 
 
-def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
+def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """A window repeats if its suffix shares ``min_bytes`` with a neighbour in order, or its segment has copies."""
-    data, offsets = flat_bytes(shard["data"].combine_chunks())
+    data, offsets = flat_bytes(shard["data"])
     symbols = np.append(np.insert(data + np.uint16(1), offsets[1:], _SEPARATOR), np.uint16(0))
     previous, common = permuted_common_prefixes(symbols, suffix_array(symbols))
     has_twin = common >= min_bytes
