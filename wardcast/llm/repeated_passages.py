@@ -36,7 +36,7 @@ from wardcast.llm.arrays import (
 )
 from wardcast.llm.expressions import let
 from wardcast.llm.suffix_array import permuted_common_prefixes, suffix_array
-from wardcast.llm.tables import read_documents
+from wardcast.llm.tables import is_small_beside_texts, read_documents
 from wardcast.llm.texts import eight_bytes_from, flat_bytes, text_blocks
 from wardcast.operators.joins import join_back
 from wardcast.session import ship_library
@@ -85,7 +85,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = SHA
 
     removed = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     row = F.col("row").withField("removed", removed).withField("kept", _outside(data, removed))
-    return rows.join(found, _TEXT_KEY, "left").select(row.alias("row")).select("row.*")
+    return _with_spans(rows, found).select(row.alias("row")).select("row.*")
+
+
+def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """A left join. Where the ids of the texts with spans are few enough, no other text is shuffled for it."""
+    ids = found.select("text_id")
+    if not is_small_beside_texts(ids):
+        return rows.join(found, _TEXT_KEY, "left")
+    touched, untouched = (rows.join(F.broadcast(ids), "text_id", how) for how in ("left_semi", "left_anti"))
+    return touched.join(found, _TEXT_KEY, "left").unionByName(untouched, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

@@ -41,11 +41,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return use_all_cores(scan) if has_few_files else scan
 
 
-def to_meet_texts(stored: DataFrame) -> DataFrame:
-    """A written table for a join with whole texts: broadcast if it is measured to be small, and else shuffled."""
-    is_allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    is_small = is_allowed and estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(stored) if is_small else stored
+def is_small_beside_texts(ids: DataFrame) -> bool:
+    """Whether a written table of ids is measured to be small enough to send to every task that reads texts."""
+    is_allowed = not ids.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and estimated_bytes(ids) <= MAX_BROADCAST_BYTES and ids.count() <= MAX_BROADCAST_ROWS
+
+
+def to_meet_texts(ids: DataFrame) -> DataFrame:
+    """A written table of ids for a join with whole texts: broadcast if it is small, and else shuffled."""
+    return F.broadcast(ids) if is_small_beside_texts(ids) else ids
 
 
 def held_out() -> Column:
