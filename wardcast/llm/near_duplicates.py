@@ -190,11 +190,8 @@ class _Join:
     def _tiles_around_cores(self, members: DataFrame) -> DataFrame:
         """Pair all blocks of a cluster, except two of its core: the largest component, which needs no more links."""
         parts = members.groupBy("cluster", "label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
-        clusters = parts.groupBy("cluster").agg(
-            F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max(
-                F.struct("weight", "n", "label")
-            ).alias("core")
-        )
+        heaviest = F.max(F.struct("weight", "n", "label")).alias("core")
+        clusters = parts.groupBy("cluster").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"), heaviest)
         core = F.col("core")
         plans = clusters.select(
             "cluster",

@@ -199,15 +199,12 @@ def _cut_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = distinct.groupBy(*[f"place.{key}" for key in _TEXT_KEY]).agg(
         F.sort_array(F.collect_list(F.struct("place.start", "place.length", *_SEGMENT_KEY, "copies"))).alias("wanted")
     )
-    cut = let(
-        F.col("data"),
-        lambda data: F.transform(
-            "wanted", lambda one: one.withField("data", F.substring(data, one["start"] + 1, one["length"]))
-        ),
-    )
-    return texts.drop("copies").join(wanted, _TEXT_KEY).dropDuplicates(_TEXT_KEY).select(
-        F.inline_outer(cut)
-    ).drop("start")
+
+    def cut(data: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["length"])))
+
+    sources = texts.drop("copies").join(wanted, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    return sources.select(F.inline_outer(let(F.col("data"), cut))).drop("start")
 
 
 def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
