@@ -5,17 +5,27 @@ import pytest
 
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same_rows, run_sql
-from wardcast.llm.vector_search import NEAREST_EMBEDDINGS, ImpactIndex, nearest_embeddings, quantise, top_k
+from wardcast.llm.vector_search import (
+    LARGEST_LONG,
+    NEAREST_EMBEDDINGS,
+    ImpactIndex,
+    nearest_embeddings,
+    quantise,
+    top_k,
+)
 
 SCHEMA = "vec_id long, vector array<long>"
 
 
 def brute_force(vectors: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    scores = (vectors @ vectors[own]).tolist()
+    scores = np.clip(vectors.astype(object) @ vectors[own].astype(object), -LARGEST_LONG, LARGEST_LONG).tolist()
     return sorted(((row, score) for row, score in enumerate(scores) if row != own), key=lambda pair: -pair[1])[:k]
 
 
-@pytest.mark.parametrize("low, high", [(-200, 200), (0, 2), (-1, 2), (0, 1), (-(10**8), 10**8)])
+@pytest.mark.parametrize(
+    "low, high",
+    [(-200, 200), (0, 2), (-1, 2), (0, 1), (-(10**8), 10**8), (-(2**31), 2**31), (-LARGEST_LONG, LARGEST_LONG)],
+)
 def test_the_index_matches_brute_force_also_with_many_ties(low, high):
     vectors = np.random.default_rng(0).integers(low, high, (400, 12))
     index = ImpactIndex(np.arange(400), vectors)
@@ -29,6 +39,25 @@ def test_the_proof_comes_before_the_last_posting():
     assert len(rows) <= 500 and n_postings < 0.9 * vectors.size
 
 
+def test_a_few_huge_rows_are_found_and_leave_the_proof_intact():
+    vectors = np.random.default_rng(1).normal(0, 32, (4_000, 64)).astype(np.int64)
+    vectors[1:5] *= 10**12
+    index = ImpactIndex(np.arange(4_000), vectors)
+    assert len(index.possible_members(vectors[0], 5, np.arange(1, 4_000))[0]) <= 500
+    for own in range(6):
+        assert list(zip(*index.search(vectors[own], 5, own))) == brute_force(vectors, own, 5)
+
+
+def test_huge_components_take_part_and_only_scores_beyond_64_bits_saturate(spark):
+    given = [(0, [1.0, 1.0]), (1, [2.0**40, 1.0]), (2, [3e38, 1.0]), (3, [-3e38, -1.0]), (4, [0.0, 2.0])]
+    rows = table(spark, given, "vec_id long, embedding array<float>").withColumn("vector", quantise("embedding", 2))
+    found = top_k(rows, rows.where("vec_id IN (0, 4)"), 4, exclude_own=True).orderBy("query_id", "rank")
+    assert [(row.vec_id, row.score) for row in found.collect()] == [
+        *[(2, LARGEST_LONG), (1, 2**42 + 4), (4, 8), (3, -LARGEST_LONG)],
+        *[(0, 8), (1, 8), (2, 8), (3, -8)],
+    ]
+
+
 def test_many_shards_and_query_blocks_match_brute_force(spark):
     vectors = np.random.default_rng(2).integers(-9, 9, (150, 4))
     vectors[::3] = vectors[0]
@@ -41,7 +70,7 @@ def test_many_shards_and_query_blocks_match_brute_force(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [3e38, 1.0], [1e12, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     usable = [(0, [1.0, -0.3]), (1, [1.0]), (1, [1.0]), (2, []), (3, [0.0, 1.0, 9.0])]
     floats = table(
         spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], "vec_id long, embedding array<float>"

@@ -23,8 +23,10 @@ QUERY_BLOCK_COMPONENTS = 1 << 21
 
 IMPACT_LEVELS = 31
 
-# Below this squared length, no inner product of two vectors overflows 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
+LARGEST_LONG = 2**63 - 1
+
+# No inner product overflows 64 bits while the product of the two lengths stays below this.
+_SAFE_PRODUCT = 9e18
 _STEPS = 8
 _RESCORED_SHARE = 1 / 8
 _ROUNDING = 1e-9
@@ -48,10 +50,12 @@ class ImpactIndex:
     """The posting segments of some vectors, which are given in ascending order of their distinct ids."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        step = max(1, math.ceil(np.abs(vectors).max() / IMPACT_LEVELS))
+        self._ids, self._vectors, self._lengths = ids, vectors, np.linalg.norm(vectors, axis=1)
+        # A few huge rows get levels of their own, or they would flatten all others to zero.
+        peaks = np.abs(vectors.astype(float)).max(axis=1)
+        step = max(1.0, np.ceil(min(peaks.max(), 2 * np.quantile(peaks, 0.99, method="lower")) / IMPACT_LEVELS))
         quantised = np.rint(vectors / step) * step
-        self._errors = np.linalg.norm(vectors - quantised, axis=1) + _ROUNDING * np.linalg.norm(vectors, axis=1)
+        self._errors = np.linalg.norm(vectors - quantised, axis=1) + _ROUNDING * self._lengths
         dimensions, rows = np.nonzero(quantised.T)
         values = quantised[rows, dimensions]
         order = np.lexsort((values, -np.abs(values), dimensions))
@@ -67,7 +71,7 @@ class ImpactIndex:
     def search(self, query: np.ndarray, k: int, excluded_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best ``k`` rows, ties to the smaller id."""
         rows, _ = self.possible_members(query, k, np.flatnonzero(self._ids != excluded_id))
-        scores = self._vectors[rows] @ query
+        scores = self._scores(rows, query)
         best = np.argsort(-scores, kind="stable")[:k]
         return self._ids[rows[best]], scores[best]
 
@@ -91,15 +95,29 @@ class ImpactIndex:
             n_postings += len(postings)
             so_far = ceilings[rows]
             leaders = rows[np.argpartition(so_far, -k)[-k:]]
-            rows = rows[so_far + falls[step.stop :].sum() * (1 + _ROUNDING) >= (self._vectors[leaders] @ query).min()]
+            at_most = np.maximum(so_far + falls[step.stop :].sum() * (1 + _ROUNDING), -LARGEST_LONG)
+            rows = rows[at_most >= self._scores(leaders, query).min()]
         return rows, n_postings
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products. Those that might overflow are summed in unbounded integers, and saturate."""
+        scores = self._vectors[rows] @ query
+        wide = self._lengths[rows] * np.linalg.norm(query) >= _SAFE_PRODUCT
+        if wide.any():
+            unbounded = self._vectors[rows[wide]].astype(object) @ query.astype(object)
+            scores[wide] = np.clip(unbounded, -LARGEST_LONG, LARGEST_LONG)
+        return scores
+
 
 def quantise(vector: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down. One that is not finite, or is far too large, becomes null."""
-    return F.transform(
-        vector, lambda x: F.when(F.abs(x.cast("double") * scale) < 2**62, F.floor(x.cast("double") * scale))
-    )
+    """Each component times ``scale``, rounded down. It saturates at 64 bits, and is null if it was not finite."""
+
+    def fixed_point(component: Column) -> Column:
+        value = component.cast("double")
+        saturated = F.when(F.abs(value) < math.inf, F.when(value > 0, LARGEST_LONG).otherwise(-LARGEST_LONG))
+        return F.when(F.abs(value * scale) < 2.0**63, F.floor(value * scale)).otherwise(saturated)
+
+    return F.transform(vector, fixed_point)
 
 
 def top_k(
@@ -115,7 +133,7 @@ def top_k(
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and
     ``exclude_own`` leaves out the row with the query's id. Shorter vectors, also empty ones, count as
     padded with zeros, and rows that share an id as copies of one row. A row takes no part if its id, its
-    vector or a component is null, or if it is so long (3e9) that a score could overflow.
+    vector or a component is null. A score beyond 64 bits counts as ``LARGEST_LONG``, with its sign.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -139,8 +157,7 @@ def _dealt(rows: DataFrame, part: str, components_per_part: int) -> tuple[DataFr
     """The usable rows with the number of their part, by a hash of the id, and the number of parts."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     n_parts = 1 + (rows.agg(F.sum(F.array_size("vector") + 1)).first()[0] or 0) // components_per_part
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
     return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts
 
 
