@@ -83,6 +83,14 @@ def test_pairs_are_all_links_between_different_sets(spark, texts):
     assert all(share == len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j, share in found)
 
 
+def test_link_counts_match_brute_force_and_include_copies(spark, texts):
+    texts = [*texts, *texts[:20]]
+    degrees = np.bincount(np.ravel(brute_force_links([shingles(text, 5) for text in texts], 80)), minlength=len(texts))
+    docs = documents(spark, [*texts, texts[degrees.argmax()]], [*range(len(texts)), None])
+    classes = duplicate_classes(docs, block_weight=30_000, count_links=True)
+    assert dict(classes.select("doc_id", "n_links").collect()) == dict(enumerate(degrees.tolist())) | {None: 0}
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(14)]
     ten, eight, six = (" ".join(words[: size + 4]) for size in (10, 8, 6))
@@ -102,6 +110,7 @@ def test_a_passage_that_the_sample_missed_brings_no_texts_together(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert duplicate_classes(documents(spark, []), count_links=True).collect() == []
 
 
 def test_the_tree_keeps_exactly_the_pairs_that_the_bound_allows():

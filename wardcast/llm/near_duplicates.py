@@ -42,24 +42,31 @@ def duplicate_classes(
     similarity: Similarity = Similarity(),
     block_weight: int = BLOCK_WEIGHT,
     order_sample: int = ORDER_SAMPLE_DOCUMENTS,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row its integer ``doc_id``, the ``n_shingles`` of its ``text``, and two ids of its class.
 
     ``representative_id`` is the least id with the same set, and ``component_id`` the least id that links
     lead to. A null or blank text is a class of its own. A row without an id links with nothing and gets
     null. Rows that share an id are taken for copies of one row, and each gets a result.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with directly, its copies
+    included. No pairs are stored for this, but all pairs of different near copies have to be compared.
     """
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         join = _Join(docs, similarity, block_weight, order_sample, scratch)
         classes = join.sets.select("digest", "id", "n_copies").join(join.components(), "id", "left")
         own, digest = F.col("doc_id"), F.when(F.col("n_shingles") > 0, F.col("digest"))
         keyed = join.sketches.select("doc_id", "n_shingles", digest.alias("digest"))
-        rows = join_back(keyed, classes, ["digest"], "n_copies").select(
-            "doc_id",
-            "n_shingles",
+        results = [
             F.when(own.isNotNull(), F.coalesce("parent", "id", own)).alias("component_id"),
             F.when(own.isNotNull(), F.coalesce("id", own)).alias("representative_id"),
-        )
+        ]
+        if count_links:
+            classes = classes.join(join.partner_counts(), "id", "left")
+            n_links = F.when(own.isNotNull(), F.col("n_copies") - 1 + F.zeroifnull("n_partners"))
+            results.append(F.zeroifnull(n_links).alias("n_links"))
+        rows = join_back(keyed, classes, ["digest"], "n_copies").select("doc_id", "n_shingles", *results)
         return keep(rows, "duplicate-classes")
 
 
@@ -135,10 +142,24 @@ class _Join:
         return components if more.isEmpty() else connected_components(components.union(more), self._scratch)
 
     def pairs(self) -> DataFrame:
-        members = join_back(self.members, self._cluster_sizes(self.members), ["cluster"], "n")
-        tiles = _pair_blocks(members.withColumn("label", F.col("id")), _block(F.col("n_blocks")), F.col("n_blocks"))
         list_pairs = partial(shingle_sets.list_pairs, similarity=self._similarity)
-        return _by_tile(tiles, "label", "side", "text").mapInArrow(list_pairs, shingle_sets.PAIR_SCHEMA).distinct()
+        return self._all_tiles().mapInArrow(list_pairs, shingle_sets.PAIR_SCHEMA)
+
+    def partner_counts(self) -> DataFrame:
+        """For each linked representative, the number of rows with another set that it links with."""
+        count = partial(shingle_sets.count_partners, similarity=self._similarity)
+        by_tile = self._all_tiles().mapInArrow(count, "id long, n_partners long")
+        return self._scratch.store(by_tile.groupBy("id").agg(F.sum("n_partners").alias("n_partners")))
+
+    def _all_tiles(self) -> DataFrame:
+        """Pair all blocks of each cluster. Two sets may share several, so each lists its ``earlier`` ones."""
+        clusters = self.members.groupBy("id").agg(F.collect_list("cluster").alias("clusters"))
+        per_set = self._scratch.store(clusters.join(self.sets.select("id", "n_copies"), "id"))
+        earlier = F.filter("clusters", lambda cluster: cluster < F.col("cluster"))
+        members = self.members.join(per_set, "id").withColumn("earlier", earlier).drop("clusters")
+        members = join_back(members, self._scratch.store(self._cluster_sizes(self.members)), ["cluster"], "n")
+        tiles = _pair_blocks(members, _block(F.col("n_blocks")), F.col("n_blocks"))
+        return _by_tile(tiles, "id", "side", "text", "n_copies", "earlier")
 
     def _cells(self) -> DataFrame:
         """Each ``tile`` and the ``id`` of its sets. Two that share only frequent tokens meet by second prefixes."""

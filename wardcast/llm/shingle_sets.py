@@ -124,14 +124,39 @@ def connect_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
 
 
 def list_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Every verified pair of labels, with its similarity."""
+    """Every verified pair of ids, with its similarity."""
     for rows in whole_groups(batches, "tile", "weight", _WEIGHT_AT_ONCE):
-        ids = rows["label"].to_numpy()
-        for member, partners, shares in _verified(rows, similarity, _Labels(ids).differ):
+        ids = rows["id"].to_numpy()
+        for member, partners, shares in _first_meetings(rows, similarity):
             left, right = np.minimum(ids[member], ids[partners]), np.maximum(ids[member], ids[partners])
             yield pa.record_batch({"left_id": left, "right_id": right, "similarity": shares})
 
 
+def count_partners(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """For each ``id``, the ``n_copies`` of its verified partners added up. No pair leaves the task."""
+    for rows in whole_groups(batches, "tile", "weight", _WEIGHT_AT_ONCE):
+        copies, totals = rows["n_copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        for member, partners, _ in _first_meetings(rows, similarity):
+            totals[member] += copies[partners].sum()
+            totals[partners] += copies[member]
+        yield pa.record_batch({"id": rows["id"], "n_partners": totals}).filter(totals > 0)
+
+
+class _Sets:
+    """Sets of tokens, given end to end, and what one of them shares with others."""
+
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray):
+        numbers, distinct = pd.factorize(tokens)
+        self._sets, self._sizes = np.split(numbers, offsets_of(sizes)[1:-1]), sizes
+        self._marks = np.zeros(len(distinct), np.uint8)
+
+    def overlaps(self, member: int, partners: np.ndarray) -> np.ndarray:
+        self._marks[self._sets[member]] = 1
+        shared = self._marks.take(np.concatenate([self._sets[partner] for partner in partners.tolist()]))
+        self._marks[self._sets[member]] = 0
+        return piece_sums(shared, self._sizes[partners], np.int64)
+
+
 class _Labels:
     """A number for each member, which all members that are known to be connected share."""
 
@@ -164,19 +189,23 @@ def _verified(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Members with the partners of their tile, on another ``side``, that are truly similar, and how similar."""
     tokens, sizes = similarity.sets(rows["text"])
-    sides, threshold, offsets = rows["side"].to_numpy(), similarity.fraction, offsets_of(sizes)
+    sides, threshold, sets = rows["side"].to_numpy(), similarity.fraction, _Sets(tokens, sizes)
     tree = CountTree(count_vectors(tokens, sizes), rows["tile"].to_numpy(), threshold)
-    numbers, distinct = pd.factorize(tokens)
-    sets, in_member = np.split(numbers, offsets[1:-1]), np.zeros(len(distinct), np.uint8)
     for member, partners in _by_member(tree, lambda left, right: (sides[left] != sides[right]) & is_open(left, right)):
-        in_member[sets[member]] = 1
-        shared = in_member.take(np.concatenate([sets[partner] for partner in partners.tolist()]))
-        in_member[sets[member]] = 0
-        overlap = piece_sums(shared, sizes[partners], np.int64)
+        overlap = sets.overlaps(member, partners)
         linked = is_similar(overlap, sizes[member], sizes[partners], threshold)
         if linked.any():
             yield member, partners[linked], (overlap / (sizes[member] + sizes[partners] - overlap))[linked]
 
 
+def _first_meetings(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The verified pairs that share no ``earlier`` cluster. Every link is such a pair in exactly one tile."""
+    earlier = _Sets(rows["earlier"].flatten().to_numpy(), rows["earlier"].value_lengths().to_numpy())
+    for member, partners, shares in _verified(rows, similarity, np.not_equal):
+        is_first = earlier.overlaps(member, partners) == 0
+        if is_first.any():
+            yield member, partners[is_first], shares[is_first]
+
+
 def _lists(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), tokens.view(np.int64))
