@@ -10,7 +10,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, add_rows, assert_same_rows, csv_line, day, message, metric_total, run_sql, table_rows
+from tests.support import (
+    HEADER,
+    add_rows,
+    admission,
+    assert_same_rows,
+    csv_line,
+    day,
+    message,
+    metric_total,
+    run_sql,
+    table_rows,
+)
 from wardcast import plans, streaming
 from wardcast.sources import folders, stored_table
 from wardcast.sources.stored_table import StoredTable
@@ -175,10 +186,26 @@ def test_correcting_a_huge_deposit_leaves_the_small_ones_exact(spark, tmp_path):
     assert total_after(*corrections) == 0.1 + 1e-9
 
 
+@pytest.fixture
+def rows_read(monkeypatch) -> list[int]:
+    """Collects, for every lookup of one or two keys, how many stored rows Spark scanned for it."""
+    look_up, counts = StoredTable.look_up, []
+
+    def measured_look_up(table, keys, before=None):
+        found = look_up(table, keys, before)
+        if keys.count() <= 2:
+            counts.append(metric_total(found, "Scan parquet", "numOutputRows"))
+        return found
+
+    monkeypatch.setattr(stored_table, "ROWS_PER_PAGE", 100)
+    monkeypatch.setattr(StoredTable, "look_up", measured_look_up)
+    return counts
+
+
 @pytest.mark.slow
-def test_a_small_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("job", "statement"), [each for each in STREAMS if each.id in ("profile", "live_confusion")])
+def test_a_small_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, rows_read, job, statement):
     """Large batches of new cases alternate with small ones that correct a case of the placeholder patient."""
-    monkeypatch.setattr(stored_table, "ROWS_PER_PAGE", 100)
     monkeypatch.setattr(stored_table, "MAX_PENDING_MERGES", 4)
     for batch in range(22):
         cases = [0] if batch % 2 else range(1000 * batch, 1000 * batch + 2000)
@@ -188,23 +215,25 @@ def test_a_small_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monke
             [message(case, batch, case_id=case, patientid=case * (case % 3)) for case in cases],
         )
         os.utime(tmp_path / f"admission_feed.parquet/part-{batch}.parquet", (0, day(batch).timestamp()))
-    look_up, rows_read = StoredTable.look_up, []
-
-    def measured_look_up(table, keys, before=None):
-        found = look_up(table, keys, before)
-        if keys.count() <= 2:
-            rows_read.append(metric_total(found, "Scan parquet", "numOutputRows"))
-        return found
-
-    monkeypatch.setattr(StoredTable, "look_up", measured_look_up)
+    guess = {"model": "m", "split": "live", "prediction": 1.0, "scored_at": day(0)}
+    add_rows(tmp_path, "scored_cases", [guess | {"case_id": case} for case in range(0, 22_000, 10)])
     session = spark.newSession()
     session.conf.set(BATCH_BYTES_SETTING, 1)
     session.conf.set("spark.sql.shuffle.partitions", 2)
-    profiles = streaming.stream_patient_profile(session, str(tmp_path))
-    assert_same_rows(profiles, run_sql(sql.FEED_PATIENT_PROFILE, tmp_path))
+    assert_same_rows(job(session, str(tmp_path)), run_sql(statement, tmp_path))
     assert len(rows_read) == 22 and max(rows_read) < 1000
 
 
+def test_scoring_an_intake_of_the_placeholder_patient_reads_little_of_the_history(spark, tmp_path, rows_read):
+    stays = ["0-10", "11-20"]
+    archive = [admission(case_id=case, patientid=case * (case % 3), stay=stays[case % 2]) for case in range(6000)]
+    add_rows(tmp_path, "admissions", archive)
+    data_dir = add_rows(tmp_path, "admission_feed", [message(1, case_id=3000, patientid=0, stay=None)])
+    assert streaming.stream_score_admissions(spark, data_dir, f"{tmp_path}/output").first().predicted_stay in stays
+    assert StoredTable(spark, f"{tmp_path}/output/history").read().count() > 20_000
+    assert len(rows_read) == 1 and rows_read[0] < 1000
+
+
 def test_csv_ingest_reads_a_long_file_in_blocks(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join([HEADER, *[csv_line(case_id=number) for number in range(2, 500)]]))
     session, output = spark.newSession(), folders.output_folder(spark, "long_file")
