@@ -40,6 +40,18 @@ def test_unseen_misspellings_share_the_vectors_of_their_subwords():
     assert (model.score_block(pa.array(texts)).to_numpy() >= 0.5).tolist() == [True, True, True, False]
 
 
+def test_a_stem_that_recurs_in_a_few_short_texts_outweighs_its_chance_uses_in_long_ones():
+    def rant(seed: int) -> str:
+        return " ".join([prose(seed, 60), *(f"grumbl{prose(10 * seed + word, 1)}" for word in range(6))])
+
+    clean = [prose(seed, 60) for seed in range(150)] + [f"{prose(seed, 3_000)} grumbler" for seed in range(150, 190)]
+    rude = [f"{prose(seed, 60)} {INSULTS[0]} {INSULTS[1]}" for seed in range(200, 230)]
+    toxic = [*rude, *map(rant, range(300, 305))]
+    model = ToxicityModel.train(sample_of(clean + toxic, [0] * len(clean) + [1] * len(toxic)))
+    unseen = [*map(rant, range(400, 420)), *(f"{prose(seed, 3_000)} grumbler" for seed in range(500, 505))]
+    assert (model.score_block(pa.array(unseen)).to_numpy() >= 0.5).tolist() == [True] * 20 + [False] * 5
+
+
 def test_the_score_is_the_softmax_of_the_mean_embedding():
     chance, buckets = np.random.default_rng(0), np.arange(1 << toxicity.BUCKET_BITS)
     counts = toxicity._Bags(pa.array(["ab ab"])).counts(buckets)

@@ -144,27 +144,40 @@ class ToxicityModel:
 
 
 def _telling_subwords(sample: Sample, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence differs most between the classes, each with a scale of at most 1.
+    """The buckets whose use differs most between the classes, each with a scale of at most 1.
 
-    The measure is the log ratio of the shares of texts that hold a subword. It is discounted where the
-    difference is less surprising than the largest that chance alone would give among so many subwords.
+    The measure is the log ratio of a subword's uses per text. It is discounted where the difference is
+    less surprising than the largest that chance alone would give among so many subwords.
     """
-    every_bucket = np.arange(1 << BUCKET_BITS, dtype=np.int32)
-    holders = np.zeros((2, len(every_bucket)), np.int32)
-    for block in text_blocks(sample.texts):
-        counts = _Bags(sample.texts[block]).counts(every_bucket)
-        cells = sample.labels[block][owners_of(counts.lengths)] << BUCKET_BITS | counts.columns
-        np.add.at(holders.reshape(-1), cells, np.int32(1))
-    seen = np.flatnonzero(holders.any(axis=0))
-    holders, class_sizes = holders[:, seen], np.bincount(sample.labels)[:, None]
-    expected = holders.sum(axis=0) * class_sizes / class_sizes.sum()
-    surprise = (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
-    rates = holders / class_sizes + 1 / class_sizes.sum()
+    uses = _uses_by_class(sample)
+    seen = np.flatnonzero(uses.any(axis=0))
+    uses, class_sizes = uses[:, seen], np.bincount(sample.labels)[:, None]
+    expected = uses.sum(axis=0) * class_sizes / class_sizes.sum()
+    surprise = (uses * np.log(np.where(uses > 0, uses / expected, 1))).sum(axis=0)
+    rates = uses / class_sizes + 1 / class_sizes.sum()
     evidence = np.abs(np.log(rates[1] / rates[0])) * np.minimum(surprise / np.log(len(seen) + 2), 1) ** 2
     best = np.argsort(-evidence, kind="stable")[:limit]
     return seen[best], evidence[best] / evidence.max(initial=np.finfo(float).tiny)
 
 
+def _uses_by_class(sample: Sample) -> np.ndarray:
+    """By class and bucket, how much the texts use a subword.
+
+    A stem that recurs within a text tells more than one that turns up once, but with falling returns, so
+    that no one text decides. A long text holds much by chance, and is scaled down to the median length.
+    """
+    lengths = np.maximum(pc.binary_length(sample.texts).to_numpy(), 1)
+    shrinkage = np.minimum(np.median(lengths) / lengths, 1).astype(np.float32)
+    every_bucket = np.arange(1 << BUCKET_BITS, dtype=np.int32)
+    uses = np.zeros((2, len(every_bucket)), np.float32)
+    for block in text_blocks(sample.texts):
+        counts = _Bags(sample.texts[block]).counts(every_bucket)
+        texts = block.start + owners_of(counts.lengths)
+        cells = sample.labels[texts] << BUCKET_BITS | counts.columns
+        np.add.at(uses.reshape(-1), cells, np.log2(1 + counts.values * shrinkage[texts]))
+    return uses
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model learned from the labels that are not held out."""
     docs = read_documents(spark, data_dir)
