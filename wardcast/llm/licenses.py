@@ -90,10 +90,13 @@ class TemplateIndex:
         signatures = [
             (self._multipliers[..., None] * _short(passage.shingles)).min(axis=2) for passage in self.passages
         ]
-        self._keys = _band_keys(np.array(signatures).transpose(2, 1, 0))
-        self._members = {
-            windows: np.flatnonzero([passage.windows == windows for passage in self.passages]) for windows in self.bands
-        }
+        keys = _band_keys(np.array(signatures).transpose(2, 1, 0))
+        # For each kind of windows and each band: the keys in ascending order, and their passages.
+        self._keys, self._members = {}, {}
+        for windows, n_bands in self.bands.items():
+            members = np.flatnonzero([passage.windows == windows for passage in self.passages]).astype(np.int32)
+            own_keys = keys[:n_bands, members]
+            self._keys[windows], self._members[windows] = np.sort(own_keys), members[np.argsort(own_keys)]
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = Words.normalised(texts)
@@ -132,13 +135,14 @@ class TemplateIndex:
         for band, multipliers in enumerate(self._multipliers):
             wanted = [windows for windows, n_bands in self.bands.items() if band < n_bands]
             for windows, minima in _window_minima([multiplier * short for multiplier in multipliers], wanted):
-                keys, members = _band_keys(minima), self._members[windows]
-                own_keys = self._keys[band, members]
+                keys, own_keys = _band_keys(minima), self._keys[windows][band]
                 occupied[own_keys >> 32 - _FILTER_BITS] = True
                 likely = np.flatnonzero(occupied.take(keys >> 32 - _FILTER_BITS))
                 occupied[own_keys >> 32 - _FILTER_BITS] = False
-                window, member = np.nonzero(keys[likely, None] == own_keys)
-                candidates.update(zip(members[member].tolist(), (likely[window] * windows.stride).tolist()))
+                first = own_keys.searchsorted(keys[likely])
+                n_equal = own_keys.searchsorted(keys[likely], "right") - first
+                passages = self._members[windows][band, ranges(first, n_equal)]
+                candidates.update(zip(passages.tolist(), np.repeat(likely * windows.stride, n_equal).tolist()))
         return candidates
 
     @staticmethod
