@@ -2,11 +2,13 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table, with_clashing_columns
 from tests.support import table_rows
+from wardcast.llm import sieve
 from wardcast.llm.decontamination import OverlapRule, SeedIndex, benchmark_overlaps, drop_contaminated, find_overlaps
 
 SCHEMA = "item_id long, text string"
@@ -68,9 +70,36 @@ def test_odd_rows_give_the_same_in_one_part_or_many(spark, max_index_bytes):
     assert [row.overlaps for row in kept] == ["mine"] * len(ODD_TEXTS)
 
 
+def test_a_sieve_passes_all_of_its_hashes_and_few_others(spark):
+    own, foreign = np.random.default_rng(0).integers(0, 2**64, (2, 20_000), np.uint64)
+    mesh = sieve.Sieve(spark.createDataFrame(pa.table({"hash": own.view(np.int64)})))
+    assert mesh.passes(own).all() and mesh.passes(foreign).mean() < 0.002
+
+
+@pytest.mark.parametrize("slot_bits", [1, sieve.MAX_SLOT_BITS])
+def test_a_large_benchmark_costs_three_passes_even_with_a_full_sieve(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr(sieve, "MAX_SLOT_BITS", slot_bits)
+    items = [prose(seed, 13) for seed in range(5)]
+    texts = [f"{prose(-seed, seed)} {edited(items[seed % 5], seed, seed % 4)}" for seed in range(80)]
+    docs, benchmark = documents(spark, texts).coalesce(1), table(spark, list(enumerate(items)), SCHEMA).coalesce(1)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    found = find_overlaps(docs.mapInArrow(counting, docs.schema), benchmark, max_index_bytes=1).collect()
+    assert rows_read.value <= 3 * len(texts)
+    assert sum(row.contaminated for row in found) == 60
+    assert sorted(found) == sorted(find_overlaps(docs, benchmark).collect())
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [prose(1, 30)]), table(spark, [], SCHEMA)).count() == 1
     assert find_overlaps(documents(spark, []), table(spark, [(1, prose(1, 30))], SCHEMA)).collect() == []
+    without_seeds = table(spark, [(1, "too short"), (2, None)], SCHEMA)
+    assert find_overlaps(documents(spark, []), without_seeds, max_index_bytes=1).collect() == []
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, small_dir):

@@ -7,6 +7,7 @@ compared one by one. The masks are chosen so that no qualifying overlap can miss
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import GOLDEN, HashIndex, lists_by_owner, merge_intervals, struct_array, window_hashes
+from wardcast.llm.sieve import Sieve
 from wardcast.llm.tables import read_corpus_table, read_documents
 from wardcast.llm.texts import Words, map_texts, whole_text
-from wardcast.operators.joins import join_back
+from wardcast.operators.joins import join_back, rows_with_keys
 from wardcast.operators.relational import union_all
 from wardcast.sources.scratch import Scratch, keep
 
@@ -61,6 +63,19 @@ class OverlapRule:
         runs = window_hashes(word_hashes, self.run)
         return [runs[: -self.run - gap] * GOLDEN + runs[self.run + gap :] for gap in self.gaps()]
 
+    def seed_lists(self, texts: pa.Array, sieve: Sieve | None = None) -> pa.Array:
+        """Each text's seeds under all masks, or only those that pass the sieve."""
+        words, seeds, owners = Words.normalised(texts), [], []
+        for gap, of_mask in zip(self.gaps(), self.seeds(words.hashes)):
+            owner = words.owners[: len(of_mask)]
+            wanted = owner == words.owners[2 * self.run + gap - 1 :]
+            if sieve:
+                wanted &= sieve.passes(of_mask)
+            seeds.append(of_mask[wanted].view(np.int64))
+            owners.append(owner[wanted])
+        seeds, owners = np.concatenate(seeds), np.concatenate(owners)
+        return lists_by_owner(pa.array(seeds[np.argsort(owners, kind="stable")]), owners, len(texts))
+
 
 class SeedIndex:
     """The words of some benchmark items, and their seeds under each mask."""
@@ -120,8 +135,9 @@ def find_overlaps(
     ``n_words`` of each overlapping stretch. Case, spacing and punctuation play no part. A null or empty
     text, on either side, overlaps nothing, and a repeated item counts once.
 
-    A benchmark of up to ``max_index_bytes`` is broadcast, and the documents are not shuffled. A larger
-    one is searched for part by part, with one pass over the documents for each.
+    A benchmark of up to ``max_index_bytes`` is broadcast, and the documents are not shuffled. The seeds of
+    a larger one are joined by a shuffle, and only the texts with a hit are verified, part by part. So the
+    number of passes over the documents does not grow with the benchmark.
     """
     overlaps = F.col("overlaps")
     row = F.col("row").withField("overlaps", overlaps).withField("contaminated", F.size(overlaps) > 0)
@@ -137,24 +153,49 @@ def drop_contaminated(
 
 def _rows_and_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_index_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
-    parts = list(_bounded_parts(items, max_index_bytes))
     row = F.struct("*").alias("row")
-    if len(parts) == 1:
+    if _fits_index(*_measure(items), max_index_bytes):
         return docs.select(row, F.sort_array(_overlaps_with(items, rule)).alias("overlaps"))
 
     text_key = F.md5("text").alias("text_key")
     with Scratch(docs.sparkSession, "benchmark-parts") as scratch:
-        found = [scratch.store(docs.select(text_key, F.explode(_overlaps_with(part, rule)))) for part in parts]
+        items = scratch.store(items)
+        suspects = _sharing_a_seed(docs.select(text_key, "text"), items, rule, scratch)
+        found = [
+            scratch.store(suspects.select("text_key", F.explode(_overlaps_with(part, rule))))
+            for part in _bounded_parts(items, max_index_bytes)
+        ]
         by_text = keep(union_all(*found).groupBy("text_key").agg(F.collect_set("col").alias("overlaps")), "overlaps")
     overlaps = F.coalesce(F.sort_array("overlaps"), F.array().cast(OVERLAPS_TYPE))
     return join_back(docs.select(row, text_key), by_text, ["text_key"]).select("row", overlaps.alias("overlaps"))
 
 
+def _sharing_a_seed(texts: DataFrame, items: DataFrame, rule: OverlapRule, scratch: Scratch) -> DataFrame:
+    """The different texts that have a seed of some item. Common seeds and much copied texts are joined in slices."""
+
+    def seeds(sieve: Sieve | None) -> Column:
+        lists = map_texts("text", partial(rule.seed_lists, sieve=sieve), "array<long>")
+        return F.explode(F.array_distinct(lists)).alias("seed")
+
+    item_seeds = scratch.store(items.select(seeds(None)).distinct())
+    probes = scratch.store(texts.select("text_key", seeds(Sieve(item_seeds))))
+    hits = scratch.store(rows_with_keys(probes, item_seeds).select("text_key").distinct())
+    return scratch.store(rows_with_keys(texts, hits).distinct())
+
+
+def _measure(items: DataFrame) -> tuple[int, int | None]:
+    return items.agg(F.count("*"), F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()
+
+
+def _fits_index(n_items: int, n_bytes: int | None, max_bytes: int) -> bool:
+    return n_items <= 1 or n_bytes <= max_bytes
+
+
 def _bounded_parts(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
     """Halve the items until each part is measured to fit, or is a single item."""
-    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()
-    if n_items <= 1 or n_bytes <= max_bytes:
-        if n_items or not depth:
+    n_items, n_bytes = _measure(items)
+    if _fits_index(n_items, n_bytes, max_bytes):
+        if n_items:
             yield items
         return
     side = F.xxhash64(F.lit(depth), "item_id", "text") < 0
