@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from wardcast.functions.draws import hashed_draw
 from wardcast.llm.arrays import piece_sums, ranges, struct_array
 from wardcast.llm.segmentation import MAX_WORD_BYTES, Vocabulary
+from wardcast.llm.stored_models import StorableModel
 from wardcast.llm.tables import held_out, read_documents, tokenizer_file
-from wardcast.llm.texts import Words, binary_array, distinct_values, map_texts, text_blocks, whole_text
+from wardcast.llm.texts import Words, binary_array, distinct_values, flat_bytes, map_texts, text_blocks, whole_text
 from wardcast.session import ship_library
 from wardcast.sources.scratch import Scratch
 
@@ -33,7 +34,7 @@ _BLOCK_BYTES = 4 << 20
 _SMOOTHING = 1e-3
 
 
-class LanguageIdentifier:
+class LanguageIdentifier(StorableModel):
     """Piece probabilities by language (one column each), and each language's share of the documents."""
 
     def __init__(self, vocabulary: Vocabulary, languages: Sequence[str], probabilities: np.ndarray, priors: np.ndarray):
@@ -124,6 +125,21 @@ class LanguageIdentifier:
             score=pc.if_else(has_letter, posterior, 0.0),
         )
 
+    def _to_arrays(self) -> dict[str, np.ndarray]:
+        letters, offsets = flat_bytes(pa.array(self.vocabulary.pieces))
+        return {
+            "letters": letters,
+            "piece_lengths": np.diff(offsets),
+            "languages": np.array(self.languages, str),
+            "probabilities": self.vocabulary.probabilities(self._weights),
+            "priors": np.exp(self._log_priors),
+        }
+
+    @classmethod
+    def _from_arrays(cls, **arrays: np.ndarray) -> "LanguageIdentifier":
+        vocabulary = Vocabulary(binary_array(arrays["letters"], arrays["piece_lengths"]).to_pylist())
+        return cls(vocabulary, arrays["languages"].tolist(), arrays["probabilities"], arrays["priors"])
+
     def _expected_counts(self, words: DataFrame) -> np.ndarray:
         shared = words.sparkSession.sparkContext.broadcast((self.vocabulary, self._weights))
         sums = (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import mix, offsets_of, starts_run
+from wardcast.llm.stored_models import StorableModel
 from wardcast.llm.tables import held_out, read_corpus_table, read_documents
 from wardcast.llm.texts import Words, map_texts, text_blocks
 from wardcast.llm.training import Sample, SparseRows, descend, labelled_sample, sigmoid
@@ -55,7 +56,7 @@ def _repeats(words: Words, width: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(StorableModel):
     """The ascending ``grades``, a threshold below each but the first, and the shared ``weights``."""
 
     grades: np.ndarray

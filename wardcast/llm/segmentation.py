@@ -40,6 +40,7 @@ class Vocabulary:
         self._children[self._bases[self._parents[2:]] + last_bytes] = np.arange(2, len(self._parents))
         self._piece_at = np.full(len(self._parents), len(self.pieces))
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._scales = _SCALE_PER_BYTE ** np.array([[len(piece)] for piece in self.pieces])
 
     @classmethod
     def from_ranks(cls, path: str) -> "Vocabulary":
@@ -48,10 +49,13 @@ class Vocabulary:
 
     def weights(self, probabilities: np.ndarray) -> np.ndarray:
         """Piece-by-model probabilities in the scaled form that the sums take, with a zero row for no piece."""
-        scales = _SCALE_PER_BYTE ** np.array([len(piece) for piece in self.pieces])
-        scaled = np.maximum(probabilities, MIN_PROBABILITY) * scales[:, None]
+        scaled = np.maximum(probabilities, MIN_PROBABILITY) * self._scales
         return np.vstack([scaled, np.zeros(probabilities.shape[1])])
 
+    def probabilities(self, weights: np.ndarray) -> np.ndarray:
+        """The inverse of ``weights``."""
+        return weights[:-1] / self._scales
+
     def log_likelihoods(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """For each word and model, the log of the probability summed over the word's segmentations."""
         result = np.zeros((len(words), weights.shape[1]))

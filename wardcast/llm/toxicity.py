@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import GOLDEN, mix, owners_of, piece_sums, ranges
+from wardcast.llm.stored_models import StorableModel
 from wardcast.llm.tables import held_out, read_corpus_table, read_documents
 from wardcast.llm.texts import Words, flat_bytes, map_texts, text_blocks
 from wardcast.llm.training import Sample, SparseRows, descend, labelled_sample, sigmoid
@@ -65,7 +66,7 @@ class _Bags:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(StorableModel):
     """``embeddings`` for some hash ``buckets`` of subwords, and the softmax's ``weights`` and ``biases``.
 
     Every other subword has the zero vector.
