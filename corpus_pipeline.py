@@ -64,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             table.replace(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs
+
+
+def funnel(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """For each stage that a run has completed in ``output_dir``, how many documents it kept and dropped."""
+    n_given, report = read_corpus_table(spark, data_dir, "documents").count(), []
+    for step, (name, _) in enumerate(STAGES, 1):
+        table = StoredTable(spark, f"{output_dir}/{name}")
+        if not table.exists():
+            break
+        n_kept = table.read().count()
+        report.append((step, name, n_kept, n_given - n_kept))
+        n_given = n_kept
+    return spark.createDataFrame(report, "step int, stage string, n_kept long, n_dropped long")
