@@ -19,7 +19,8 @@ def overlaps(items: list[str], texts: list[str], rule: OverlapRule = OverlapRule
 
 
 def covered_words(text: list[str], item: list[str], rule: OverlapRule) -> set[int]:
-    width, allowed = (rule.window, rule.substitutions) if len(item) >= rule.window else (len(item), 0)
+    width = min(len(item), rule.window)
+    allowed = rule.substitutions * width // rule.window
     return {
         place
         for start in range(len(text) - width + 1 if width >= rule.min_item_words else 0)
@@ -60,14 +61,32 @@ def test_odd_rows_give_the_same_in_one_part_or_many(spark, max_index_bytes):
     texts = [*ODD_TEXTS, f"😀é “{shouted}” {second}.", prose(3, 100_000) + " " + second, first, first]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(ODD_TEXTS) + [1, 2, 3, 3]))
     rows = find_overlaps(docs, benchmark, max_index_bytes=max_index_bytes).collect()
-    assert sorted(row.doc_id for row in rows if row.contaminated) == [1, 2, 3, 3]
+    assert sorted(row.doc_id or 0 for row in rows if row.contaminated) == [0, 1, 2, 3, 3]
+    assert next(row for row in rows if row.text == "a").overlaps == [(4, 0, 1, 1)]
     both = next(row for row in rows if row.doc_id == 1)
     assert [(one.item_id, both.text[one.start : one.end], one.n_words) for one in both.overlaps] == [
         (None, second, 9),
         (1, shouted, 20),
     ]
     kept = drop_contaminated(docs, benchmark, max_index_bytes=max_index_bytes).collect()
-    assert [row.overlaps for row in kept] == ["mine"] * len(ODD_TEXTS)
+    assert [row.overlaps for row in kept] == ["mine"] * (len(ODD_TEXTS) - 1)
+
+
+@pytest.mark.parametrize("size", range(1, 13))
+def test_a_short_item_is_caught_whole_and_with_its_share_of_substitutions(size):
+    words = [f"w{number}" for number in range(size)]
+    for n_replaced in range(min(size, 2) + 1):
+        texts = [
+            " ".join(["so", *("other" if place in replaced else word for place, word in enumerate(words)), "on"])
+            for replaced in combinations(range(size), n_replaced)
+        ]
+        assert {len(found) for found in overlaps([" ".join(words)], texts)} == {n_replaced <= (size >= 7)}
+
+
+def test_short_items_of_a_large_benchmark_are_caught(spark):
+    benchmark = table(spark, [(1, "who wrote it"), (2, "a b c d e f g")], SCHEMA)
+    docs = documents(spark, ["So, who wrote it?", "a b x d e f g", "who wrote that"])
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark, max_index_bytes=1).collect()] == [2]
 
 
 def test_a_sieve_passes_all_of_its_hashes_and_few_others(spark):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import GOLDEN, HashIndex, lists_by_owner, merge_intervals, struct_array, window_hashes
+from wardcast.llm.arrays import GOLDEN, HashIndex, lists_by_owner, merge_intervals, ranges, struct_array, window_hashes
 from wardcast.llm.sieve import Sieve
 from wardcast.llm.tables import read_corpus_table, read_documents
 from wardcast.llm.texts import Words, map_texts, whole_text
@@ -35,17 +35,17 @@ _HITS_AT_ONCE = 1 << 15
 class OverlapRule:
     """``window`` aligned words with at most ``substitutions`` differences are an overlap.
 
-    An item with fewer words must occur whole and unchanged. One with fewer than ``min_item_words``
-    could be any common phrase, and is ignored.
+    An item with fewer words must occur whole, with at most the same share of differences: by default one
+    in 7 to 12 words, and none in fewer. Raise ``min_item_words`` to ignore items that could be any common phrase.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_item_words: int = 8
+    min_item_words: int = 1
 
     def __post_init__(self):
-        if self.substitutions < 0 or not 0 < 2 * self.run <= self.min_item_words:
-            raise ValueError("the window needs substitutions + 2 runs of words, and an item two such runs")
+        if self.substitutions < 0 or self.run < 1 or self.min_item_words < 1:
+            raise ValueError("the window needs substitutions + 2 runs of words, and an item at least one word")
 
     @property
     def run(self) -> int:
@@ -63,28 +63,58 @@ class OverlapRule:
         runs = window_hashes(word_hashes, self.run)
         return [runs[: -self.run - gap] * GOLDEN + runs[self.run + gap :] for gap in self.gaps()]
 
+    def allowed(self, n_words: np.ndarray) -> np.ndarray:
+        """How many differences an overlap with an item of so many words may have. It is -1 for an ignored item."""
+        in_proportion = self.substitutions * n_words // self.window
+        sizes = [n_words >= self.window, n_words >= self.min_item_words]
+        return np.select(sizes, [self.substitutions, in_proportion], -1)
+
+    def pieces(self, items: Words) -> dict[int, np.ndarray]:
+        """By their width, the first words of the pieces that are the seeds of items shorter than the window.
+
+        An item has one piece more than it may have differences, so one is untouched.
+        """
+        short = np.flatnonzero((items.counts >= self.min_item_words) & (items.counts < self.window))
+        n_pieces = self.allowed(items.counts[short]) + 1
+        widths = np.repeat(items.counts[short] // n_pieces, n_pieces)
+        first = np.repeat(items.bounds[short], n_pieces) + ranges(0, n_pieces) * widths
+        return {width: first[widths == width] for width in np.unique(widths).tolist()}
+
     def seed_lists(self, texts: pa.Array, sieve: Sieve | None = None) -> pa.Array:
-        """Each text's seeds under all masks, or only those that pass the sieve."""
+        """Each item's seeds and pieces or, given the sieve of all these, what passes it of each document."""
         words, seeds, owners = Words.normalised(texts), [], []
+
+        def add(hashes: np.ndarray, first: np.ndarray) -> None:
+            wanted = sieve.passes(hashes) if sieve else slice(None)
+            seeds.append(hashes[wanted].view(np.int64))
+            owners.append(words.owners[first[wanted]])
+
         for gap, of_mask in zip(self.gaps(), self.seeds(words.hashes)):
-            owner = words.owners[: len(of_mask)]
-            wanted = owner == words.owners[2 * self.run + gap - 1 :]
-            if sieve:
-                wanted &= sieve.passes(of_mask)
-            seeds.append(of_mask[wanted].view(np.int64))
-            owners.append(owner[wanted])
+            first = np.flatnonzero(words.owners[: len(of_mask)] == words.owners[2 * self.run + gap - 1 :])
+            add(of_mask[first], first)
+        if sieve:
+            sizes = np.arange(self.min_item_words, self.window)
+            for width in np.unique(sizes // (self.allowed(sizes) + 1)).tolist():
+                add(*words.shingles(width))
+        else:
+            for width, first in self.pieces(words).items():
+                add(window_hashes(words.hashes, width)[first], first)
         seeds, owners = np.concatenate(seeds), np.concatenate(owners)
         return lists_by_owner(pa.array(seeds[np.argsort(owners, kind="stable")]), owners, len(texts))
 
 
 class SeedIndex:
-    """The words of some benchmark items, and their seeds under each mask."""
+    """The words of some benchmark items, their seeds under each mask, and the pieces of the short ones."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, rule: OverlapRule):
         words = Words.normalised(texts)
         self._item_ids, self._rule = item_ids, rule
         self._hashes, self._owners, self._bounds = words.hashes, words.owners, words.bounds
         self._seeds = [HashIndex(seeds) for seeds in rule.seeds(words.hashes)]
+        self._pieces = [
+            (width, first, HashIndex(window_hashes(words.hashes, width)[first]))
+            for width, first in rule.pieces(words).items()
+        ]
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
         """For each text, its longest stretches that are covered by overlaps with one item."""
@@ -92,12 +122,9 @@ class SeedIndex:
         # Each item gets its own lane of word numbers, so that only its own intervals merge.
         lane = len(words.hashes) + 1
         starts = ends = np.zeros(0, np.int64)
-        for index, seeds in zip(self._seeds, self._rule.seeds(words.hashes)):
-            for in_text, in_item in index.join(seeds, _HITS_AT_ONCE):
-                item, first, stop = self._verify(words, in_text, in_item)
-                starts, ends = merge_intervals(
-                    np.append(starts, item * lane + first), np.append(ends, item * lane + stop)
-                )
+        for in_text, in_item in self._hits(words):
+            item, first, stop = self._verify(words, in_text, in_item)
+            starts, ends = merge_intervals(np.append(starts, item * lane + first), np.append(ends, item * lane + stop))
         order = np.argsort(starts % lane, kind="stable")
         (item, first), stop = np.divmod(starts[order], lane), ends[order] % lane
         start, end = words.code_point_spans(first, stop)
@@ -105,6 +132,14 @@ class SeedIndex:
         found = struct_array(item_id=self._item_ids.take(item), start=start, end=end, n_words=n_words)
         return lists_by_owner(found, words.owners[first], len(texts))
 
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where equal seeds or pieces start in the texts and in the items, a bounded number at a time."""
+        for index, seeds in zip(self._seeds, self._rule.seeds(words.hashes)):
+            yield from index.join(seeds, _HITS_AT_ONCE)
+        for width, first, index in self._pieces:
+            for in_text, piece in index.join(window_hashes(words.hashes, width), _HITS_AT_ONCE):
+                yield in_text, first[piece]
+
     def _verify(self, words: Words, in_text: np.ndarray, in_item: np.ndarray) -> tuple[np.ndarray, ...]:
         """The item, first word and end of every qualifying window that holds one of the hits."""
         rule = self._rule
@@ -119,7 +154,7 @@ class SeedIndex:
 
         item_size = self._bounds[item + 1] - self._bounds[item]
         width = np.minimum(item_size, rule.window)
-        allowed = np.select([item_size >= rule.window, item_size >= rule.min_item_words], [rule.substitutions, 0], -1)
+        allowed = rule.allowed(item_size)
         in_window = np.take_along_axis(faults, np.arange(rule.window) + width[:, None], 1) - faults[:, : rule.window]
         hit, place = np.nonzero(in_window <= allowed[:, None])
         first = in_text[hit] + shifts[place]
