@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.support import example_arrays, lead_over_commonest
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
-from wardcast.ml import binning, blocks
+from wardcast.ml import binning, blocks, boosting
 from wardcast.ml.base import Trial
 from wardcast.ml.boosting import BoostedTrees
 from wardcast.ml.first_trees import FirstTrees
@@ -90,8 +90,20 @@ def test_trees_depend_neither_on_other_trials_nor_on_partitions(spark, gappy_pro
     assert together.to_table() == alone.to_table()
 
 
-def test_a_held_out_folds_features_do_not_shape_its_model(spark, monkeypatch):
-    monkeypatch.setattr(binning, "SAMPLE_ROWS", 150)
+def test_edges_are_the_exact_quantiles_of_all_rows_even_with_many_copies(spark):
+    features = np.random.default_rng(0).normal([0, 1e9, 0], [5, 1e-3, 1], (15_000, 3))
+    features[:6_000] = features[0]
+    features[::7, 2] = MISSING
+    folds = np.arange(len(features)) % 3
+    with blocks.cached_blocks(as_examples(spark, features, folds), 3) as cached:
+        found = boosting._bin(cached, {1, -1}, 3, 32, MISSING)
+    for unseen, slot in product((1, -1), range(3)):
+        values = np.sort(features[(folds != unseen) & (features[:, slot] != MISSING), slot])
+        expected = {*values[np.arange(1, 32) * len(values) // 32], values[-1]}
+        assert found[unseen].edges[slot].tolist() == sorted(expected)
+
+
+def test_a_held_out_folds_features_do_not_shape_its_model(spark):
     features, labels = toy_problem()
     features += np.random.default_rng(0).normal(0, 0.3, features.shape)
     learner, examples = BoostedTrees(rounds=2, max_depth=3), as_examples(spark, features, labels)
@@ -113,7 +125,7 @@ def test_a_round_caches_its_margins_anew_but_not_the_binned_rows(spark, monkeypa
     monkeypatch.setattr(blocks.Blocks, "total", noting_total)
     features = np.random.default_rng(0).random((600, 60))
     BoostedTrees(rounds=6, max_depth=1).fit(as_examples(spark, features, toy_problem()[1]))
-    lasting = cached[3].keys() & cached[-1].keys()
+    lasting = cached[binning.QUANTILE_PASSES + 3].keys() & cached[-1].keys()
     assert sum(cached[-1][rdd] for rdd in lasting) > 0.85 * sum(cached[-1].values())
 
 

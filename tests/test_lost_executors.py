@@ -53,7 +53,7 @@ def test_losses_before_and_after_a_checkpoint_change_no_model(spark, learner, mo
 
     def total_after_loss(self, measure, *arguments):
         passes.append(measure)
-        if len(passes) in (3, 12, 22):
+        if len(passes) in (3, 11, 12, 20, 22, 30):
             lose_an_executor(spark)
         return total(self, measure, *arguments)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardcast.ml import trees as stored
 from wardcast.ml.base import Classifier, Learner, Scorer, Shape, Trial, feature_array, setting, softmax
-from wardcast.ml.binning import Binning, find_binning, merge_by_fold, spread_by_fold
+from wardcast.ml.binning import Binning, find_binnings
 from wardcast.ml.blocks import Blocks, cached_blocks, feature_matrix
 from wardcast.ml.histograms import (
     GRADIENT_SCALE,
@@ -111,12 +111,8 @@ class BoostedTrees(Learner):
 
 
 def _bin(blocks: Blocks, held_out: set[int], width: int, max_bins: int, missing: float) -> dict[int, Binning]:
-    """Find a binning for each held-out fold in one pass, and convert the blocks to them."""
-    spreads = blocks.total(partial(spread_by_fold, missing=missing), {}, merge_by_fold)
-    binnings = {
-        unseen: find_binning((spread for fold, spread in spreads.items() if fold != unseen), width, max_bins, missing)
-        for unseen in held_out
-    }
+    """Find a binning for each held-out fold in shared passes, and convert the blocks to them."""
+    binnings = find_binnings(blocks, held_out, width, max_bins, missing)
     blocks.convert(partial(bin_block, binnings=binnings))
     return binnings
 
