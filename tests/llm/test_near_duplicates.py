@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table, with_clashing_columns
 from tests.support import table_rows
+from wardcast.llm import near_duplicates
 from wardcast.llm.components import connected_components
 from wardcast.llm.count_tree import CountTree, count_vectors, is_similar
 from wardcast.llm.near_duplicates import (
@@ -108,6 +109,22 @@ def test_a_passage_that_the_sample_missed_brings_no_texts_together(spark):
         assert _Join(docs, Similarity(), block_weight=40_000, order_sample=0, scratch=scratch).members.isEmpty()
 
 
+def test_a_stock_phrase_sends_no_set_to_a_cell(spark):
+    def words(stem: str, n_words: int) -> str:
+        return " ".join(f"{stem}-{place}" for place in range(n_words))
+
+    docs = documents(spark, [f"{words(f'stock{seed % 20}', 12)} {words(f'own{seed}', 200)}" for seed in range(100)])
+    with Scratch(spark, "test") as scratch:
+        assert _Join(docs, Similarity(), block_weight=400_000, order_sample=0, scratch=scratch)._cells().isEmpty()
+
+
+def test_sets_right_at_the_threshold_meet_when_tokens_go_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "POSTINGS_PER_PART", 2_000)
+    sizes = [(fifth, size) for fifth in range(1, 60) for size in (5 * fifth, 4 * fifth)]
+    texts = [" ".join(f"w{stem}-{place}" for place in range(size + 4)) for stem, size in sizes]
+    assert_exact(by_id(duplicate_classes(documents(spark, texts))), texts, 5, 80)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert duplicate_classes(documents(spark, []), count_links=True).collect() == []

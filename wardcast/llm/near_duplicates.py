@@ -1,19 +1,20 @@
 """An exact Jaccard join on word shingles, by R-trees over count vectors.
 
 1. Texts with the same set become one, represented by their least id.
-2. Sets are dealt to cells so that any two similar ones meet: they share a token of their prefixes,
-   and all sets with that token go to the cell of the least of them. Sets whose prefix turns out to hold
-   a frequent token get a second one, of their truly rarest tokens.
+2. Sets are dealt to cells so that any two similar ones meet: they share many tokens of their prefixes,
+   and meet in the cell of the least set with the rarest of these. A set that shares only a few goes to no
+   cell. Sets that still depend on a frequent token get a second prefix, of their truly rarest tokens.
 3. An R-tree over each cell's count vectors rules out nearly all pairs. Only points travel for this.
 4. The texts of the surviving pairs are brought together and compared exactly.
 
 No task gets more than two blocks of a cluster, however large it is.
 """
 
+import math
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.draws import hashed_draw
@@ -23,6 +24,7 @@ from wardcast.llm.shingle_sets import Similarity, Sketcher
 from wardcast.llm.tables import read_documents, to_meet_texts
 from wardcast.llm.texts import map_texts, whole_text
 from wardcast.operators.joins import join_back
+from wardcast.operators.relational import union_all
 from wardcast.sources.scratch import Scratch, keep
 
 # A member weighs its bytes and a fixed amount more, so a block has at most 4,096 members.
@@ -36,6 +38,10 @@ _FREQUENT_SHARE = 1 / 16
 ORDER_SAMPLE_DOCUMENTS = 10_000
 MAX_COMMON_TOKENS = 500_000
 
+# Tokens outweigh their texts in a shuffle, so many of them go in parts, each freeing its disk for the next.
+POSTINGS_PER_PART = 10_000_000
+_MAX_PARTS = 8
+
 
 def duplicate_classes(
     docs: DataFrame,
@@ -57,7 +63,7 @@ def duplicate_classes(
         join = _Join(docs, similarity, block_weight, order_sample, scratch)
         classes = join.sets.select("digest", "id", "n_copies").join(join.components(), "id", "left")
         own, digest = F.col("doc_id"), F.when(F.col("n_shingles") > 0, F.col("digest"))
-        keyed = join.sketches.select("doc_id", "n_shingles", digest.alias("digest"))
+        keyed = join.identities.select("doc_id", "n_shingles", digest.alias("digest"))
         results = [
             F.when(own.isNotNull(), F.coalesce("parent", "id", own)).alias("component_id"),
             F.when(own.isNotNull(), F.coalesce("id", own)).alias("representative_id"),
@@ -102,17 +108,21 @@ class _Join:
         self._similarity, self._block_weight, self._scratch = similarity, block_weight, scratch
         docs = docs.select(F.col("doc_id").cast("long"), "text")
         sketcher = Sketcher(similarity, _common_tokens(docs, similarity, order_sample))
+        identity = map_texts("text", similarity.identities, shingle_sets.IDENTITY_TYPE)
+        self.identities = scratch.store(docs.select("doc_id", identity.alias("set")).select("doc_id", "set.*"))
         sketch = map_texts("text", sketcher, shingle_sets.SKETCH_TYPE)
-        self.sketches = scratch.store(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
         self.sets = scratch.store(
-            self.sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+            docs.where("doc_id IS NOT NULL")
+            .select("doc_id", sketch.alias("sketch"))
+            .select("doc_id", "sketch.*")
             .groupBy("digest")
             .agg(
                 F.min("doc_id").alias("id"),
                 F.count("*").alias("n_copies"),
-                *[F.first(name).alias(name) for name in ("point", "prefix")],
+                *[F.first(name).alias(name) for name in ("point", "prefix", "n_sure")],
             )
-        )
+            .withColumn("n_prefix", F.size("prefix"))
+        ).where("n_prefix > 0")
         self._texts = docs.select(F.col("doc_id").alias("id"), whole_text("text").alias("text"))
         clusters = to_meet_texts(scratch.store(self._clusters()))
         members = clusters.join(self._texts, "id").dropDuplicates(["id", "cluster"])
@@ -164,7 +174,7 @@ class _Join:
     def _cells(self) -> DataFrame:
         """Each ``tile`` and the ``id`` of its sets. Two that share only frequent tokens meet by second prefixes."""
         is_frequent = F.col("n") * _MEMBER_WEIGHT > _FREQUENT_SHARE * self._block_weight
-        shared = self._shared_postings(self.sets)
+        shared = self._without_commonest(self._shared_postings(self.sets))
         cells = self._scratch.store(shared.select(F.when(~is_frequent, F.col("tile")).alias("tile"), "id").distinct())
         unplaced = cells.where("tile IS NULL").select("id")
         if unplaced.isEmpty():
@@ -174,9 +184,30 @@ class _Join:
 
     def _shared_postings(self, prefixes: DataFrame) -> DataFrame:
         """Each ``id`` once per token that ``n`` > 1 prefixes hold, with the least of their ids as ``tile``."""
+        n_postings = prefixes.agg(F.sum("n_prefix")).first()[0] or 1
+        n_parts, parts = min(math.ceil(n_postings / POSTINGS_PER_PART), _MAX_PARTS), []
         postings = prefixes.select("id", F.explode("prefix").alias("token"))
-        shared = postings.groupBy("token").agg(F.min("id").alias("tile"), F.count("*").alias("n")).where("n > 1")
-        return join_back(postings, self._scratch.store(shared), ["token"], "n").where("n > 1")
+        for part in range(n_parts):
+            own = postings.where(F.pmod("token", F.lit(n_parts)) == part)
+            shared = own.groupBy("token").agg(F.min("id").alias("tile"), F.count("*").alias("n")).where("n > 1")
+            with Scratch(prefixes.sparkSession, "shared-tokens") as counts:
+                found = join_back(own, counts.store(shared), ["token"], "n").where("n > 1")
+                parts.append(self._scratch.store(found.drop("token")))
+        return union_all(*parts)
+
+    def _without_commonest(self, shared: DataFrame) -> DataFrame:
+        """Of ``n_sure`` tokens that two sets share, the rarest is not among the ``n_sure`` - 1 commonest of either.
+
+        The stock phrases that more and more texts share as a corpus grows thus send no set to a cell.
+        """
+        commonest_first = Window.partitionBy("id").orderBy(F.desc("n"), "tile")
+        return (
+            shared.groupBy("id", "n", "tile")
+            .count()
+            .join(self.sets.groupBy("id").agg(F.min("n_sure").alias("n_sure")), "id")
+            .withColumn("place", F.sum("count").over(commonest_first))
+            .where("place >= n_sure")
+        )
 
     def _rarest_prefixes(self, ids: DataFrame) -> DataFrame:
         """The prefixes of some sets in the order of their tokens' exact frequencies among them."""
@@ -187,7 +218,8 @@ class _Join:
         threshold = self._similarity.fraction
         n_spare = F.expr(f"count(*) * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}")
         prefix = F.slice(rarest_first, 1, n_spare.cast("int") + 1).alias("prefix")
-        return self._scratch.store(join_back(tokens, frequencies, ["token"], "count").groupBy("id").agg(prefix))
+        prefixes = join_back(tokens, frequencies, ["token"], "count").groupBy("id").agg(prefix)
+        return self._scratch.store(prefixes.withColumn("n_prefix", F.size("prefix")))
 
     def _clusters(self) -> DataFrame:
         """Screen each cell by its points. One too large for a task is passed on whole, to be screened in blocks."""

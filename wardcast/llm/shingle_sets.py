@@ -24,12 +24,16 @@ from wardcast.llm.arrays import (
 from wardcast.llm.count_tree import N_GROUPS, CountTree, PairTest, count_vectors, is_similar
 from wardcast.llm.texts import Words, text_blocks
 
-SKETCH_TYPE = "digest binary, n_shingles long, point binary, prefix array<long>"
+IDENTITY_TYPE = "digest binary, n_shingles long"
+SKETCH_TYPE = "digest binary, point binary, prefix array<long>, n_sure long"
 PAIR_SCHEMA = "left_id long, right_id long, similarity double"
 
 # Tiles are worked off in runs of about this weight, however many a task is given.
 _WEIGHT_AT_ONCE = 2 << 20
 
+# A prefix holds one token in so many of its set beyond those that a similar set may lack.
+_TOKENS_PER_EXTRA = 10
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,6 +62,11 @@ class Similarity:
     def token_lists(self, texts: pa.Array) -> pa.Array:
         return _lists(*self.sets(texts))
 
+    def identities(self, texts: pa.Array) -> pa.Array:
+        """A digest of each text's set, and the set's size."""
+        tokens, sizes = self.sets(texts)
+        return struct_array(digest=_digests(tokens, sizes), n_shingles=sizes)
+
     def _block_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, width = Words.between_spaces(pc.ascii_lower(texts)), self.shingle_words
         shingles = window_hashes(words.hashes, width)
@@ -73,10 +82,11 @@ class Similarity:
 
 
 class Sketcher:
-    """Reduces a text to a digest of its set, the set's size, its point, and its prefix.
+    """Reduces a text to a digest of its set, its point, and its prefix.
 
-    The prefix is the set's first tokens in one fixed order, just so many that any two similar sets share
-    one. Every order is exact; this one puts the ``common`` tokens last, so that few other sets do.
+    The prefix is the set's first tokens in one fixed order, so many that it shares ``n_sure`` of them with
+    the prefix of any similar set. Every order is exact; this one puts the ``common`` tokens last, so that
+    few other sets do.
     """
 
     def __init__(self, similarity: Similarity, common: np.ndarray):
@@ -89,13 +99,14 @@ class Sketcher:
             order_keys[places] = ranks.view(np.uint64) | np.uint64(1 << 63)
         threshold, sets = self._similarity.fraction, list(map(slice, offsets_of(sizes), offsets_of(sizes)[1:]))
         n_spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
-        n_prefix = np.minimum(n_spare + 1, sizes)
+        n_prefix = np.minimum(n_spare + 1 + sizes // _TOKENS_PER_EXTRA, sizes)
         points = [point.astype(np.min_scalar_type(point.max())).tobytes() for point in count_vectors(tokens, sizes)]
         return struct_array(
-            digest=pa.array([xxhash.xxh3_128_digest(tokens[own]) for own in sets], pa.binary()),
-            n_shingles=sizes,
+            digest=_digests(tokens, sizes),
             point=pa.array(points, pa.binary()),
             prefix=_lists(np.concatenate([np.sort(order_keys[own])[:n] for own, n in zip(sets, n_prefix)]), n_prefix),
+            # The smallest similar set has the fewest extra tokens.
+            n_sure=1 + (sizes - n_spare) // _TOKENS_PER_EXTRA,
         )
 
 
@@ -207,5 +218,10 @@ def _first_meetings(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tu
             yield member, partners[is_first], shares[is_first]
 
 
+def _digests(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    bounds = pairwise(offsets_of(sizes).tolist())
+    return pa.array([xxhash.xxh3_128_digest(tokens[first:stop]) for first, stop in bounds], pa.binary())
+
+
 def _lists(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), tokens.view(np.int64))
