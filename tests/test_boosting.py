@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.support import example_arrays, lead_over_commonest
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
-from wardcast.ml import binning, blocks, boosting
+from wardcast.ml import binning, blocks, boosting, histograms
 from wardcast.ml.base import Trial
 from wardcast.ml.boosting import BoostedTrees
 from wardcast.ml.first_trees import FirstTrees
@@ -129,6 +129,21 @@ def test_a_round_caches_its_margins_anew_but_not_the_binned_rows(spark, monkeypa
     assert sum(cached[-1][rdd] for rdd in lasting) > 0.85 * sum(cached[-1].values())
 
 
+def test_one_hot_blocks_cost_one_addition_per_row_and_give_the_plain_sums(spark):
+    chance = np.random.default_rng(0)
+    features, labels = np.hstack([np.eye(3)[chance.integers(0, 3, 900)] for _ in range(3)]), np.arange(900) % 2
+    with blocks.cached_blocks(as_examples(spark, features, labels), 9) as cached:
+        found = binning.find_binnings(cached, [-1], 9, 32, MISSING)
+    run = [blocks.Block(features[rows], labels[rows], np.zeros(450)) for rows in (slice(450), slice(450, None))]
+    block = histograms.bin_block(run, found)
+    assert len(block[-1].bundles) == 1
+
+    roots = histograms.Request(0, -1, np.zeros((2, 1), int), np.ones((2, 1), bool))
+    sums = histograms.sum_gradients((block, histograms.class_chances([np.zeros((2, 900))])), [roots], 10)
+    expected = (0.5 - labels) @ np.column_stack([np.ones(900), features])
+    assert (sums[1, :, 1] / histograms.GRADIENT_SCALE).tolist() == expected.tolist()
+
+
 def test_missing_is_told_apart_from_zero_and_from_lower_values(spark):
     values = np.repeat([-2000.0, MISSING, 0.0], 40)[:, None]
     examples = as_examples(spark, values, np.repeat([0, 1, 0], 40))
