@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.support import example_arrays, lead_over_commonest
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
-from wardcast.ml import binning, blocks, boosting, histograms
+from wardcast.ml import binning, blocks, boosting, decisions, histograms
 from wardcast.ml.base import Trial
 from wardcast.ml.boosting import BoostedTrees
 from wardcast.ml.first_trees import FirstTrees
@@ -90,6 +90,28 @@ def test_trees_depend_neither_on_other_trials_nor_on_partitions(spark, gappy_pro
     assert together.to_table() == alone.to_table()
 
 
+@pytest.mark.parametrize(("collected_bytes", "senders"), [(0, 4), (30_000, 64)])
+def test_large_histograms_are_not_collected_and_give_the_same_trees(
+    spark, gappy_problem, monkeypatch, collected_bytes, senders
+):
+    examples, learner = as_examples(spark, *gappy_problem), BoostedTrees(rounds=2, max_depth=5)
+    trials = [Trial({}), Trial({"max_depth": 2}, 1), Trial({}, 2)]
+    expected = [model.to_table() for model in learner.fit_trials(examples, trials)]
+    total, sizes = blocks.Blocks.total, [0]
+
+    def noting_total(self, measure, empty, *arguments):
+        if measure.func is histograms.sum_gradients:
+            sizes.append(8 * empty.size * self.n_partitions)
+        return total(self, measure, empty, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", noting_total)
+    monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr(decisions, "MAX_COLLECTED_BYTES", collected_bytes)
+    monkeypatch.setattr(decisions, "MAX_SENDERS", senders)
+    assert [model.to_table() for model in learner.fit_trials(examples, trials)] == expected
+    assert max(sizes) <= collected_bytes
+
+
 def test_edges_are_the_exact_quantiles_of_all_rows_even_with_many_copies(spark):
     features = np.random.default_rng(0).normal([0, 1e9, 0], [5, 1e-3, 1], (15_000, 3))
     features[:6_000] = features[0]
