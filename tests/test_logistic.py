@@ -3,9 +3,10 @@ import pytest
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.functions import array_to_vector
 
-from tests.support import assert_binomial, example_arrays, lead_over_commonest
+from tests.support import assert_binomial, example_arrays, lead_over_commonest, physical_plan
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
+from wardcast.ml import base, logistic
 from wardcast.ml.base import Trial
 from wardcast.ml.logistic import OneVsRestLogistic
 from wardcast.ml.tuning import predict_out_of_fold
@@ -115,3 +116,21 @@ def test_converged_weights_meet_the_conditions_of_a_minimum(spark, request, tabl
         slope = residual @ standardised / len(labels) + 0.005 * scaled[varies]
         slack = np.where(scaled[varies] == 0, abs(slope) - 0.005, abs(slope + 0.005 * np.sign(scaled[varies])))
         assert max(slack.max(), abs(residual.mean())) < 1e-6
+
+
+@pytest.mark.parametrize("is_spread", [True, False])
+def test_many_examples_are_shuffled_only_if_they_are_unevenly_spread(spark, monkeypatch, is_spread):
+    rows = spark.range(0, 640, numPartitions=16 if is_spread else 1)
+    examples = rows.selectExpr("array(double(id % 7), double(id % 5)) AS features", "int(id % 7 > id % 4) AS label")
+    learner, cached_blocks, seen = OneVsRestLogistic(max_iter=3), logistic.cached_blocks, []
+    expected = learner.fit(examples)
+
+    def noting_blocks(dealt, width):
+        seen.append(physical_plan(dealt))
+        return cached_blocks(dealt, width)
+
+    monkeypatch.setattr(base, "FEW_EXAMPLES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(logistic, "cached_blocks", noting_blocks)
+    assert learner.fit(examples).weights == pytest.approx(expected.weights, abs=1e-9)
+    assert ("Exchange" not in seen[0]) == is_spread
