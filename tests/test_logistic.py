@@ -8,6 +8,7 @@ from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
 from wardcast.ml import base, logistic
 from wardcast.ml.base import Trial
+from wardcast.ml.blocks import Block
 from wardcast.ml.logistic import OneVsRestLogistic
 from wardcast.ml.tuning import predict_out_of_fold
 
@@ -134,3 +135,17 @@ def test_many_examples_are_shuffled_only_if_they_are_unevenly_spread(spark, monk
     monkeypatch.setattr(logistic, "cached_blocks", noting_blocks)
     assert learner.fit(examples).weights == pytest.approx(expected.weights, abs=1e-9)
     assert ("Exchange" not in seen[0]) == is_spread
+
+
+def test_gradients_and_losses_are_the_plain_sums_without_unpacking_a_whole_block(monkeypatch):
+    features, labels = toy_problem(3000)
+    folds, fits = np.arange(3000) % 2, np.arange(200)
+    coefficients = np.random.default_rng(0).normal(size=(200, features.shape[1] + 1)) * fits[:, None] ** 2 / 100
+    monkeypatch.delattr(Block, "features")
+    sums = logistic._gradients_and_losses(Block(features, labels, folds), coefficients, fits % 3, fits % 4 - 1)
+
+    design, seen = np.column_stack([features, np.ones(3000)]), folds != (fits % 4 - 1)[:, None]
+    sign = np.where(labels == (fits % 3)[:, None], -1, 1)
+    losses = np.logaddexp(0, sign * (coefficients @ design.T))
+    assert sums[:, -1] == pytest.approx((seen * losses).sum(axis=1), rel=1e-12)
+    assert sums[:, :-1] == pytest.approx((seen * sign * -np.expm1(-losses)) @ design, abs=1e-8)

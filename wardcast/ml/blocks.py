@@ -49,6 +49,12 @@ class Block:
         matrix[:, self._is_number] = self._numbers
         return matrix
 
+    def with_intercept(self, rows: np.ndarray) -> np.ndarray:
+        """The features of some rows, each followed by a 1."""
+        matrix = np.unpackbits(self._ones[rows], axis=1, count=len(self._is_number) + 1).astype(float)
+        matrix[:, np.flatnonzero(self._is_number)], matrix[:, -1] = self._numbers[rows], 1
+        return matrix
+
     def slots(self) -> Iterator[np.ndarray]:
         """The values of one slot after another, which takes far less memory than all ``features``."""
         numbers = iter(self._numbers.T)

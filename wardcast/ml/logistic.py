@@ -22,8 +22,9 @@ from wardcast.ml.quasi_newton import minimise
 MAX_ITER = 10
 TOLERANCE = 1e-6
 
-# How many features and scores a task handles at a time, so that they stay in the processor's cache.
-_NUMBERS_PER_STEP = 65_536
+# So many rows stay in the processor's cache, and a product of as many factors up to 2 can't overflow.
+_ROWS_PER_STEP = 512
+_FITS_PER_STEP = 96
 
 
 def logistic_regression(train: DataFrame, **params: object) -> LogisticRegressionModel:
@@ -172,17 +173,31 @@ def _gradients_and_losses(
 ) -> np.ndarray:
     """For each fit, the sums over the block's rows outside its fold: the gradient, then the loss."""
     sums = np.zeros((len(coefficients), coefficients.shape[1] + 1))
-    all_features = block.features()
     for fold in np.unique(block.folds):
         fits, rows = np.flatnonzero(held_out != fold), np.flatnonzero(block.folds == fold)
-        weights = coefficients[fits]
-        gradient, loss = np.zeros_like(weights), np.zeros(len(fits))
-        for step in np.array_split(rows, 1 + len(rows) * sum(weights.shape) // _NUMBERS_PER_STEP):
-            features = np.column_stack([all_features[step], np.ones(len(step))])
-            sign = np.where(labels[fits, None] == block.labels[step], -1.0, 1.0)
-            wrong_odds = sign * (weights @ features.T)
-            row_loss = np.maximum(wrong_odds, 0) + np.log1p(np.exp(-np.abs(wrong_odds)))
-            gradient += (sign * np.exp(wrong_odds - row_loss)) @ features
-            loss += row_loss.sum(axis=1)
-        sums[fits] += np.column_stack([gradient, loss])
+        for step in _steps(rows, _ROWS_PER_STEP):
+            features = block.with_intercept(step)
+            signs = np.where(np.arange(labels.max() + 1)[:, None] == block.labels[step], -1.0, 1.0)
+            for some in _steps(fits, _FITS_PER_STEP):
+                sign, wrong_odds = signs[labels[some]], coefficients[some] @ features.T
+                wrong_odds *= sign
+                losses, errors = _losses_and_errors(wrong_odds)
+                errors *= sign
+                sums[some, :-1] += errors @ features
+                sums[some, -1] += losses
     return sums
+
+
+def _losses_and_errors(wrong_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fit's summed loss, and each row's chance of the wrong answer: one exponential per row, one log per fit."""
+    errors = np.abs(wrong_odds)
+    np.exp(np.negative(errors, out=errors), out=errors)
+    divisors = errors + 1
+    losses = np.maximum(wrong_odds, 0).sum(axis=1) + np.log(divisors.prod(axis=1))
+    np.maximum(errors, wrong_odds > 0, out=errors)
+    errors /= divisors
+    return losses, errors
+
+
+def _steps(numbers: np.ndarray, size: int) -> list[np.ndarray]:
+    return [numbers[start : start + size] for start in range(0, len(numbers), size)]
