@@ -4,12 +4,57 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests.support import lead_over_commonest
+from tests.test_lost_executors import lose_an_executor
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
+from wardcast.ml import blocks, forest
 from wardcast.ml.base import Trial
 from wardcast.ml.forest import ForestModel, RandomForest
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 200)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("the rows were copied for one forest"))
+
+
+def test_large_tables_give_bootstrap_trees_whose_counts_follow_their_thresholds(spark, as_if_large):
+    values = np.arange(1200) // 3 % 8 - 999.0
+    labels = np.digitize(values, [-997, -993])
+    examples = as_examples(spark, values[:, None], labels)
+    whole, partial, coarse = RandomForest(classes=4).fit_trials(
+        examples, [Trial({}), Trial({}, 1), Trial({"max_bins": 2})]
+    )
+    for model, n_rows in ((whole, 1200), (partial, 800)):
+        sizes = model.trees.scores[model.trees.node == 1].sum(axis=1)
+        assert len(set(sizes)) > 10 and sizes.mean() == pytest.approx(n_rows, rel=0.03)
+        assert model.scorer()(values[:, None]).tolist() == np.eye(4)[labels].tolist()
+        assert len(model.trees.node) == 5 * 20
+    assert len(set(coarse.trees.threshold[coarse.trees.slot == 0])) == 1
+
+
+def test_a_forest_on_a_large_table_depends_neither_on_other_trials_nor_on_losses(spark, as_if_large, monkeypatch):
+    examples, end_pass, passes = as_examples(spark, *toy_problem()), blocks.Blocks.end_pass, []
+    (alone,) = RandomForest().fit_trials(examples, [Trial({"max_depth": 3}, 0)])
+
+    def end_and_lose(self):
+        end_pass(self)
+        passes.append(self)
+        if len(passes) == 11:
+            lose_an_executor(spark)
+
+    monkeypatch.setattr(blocks.Blocks, "end_pass", end_and_lose)
+    trials = [Trial({"max_depth": 3}, 0), Trial({"max_depth": 6}, 0), Trial({"max_bins": 3, "max_depth": 1}, 1)]
+    cut, deep, _ = RandomForest().fit_trials(examples, trials)
+    assert cut.to_table() == alone.to_table() != deep.to_table()
+
+
+def test_a_forest_grown_in_shared_passes_predicts_held_out_examples(spark, medium_dir, as_if_large):
+    test = plans.random_forest_fit(spark, medium_dir).where("split = 'test'").toPandas()
+    assert lead_over_commonest(test.label, test.prediction) >= 0.1
+
+
 def test_a_converted_forest_scores_and_ranks_slots_as_mllib_does(spark):
     examples = as_examples(spark, *toy_problem()).withColumn("features", array_to_vector("features"))
     theirs = RandomForestClassifier(numTrees=7, maxDepth=9, seed=1).fit(examples)
