@@ -18,6 +18,9 @@ LEAF = -1
 # A task follows this many rows times nodes at once, which bounds its memory whatever the model's size.
 _BITS_PER_STEP = 2**25
 
+# In larger trees, a vector's one path is cheaper to follow than a bit for it at every node.
+_MAX_NODES_FOR_BITS = 512
+
 
 class Trees(NamedTuple):
     """One entry per node, ordered by tree and node number. A leaf has the slot ``LEAF``."""
@@ -103,6 +106,10 @@ class Walker:
         sizes = np.diff(self.first_leaves, append=len(self.leaves))
         number = np.arange(len(self.leaves)) - np.repeat(self.first_leaves, sizes)
         reached = np.zeros((len(self.roots), len(features)), np.min_scalar_type(number.max()))
+        if self.n_nodes > _MAX_NODES_FOR_BITS * len(self.roots):
+            by_node = np.zeros(self.n_nodes, reached.dtype)
+            by_node[self.leaves] = number
+            return np.array([by_node.take(ends) for ends in self._path_ends(features)])
         step = 64 * (1 + _BITS_PER_STEP // (64 * self.n_nodes))
         for start in range(0, len(features), step):
             members, part = self._leaf_members(features[start : start + step]), reached[:, start : start + step]
@@ -114,6 +121,25 @@ class Walker:
                 part += part + np.unpackbits((bounds[1:] ^ bounds[:-1]).view(np.uint8), axis=1, count=part.shape[1])
         return reached
 
+    def _path_ends(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after another, the node at which each vector ends. A leaf is its own left child."""
+        slot, threshold = np.zeros(self.n_nodes, int), np.full(self.n_nodes, np.nan)
+        child, missing_right = np.arange(self.n_nodes), np.zeros(self.n_nodes, bool)
+        for nodes, left, test in self.levels:
+            slot[nodes], threshold[nodes], missing_left = (column[test] for column in self.tests)
+            child[nodes], missing_right[nodes] = left, ~missing_left
+        flat, starts = features.ravel(), np.arange(len(features)) * features.shape[1]
+        has_missing = (flat == self.missing).any()
+        for root in self.roots:
+            node = np.full(len(features), root)
+            for _ in self.levels:
+                values = flat.take(starts + slot.take(node))
+                goes_right = values >= threshold.take(node)
+                if has_missing:
+                    goes_right = np.where(values == self.missing, missing_right.take(node), goes_right)
+                node = child.take(node) + goes_right
+            yield node
+
     def _leaf_members(self, features: np.ndarray) -> np.ndarray:
         """For each leaf, one bit per vector that reaches it."""
         slot, threshold, missing_left = self.tests
