@@ -12,7 +12,7 @@ def most_tasks(spark, group: str) -> int:
     return max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage)))
 
 
-@pytest.mark.parametrize("job", [plans.new_case_features])
+@pytest.mark.parametrize("job", [plans.new_case_features, plans.probability_metrics])
 def test_tasks_follow_the_rows_and_the_session_keeps_its_settings(cluster, awkward_dir, monkeypatch, job):
     cluster.conf.set("spark.sql.shuffle.partitions", 2)
     expected, before = job(cluster, awkward_dir).toArrow(), cluster.conf.getAll

@@ -9,6 +9,7 @@ from wardcast.ml.model_store import read_boosted_model, read_forest_model, read_
 from wardcast.operators.ranking import ranking_metrics
 from wardcast.operators.relational import filter_class, use_all_cores
 from wardcast.plans.examples import EXAMPLE_SHAPE, read_labelled
+from wardcast.sources.scratch import in_small_tasks
 from wardcast.sources.tables import read_table
 
 
@@ -51,7 +52,9 @@ def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("model", "split", "truth", F.posexplode_outer("probabilities").alias("label", "chance"))
         .withColumn("label", F.col("label").cast("double"))
     )
-    return ranking_metrics(per_class, ["model", "split", "label"], F.col("chance"), F.col("label") == F.col("truth"))
+    metrics = ranking_metrics(per_class, ["model", "split", "label"], F.col("chance"), F.col("label") == F.col("truth"))
+    n_chances = read_table(spark, data_dir, "case_vectors").count() * sum(model.classes for model in models.values())
+    return in_small_tasks(metrics, n_chances, "probability-metrics")
 
 
 def _boosted_model(spark: SparkSession, data_dir: str) -> Classifier:
