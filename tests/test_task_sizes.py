@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from wardcast import plans, session
+from wardcast.ml.predictor import Predictor
 
 
 def most_tasks(spark, group: str) -> int:
@@ -24,3 +25,14 @@ def test_tasks_follow_the_rows_and_the_session_keeps_its_settings(cluster, awkwa
         cluster.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert most_tasks(cluster, job.__name__) > 16
     assert cluster.conf.getAll == before
+
+
+def test_retraining_spreads_a_large_archive_over_more_tasks(cluster, awkward_dir, monkeypatch, tmp_path):
+    def stop_at_the_fit(*_arguments):
+        raise InterruptedError(int(cluster.conf.get("spark.sql.shuffle.partitions")))
+
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", 10)
+    monkeypatch.setattr(Predictor, "fit", stop_at_the_fit)
+    with pytest.raises(InterruptedError) as stopped:
+        plans.retrain_and_promote(cluster, awkward_dir, str(tmp_path))
+    assert stopped.value.args[0] > 16
