@@ -166,6 +166,28 @@ def test_one_hot_blocks_cost_one_addition_per_row_and_give_the_plain_sums(spark)
     assert (sums[1, :, 1] / histograms.GRADIENT_SCALE).tolist() == expected.tolist()
 
 
+def test_a_long_block_sums_the_largest_gradients_without_overflow():
+    n_rows, scale = 150_000, histograms.GRADIENT_SCALE
+    features, labels = (np.arange(n_rows)[:, None] % 10 > 0).astype(float), np.zeros(n_rows, int)
+    found = binning._binning(binning.Spread.of(features, MISSING), np.ones((1, 1)), MISSING)
+    block = histograms.bin_block([blocks.Block(features, labels, labels)], {-1: found})
+    chances = np.repeat(np.array([[0], [scale - 1], [scale // 2]], np.uint16), n_rows, axis=1)
+    children = histograms.Request(0, -1, np.ones((3, 2), int), np.ones((3, 2), bool))
+    sums = histograms.sum_gradients((block, [chances]), [children], 2)
+    rows_by_cell = np.array([[15_000, 0], [135_000, 135_000]])
+    expected = [rows_by_cell[:, :, None] * terms for terms in ([0, -scale], [1, scale - 1], [scale // 4, scale // 2])]
+    assert sums.tolist() == np.concatenate(expected).tolist()
+
+
+def test_folds_that_are_binned_apart_give_the_same_trees(spark, gappy_problem, monkeypatch):
+    examples, learner = as_examples(spark, *gappy_problem), BoostedTrees(rounds=2, max_depth=3)
+    trials = [Trial({}), Trial({"max_depth": 2}, 1), Trial({}, 2)]
+    expected = [model.to_table() for model in learner.fit_trials(examples, trials)]
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 70)
+    monkeypatch.setattr(boosting, "MAX_BINNED_ROWS", 140)
+    assert [model.to_table() for model in learner.fit_trials(examples, trials)] == expected
+
+
 def test_missing_is_told_apart_from_zero_and_from_lower_values(spark):
     values = np.repeat([-2000.0, MISSING, 0.0], 40)[:, None]
     examples = as_examples(spark, values, np.repeat([0, 1, 0], 40))
