@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 
 from wardcast.ml import trees
@@ -16,3 +18,21 @@ def test_deep_trees_are_scored_path_by_path_with_the_same_result(monkeypatch):
         assert walker.total_scores(features[:0]).shape == (0, 2)
     monkeypatch.setattr(trees, "_MAX_NODES_FOR_BITS", len(node))
     assert by_paths.tolist() == walker.total_scores(features).tolist()
+
+
+def test_many_shallow_trees_are_followed_a_few_at_a_time(monkeypatch):
+    chance, node = np.random.default_rng(0), np.tile(np.arange(1, 30), 600)
+    slot = np.where(node < 15, chance.integers(0, 5, len(node)), trees.LEAF)
+    threshold, missing_left = chance.integers(0, 3, len(node)).astype(float), chance.random(len(node)) < 0.5
+    model = trees.Trees(np.cumsum(node == 1), node, slot, threshold, missing_left, chance.random((len(node), 2)))
+    walker, features = trees.Walker(model, -999), chance.choice([-999.0, -1, 0, 1, 2], (10_001, 5))
+    tracemalloc.start()
+    try:
+        by_bits = walker.total_scores(features)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 600 * len(features) / 2
+    assert walker.total_scores(features[:0]).shape == (0, 2)
+    monkeypatch.setattr(trees, "_MAX_TEST_BITS", 0)
+    assert by_bits.tolist() == walker.total_scores(features).tolist()
