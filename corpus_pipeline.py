@@ -2,18 +2,24 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given, extra ones included, and an empty table stays empty.
+
+Stages that send texts to Python bound the size of Spark's Arrow batches, unless the session has its own
+bound. A stage's result is computed later, so only ``run`` can take that setting back, which it does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.llm import bpe, decontamination, language_id, near_duplicates, personal_data
 from wardcast.llm.tables import read_corpus_table, spread, tokenizer_file
+from wardcast.llm.texts import batch_bound
+from wardcast.session import settings
 from wardcast.sources import folders
 from wardcast.sources.stored_table import StoredTable
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no language learned from ``lang`` with a probability of 0.65."""
+    _bound_batches(spark)
     docs = spread(docs)
     return language_id.fit_on_training_folds(docs).keep_identified(docs)
 
@@ -23,11 +29,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id or without words link with nothing.
     """
+    _bound_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold 13 words of a benchmark item with at most two replaced. Null texts stay."""
+    _bound_batches(spark)
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
@@ -38,6 +46,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``n_tokens``, packed ``token_ids`` and ``decoded`` text. Null has no tokens."""
+    _bound_batches(spark)
     encoded = bpe.encode(docs, tokenizer_file(bpe.TOKENIZER_FILE), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", "decoded")
 
@@ -58,11 +67,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     root = folders.output_folder(spark, "corpus", output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        table = StoredTable(spark, f"{root}/{name}")
-        if not table.exists():
-            table.replace(stage(spark, docs, sf_dir))
-        docs = table.read()
+    with settings(spark, batch_bound(spark)):
+        for name, stage in STAGES:
+            table = StoredTable(spark, f"{root}/{name}")
+            if not table.exists():
+                table.replace(stage(spark, docs, sf_dir))
+            docs = table.read()
     return docs
 
 
@@ -77,3 +87,8 @@ def funnel(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
         report.append((step, name, n_kept, n_given - n_kept))
         n_given = n_kept
     return spark.createDataFrame(report, "step int, stage string, n_kept long, n_dropped long")
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    for name, value in batch_bound(spark).items():
+        spark.conf.set(name, value)

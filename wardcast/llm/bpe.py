@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.arrays import offsets_of, piece_sums, starts_run, struct_array
 from wardcast.llm.pretokenising import WordSplitter
 from wardcast.llm.tables import read_documents, tokenizer_file
-from wardcast.llm.texts import binary_array, distinct_values, flat_bytes, map_texts
+from wardcast.llm.texts import binary_array, distinct_values, flat_bytes, map_texts, text_blocks
 from wardcast.session import ship_library
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -140,8 +140,9 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's packed ids."""
         words, n_words = self._splitter.split(texts)
-        distinct, places = distinct_values(words)
-        ids = self._encode_words(distinct).take(places)
+        words, places = distinct_values(words)
+        pa.default_memory_pool().release_unused()
+        ids = self._encode_words(words).take(places)
         n_bytes = piece_sums(pc.binary_length(ids).to_numpy(), n_words)
         return binary_array(flat_bytes(ids)[0], n_bytes).cast(pa.binary())
 
@@ -160,7 +161,8 @@ class Codec:
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         packed = self.encode(texts)
-        return struct_array(token_ids=packed, decoded=self.decode(packed))
+        decoded = pa.concat_arrays([self.decode(packed[block]) for block in text_blocks(packed)])
+        return struct_array(token_ids=packed, decoded=decoded)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
