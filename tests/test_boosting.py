@@ -125,6 +125,17 @@ def test_edges_are_the_exact_quantiles_of_all_rows_even_with_many_copies(spark):
         assert found[unseen].edges[slot].tolist() == sorted(expected)
 
 
+def test_a_block_counts_flags_and_numbers_by_group():
+    features = np.array([[1, 2.5, 0], [0, -0.0, 0], [1, 2.5, 0], [1, 0.0, 0], [0, -3, 0]])
+    block = blocks.Block(features, np.zeros(5), np.zeros(5))
+    counted = block.value_counts([np.array([0, 1, 2]), np.array([3, 4])])
+    assert [(values.tolist(), counts.tolist()) for values, counts in counted] == [
+        ([0, 1], [[1, 2], [1, 1]]),
+        ([-3, 0, 2.5], [[0, 1, 2], [1, 1, 0]]),
+        ([0, 1], [[3, 0], [2, 0]]),
+    ]
+
+
 def test_a_held_out_folds_features_do_not_shape_its_model(spark):
     features, labels = toy_problem()
     features += np.random.default_rng(0).normal(0, 0.3, features.shape)
