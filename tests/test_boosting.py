@@ -3,6 +3,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
@@ -112,6 +113,23 @@ def test_large_histograms_are_not_collected_and_give_the_same_trees(
     assert max(sizes) <= collected_bytes
 
 
+def test_later_passes_do_not_carry_the_plan_of_the_examples(spark, gappy_problem):
+    examples = as_examples(spark, *gappy_problem).selectExpr("features", "int(label) AS label", "fold")
+    with blocks.cached_blocks(examples, 5) as cached:
+        boosting._bin(cached, {-1}, 5, 32, MISSING)
+        assert cached.total(lambda block: np.array(block[-1].n_rows), np.zeros(1, int)) == 600
+        assert b"Checkpoint" in cached.partial_sums(len).toDebugString()
+
+
+def test_counts_that_are_large_only_together_are_added_up_in_tasks(spark, gappy_problem):
+    def add_in_a_task(left, right):
+        return left + right if TaskContext.get() else None
+
+    with blocks.cached_blocks(as_examples(spark, *gappy_problem).repartition(6), 5) as cached:
+        counts = cached.total(lambda block: np.full(50_000, len(block.labels)), np.zeros(50_000, int), add_in_a_task)
+    assert set(counts) == {600}
+
+
 def test_edges_are_the_exact_quantiles_of_all_rows_even_with_many_copies(spark):
     features = np.random.default_rng(0).normal([0, 1e9, 0], [5, 1e-3, 1], (15_000, 3))
     features[:6_000] = features[0]

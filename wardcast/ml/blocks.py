@@ -121,8 +121,8 @@ class Blocks:
     """Blocks that are cached once and summed over many times.
 
     A learner may keep a state beside each block, and a summary of it for the passes to read. Only
-    these are cached anew when they change, and only the state is checkpointed. Whatever is lost is
-    recomputed.
+    these are cached anew when they change, and only the state is checkpointed again and again. Whatever
+    is lost is recomputed.
     """
 
     def __init__(self, examples: DataFrame, width: int):
@@ -135,6 +135,7 @@ class Blocks:
         self._read = self._blocks
         self._changing: list[RDD] = []
         self._outdated: list[RDD] = []
+        self._detached: list[RDD] = []
         self._checkpoints: list[str] = []
         self.n_partitions, self._n_updates = self._blocks.getNumPartitions(), 0
 
@@ -145,7 +146,7 @@ class Blocks:
         """
         merge, sums = partial(_merge, combine), self.partial_sums(measure, combine)
         n_sums = self.n_partitions
-        is_large = n_sums > FEW_PARTITIONS and getattr(empty, "nbytes", 0) > _LARGE_SUM_BYTES
+        is_large = n_sums > FEW_PARTITIONS and _is_large(empty, n_sums)
         while n_sums > (1 if is_large else _MERGE_FAN_IN):
             n_sums = math.ceil(n_sums / _MERGE_FAN_IN)
             grouped = sums.mapPartitionsWithIndex(partial(_in_group, n_groups=n_sums))
@@ -176,6 +177,12 @@ class Blocks:
         self._outdated.append(self._blocks)
         self._read = self._blocks = _cache(self._blocks.mapPartitions(partial(_runs, size=size)).flatMap(change))
 
+    def detach(self) -> None:
+        """Checkpoint blocks that no pass has read yet, so that tasks don't carry the input's plan and its metrics."""
+        folders.enable_checkpoints(self._spark)
+        self._blocks.checkpoint()
+        self._detached.append(self._blocks)
+
     def update(self, advance: Callable[[object, object], object], summarise: Callable[[object], object]) -> None:
         """Give each block the state ``advance(block, state)``, as part of the next pass. The first state is None."""
         if self._states is None:
@@ -193,8 +200,9 @@ class Blocks:
         self._changing, self._read = [self._states, summaries], self._blocks.zip(summaries)
 
     def close(self) -> None:
-        """Give up all that is cached, and the checkpoint."""
+        """Give up all that is cached, and the checkpoints."""
         self._note_checkpoint()
+        self._checkpoints += [blocks.getCheckpointFile() for blocks in self._detached if blocks.isCheckpointed()]
         for cached in (*self._outdated, *self._changing, self._blocks):
             cached.unpersist()
         self._remove_checkpoints()
@@ -221,6 +229,11 @@ def cached_blocks(examples: DataFrame, width: int) -> Iterator[Blocks]:
         blocks.close()
 
 
+def _is_large(sums: object, n_sums: int) -> bool:
+    """Counts add up alike in any order, so for them it is enough that the sums of all tasks are large together."""
+    return isinstance(sums, np.ndarray) and sums.nbytes * (n_sums if sums.dtype.kind == "i" else 1) > _LARGE_SUM_BYTES
+
+
 def _cache(blocks: RDD) -> RDD:
     """Cache one element at a time. Pairing two RDDs would otherwise serialise both anew in every pass."""
     return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)

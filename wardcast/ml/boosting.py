@@ -116,6 +116,7 @@ def _bin(blocks: Blocks, held_out: set[int], width: int, max_bins: int, missing:
     """Find a binning for each held-out fold in shared passes, and convert the blocks to them."""
     binnings = find_binnings(blocks, held_out, width, max_bins, missing)
     blocks.regroup(partial(binned_blocks, binnings=binnings, size=MAX_BINNED_ROWS), MAX_BINNED_ROWS)
+    blocks.detach()
     return binnings
 
 
