@@ -1,7 +1,9 @@
 import math
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -10,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.support import example_arrays, lead_over_commonest
 from tests.toy_examples import as_examples, toy_problem
 from wardcast import plans
-from wardcast.ml import binning, blocks, boosting, decisions, histograms
+from wardcast.ml import binning, blocks, boosting, decisions, histograms, trees
 from wardcast.ml.base import Trial
 from wardcast.ml.boosting import BoostedTrees
 from wardcast.ml.first_trees import FirstTrees
@@ -272,6 +274,22 @@ def test_loss_by_round_is_that_of_the_shorter_models(spark, gappy_problem):
         assert row.loss == pytest.approx(np.log(odds.sum(axis=1) / odds[np.arange(600), labels]).mean(), abs=1e-4)
 
 
+def test_a_task_measures_losses_in_less_memory_than_one_batch():
+    chance, node = np.random.default_rng(0), np.tile(np.arange(1, 32), 600)
+    tree, slot = np.cumsum(node == 1) - 1, np.where(node < 16, chance.integers(0, 100, len(node)), trees.LEAF)
+    walker = trees.Walker(trees.Trees(tree, node, slot, np.ones(len(node)), node > 0, np.eye(6)[tree % 6]), MISSING)
+    vectors = blocks.matrix_rows(chance.random((10_000, 100)).round())
+    batch = pa.record_batch({"group": ["all"] * 10_000, "label": np.arange(10_000) % 6, "x": vectors})
+    tracemalloc.start()
+    try:
+        curves = list(boosting._losses_by_round([batch] * 3, walker, 100))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes
+    assert sum(curve["loss"].to_numpy() for curve in curves) == pytest.approx([30_000 * math.log(6)] * 101)
+
+
 def test_loss_is_null_without_rows(spark, empty_dir):
     curve = plans.boosting_loss_curve(spark, empty_dir, rounds=2)
     assert sorted(map(tuple, curve.collect())) == [(number, 0, 0, None, None) for number in range(3)]
