@@ -1,4 +1,5 @@
 import math
+import pickle
 import tracemalloc
 from itertools import product
 
@@ -219,6 +220,19 @@ def test_folds_that_are_binned_apart_give_the_same_trees(spark, gappy_problem, m
     assert [model.to_table() for model in learner.fit_trials(examples, trials)] == expected
 
 
+def test_rows_with_many_splits_are_all_binned_in_blocks_of_bounded_bytes(spark):
+    def rows_by_fold(block):
+        return np.array([block[fold].n_rows if fold in block else 0 for fold in (-1, 1)])
+
+    features = np.random.default_rng(0).random((75_000, 20))
+    features[::7] = MISSING
+    examples = as_examples(spark, features, np.zeros(75_000)).selectExpr("features", "int(label) AS label", "fold")
+    with blocks.cached_blocks(examples.repartition(1), 20) as cached:
+        boosting._bin(cached, {-1, 1}, 20, 200, MISSING)
+        assert cached.total(rows_by_fold, np.zeros(2, int)).tolist() == [75_000, 50_000]
+        assert cached.total(lambda block: len(pickle.dumps(block)), 0, max) < 64 << 20
+
+
 def test_missing_is_told_apart_from_zero_and_from_lower_values(spark):
     values = np.repeat([-2000.0, MISSING, 0.0], 40)[:, None]
     examples = as_examples(spark, values, np.repeat([0, 1, 0], 40))
